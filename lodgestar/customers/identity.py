@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lodgestar.customers.names import NAME_KEY, comparable, has_full_name
 from lodgestar.operators.components import connected_components
 from lodgestar.operators.joins import lookup
-from lodgestar.session import materialize
+from lodgestar.session import spool
 
 # Gift records are numbered from beyond any 64-bit id, so that hotel records come first in a group.
 GIFT_OFFSET = 10**20
@@ -23,7 +23,7 @@ def identity_groups(hotel_customers: DataFrame, gift_customers: DataFrame) -> Da
     hotel = comparable(hotel_customers.withColumn("node", F.col("id").cast(NODE_TYPE)), "node")
     gift_node = F.expr(f"cast(doc_id + {GIFT_OFFSET} AS {NODE_TYPE})")
     gift = comparable(gift_customers.withColumn("node", gift_node), "node")
-    records = materialize(hotel.unionByName(gift))
+    records = spool(hotel.unionByName(gift))
 
     marks = F.array(F.when(F.isnotnull("email"), F.array("email")), F.when(has_full_name(), F.array(*NAME_KEY)))
     holders = records.select("node", F.explode(marks).alias("mark")).where("mark IS NOT NULL")

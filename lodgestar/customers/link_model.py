@@ -14,10 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgestar.customers.names import comparable
-from lodgestar.functions.text import without_accents, without_character
+from lodgestar.customers.names import comparable, name_rests
+from lodgestar.functions.text import without_accents
+from lodgestar.operators.aggregates import union_all
 from lodgestar.operators.joins import lookup
-from lodgestar.session import concurrently, materialize
+from lodgestar.session import concurrently, spool
 from lodgestar.sources.literals import literal_rows
 
 FIELDS = ("first_name", "last_name", "state", "email")
@@ -69,10 +70,11 @@ def link_customers(hotel_customers: DataFrame, gift_customers: DataFrame) -> tup
     """
     gift = _cleaned(gift_customers, "doc_id")
     hotel = _cleaned(hotel_customers, "id").groupBy(*FIELDS).agg(F.min("id").alias("customer_id"))
-    gift, hotel = concurrently(gift.sparkSession, materialize, [gift, hotel])
+    gift, hotel = concurrently(gift.sparkSession, spool, [gift, hotel])
     gift_count, hotel_count = gift.count(), hotel.count()
 
-    pairs = materialize(_compared(_candidates(gift, hotel, hotel_count), gift, _with_name_shares(hotel, hotel_count)))
+    candidates = spool(_candidates(gift, hotel, hotel_count))
+    pairs = spool(_compared(candidates, gift, _with_name_shares(hotel, hotel_count)))
     counts = pairs.groupBy("by_chance", *FIELDS).count().collect()
     model = fit_link_model(
         candidates={tuple(row[1:-1]): row[-1] for row in counts if not row.by_chance},
@@ -117,31 +119,31 @@ def _cleaned(customers: DataFrame, id_column: str) -> DataFrame:
 def _blocks(records: DataFrame, id_column: str, chance_blocks: int) -> DataFrame:
     """The hashed blocks of each record. Records of one person nearly always share one of them.
 
-    Name blocks hold equal names, names with the same nickname, or names within a typo of each
-    other; each exists once for the state and once for the whole country, to catch moves.
+    Blocks hold equal emails, equal names or names with the same nickname; the last two both per
+    state and nationwide, to catch moves. Within a state they also hold names that are a typo apart.
     """
-    full_name = F.concat_ws(" ", *NAMES)
-    spellings = F.concat(
-        F.array(
-            F.xxhash64(F.lit("whole"), *NAMES),
-            F.xxhash64(F.lit("nickname"), F.left("first_name", F.lit(NICKNAME_LETTERS)), "last_name"),
-        ),
-        F.transform(
-            F.sequence(F.lit(0), F.length(full_name)), lambda at: F.xxhash64(without_character(full_name, at))
-        ),
+    nickname = f"left(first_name, {NICKNAME_LETTERS}), last_name"
+    by_name = records.where("last_name IS NOT NULL").selectExpr(
+        id_column,
+        f"""explode(array(
+                xxhash64('name', first_name, last_name), xxhash64('name', first_name, last_name, state, ''),
+                xxhash64('nickname', {nickname}), xxhash64('nickname', {nickname}, state, '')
+            )) AS block""",
     )
-    by_name = (
-        records.where("last_name IS NOT NULL")
-        .select(id_column, "state", F.explode(F.array_distinct(spellings)).alias("spelling"))
-        .selectExpr(id_column, "explode(array(spelling, xxhash64(spelling, state))) AS block")
+    by_typo = (
+        records.dropna(subset=NAMES)
+        .selectExpr(id_column, "state", "concat(first_name, ' ', last_name) AS full_name")
+        .transform(name_rests)
+        .where("position = 0 OR starts_run")
+        .selectExpr(id_column, "xxhash64('typo', rest, state) AS block")
     )
     by_email = records.where("email IS NOT NULL").selectExpr(
-        id_column, "explode(array(xxhash64(email), xxhash64(email, first_name, last_name))) AS block"
+        id_column, "explode(array(xxhash64(email), xxhash64(email, first_name, last_name, ''))) AS block"
     )
     by_chance = records.selectExpr(
         id_column, f"pmod(xxhash64('{id_column}', {id_column}), {chance_blocks}) AS block", "true AS by_chance"
     )
-    return by_name.union(by_email).withColumn("by_chance", F.lit(False)).union(by_chance)
+    return union_all([by_name, by_typo, by_email]).withColumn("by_chance", F.lit(False)).union(by_chance)
 
 
 def _candidates(gift: DataFrame, hotel: DataFrame, hotel_count: int) -> DataFrame:
@@ -171,7 +173,6 @@ def _with_name_shares(hotel: DataFrame, hotel_count: int) -> DataFrame:
 
 def _compared(candidates: DataFrame, gift: DataFrame, hotel: DataFrame) -> DataFrame:
     """The pairs, with each field replaced by the level at which the two records agree on it."""
-    candidates = materialize(candidates)
     theirs = hotel.withColumnsRenamed({field: f"their_{field}" for field in FIELDS})
     pairs = lookup(candidates, theirs, "customer_id", spread_by="doc_id").join(gift, "doc_id")
     levels = [

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgestar.customers.names import comparable, has_full_name
-from lodgestar.functions.text import without_character
+from lodgestar.customers.names import comparable, has_full_name, name_rests
 from lodgestar.operators.joins import lookup
 
 
@@ -50,12 +49,12 @@ def _name_matches(gift_names: DataFrame, hotel_names: DataFrame) -> DataFrame:
     every near name, each exactly once.
     """
     hotel_rests = (
-        _rests(hotel_names)
+        name_rests(hotel_names)
         .repartition("state", "rest")
         .groupBy("state", "rest", "position", "starts_run")
         .agg(F.min("customer_id").alias("customer_id"), F.sum("candidates").alias("candidates"))
     )
-    meetings = _rests(gift_names).alias("gift").join(hotel_rests.alias("hotel"), ["state", "rest"])
+    meetings = name_rests(gift_names).alias("gift").join(hotel_rests.alias("hotel"), ["state", "rest"])
     matches = meetings.where(
         """gift.position = hotel.position
            OR (gift.position = 0 AND hotel.starts_run)
@@ -69,15 +68,3 @@ def _name_matches(gift_names: DataFrame, hotel_names: DataFrame) -> DataFrame:
         struct('near_name' AS match_type, min(customer_id) AS customer_id, sum(candidates) AS candidates)
     )"""
     return matches.groupBy("state", "full_name").agg(F.expr(best).alias("by_name"))
-
-
-def _rests(names: DataFrame) -> DataFrame:
-    """Each name whole, at position 0, and with each of its characters deleted in turn.
-
-    Deleting either letter of "nn" leaves the same rest; ``starts_run`` marks only the first.
-    """
-    positions = names.selectExpr("*", "explode(sequence(0, char_length(full_name))) AS position")
-    starts_run = "position = 1 OR substr(full_name, position, 1) <> substr(full_name, position - 1, 1)"
-    return positions.withColumns(
-        {"rest": without_character("full_name", "position"), "starts_run": F.expr(starts_run)}
-    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.functions.money import percent
-from lodgestar.functions.text import normalized
+from lodgestar.functions.text import normalized, without_character
 
 NAME_KEY = ("first_name", "last_name", "state")
 
@@ -24,6 +24,18 @@ def has_full_name() -> Column:
     return F.expr("first_name <> '' AND last_name <> '' AND state <> ''")
 
 
+def name_rests(names: DataFrame) -> DataFrame:
+    """Each ``full_name`` whole, at position 0, and with each of its characters deleted in turn.
+
+    Deleting either letter of "nn" leaves the same rest; ``starts_run`` marks only the first.
+    """
+    positions = names.selectExpr("*", "explode(sequence(0, char_length(full_name))) AS position")
+    starts_run = "position = 1 OR substr(full_name, position, 1) <> substr(full_name, position - 1, 1)"
+    return positions.withColumns(
+        {"rest": without_character("full_name", "position"), "starts_run": F.expr(starts_run)}
+    )
+
+
 def name_overlap(hotel_customers: DataFrame, gift_customers: DataFrame) -> DataFrame:
     """One row that counts the name-and-state keys found in both systems and in one only."""
     hotel_keys = comparable(hotel_customers).selectExpr(*NAME_KEY, "true AS is_hotel")

@@ -6,14 +6,14 @@ the chain's own habits: something that happens all the time raises no alarm.
 """
 
 import math
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.operators.aggregates import union_all
 from lodgestar.operators.joins import lookup
-from lodgestar.session import materialize
+from lodgestar.session import concurrently, spool
 from lodgestar.warehouse.facts import bill_totals
 
 REVIEW_SCORE = 8.0
@@ -24,7 +24,41 @@ PRIOR_BILLS = 5
 MIN_LOG_VARIANCE = 0.01
 # From this many bills on, a way of paying that a customer used only once stands out.
 ESTABLISHED_BILLS = 20
-HOTELS_IN_ONE_DAY = 3
+
+
+@dataclass(frozen=True)
+class GroupSignal:
+    """A sign that shows in a group of bills: ``members`` of a group that is ``suspicious`` get it."""
+
+    name: str
+    keys: tuple[str, ...]
+    suspicious: str
+    members: str = "true"
+
+
+GROUP_SIGNALS = (
+    GroupSignal(
+        "repeated_charge",
+        ("customer_id", "hotel_id", "day", "amount"),
+        suspicious="count(*) > 1",
+        members="transaction_id > first_bill",
+    ),
+    GroupSignal(
+        "refund_without_charge",
+        ("customer_id", "hotel_id", "size"),
+        suspicious="sum(sign(amount)) < 0",
+        members="amount < 0",
+    ),
+    # A stub has few digits, so only sharing it at one desk on one day suggests a single card.
+    GroupSignal(
+        "card_shared_at_desk",
+        ("payment_method", "payment_card_stub", "hotel_id", "day"),
+        suspicious="min(customer_id) < max(customer_id)",
+    ),
+    GroupSignal(
+        "several_hotels_in_a_day", ("customer_id", "day"), suspicious="min(hotel_id) < max(hotel_id)"
+    ),
+)
 
 
 def screen_bills(bills: DataFrame, lines: DataFrame) -> DataFrame:
@@ -36,11 +70,15 @@ def screen_bills(bills: DataFrame, lines: DataFrame) -> DataFrame:
         "abs(amount) AS size",
         "log1p(abs(amount)) AS log_size",
     )
-    carded = bills.groupBy("payment_method").agg(F.expr("count(payment_card_stub) > count(*) / 2 AS is_card"))
+    deviations, shared_signals, methods = concurrently(
+        bills.sparkSession,
+        lambda step: step(bills),
+        [_with_amount_deviation, _signals_among_bills, _card_methods],
+    )
     described = (
-        lookup(_with_amount_deviation(bills), materialize(carded), "payment_method", spread_by="transaction_id", keys_from=bills)
+        lookup(deviations, methods, "payment_method", spread_by="transaction_id", keys_from=bills)
         .join(bill_totals(lines), "transaction_id", "left")
-        .join(_signals_among_bills(bills), "transaction_id", "left")
+        .join(shared_signals, "transaction_id", "left")
     )
     own_signals = {
         "unusual_amount": f"amount_deviation > {UNUSUAL_DEVIATIONS}",
@@ -50,7 +88,7 @@ def screen_bills(bills: DataFrame, lines: DataFrame) -> DataFrame:
     }
     own = F.array(*[F.when(F.expr(condition), name) for name, condition in own_signals.items()])
     signals = F.concat(F.array_compact(own), F.coalesce("shared_signals", F.array()))
-    screened = materialize(
+    screened = spool(
         described.select(
             "transaction_id",
             "transaction_date",
@@ -79,6 +117,12 @@ def _surprise(screened: DataFrame) -> Column:
     return sum(bits, F.lit(0.0))
 
 
+def _card_methods(bills: DataFrame) -> DataFrame:
+    """A payment method is taken to be a card if most of its bills carry a stub."""
+    is_card = F.expr("count(payment_card_stub) > count(*) / 2 AS is_card")
+    return spool(bills.groupBy("payment_method").agg(is_card))
+
+
 def _with_amount_deviation(bills: DataFrame) -> DataFrame:
     """Add by how many standard deviations a bill's log amount exceeds what is usual for it.
 
@@ -88,13 +132,13 @@ def _with_amount_deviation(bills: DataFrame) -> DataFrame:
     hotels = bills.groupBy("hotel_id").agg(
         F.avg("log_size").alias("hotel_mean"), F.var_pop("log_size").alias("hotel_variance")
     )
-    relative = lookup(bills, materialize(hotels), "hotel_id", spread_by="transaction_id").selectExpr(
+    relative = lookup(bills, spool(hotels), "hotel_id", spread_by="transaction_id").selectExpr(
         "*", "log_size - hotel_mean AS excess"
     )
     histories = relative.groupBy("customer_id").agg(
         F.expr("count(*) - 1 AS others"), F.expr("sum(excess) AS total"), F.expr("sum(excess * excess) AS squares")
     )
-    compared = lookup(relative, histories, "customer_id", spread_by="transaction_id", keys_from=bills)
+    compared = lookup(relative, spool(histories), "customer_id", spread_by="transaction_id", keys_from=bills)
     return compared.selectExpr(
         *bills.columns,
         f"(total - excess) / (others + {PRIOR_BILLS}) AS usual",
@@ -106,33 +150,17 @@ def _with_amount_deviation(bills: DataFrame) -> DataFrame:
 
 def _signals_among_bills(bills: DataFrame) -> DataFrame:
     """The signals that show only when bills are compared, as a list for each bill that has any."""
-    with_stub = bills.where("payment_card_stub IS NOT NULL")
-    repeats = _in_groups(
-        bills, ["customer_id", "hotel_id", "day", "amount"], "if(count(*) > 1, min(transaction_id), NULL)"
-    )
-    refunds = _in_groups(bills, ["customer_id", "hotel_id", "size"], "if(sum(amount) < 0, true, NULL)")
-    flagged = {
-        "repeated_charge": repeats.where("transaction_id > finding"),
-        "refund_without_charge": refunds.where("amount < 0"),
-        # A stub has few digits, so only sharing it at one desk on one day suggests one card.
-        "card_shared_at_desk": _in_groups(
-            with_stub,
-            ["payment_method", "payment_card_stub", "hotel_id", "day"],
-            "if(min(customer_id) < max(customer_id), true, NULL)",
-        ),
-        "many_hotels_in_a_day": _in_groups(
-            bills, ["customer_id", "day"], f"if(count(DISTINCT hotel_id) >= {HOTELS_IN_ONE_DAY}, true, NULL)"
-        ),
-        "unfamiliar_payment": _unfamiliar_payments(bills),
-    }
-    signals = union_all(rows.selectExpr("transaction_id", f"'{name}' AS signal") for name, rows in flagged.items())
-    return signals.groupBy("transaction_id").agg(F.collect_list("signal").alias("shared_signals"))
 
+    def flagged(signal: GroupSignal) -> DataFrame:
+        groups = bills.groupBy(*signal.keys).agg(
+            F.min("transaction_id").alias("first_bill"), F.expr(signal.suspicious).alias("suspicious")
+        )
+        members = lookup(bills, spool(groups.where("suspicious")), signal.keys, spread_by="transaction_id")
+        return members.where(signal.members).selectExpr("transaction_id", f"'{signal.name}' AS signal")
 
-def _in_groups(bills: DataFrame, keys: Sequence[str], finding: str) -> DataFrame:
-    """The bills of the groups whose aggregate ``finding`` isn't null, each with that finding."""
-    groups = bills.groupBy(*keys).agg(F.expr(finding).alias("finding")).where("finding IS NOT NULL")
-    return lookup(bills, groups, keys, spread_by="transaction_id")
+    unfamiliar = _unfamiliar_payments(bills).selectExpr("transaction_id", "'unfamiliar_payment' AS signal")
+    signals = union_all([unfamiliar, *concurrently(bills.sparkSession, flagged, GROUP_SIGNALS)])
+    return signals.groupBy("transaction_id").agg(F.collect_list("signal").alias("shared_signals"))
 
 
 def _unfamiliar_payments(bills: DataFrame) -> DataFrame:

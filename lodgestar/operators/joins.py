@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.functions.columns import ColumnOrName
-from lodgestar.operators.sizes import broadcast_limit, is_small, shuffle_partitions
+from lodgestar.operators.sizes import few_ids, is_small, shuffle_partitions
 
 FREQUENT_KEYS = 250
 SKETCH_SIZE = 750
 # A key is hot once it would fill more than this share of an average shuffle partition.
 HOT_PARTITION_SHARE = 0.25
-BYTES_PER_BROADCAST_ID = 16
+# A hot key is cut into this many pieces for each partition that it would fill, so they even out.
+SALTS_PER_PARTITION = 32
 
 
 def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
@@ -51,13 +52,18 @@ def lookup(
     if is_small(table):
         return rows.join(table, keys, how)
 
-    hot_share = HOT_PARTITION_SHARE / shuffle_partitions(rows.sparkSession)
+    partitions = shuffle_partitions(rows.sparkSession)
     shares = frequent_keys(rows if keys_from is None else keys_from, keys)
-    hot = [key_hash for key_hash, share in shares.items() if share > hot_share]
+    hot = {
+        key_hash: math.ceil(share * partitions * SALTS_PER_PARTITION)
+        for key_hash, share in shares.items()
+        if share * partitions > HOT_PARTITION_SHARE
+    }
     if not hot:
         return rows.join(table, keys, how)
 
-    salts = F.when(_is_among(keys, hot), math.ceil(max(shares.values()) / hot_share)).otherwise(1)
+    salts_by_hash = F.expr(f"map({', '.join(f'{key_hash}L, {count}' for key_hash, count in hot.items())})")
+    salts = F.when(_is_among(keys, hot), salts_by_hash[F.xxhash64(*keys)]).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
@@ -85,7 +91,7 @@ def prune_to_ids(table: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
     When the ids are few enough to broadcast, which is counted here, this spares shuffling a large
     table for the sake of a small delivery. Otherwise ``table`` is returned whole.
     """
-    if is_small(table) or ids.count() * BYTES_PER_BROADCAST_ID > broadcast_limit(table.sparkSession):
+    if is_small(table) or not few_ids(ids):
         return table
     return table.join(F.broadcast(ids.toDF(id_column).distinct()), id_column, "left_semi")
 
@@ -101,4 +107,5 @@ def _join_keys(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> li
 
 
 def _is_among(keys: Sequence[str], key_hashes: Iterable[int]) -> Column:
-    return F.xxhash64(*keys).isin(sorted(key_hashes))
+    columns = ", ".join(f"`{key}`" for key in keys)
+    return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{key_hash}L' for key_hash in key_hashes)})")

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+BYTES_PER_BROADCAST_ID = 16
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are switched off."""
@@ -14,5 +16,10 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(estimate)) <= broadcast_limit(rows.sparkSession)
 
 
+def few_ids(ids: DataFrame) -> bool:
+    """Whether a one-column DataFrame of ids, counted exactly, is within the broadcast limit."""
+    return ids.count() * BYTES_PER_BROADCAST_ID <= broadcast_limit(ids.sparkSession)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,7 +13,8 @@ from lodgestar.sources.store import TableStore
 from lodgestar.sources.systems import Sources
 from lodgestar.warehouse.dimensions import GIFT_PRODUCT, PROPERTY, SHOP, load_dimension
 from lodgestar.warehouse.loads import GIFT_SALES, load_star
-from lodgestar.warehouse.tables import STAR_TABLES, Warehouse, table_status
+from lodgestar.warehouse.schemas import STAR_TABLES
+from lodgestar.warehouse.tables import Warehouse
 
 HOTEL_STAR_KEYS = {
     "dim_date": "date_key",
@@ -29,7 +30,7 @@ def warehouse_full_refresh(spark: SparkSession, source_dir: str, warehouse_dir:
     """Rebuild and validate the whole warehouse, and count each stored table."""
     warehouse = Warehouse(spark, warehouse_dir)
     refresh_warehouse(warehouse, Sources(spark, source_dir), RunOptions(full=True))
-    return table_status(warehouse, STAR_TABLES)
+    return warehouse.status(STAR_TABLES)
 
 
 def validation_suite(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -59,7 +60,7 @@ def cross_source_gift_load(spark: SparkSession, source_dir: str, warehouse_dir:
     warehouse, sources = Warehouse(spark, warehouse_dir), Sources(spark, source_dir)
     load_dimension(warehouse, sources, PROPERTY)
     skipped = rebuild_gift_star(warehouse, sources)
-    status = table_status(warehouse, (SHOP.table, GIFT_PRODUCT.table, GIFT_SALES.table))
+    status = warehouse.status((SHOP.table, GIFT_PRODUCT.table, GIFT_SALES.table))
     return status.withColumn("skipped", F.when(F.col("table_name") == GIFT_SALES.table, skipped).cast("bigint"))
 
 

@@ -18,8 +18,18 @@ from lodgestar.warehouse.dimensions import (
     Dimension,
     load_dimensions,
 )
-from lodgestar.warehouse.loads import CHECKINS, FACTS, GIFT_SALES, REVENUE, Fact, LoadResult, load_fact
-from lodgestar.warehouse.tables import FACT_TABLES, GIFT_REJECTS, Warehouse
+from lodgestar.warehouse.loads import (
+    CHECKINS,
+    FACTS,
+    GIFT_SALES,
+    REVENUE,
+    Fact,
+    LoadResult,
+    load_fact,
+    past_watermarks,
+)
+from lodgestar.warehouse.schemas import FACT_TABLES, GIFT_REJECTS
+from lodgestar.warehouse.tables import Warehouse
 
 
 class LoadRefusedError(RuntimeError):
@@ -51,7 +61,8 @@ def refresh_warehouse(warehouse: Warehouse, sources: Sources, options: RunOption
                 results = _rebuild(draft, sources, DIMENSIONS, FACTS, options)
             _log_loads(run, results)
         else:
-            _load(warehouse, sources, DIMENSIONS, FACTS, options, partial(_log_loads, run))
+            extract = past_watermarks(warehouse, sources) if options.watermarks_only else sources
+            _load(warehouse, extract, DIMENSIONS, FACTS, options, partial(_log_loads, run))
         if options.validate:
             validate_warehouse(warehouse, sources, run)
     return run.run_id
@@ -81,7 +92,7 @@ def _load(
     on_loaded: Callable[[list[LoadResult]], None],
 ) -> None:
     def fact_step(fact: Fact) -> None:
-        on_loaded([load_fact(warehouse, sources, fact, options.watermarks_only)])
+        on_loaded([load_fact(warehouse, sources, fact)])
 
     on_loaded([LoadResult(state) for state in load_dimensions(warehouse, sources, dimensions)])
     if options.facts_in_order:

@@ -1,31 +1,24 @@
 """Getting to know tables before loading them: their shape, their size and their values."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    AtomicType,
-    DataType,
-    DateType,
-    DecimalType,
-    IntegralType,
-    NumericType,
-    StructField,
-    TimestampNTZType,
-    TimestampType,
-)
+from pyspark.sql.types import AtomicType, DataType, DateType, NumericType, TimestampNTZType, TimestampType
 
-from lodgestar.functions.money import count_sum
 from lodgestar.operators.aggregates import union_all
-from lodgestar.sources.literals import literal_rows
+from lodgestar.sources.literals import literal_rows, no_rows
 
 # The column that dates the rows of each of the sources' logs.
 TIME_COLUMNS = {"hotel_event": "event_date", "transact": "transaction_date", "gift_transactions": "sold_at"}
 
-# Values of all columns travel in one table, each in the slot that holds it without loss.
-SLOTS = {"whole": "bigint", "fraction": "double", "time": "timestamp_ntz", "text": "string"}
-DIGITS_IN_A_DOUBLE = 15
+PROFILE_SCHEMA = (
+    "column_no int, row_count bigint, null_count bigint, distinct_count bigint, "
+    "min_number double, max_number double, min_time timestamp_ntz, max_time timestamp_ntz, "
+    "min_text string, max_text string"
+)
+EXTREME_TYPES = {"number": "double", "time": "timestamp_ntz", "text": "string"}
 
 
 def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -65,67 +58,42 @@ def describe_tables(
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Nulls, exact distinct counts and extremes of all plain columns, with one scan per table.
+    """Nulls, exact distinct counts and extremes of all plain columns, reading each column once.
 
-    Cells are unpivoted and counted by value, which collapses repeated values on the map side and
-    spreads distinct ones evenly. All figures then follow from those counts.
+    Columns of one type are stacked and counted by value, which collapses repeated values on the map
+    side and spreads distinct ones evenly. All figures then follow from those counts.
     """
-    plain = [
-        (table, column)
-        for table, rows in tables.items()
-        for column in rows.schema
-        if isinstance(column.dataType, AtomicType)
-    ]
-    cells = union_all(
-        _cells(tables[table], {no: column for no, (owner, column) in enumerate(plain) if owner == table})
-        for table in dict(plain)
-    )
-    values = cells.groupBy("column_no", *SLOTS).count()
-    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in SLOTS))
-    number, text = F.expr("coalesce(fraction, double(whole))"), F.expr("if(fraction IS NULL, text, NULL)")
-    figures = values.groupBy("column_no").agg(
-        F.sum("count").alias("row_count"),
-        count_sum(F.when(is_null, F.col("count"))).alias("null_count"),
-        F.count_if(~is_null).alias("distinct_count"),
-        F.min(number).alias("min_number"),
-        F.max(number).alias("max_number"),
-        F.min("time").alias("min_time"),
-        F.max("time").alias("max_time"),
-        F.min(text).alias("min_text"),
-        F.max(text).alias("max_text"),
-    )
-    names = literal_rows(
-        figures.sparkSession,
-        [
-            {"column_no": no, "table_name": table, "column_name": column.name}
-            for no, (table, column) in enumerate(plain)
-        ],
-        "column_no int, table_name string, column_name string",
+    names, cells = [], defaultdict(list)
+    for table, rows in tables.items():
+        for column in rows.schema:
+            if isinstance(column.dataType, AtomicType):
+                number = len(names)
+                names.append({"column_no": number, "table_name": table, "column_name": column.name})
+                cells[column.dataType].append(
+                    rows.selectExpr(f"{number} AS column_no", f"`{column.name}` AS value")
+                )
+    spark = next(iter(tables.values())).sparkSession
+    by_type = [_figures(union_all(columns), _kind(data_type)) for data_type, columns in cells.items()]
+    return (
+        literal_rows(spark, names, "column_no int, table_name string, column_name string")
+        .join(union_all([no_rows(spark, PROFILE_SCHEMA), *by_type]), "column_no", "left")
+        .drop("column_no")
+        .fillna(0, ["row_count", "null_count", "distinct_count"])
     )
-    profile = names.join(figures, "column_no", "left").drop("column_no")
-    return profile.fillna(0, ["row_count", "null_count", "distinct_count"])
 
 
-def _cells(rows: DataFrame, columns: Mapping[int, StructField]) -> DataFrame:
-    def cell(column_no: int, column: StructField) -> str:
-        used = _slots_for(column.dataType)
-        slots = [
-            f"cast({f'`{column.name}`' if slot in used else 'NULL'} AS {slot_type})"
-            for slot, slot_type in SLOTS.items()
-        ]
-        return ", ".join([str(column_no), *slots])
-
-    cells = ", ".join(cell(column_no, column) for column_no, column in columns.items())
-    return rows.selectExpr(f"stack({len(columns)}, {cells}) AS (column_no, {', '.join(SLOTS)})")
+def _figures(cells: DataFrame, kind: str) -> DataFrame:
+    values = cells.groupBy("column_no", "value").count()
+    return values.groupBy("column_no").agg(
+        F.expr("sum(count) AS row_count"),
+        F.expr("sum(if(value IS NULL, count, 0)) AS null_count"),
+        F.expr("count(value) AS distinct_count"),
+        F.expr(f"cast(min(value) AS {EXTREME_TYPES[kind]}) AS min_{kind}"),
+        F.expr(f"cast(max(value) AS {EXTREME_TYPES[kind]}) AS max_{kind}"),
+    )
 
 
-def _slots_for(data_type: DataType) -> tuple[str, ...]:
-    if isinstance(data_type, IntegralType):
-        return ("whole",)
-    if isinstance(data_type, DecimalType) and data_type.precision > DIGITS_IN_A_DOUBLE:
-        return ("fraction", "text")
+def _kind(data_type: DataType) -> str:
     if isinstance(data_type, NumericType):
-        return ("fraction",)
-    if isinstance(data_type, DateType | TimestampType | TimestampNTZType):
-        return ("time",)
-    return ("text",)
+        return "number"
+    return "time" if isinstance(data_type, DateType | TimestampType | TimestampNTZType) else "text"

@@ -20,7 +20,8 @@ from lodgestar.quality.checks import (
 from lodgestar.session import concurrently
 from lodgestar.sources.systems import Sources
 from lodgestar.warehouse.loads import REVENUE
-from lodgestar.warehouse.tables import DATED_FACT_TABLES, Warehouse
+from lodgestar.warehouse.schemas import DATED_FACT_TABLES
+from lodgestar.warehouse.tables import Warehouse
 
 logger = logging.getLogger(__name__)
 

@@ -53,6 +53,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spool(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: Spark then knows the true size and reads single columns.
+
+    Use it for results that are wide, or that may turn out small enough to broadcast.
+    """
+    path = new_folder(rows.sparkSession, "spool")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` for each item at the same time, so that small jobs don't leave the cluster idle.
 

@@ -10,8 +10,13 @@ SHARED_DEFINITIONS = "star_definitions"
 
 
 def specification(package: str, name: str) -> str:
-    """The SQL of one query, preceded by the definitions that all of them share."""
-    return f"{_text('lodgestar.warehouse', SHARED_DEFINITIONS)}SELECT * FROM (\n{_text(package, name)})"
+    """The complete SQL of one query."""
+    return with_definitions(_text(package, name))
+
+
+def with_definitions(sql: str) -> str:
+    """A statement, preceded by the definitions of the star's rows that all specifications share."""
+    return f"{_text('lodgestar.warehouse', SHARED_DEFINITIONS)}SELECT * FROM (\n{sql.strip()}\n)"
 
 
 def specified_names(package: str) -> list[str]:

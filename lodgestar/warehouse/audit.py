@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.functions.money import money_sum
-from lodgestar.warehouse.tables import FACT_TABLES, Warehouse, table_status
+from lodgestar.warehouse.schemas import FACT_TABLES
+from lodgestar.warehouse.tables import Warehouse
 
 
 def calendar_with_billing(warehouse: Warehouse, bills: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def latest_run_outcome(warehouse: Warehouse) -> DataFrame:
     run_id = warehouse.log.latest_run_id()
     of_run = F.col("run_id") == run_id
     rules_logged = warehouse.log.validations().where(of_run).agg(F.count("*")).scalar()
-    fact_rows = table_status(warehouse, FACT_TABLES).agg(F.sum("row_count")).scalar()
+    fact_rows = warehouse.status(FACT_TABLES).agg(F.sum("row_count")).scalar()
     return (
         warehouse.log.runs()
         .where(of_run)

@@ -1,20 +1,20 @@
 """Incremental fact loads: each source row is stored exactly once, however late it arrives.
 
 Rows past a table's watermarks are certainly new and go straight in. A watermark alone would lose
-rows that arrive late, or before their bill or customer does, so the rows behind it are checked
-against the stored source ids. ``watermarks_only`` skips that check: a frequent top-up then reads
-just the new end of each source, and the next ordinary run adds whatever it passed over.
+rows that arrive late, or before their bill or customer does, so the ids of the rows behind it are
+compared with the stored ones. Only what is missing goes through the joins.
 """
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.operators.joins import lookup, prune_to_ids
-from lodgestar.session import concurrently, materialize
+from lodgestar.operators.missing import without_stored
+from lodgestar.session import concurrently, spool
 from lodgestar.sources.systems import Sources
 from lodgestar.warehouse import facts, gifts
 from lodgestar.warehouse.dimensions import (
@@ -28,14 +28,15 @@ from lodgestar.warehouse.dimensions import (
     Dimension,
     load_dimensions,
 )
-from lodgestar.warehouse.tables import GIFT_REJECTS, LoadState, Warehouse
+from lodgestar.warehouse.schemas import GIFT_REJECTS
+from lodgestar.warehouse.tables import LoadState, Warehouse
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class LoadResult:
-    """A fact's state after a load, and how many receipts or items that load rejected."""
+    """A table's state after a load, and how many receipts or items that load rejected."""
 
     state: LoadState
     rejected: int = 0
@@ -43,158 +44,171 @@ class LoadResult:
 
 @dataclass(frozen=True)
 class Fact:
-    """A fact table, the dimensions that must be loaded before it, and its loader."""
+    """A fact with one row per source row, and how to load it.
+
+    ``build`` takes source rows followed by the ``dimensions``. The fact keeps the source's id as
+    ``id_column`` and its time as ``time_column``; the watermarks are their largest values.
+    """
 
     table: str
+    source_table: str
     dimensions: tuple[Dimension, ...]
-    loader: Callable[[Warehouse, Sources, bool], LoadResult]
+    build: Callable[..., DataFrame]
+    id_column: str | None = None
+    time_column: str | None = None
 
+    def is_new(self, state: LoadState) -> Column:
+        """Whether a source row lies past the watermarks."""
+        return state.is_beyond("id", self.time_column)
 
-def load_fact(warehouse: Warehouse, sources: Sources, fact: Fact, watermarks_only: bool = False) -> LoadResult:
-    """Append the rows that a fact lacks. Rows, rejects and load state are published together."""
-    with warehouse.transaction() as draft:
-        result = fact.loader(draft, sources, watermarks_only)
-    logger.info("%s: %d rows loaded, %d rejected", fact.table, result.state.last_load_rows, result.rejected)
-    return result
+    def load(self, warehouse: Warehouse, sources: Sources) -> LoadResult:
+        return self._append(warehouse, self._built(warehouse, self._pending(warehouse, sources)))
 
+    def _pending(self, warehouse: Warehouse, sources: Sources) -> DataFrame:
+        """The source rows that aren't stored yet."""
+        rows, is_new = sources[self.source_table], self.is_new(warehouse.state(self.table))
+        stored = _stored_near(warehouse, self.table, self.id_column, rows.where(~is_new).select("id"))
+        if stored is None:
+            return rows
+        late = without_stored(rows.where(~is_new), "id", stored.select(self.id_column))
+        return rows.where(is_new).unionByName(spool(late))
 
-def load_star(warehouse: Warehouse, sources: Sources, fact: Fact) -> LoadResult:
-    """Bring one fact up to date, after the dimensions that it needs."""
-    load_dimensions(warehouse, sources, fact.dimensions)
-    return load_fact(warehouse, sources, fact)
+    def _built(self, warehouse: Warehouse, *source_rows: DataFrame) -> DataFrame:
+        return self.build(*source_rows, *(warehouse.read(dimension.table) for dimension in self.dimensions))
 
+    def _append(self, warehouse: Warehouse, rows: DataFrame) -> LoadResult:
+        state = warehouse.append_load(self.table, self.source_table, rows, self.id_column, self.time_column)
+        return LoadResult(state)
 
-def _pending(
-    rows: DataFrame,
-    state: LoadState,
-    watermarks: tuple[str, ...],
-    watermarks_only: bool,
-    drop_stored: Callable[[DataFrame, int, int], DataFrame],
-) -> DataFrame:
-    """The rows still to be loaded.
 
-    ``watermarks`` names the id column and, if there is one, the time column. ``drop_stored`` gets
-    the rows behind them with their id range, so that it need only read that part of the table.
-    """
-    if not state.total_rows_loaded:
-        return rows
-    beyond = state.is_beyond(*watermarks)
-    pending = rows.where(beyond)
-    if watermarks_only:
-        return pending
-    behind = rows.where(~beyond)
-    lowest, highest = behind.agg(F.min(watermarks[0]), F.max(watermarks[0])).first()
-    if lowest is None:
-        return pending
-    return materialize(pending.unionByName(drop_stored(behind, lowest, highest)))
-
-
-def _pending_rows(
-    warehouse: Warehouse,
-    table: str,
-    stored_id: str,
-    rows: DataFrame,
-    watermarks: tuple[str, ...],
-    watermarks_only: bool,
-) -> DataFrame:
-    """Pending rows of a source table whose unique ``id`` the fact keeps as ``stored_id``."""
-
-    def drop_stored(behind: DataFrame, lowest: int, highest: int) -> DataFrame:
-        stored = warehouse.read(table).select(F.col(stored_id).alias("id"))
-        return behind.join(stored.where(F.col("id").between(lowest, highest)), "id", "left_anti")
-
-    return _pending(rows, warehouse.state(table), watermarks, watermarks_only, drop_stored)
-
-
-def _pending_items(
-    warehouse: Warehouse, table: str, items: DataFrame, watermarks: tuple[str, ...], watermarks_only: bool
-) -> DataFrame:
-    """Pending receipt items, known by document and position; a rejected whole receipt is position 0."""
-    position = F.zeroifnull("item_no").alias("position")
+class RevenueFact(Fact):
+    """Lines are dated by their bills, and old bills still get new lines, so only ids mark them as new."""
 
-    def drop_stored(behind: DataFrame, lowest: int, highest: int) -> DataFrame:
-        stored = warehouse.read(table).where(F.col("doc_id").between(lowest, highest))
-        # Copies of a receipt are equal in every column, so only the split they were read from
-        # can spread them. That stays the same when a task is retried.
-        return lookup(
-            behind.select("*", position),
-            stored.select("doc_id", position).distinct(),
-            ["doc_id", "position"],
-            "left_anti",
-            spread_by=F.spark_partition_id(),
-        ).drop("position")
-
-    return _pending(items, warehouse.state(table), watermarks, watermarks_only, drop_stored)
-
-
-def _load_revenue(warehouse: Warehouse, sources: Sources, watermarks_only: bool) -> LoadResult:
-    lines, bills = sources["transaction_line"], sources["transact"]
-    lines = _pending_rows(warehouse, REVENUE.table, "line_id", lines, ("id",), watermarks_only)
-    if warehouse.state(REVENUE.table).total_rows_loaded:
-        bills = prune_to_ids(bills, "id", lines.select("transaction_id"))
-    rows = facts.revenue_facts(lines, bills, *_stored_dimensions(warehouse, REVENUE))
-    return LoadResult(
-        warehouse.append_load(
-            REVENUE.table, "transaction_line", rows, id_column="line_id", time_column="transaction_date"
-        )
-    )
+    def is_new(self, state: LoadState) -> Column:
+        return state.is_beyond("id")
 
+    def load(self, warehouse: Warehouse, sources: Sources) -> LoadResult:
+        lines, bills = self._pending(warehouse, sources), sources["transact"]
+        if warehouse.state(self.table).total_rows_loaded:
+            bills = prune_to_ids(bills, "id", lines.select("transaction_id"))
+        return self._append(warehouse, self._built(warehouse, lines, bills))
 
-def _load_checkins(warehouse: Warehouse, sources: Sources, watermarks_only: bool) -> LoadResult:
-    events = _pending_rows(
-        warehouse, CHECKINS.table, "event_id", sources["hotel_event"], ("id", "event_date"), watermarks_only
-    )
-    rows = facts.checkin_facts(events, *_stored_dimensions(warehouse, CHECKINS))
-    return LoadResult(
-        warehouse.append_load(
-            CHECKINS.table, "hotel_event", rows, id_column="event_id", time_column="event_date"
-        )
-    )
 
+class GiftSalesFact(Fact):
+    """A receipt gives many rows, each of which goes either to the fact or to its quarantine."""
 
-def _load_gift_sales(warehouse: Warehouse, sources: Sources, watermarks_only: bool) -> LoadResult:
-    items = gifts.resolved_items(sources["gift_transactions"], *_stored_dimensions(warehouse, GIFT_SALES))
+    def is_new(self, state: LoadState) -> Column:
+        return state.is_beyond(self.id_column, self.time_column)
 
-    def append(table: str, rows: DataFrame, time_column: str | None) -> LoadState:
-        watermarks = ("doc_id", time_column) if time_column else ("doc_id",)
-        rows = _pending_items(warehouse, table, rows, watermarks, watermarks_only)
-        return warehouse.append_load(
-            table, "gift_transactions", rows, id_column="doc_id", time_column=time_column
-        )
+    def load(self, warehouse: Warehouse, sources: Sources) -> LoadResult:
+        items = self._built(warehouse, sources[self.source_table])
 
-    outputs = [
-        (GIFT_SALES.table, gifts.gift_sale_facts(items), "sold_at"),
-        (GIFT_REJECTS, gifts.gift_rejects(items), None),
-    ]
-    sales, rejects = concurrently(warehouse.spark, lambda output: append(*output), outputs)
-    return LoadResult(sales, rejects.last_load_rows)
+        def append(table: str, rows: DataFrame, *watermarks: str) -> LoadState:
+            rows = _pending_items(warehouse, table, rows, warehouse.state(table).is_beyond(*watermarks))
+            return warehouse.append_load(table, self.source_table, rows, *watermarks)
 
+        outputs = [
+            (self.table, gifts.gift_sale_facts(items), self.id_column, self.time_column),
+            (GIFT_REJECTS, gifts.gift_rejects(items), self.id_column),
+        ]
+        sales, rejects = concurrently(warehouse.spark, lambda output: append(*output), outputs)
+        return LoadResult(sales, rejects.last_load_rows)
+
+
+class BridgeFact(Fact):
+    """A bridge has no watermark: every load inserts the pairs of keys that are missing."""
+
+    def load(self, warehouse: Warehouse, sources: Sources) -> LoadResult:
+        pairs = self._built(warehouse, sources[self.source_table])
+        return self._append(warehouse, pairs.join(warehouse.read(self.table), pairs.columns, "left_anti"))
+
+
+REVENUE = RevenueFact(
+    "fact_revenue",
+    "transaction_line",
+    (PROPERTY, CUSTOMER, PRODUCT),
+    facts.revenue_facts,
+    id_column="line_id",
+    time_column="transaction_date",
+)
+CHECKINS = Fact(
+    "fact_checkin",
+    "hotel_event",
+    (PROPERTY, CUSTOMER),
+    facts.checkin_facts,
+    id_column="event_id",
+    time_column="event_date",
+)
+GIFT_SALES = GiftSalesFact(
+    "fact_gift_shop_sales",
+    "gift_transactions",
+    (SHOP, PROPERTY, GIFT_PRODUCT),
+    gifts.resolved_items,
+    id_column="doc_id",
+    time_column="sold_at",
+)
+PAYROLL = Fact(
+    "fact_payroll",
+    "payroll",
+    (PROPERTY, EMPLOYEE),
+    facts.payroll_facts,
+    id_column="payroll_id",
+    time_column="pay_date",
+)
+AMENITIES = BridgeFact("fact_property_amenity", "hotel_property", (PROPERTY, AMENITY), facts.amenity_facts)
+FACTS = (REVENUE, CHECKINS, GIFT_SALES, PAYROLL, AMENITIES)
+
+
+def load_fact(warehouse: Warehouse, sources: Sources, fact: Fact) -> LoadResult:
+    """Append the rows that a fact lacks. Rows, rejects and load state are published together."""
+    with warehouse.transaction() as draft:
+        result = fact.load(draft, sources)
+    logger.info("%s: %d rows loaded, %d rejected", fact.table, result.state.last_load_rows, result.rejected)
+    return result
 
-def _load_payroll(warehouse: Warehouse, sources: Sources, watermarks_only: bool) -> LoadResult:
-    paychecks = _pending_rows(
-        warehouse, PAYROLL.table, "payroll_id", sources["payroll"], ("id", "pay_date"), watermarks_only
-    )
-    rows = facts.payroll_facts(paychecks, *_stored_dimensions(warehouse, PAYROLL))
-    return LoadResult(
-        warehouse.append_load(PAYROLL.table, "payroll", rows, id_column="payroll_id", time_column="pay_date")
-    )
 
+def load_star(warehouse: Warehouse, sources: Sources, fact: Fact) -> LoadResult:
+    """Bring one fact up to date, after the dimensions that it needs."""
+    load_dimensions(warehouse, sources, fact.dimensions)
+    return load_fact(warehouse, sources, fact)
 
-def _load_amenities(warehouse: Warehouse, sources: Sources, _watermarks_only: bool) -> LoadResult:
-    """The bridge has no watermark: every load inserts the pairs that are missing."""
-    pairs = facts.amenity_facts(sources["hotel_property"], *_stored_dimensions(warehouse, AMENITIES))
-    if warehouse.state(AMENITIES.table).total_rows_loaded:
-        pairs = pairs.join(warehouse.read(AMENITIES.table), pairs.columns, "left_anti")
-    return LoadResult(warehouse.append_load(AMENITIES.table, "hotel_property", pairs))
 
+def past_watermarks(warehouse: Warehouse, sources: Sources) -> Sources:
+    """The sources with their logs cut to the rows past the watermarks, a filter that reaches the scan.
 
-def _stored_dimensions(warehouse: Warehouse, fact: Fact) -> list[DataFrame]:
-    return [warehouse.read(dimension.table) for dimension in fact.dimensions]
+    A frequent top-up can load from these and never read old files. The late rows that it passes
+    over aren't lost: the next load from the whole sources finds them.
+    """
+    return sources.replacing(
+        **{
+            fact.source_table: sources[fact.source_table].where(fact.is_new(warehouse.state(fact.table)))
+            for fact in FACTS
+        }
+    )
 
 
-REVENUE = Fact("fact_revenue", (PROPERTY, CUSTOMER, PRODUCT), _load_revenue)
-CHECKINS = Fact("fact_checkin", (PROPERTY, CUSTOMER), _load_checkins)
-GIFT_SALES = Fact("fact_gift_shop_sales", (SHOP, PROPERTY, GIFT_PRODUCT), _load_gift_sales)
-PAYROLL = Fact("fact_payroll", (PROPERTY, EMPLOYEE), _load_payroll)
-AMENITIES = Fact("fact_property_amenity", (PROPERTY, AMENITY), _load_amenities)
-FACTS = (REVENUE, CHECKINS, GIFT_SALES, PAYROLL, AMENITIES)
+def _stored_near(warehouse: Warehouse, table: str, id_column: str, ids: DataFrame) -> DataFrame | None:
+    """The stored rows within the range of the one-column ``ids``; None if none need be compared."""
+    if not warehouse.state(table).total_rows_loaded:
+        return None
+    lowest, highest = ids.toDF("id").selectExpr("min(id)", "max(id)").first()
+    return None if lowest is None else warehouse.read(table).where(F.col(id_column).between(lowest, highest))
+
+
+def _pending_items(warehouse: Warehouse, table: str, items: DataFrame, is_new: Column) -> DataFrame:
+    """The items that aren't stored yet, known by document and position. A whole receipt is position 0."""
+    position = F.zeroifnull("item_no").alias("position")
+    behind = items.where(~is_new).select("*", position)
+    stored = _stored_near(warehouse, table, "doc_id", behind.select("doc_id"))
+    if stored is None:
+        return items
+    # Copies of a receipt are equal in every column, so only the split that they were read from can
+    # spread them. That stays the same when a task is retried.
+    late = lookup(
+        behind,
+        stored.select("doc_id", position).distinct(),
+        ["doc_id", "position"],
+        "left_anti",
+        spread_by=F.spark_partition_id(),
+    )
+    return items.where(is_new).unionByName(late.drop("position"))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgestar.sources.systems import Sources
 from lodgestar.warehouse import dimensions, loads
 from lodgestar.warehouse.gifts import reject_counts
-from lodgestar.warehouse.tables import GIFT_REJECTS, Warehouse, without_audit_columns
+from lodgestar.warehouse.schemas import GIFT_REJECTS
+from lodgestar.warehouse.tables import Warehouse, without_audit_columns
 
 logger = logging.getLogger(__name__)
 

@@ -13,34 +13,9 @@ from lodgestar.functions.dates import key_year
 from lodgestar.governance.run_log import RunLog, utc_now
 from lodgestar.operators.aggregates import union_all
 from lodgestar.sources.literals import no_rows
-from lodgestar.sources.schemas import BIGINT, INT, TEXT, TIME, record
+from lodgestar.sources.schemas import TEXT, TIME, record
 from lodgestar.sources.store import TableStore
-
-DIMENSION_TABLES = (
-    "dim_date",
-    "dim_property",
-    "dim_customer",
-    "dim_product",
-    "dim_employee",
-    "dim_amenity",
-    "dim_shop",
-    "dim_gift_product",
-)
-DATED_FACT_TABLES = ("fact_revenue", "fact_checkin", "fact_gift_shop_sales", "fact_payroll")
-FACT_TABLES = (*DATED_FACT_TABLES, "fact_property_amenity")
-STAR_TABLES = DIMENSION_TABLES + FACT_TABLES
-GIFT_REJECTS = "gift_rejects"
-
-LOAD_STATE = record(
-    source_table=TEXT,
-    target_table=TEXT,
-    load_count=INT,
-    last_load_date=TIME,
-    last_load_rows=BIGINT,
-    total_rows_loaded=BIGINT,
-    last_load_max_id=BIGINT,
-    last_load_max_date=TIME,
-)
+from lodgestar.warehouse.schemas import DATED_FACT_TABLES, LOAD_STATE, LOADED_TABLES, stored_schema
 
 
 @dataclass(frozen=True)
@@ -73,6 +48,12 @@ class Warehouse(TableStore):
     def log(self) -> RunLog:
         return RunLog(self.spark, f"{self.root}/etl_log")
 
+    def read(self, name: str) -> DataFrame:
+        """A stored table. One of the star schema that has not been loaded yet is empty."""
+        if name in LOADED_TABLES and name not in self:
+            return no_rows(self.spark, stored_schema(name))
+        return super().read(name)
+
     def state(self, table: str) -> LoadState:
         stored = dict(self.notes(table).get("load", {"target_table": table}))
         for name in ("last_load_date", "last_load_max_date"):
@@ -85,7 +66,6 @@ class Warehouse(TableStore):
         table: str,
         source_table: str,
         rows: DataFrame,
-        *,
         id_column: str | None = None,
         time_column: str | None = None,
     ) -> LoadState:
@@ -100,6 +80,7 @@ class Warehouse(TableStore):
             rows = rows.withColumn("load_run", F.lit(before.load_count + 1))
             if table in DATED_FACT_TABLES:
                 rows = rows.withColumn("year", key_year())
+            rows = rows.to(stored_schema(table))
             measures = [F.max(id_column).alias("max_id")] if id_column else []
             measures += [F.max(time_column).cast(TIME).alias("max_date")] if time_column else []
             written = draft.write(table, rows, "append", measures=measures, **_layout(table))
@@ -142,16 +123,14 @@ class Warehouse(TableStore):
         tables = self.spark.read.schema(schema).json(manifest).select(F.explode("tables"))
         return tables.where("value.notes.load IS NOT NULL").select("value.notes.load.*")
 
-
-def table_status(store: TableStore, tables: Iterable[str]) -> DataFrame:
-    """Each table's stored row count, with the status ``OK`` or ``EMPTY``. Never loaded is empty too."""
-    store = store.snapshot()
-
-    def count(table: str) -> DataFrame:
-        rows = store.read(table) if table in store else store.spark.range(0)
-        return rows.selectExpr(f"'{table}' AS table_name", "count(*) AS row_count")
-
-    return union_all(map(count, tables)).withColumn("status", F.expr("if(row_count > 0, 'OK', 'EMPTY')"))
+    def status(self, tables: Iterable[str]) -> DataFrame:
+        """Each table's row count, taken from the stored files, with the status ``OK`` or ``EMPTY``."""
+        stored = self.snapshot()
+        counts = union_all(
+            stored.read(table).selectExpr(f"'{table}' AS table_name", "count(*) AS row_count")
+            for table in tables
+        )
+        return counts.withColumn("status", F.expr("if(row_count > 0, 'OK', 'EMPTY')"))
 
 
 def without_audit_columns(table: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:

@@ -1,9 +1,10 @@
 """Helpers for building small tables and for comparing results with SQL."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lodgestar.sources.schemas import SCHEMAS
+from lodgestar.specifications import with_definitions
 
 SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
@@ -39,6 +41,11 @@ def write_sources(folder: Path, tables: Mapping[str, Sequence[Mapping[str, Any]]
     return str(folder)
 
 
+def read_rows(source_dir: str, table: str) -> list[dict[str, Any]]:
+    """A source table as plain Python rows, read without Spark."""
+    return pq.read_table(f"{source_dir}/{table}.parquet").to_pylist()
+
+
 def connect(source_dir: str) -> Any:
     """An in-memory DuckDB connection with one view per source table."""
     connection = duckdb.connect()
@@ -47,11 +54,22 @@ def connect(source_dir: str) -> Any:
     return connection
 
 
+def sql_rows(source_dir: str, sql: str) -> list[tuple]:
+    """The result of SQL that may use the specifications' shared definitions."""
+    return connect(source_dir).sql(with_definitions(sql)).fetchall()
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """All rows as plain tuples, in a fixed order."""
     return sorted(map(tuple, result.collect()), key=_order)
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain("formatted")
+    return plan.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in changes}
