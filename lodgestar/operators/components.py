@@ -9,19 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.operators.joins import lookup
-from lodgestar.session import materialize
+from lodgestar.session import spool
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of the two-column ``edges`` to ``component``, the smallest node it can reach.
 
-    The smallest node of a component gets no row of its own.
+    The smallest node of a component gets no row of its own. Every step is written to the shared
+    folder, which cuts the lineage and keeps size estimates from compounding over the passes.
     """
     ends = edges.toDF("one", "other").where("one <> other")
     links = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS neighbour")
-    links = materialize(links.distinct())
+    links = spool(links.distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = spool(_small_star(spool(_large_star(links))))
     return links.withColumnRenamed("neighbour", "component")
 
 

@@ -48,12 +48,12 @@ def lookup(
     to the same place. ``table`` repeats only its hot rows, once per salt. ``keys_from`` is a cheaper
     DataFrame with the same keys as ``rows``, for when ``rows`` is costly to compute twice.
     """
-    keys = _join_keys(rows, table, on)
-    if is_small(table):
+    keys, key_source = _join_keys(rows, table, on), rows if keys_from is None else keys_from
+    if is_small(table) or is_small(key_source):
         return rows.join(table, keys, how)
 
     partitions = shuffle_partitions(rows.sparkSession)
-    shares = frequent_keys(rows if keys_from is None else keys_from, keys)
+    shares = frequent_keys(key_source, keys)
     hot = {
         key_hash: math.ceil(share * partitions * SALTS_PER_PARTITION)
         for key_hash, share in shares.items()

@@ -1,7 +1,9 @@
 """Size checks that decide between a cheap plan for small inputs and a distributed one."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+CATALOG_BYTES = 16 * 2**20
 BYTES_PER_BROADCAST_ID = 16
 
 
@@ -10,10 +12,23 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which starts from the sizes of the files and runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate, taken from the files, is within the broadcast limit."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= broadcast_limit(rows.sparkSession)
+    """Whether Spark would broadcast ``rows`` of its own accord."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
+def broadcast_catalog(catalog: DataFrame) -> DataFrame:
+    """Mark a list of hotels, shops, gift products or days for broadcast, if it is as small as expected.
+
+    Such lists don't grow with sales, and their keys are the most skewed of all. One that has grown
+    past ``CATALOG_BYTES`` is left to a shuffle join, whose hot partitions Spark then splits.
+    """
+    return F.broadcast(catalog) if estimated_bytes(catalog) <= CATALOG_BYTES else catalog
 
 
 def few_ids(ids: DataFrame) -> bool:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lodgestar.functions.dates import month_label
 from lodgestar.functions.money import line_total, money_sum
 from lodgestar.operators.numbering import number_rows
+from lodgestar.operators.sizes import broadcast_catalog
 from lodgestar.quality.privacy import require_harmless_names, require_harmless_values
 from lodgestar.sources.store import TableStore
 from lodgestar.warehouse.tables import Warehouse
@@ -26,11 +27,12 @@ def publish_gift_sales(warehouse: Warehouse, dataset: TableStore, scan_values: b
     hosts = warehouse.read("dim_shop").selectExpr("located_at AS property_id")
     hotels = warehouse.read("dim_property").join(hosts, "property_id", "left_semi")
     products = warehouse.read("dim_gift_product")
+    days = warehouse.read("dim_date").selectExpr("date_key", "full_date AS transaction_date")
     sales = (
         warehouse.read("fact_gift_shop_sales")
-        .join(warehouse.read("dim_date").selectExpr("date_key", "full_date AS transaction_date"), "date_key")
-        .join(hotels.select("property_key", "property_id"), "property_key")
-        .join(products.select("gift_product_key", "product_id"), "gift_product_key")
+        .join(broadcast_catalog(days), "date_key")
+        .join(broadcast_catalog(hotels.select("property_key", "property_id")), "property_key")
+        .join(broadcast_catalog(products.select("gift_product_key", "product_id")), "gift_product_key")
     )
     tables = {
         "properties": hotels.select("property_id", "name", "city", "state", "zip"),
@@ -73,7 +75,7 @@ def sales_breakdowns(dataset: TableStore) -> DataFrame:
     The sales are scanned once into a small cube, from which all five breakdowns are summed.
     """
     dataset = dataset.snapshot()
-    sales = dataset.read("transactions").join(dataset.read("products"), "product_id")
+    sales = dataset.read("transactions").join(broadcast_catalog(dataset.read("products")), "product_id")
     cube = sales.groupBy(
         "category", "property_id", "payment_method", F.trunc("transaction_date", "month").alias("month")
     ).agg(

@@ -67,6 +67,11 @@ def bill_line_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_rules.reconcile_bills(sources["transact"], sources["transaction_line"])
 
 
+def double_posting_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many bills, paychecks and receipts were entered twice, and how much money that overstates."""
+    return source_rules.repeated_postings(Sources(spark, source_dir))
+
+
 def date_range_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """The days of each fact that the calendar lacks, and how many rows fall on them."""
     star = SourceStar(Sources(spark, source_dir))

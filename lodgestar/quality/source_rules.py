@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.functions.dates import CALENDAR
-from lodgestar.functions.money import TOTAL, count_sum
+from lodgestar.functions.money import TOTAL, cents_to_dollars, count_sum, money_sum
 from lodgestar.governance.reports import rule_status
 from lodgestar.operators.aggregates import drill_across, union_all
 from lodgestar.operators.joins import lookup
+from lodgestar.operators.sizes import broadcast_catalog
 from lodgestar.quality.checks import (
     ForeignKey,
     check_complete,
@@ -20,6 +21,7 @@ from lodgestar.quality.checks import (
 from lodgestar.sources.schemas import BUSINESS_TABLES
 from lodgestar.sources.systems import Sources
 from lodgestar.warehouse.facts import DEDUCTIONS, bill_totals
+from lodgestar.warehouse.gifts import receipt_total
 
 HOURS_PER_PAY_PERIOD = 14 * 24
 
@@ -94,7 +96,7 @@ def revenue_orphans(sources: Sources, products_as_of: date) -> DataFrame:
     customers = sources["hotel_customer"].selectExpr("id AS customer_id", "true AS has_customer")
     bills = (
         lookup(sources["transact"], customers, "customer_id", "left", spread_by="id")
-        .join(hotels, "hotel_id", "left")
+        .join(broadcast_catalog(hotels), "hotel_id", "left")
         .select(
             F.col("id").alias("transaction_id"),
             F.isnull("has_hotel").alias("no_hotel"),
@@ -149,6 +151,31 @@ def null_completeness(sources: Sources) -> DataFrame:
     return with_outcome(drill_across(["subject"], *labelled)).drop("status")
 
 
+def repeated_postings(sources: Sources) -> DataFrame:
+    """Per table, the bills, paychecks and receipts that repeat another in all but their own key.
+
+    Loads keep such rows, so ``overstated`` is the money that reports count more than once.
+    """
+    tables = {
+        "transact": ("id", F.col("amount")),
+        "payroll": ("id", cents_to_dollars("gross_pay")),
+        "gift_transactions": ("doc_id", receipt_total()),
+    }
+    repeats = F.col("count") - 1
+
+    def summary(table: str, own_key: str, amount: Column) -> DataFrame:
+        contents = sources[table].drop(own_key)
+        postings = contents.groupBy(*contents.columns).count()
+        return postings.agg(
+            F.lit(table).alias("table_name"),
+            count_sum("count").alias("row_count"),
+            count_sum(repeats).alias("repeats"),
+            money_sum(F.when(repeats > 0, amount * repeats)).alias("overstated"),
+        )
+
+    return union_all(summary(table, *columns) for table, columns in tables.items())
+
+
 def reconcile_bills(bills: DataFrame, lines: DataFrame) -> DataFrame:
     """The bills without lines, lines without a bill, and bills whose amount isn't their lines' sum."""
     amounts = bills.selectExpr("id AS transaction_id", "amount AS bill_amount", "true AS is_billed")

@@ -8,6 +8,7 @@ from lodgestar.functions.money import count_sum, money_sum, percent, ratio
 from lodgestar.operators.aggregates import drill_across, with_totals
 from lodgestar.operators.intervals import interval_totals
 from lodgestar.operators.joins import lookup
+from lodgestar.operators.sizes import broadcast_catalog
 from lodgestar.reports.filters import ALL_TIME, checkins_by, gift_categories
 from lodgestar.sources.systems import Sources
 from lodgestar.warehouse.dimensions import current_documents
@@ -100,7 +101,7 @@ def spend_by_stay_length(sources: Sources, stays: DataFrame) -> DataFrame:
     purchases = (
         _receipts(sources)
         .where("sold_at IS NOT NULL")
-        .join(shop_locations(sources["gift_shops"]), "store_id")
+        .join(broadcast_catalog(shop_locations(sources["gift_shops"])), "store_id")
         .groupBy("customer_id", "property_id", F.to_date("sold_at").alias("day"))
         .agg(F.count("*").alias("receipts"), F.sum(receipt_total()).alias("spend"))
         .join(_shoppers(sources).where(has_full_name()), "customer_id")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgestar.functions.money import line_total, money_sum, ratio
+from lodgestar.functions.money import money_sum, ratio, sum_of_lines
 from lodgestar.warehouse.facts import CHECKIN
 
 # The two card schemes that the card revenue report follows by default.
@@ -35,7 +35,7 @@ def monthly_billed_revenue(
 
 def product_revenue(lines: DataFrame) -> DataFrame:
     """The worth of all lines of each description, highest first."""
-    totals = lines.groupBy("description").agg(money_sum(line_total()).alias("total_revenue"))
+    totals = lines.groupBy("description").agg(sum_of_lines().alias("total_revenue"))
     return totals.orderBy(F.desc("total_revenue"), "description")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lodgestar.functions.columns import ColumnOrName
 from lodgestar.functions.dates import BUSINESS_YEARS, DateRange
 from lodgestar.functions.money import cents_to_dollars, count_sum, money_sum
+from lodgestar.operators.sizes import broadcast_catalog
 from lodgestar.warehouse.dimensions import GIFT_PRODUCT
 from lodgestar.warehouse.star import Star
 
@@ -77,7 +78,7 @@ def gift_categories(star: Star, filters: Filters) -> DataFrame:
     categories = star.dimension(GIFT_PRODUCT).select("gift_product_key", "category")
     return (
         star.gift_sales(filters.period)
-        .join(categories, "gift_product_key")
+        .join(broadcast_catalog(categories), "gift_product_key")
         .groupBy("property_key", "category")
         .agg(F.sum("line_count").alias("items_sold"), money_sum("line_total").alias("revenue"))
     )

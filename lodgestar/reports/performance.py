@@ -12,7 +12,7 @@ from lodgestar.functions.dates import (
     month_label,
     month_name,
 )
-from lodgestar.functions.money import TOTAL, money_sum, percent, ratio, rounded_percent
+from lodgestar.functions.money import TOTAL, line_total, money_sum, percent, ratio, rounded_percent
 from lodgestar.operators.aggregates import drill_across, top_groups, with_totals
 from lodgestar.reports.filters import (
     ALL_TIME,
@@ -20,9 +20,11 @@ from lodgestar.reports.filters import (
     checkins_by,
     gift_categories,
     gift_revenue_by,
+    gross_payroll,
     payroll_by,
     revenue_by,
 )
+from lodgestar.warehouse.dimensions import EMPLOYEE, GIFT_PRODUCT
 from lodgestar.warehouse.star import Star
 
 CALENDAR_DAYS = Filters(period=CALENDAR)
@@ -154,3 +156,47 @@ def quarterly_labor_share(star: Star) -> DataFrame:
         percent("payroll", "revenue").alias("labor_pct"),
         band.alias("band"),
     )
+
+
+def labor_cost_by_role(star: Star, filters: Filters) -> DataFrame:
+    """Head count, pay, hourly cost and overtime for each job title and type of employment."""
+    employees = (
+        star.payroll(filters.period)
+        .groupBy("employee_key")
+        .agg(*[F.sum(name).alias(name) for name in ("gross_pay", "hours_regular", "hours_overtime")])
+    )
+    roles = (
+        employees.join(star.dimension(EMPLOYEE), "employee_key")
+        .groupBy("job_title", "employment_type")
+        .agg(
+            F.count("*").alias("employees"),
+            gross_payroll().alias("payroll"),
+            F.expr("sum(hours_regular + hours_overtime)").cast(TOTAL).alias("hours"),
+            F.sum("hours_overtime").cast(TOTAL).alias("overtime_hours"),
+        )
+    )
+    return roles.withColumns(
+        {"cost_per_hour": ratio("payroll", "hours"), "overtime_pct": percent("overtime_hours", "hours")}
+    )
+
+
+def gift_revenue_by_status(star: Star, filters: Filters) -> DataFrame:
+    """Gift revenue per category and payment status, beside its worth at list prices.
+
+    Other reports count returned and refused payments as sales; this one shows how much they are.
+    """
+    products = (
+        star.gift_sales(filters.period)
+        .groupBy("gift_product_key", "payment_status")
+        .agg(F.sum("quantity").alias("quantity"), F.sum("line_total").alias("revenue"))
+    )
+    return (
+        products.join(star.dimension(GIFT_PRODUCT), "gift_product_key")
+        .groupBy("category", "payment_status")
+        .agg(
+            F.sum("quantity").alias("units"),
+            money_sum("revenue").alias("revenue"),
+            money_sum(line_total("price")).alias("list_value"),
+        )
+        .withColumn("pct_of_list", percent("revenue", "list_value"))
+    )

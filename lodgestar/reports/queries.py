@@ -89,6 +89,20 @@ def labor_vs_revenue_quarterly(spark: SparkSession, source_dir: str) -> DataFram
     return performance.quarterly_labor_share(_star(spark, source_dir))
 
 
+def payroll_by_job_title(
+    spark: SparkSession, source_dir: str, period: DateRange = BUSINESS_YEARS
+) -> DataFrame:
+    """Which roles the labour cost goes to, and which of them run on overtime."""
+    return performance.labor_cost_by_role(_star(spark, source_dir), Filters(period))
+
+
+def gift_sales_by_status(
+    spark: SparkSession, source_dir: str, period: DateRange = BUSINESS_YEARS
+) -> DataFrame:
+    """How much of each gift category's revenue was settled, returned or refused, against list prices."""
+    return performance.gift_revenue_by_status(_star(spark, source_dir), Filters(period))
+
+
 def dashboard_filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
     """The hotel names and the span of days that the dashboard's filters offer."""
     return panels.filter_options(_star(spark, source_dir))
@@ -201,6 +215,12 @@ def amenity_pair_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return rooms.per_room_revenue_by_amenities(SourceStar(sources), sources["hotel_property"])
 
 
+def amenity_group_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which kinds of amenity go with higher revenue per room."""
+    sources = Sources(spark, source_dir)
+    return rooms.per_room_revenue_by_group(SourceStar(sources), sources["hotel_property"])
+
+
 def guest_stays(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pair check-ins with checkouts and store the result as the table ``stays``."""
     paired = stays.pair_events(Sources(spark, source_dir)["hotel_event"])
@@ -215,6 +235,21 @@ def daily_occupancy_estimate(
     return stays.nightly_occupancy(stays.pair_events(sources["hotel_event"]), sources["hotel_property"], period)
 
 
+def monthly_room_performance(
+    spark: SparkSession, source_dir: str, period: DateRange = BUSINESS_YEARS
+) -> DataFrame:
+    """Each hotel's monthly occupancy and revenue per available and per occupied room."""
+    sources = Sources(spark, source_dir)
+    paired = stays.pair_events(sources["hotel_event"])
+    return stays.monthly_room_yield(SourceStar(sources), paired, sources["hotel_property"], period)
+
+
+def repeat_stay_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many guests come back to each hotel, the nearest thing to satisfaction in the data."""
+    sources = Sources(spark, source_dir)
+    return stays.returning_guests(stays.pair_events(sources["hotel_event"]), sources["hotel_property"])
+
+
 def revenue_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether hotels that bill more also sell more in their gift shops."""
     return cross_source.hotel_gift_correlation(Sources(spark, source_dir))

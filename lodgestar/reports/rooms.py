@@ -10,12 +10,13 @@ from lodgestar.warehouse.star import Star
 
 
 def hotel_stock(hotel_rows: DataFrame) -> DataFrame:
-    """Each hotel's number of rooms and its distinct amenity ids in ascending order."""
+    """Each hotel's number of rooms, its distinct amenity ids in ascending order, and their groups."""
     return hotel_rows.selectExpr(
         "id AS property_id",
         "name AS property_name",
         "aggregate(rooms.room_count, 0L, (total, rooms) -> total + coalesce(rooms, 0)) AS room_total",
         "sort_array(array_distinct(array_compact(amenities.amenity_id))) AS amenity_ids",
+        "array_distinct(array_compact(amenities.group_key)) AS amenity_groups",
     )
 
 
@@ -47,18 +48,25 @@ def amenity_pairs(hotels: DataFrame) -> DataFrame:
 
 def per_room_revenue_by_amenities(star: Star, hotel_rows: DataFrame) -> DataFrame:
     """Revenue per room at hotels with and without each amenity, or pair of amenities."""
-    hotels = with_totals(
-        stock_with_revenue(star, hotel_rows).where("room_total > 0"),
-        chain_revenue=F.sum("revenue"),
-        chain_rooms=F.sum("room_total"),
-    )
+    return _with_and_without(amenity_pairs(_beside_chain(star, hotel_rows)), "amenity_a", "amenity_b")
+
+
+def per_room_revenue_by_group(star: Star, hotel_rows: DataFrame) -> DataFrame:
+    """Revenue per room at hotels with and without any amenity of a group, such as dining."""
+    groups = _beside_chain(star, hotel_rows).withColumn("group_key", F.explode("amenity_groups"))
+    return _with_and_without(groups, "group_key")
+
+
+def _beside_chain(star: Star, hotel_rows: DataFrame) -> DataFrame:
+    """The hotels that have rooms, each with the revenue and rooms of all of them."""
+    hotels = stock_with_revenue(star, hotel_rows).where("room_total > 0")
+    return with_totals(hotels, chain_revenue=F.sum("revenue"), chain_rooms=F.sum("room_total"))
+
+
+def _with_and_without(offers: DataFrame, *offer: str) -> DataFrame:
     revenue, rooms = F.sum("revenue"), F.sum("room_total")
-    return (
-        amenity_pairs(hotels)
-        .groupBy("amenity_a", "amenity_b")
-        .agg(
-            F.count("*").alias("hotel_count"),
-            ratio(revenue, rooms).alias("per_room_with"),
-            ratio(F.max("chain_revenue") - revenue, F.max("chain_rooms") - rooms).alias("per_room_without"),
-        )
+    return offers.groupBy(*offer).agg(
+        F.count("*").alias("hotel_count"),
+        ratio(revenue, rooms).alias("per_room_with"),
+        ratio(F.max("chain_revenue") - revenue, F.max("chain_rooms") - rooms).alias("per_room_without"),
     )

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgestar.functions.dates import BUSINESS_YEARS, DateRange
-from lodgestar.functions.money import percent
+from lodgestar.functions.dates import BUSINESS_YEARS, DateRange, key_month, key_year
+from lodgestar.functions.money import percent, ratio
+from lodgestar.operators.aggregates import drill_across
+from lodgestar.reports.discovery import hotel_names
+from lodgestar.reports.filters import Filters, revenue_by
 from lodgestar.reports.rooms import hotel_stock
 from lodgestar.warehouse.facts import CHECKIN, CHECKOUT
+from lodgestar.warehouse.star import Star
 
 
 def pair_events(events: DataFrame) -> DataFrame:
@@ -56,3 +60,39 @@ def nightly_occupancy(stays: DataFrame, hotel_rows: DataFrame, period: DateRange
         .select("property_id", "night", occupied.alias("occupied"), "room_total")
         .withColumn("occupancy_pct", percent("occupied", "room_total"))
     )
+
+
+def monthly_room_yield(
+    star: Star, stays: DataFrame, hotel_rows: DataFrame, period: DateRange = BUSINESS_YEARS
+) -> DataFrame:
+    """Occupancy and revenue per available and per occupied room night, for every hotel and month."""
+    room_nights = (
+        nightly_occupancy(stays, hotel_rows, period)
+        .groupBy("property_id", F.year("night").alias("year"), F.month("night").alias("month_num"))
+        .agg(F.sum("room_total").alias("available_nights"), F.sum("occupied").alias("occupied_nights"))
+    )
+    keys = ["property_id", "year", "month_num"]
+    months = [key_year().alias("year"), key_month().alias("month_num")]
+    earned = revenue_by(star, Filters(period), "property_key", *months).join(star.hotels(), "property_key")
+    return drill_across(keys, room_nights, earned.select(*keys, "revenue")).withColumns(
+        {
+            "occupancy_pct": percent("occupied_nights", "available_nights"),
+            "revenue_per_available": ratio("revenue", "available_nights"),
+            "revenue_per_occupied": ratio("revenue", "occupied_nights"),
+        }
+    )
+
+
+def returning_guests(stays: DataFrame, hotel_rows: DataFrame) -> DataFrame:
+    """For each hotel with stays: how many of its guests came back, and after how many days."""
+    guests = stays.groupBy("property_id", "customer_id").agg(
+        F.count("*").alias("stays"), F.expr("datediff(max(checkin_date), min(checkin_date)) AS span")
+    )
+    hotels = guests.groupBy("property_id").agg(
+        F.sum("stays").alias("stays"),
+        F.count("*").alias("guests"),
+        F.expr("count_if(stays > 1) AS returning_guests"),
+        ratio(F.sum("span"), F.expr("sum(stays - 1)")).alias("days_between_stays"),
+    )
+    named = hotel_names(hotel_rows, "property_id").join(hotels, "property_id")
+    return named.withColumn("returning_pct", percent("returning_guests", "guests"))

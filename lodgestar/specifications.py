@@ -4,25 +4,22 @@ Each package keeps them in its ``sql`` folder. They are written for DuckDB over
 the source tables, favour being obviously right over being fast, and are never run on Spark.
 """
 
+from importlib import import_module
 from importlib.resources import files
 
-SHARED_DEFINITIONS = "star_definitions"
-
 
 def specification(package: str, name: str) -> str:
-    """The complete SQL of one query."""
-    return with_definitions(_text(package, name))
-
+    """A package's SQL of that name, preceded by the definitions that all of them share."""
+    return f"{_text('lodgestar.warehouse', 'star_definitions')}SELECT * FROM (\n{_text(package, name)})"
 
-def with_definitions(sql: str) -> str:
-    """A statement, preceded by the definitions of the star's rows that all specifications share."""
-    return f"{_text('lodgestar.warehouse', SHARED_DEFINITIONS)}SELECT * FROM (\n{sql.strip()}\n)"
 
+def specified_queries(package: str) -> list[str]:
+    """The functions of a package's ``queries`` module that have SQL under their own name.
 
-def specified_names(package: str) -> list[str]:
-    """The queries of a package for which there is SQL."""
+    The other files state only a part of a result, or the exact figures behind an estimate.
+    """
     names = (path.name.removesuffix(".sql") for path in (files(package) / "sql").iterdir())
-    return sorted(name for name in names if name != SHARED_DEFINITIONS)
+    return sorted(name for name in names if hasattr(import_module(f"{package}.queries"), name))
 
 
 def _text(package: str, name: str) -> str:

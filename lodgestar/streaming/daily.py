@@ -13,6 +13,7 @@ from lodgestar.functions.dates import day_type
 from lodgestar.functions.money import money_sum
 from lodgestar.operators.aggregates import union_all
 from lodgestar.operators.merge import upsert
+from lodgestar.operators.sizes import broadcast_catalog
 from lodgestar.sources.store import TableStore
 from lodgestar.sources.systems import Sources
 from lodgestar.streaming.feeds import Feed, start_sink
@@ -53,7 +54,7 @@ def start_daily_takings(
     sold = (
         receipts.read(store.spark, "gift_transactions")
         .where("sold_at IS NOT NULL")
-        .join(shop_locations(sources["gift_shops"]), "store_id")
+        .join(broadcast_catalog(shop_locations(sources["gift_shops"])), "store_id")
         .withColumn("till_total", receipt_total())
         .selectExpr("property_id", "date(sold_at) AS sale_day", "false AS is_bill", "till_total")
     )
@@ -76,7 +77,8 @@ def read_daily(store: TableStore, table: str) -> DataFrame:
 
 
 def _at_known_hotels(rows: DataFrame, sources: Sources) -> DataFrame:
-    return rows.join(sources["hotel_property"].selectExpr("id AS property_id"), "property_id")
+    hotel_ids = sources["hotel_property"].selectExpr("id AS property_id")
+    return rows.join(broadcast_catalog(hotel_ids), "property_id")
 
 
 def _keep_current(

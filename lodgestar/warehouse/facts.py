@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.functions.dates import date_key
-from lodgestar.functions.money import line_total, money_sum, whole_dollars
+from lodgestar.functions.money import line_total, sum_of_lines, whole_dollars
 from lodgestar.operators.joins import lookup, lookup_long_tail
+from lodgestar.operators.sizes import broadcast_catalog
 
 CHECKIN = "checkin"
 CHECKOUT = "checkout"
@@ -17,7 +18,7 @@ DEDUCTIONS = ("federal_tax", "state_tax", "social_security", "medicare")
 
 
 def _with_property_key(rows: DataFrame, hotels: DataFrame) -> DataFrame:
-    return rows.join(hotels.select("property_id", "property_key"), "property_id")
+    return rows.join(broadcast_catalog(hotels.select("property_id", "property_key")), "property_id")
 
 
 def keyed_bills(bills: DataFrame, hotels: DataFrame, customers: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def bill_totals(lines: DataFrame) -> DataFrame:
     """The number and worth of each bill's lines. Map-side sums shrink even the largest bill."""
     return lines.groupBy("transaction_id").agg(
         F.count("*").alias("line_count"),
-        money_sum(line_total()).alias("revenue"),
+        sum_of_lines().alias("revenue"),
         F.sum(whole_dollars(line_total())).alias("whole_dollars"),
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lodgestar.functions.dates import date_key
 from lodgestar.functions.money import line_total, round_to_cents
 from lodgestar.functions.text import or_default
+from lodgestar.operators.sizes import broadcast_catalog
 from lodgestar.warehouse.dimensions import current_documents
 
 
@@ -35,8 +36,8 @@ def resolved_items(receipts: DataFrame, shops: DataFrame, hotels: DataFrame, pro
                 WHEN property_key IS NULL THEN 'no_property' END"""
     )
     placed = (
-        receipts.join(places, "store_id", "left")
-        .join(hotels.select("property_id", "property_key"), "property_id", "left")
+        receipts.join(broadcast_catalog(places), "store_id", "left")
+        .join(broadcast_catalog(hotels.select("property_id", "property_key")), "property_id", "left")
         .withColumn("reason", receipt_fault)
     )
     items = (
@@ -45,7 +46,8 @@ def resolved_items(receipts: DataFrame, shops: DataFrame, hotels: DataFrame, pro
         .withColumns({"item_no": F.col("pos") + 1, "till_name": or_default("item.description")})
     )
     item_fault = F.when(F.isnull("gift_product_key"), "unknown_product")
-    return items.join(by_name, "till_name", "left").withColumn("reason", F.coalesce("reason", item_fault))
+    named = items.join(broadcast_catalog(by_name), "till_name", "left")
+    return named.withColumn("reason", F.coalesce("reason", item_fault))
 
 
 def gift_sale_facts(items: DataFrame) -> DataFrame:

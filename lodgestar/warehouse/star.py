@@ -51,11 +51,11 @@ class Star(ABC):
 
     @abstractmethod
     def payroll(self, period: DateRange | None = None) -> DataFrame:
-        """``gross_pay`` in cents by ``employee_key``."""
+        """``gross_pay`` in cents, ``hours_regular`` and ``hours_overtime`` by ``employee_key``."""
 
     @abstractmethod
     def gift_sales(self, period: DateRange | None = None) -> DataFrame:
-        """``line_count``, ``quantity`` and ``line_total`` by ``shop_key`` and ``gift_product_key``."""
+        """``line_count``, ``quantity`` and ``line_total`` by shop, gift product and payment status."""
 
     @abstractmethod
     def property_amenities(self) -> DataFrame:

@@ -19,7 +19,8 @@ TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    return build_session("local[*]", TEST_SETTINGS)
+    """A local session in which, as on a cluster, a failed task is tried again."""
+    return build_session("local[*,2]", TEST_SETTINGS)
 
 
 @pytest.fixture

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lodgestar.sources.schemas import SCHEMAS
-from lodgestar.specifications import with_definitions
+from lodgestar.specifications import specification
 
 SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
@@ -54,9 +54,9 @@ def connect(source_dir: str) -> Any:
     return connection
 
 
-def sql_rows(source_dir: str, sql: str) -> list[tuple]:
-    """The result of SQL that may use the specifications' shared definitions."""
-    return connect(source_dir).sql(with_definitions(sql)).fetchall()
+def sql_rows(source_dir: str, package: str, name: str) -> list[tuple]:
+    """The result of one of the library's SQL specifications."""
+    return connect(source_dir).sql(specification(f"lodgestar.{package}", name)).fetchall()
 
 
 def rows_of(result: DataFrame) -> list[tuple]:

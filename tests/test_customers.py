@@ -81,11 +81,7 @@ def test_the_link_model_sees_through_nicknames_typos_and_moves(spark):
 
 def test_the_link_model_recovers_links_whose_emails_were_held_out(spark):
     sources = Sources(spark, data_folder("sf0.01"))
-    known = sql_rows(
-        sources.folder,
-        """SELECT g.record_id, list(h.id) FROM gift_people g JOIN hotel_people h USING (email)
-           WHERE contains(email, '@') AND g.is_named GROUP BY 1""",
-    )
+    known = sql_rows(sources.folder, "customers", "email_links")
     blinded = sources["gift_customers"].withColumn("email", F.lit(""))
     links = {link.doc_id: link for link in link_customers(sources["hotel_customer"], blinded)[0].collect()}
     assert sum(links[doc_id].customer_id in ids for doc_id, ids in known) >= 0.9 * len(known)

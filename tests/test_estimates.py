@@ -5,11 +5,7 @@ from tests.support import data_folder, sql_rows
 
 
 def check_guest_counts(spark, source_dir):
-    exact = sql_rows(
-        source_dir,
-        """SELECT property_id, year(day), count(*), count(DISTINCT transaction_id), count(DISTINCT customer_id)
-           FROM revenue_lines JOIN calendar USING (day) GROUP BY CUBE (property_id, year(day))""",
-    )
+    exact = sql_rows(source_dir, "reports", "exact_guest_counts")
     estimated = {row[:2]: row[2:] for row in queries.approx_guest_counts(spark, source_dir).collect()}
     assert estimated.keys() == {row[:2] for row in exact} >= {(None, None)}
     for hotel, year, lines, *distinct in exact:
@@ -20,11 +16,7 @@ def check_guest_counts(spark, source_dir):
 
 def check_spend_quantiles(spark, source_dir):
     spends = defaultdict(list)
-    for hotel, spend in sql_rows(
-        source_dir,
-        """SELECT hotel_id, sum(amount) FROM transact JOIN customer_keys USING (customer_id)
-           WHERE hotel_id IN (SELECT id FROM hotel_property) GROUP BY hotel_id, customer_id""",
-    ):
+    for hotel, spend in sql_rows(source_dir, "reports", "customer_spend_by_hotel"):
         spends[hotel].append(spend)
     rows = queries.approx_customer_spend_quantiles(spark, source_dir).collect()
     assert sorted(row.property_id for row in rows) == sorted(spends)

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lodgestar.plans.refresh import (
@@ -23,8 +24,8 @@ from lodgestar.warehouse.gifts import reject_counts
 from lodgestar.warehouse.schemas import FACT_TABLES, GIFT_REJECTS, STAR_TABLES
 from lodgestar.warehouse.star import SourceStar, StoredStar
 from lodgestar.warehouse.summary import merge_delivery, monthly_summary
-from lodgestar.warehouse.tables import Warehouse
-from tests.support import rows_of, write_sources
+from lodgestar.warehouse.tables import Warehouse, without_audit_columns
+from tests.support import assert_same_rows, rows_of, sql_rows, write_sources
 
 UNVALIDATED = RunOptions(validate=False)
 
@@ -164,6 +165,20 @@ def test_a_failed_run_is_logged_and_its_restart_completes_it(spark, warehouse, a
     assert rows_of(latest_run_outcome(warehouse)) == [(2, "Success", late, rejected, 4, early + late)]
 
 
+def test_retried_tasks_double_neither_rows_nor_counts(warehouse, awkward, at_scale):
+    @F.udf("bigint")
+    def fails_once(line_id):
+        if line_id == 2001 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost the machine")
+        return line_id
+
+    flaky = awkward.replacing(transaction_line=awkward["transaction_line"].withColumn("id", fails_once("id")))
+    loaded = loads.load_star(warehouse, flaky, loads.REVENUE).state.last_load_rows
+    stored = rows_of(without_audit_columns(warehouse.read("fact_revenue"), ["transaction_date"]))
+    assert_same_rows(stored, sql_rows(awkward.folder, "warehouse", "load_fact_revenue"))
+    assert loaded == len(stored)
+
+
 def test_a_full_refresh_swaps_in_everything_or_nothing(warehouse, awkward):
     refresh_warehouse(warehouse, seeing(awkward, hotel_customer="id > 0"), UNVALIDATED)
     before = rows_of(warehouse.load_states())

@@ -18,11 +18,7 @@ from tests.support import assert_same_rows, data_folder, frame, read_rows, rows_
 
 def test_every_billed_customer_gets_a_segment(spark, source_dir):
     segmented = queries.customer_value_segments(spark, source_dir)
-    expected = """
-        SELECT customer_id, count(*), sum(amount),
-               (SELECT max(transaction_date)::DATE FROM transact) - max(transaction_date)::DATE
-        FROM transact JOIN customer_keys USING (customer_id) GROUP BY 1"""
-    assert_same_rows(rows_of(segmented.drop("segment")), sql_rows(source_dir, expected))
+    assert_same_rows(rows_of(segmented.drop("segment")), sql_rows(source_dir, "models", "customer_activity"))
     means = segmented.groupBy("segment").avg("total_spent").orderBy("avg(total_spent)").collect()
     assert [row.segment for row in means] == list(range(1, len(means) + 1))
 
@@ -57,12 +53,7 @@ def test_identical_customers_form_one_segment(spark, tmp_path):
 
 def test_every_hotel_gets_a_usable_forecast(spark, source_dir):
     tested = queries.checkin_demand_forecast(spark, source_dir)
-    expected = """
-        SELECT property_id, month_num, count(*) FILTER (year(day) = 2025 AND month(day) = month_num),
-               count(*) FILTER (day BETWEEN '2023-01-01' AND '2025-09-30') / 33
-        FROM (SELECT id AS property_id, unnest([10, 11, 12]) AS month_num FROM hotel_property)
-        LEFT JOIN checkins USING (property_id) GROUP BY 1, 2"""
-    assert_same_rows(rows_of(tested.drop("predicted")), sql_rows(source_dir, expected))
+    assert_same_rows(rows_of(tested.drop("predicted")), sql_rows(source_dir, "models", "held_out_checkins"))
     assert all(0 <= row.predicted < math.inf for row in tested.collect())
 
 
@@ -91,12 +82,7 @@ def test_the_forecast_learns_growth_and_own_seasons_but_not_the_future(spark):
 
 
 def test_amenity_effects_equal_a_least_squares_fit(spark, source_dir):
-    hotels = sql_rows(
-        source_dir,
-        """SELECT hotel_revenue::DOUBLE / room_total, list(amenity_id::VARCHAR)
-           FROM hotel_totals LEFT JOIN hotel_amenities USING (property_id)
-           WHERE room_total > 0 GROUP BY property_id, 1""",
-    )
+    hotels = sql_rows(source_dir, "models", "amenity_observations")
     fitted = {row.term: row for row in queries.amenity_revenue_model(spark, source_dir).collect()}
     listed = [{"intercept", *amenities} - {None} for _, amenities in hotels]
     terms = sorted(set().union(*listed))
@@ -132,8 +118,7 @@ def test_descriptions_are_placed_by_their_charge_and_not_by_remarks(spark):
 def test_categories_fill_the_dimension_and_change_nothing_else(spark, source_dir, tmp_path):
     assigned = queries.assign_product_categories(spark, source_dir, str(tmp_path))
     stored = Warehouse(spark, str(tmp_path)).read("dim_product").drop("load_run")
-    keys = "SELECT rank() OVER (ORDER BY description), description FROM transaction_line GROUP BY 2"
-    assert_same_rows(rows_of(stored.drop("category")), sql_rows(source_dir, keys))
+    assert_same_rows(rows_of(stored.drop("category")), sql_rows(source_dir, "warehouse", "product_keys"))
     assert rows_of(stored) == rows_of(assigned.select(stored.columns).dropna())
 
 

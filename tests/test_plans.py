@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from lodgestar.operators import sizes
 from lodgestar.reports import queries
 from tests.support import plan_of
 
@@ -16,7 +17,8 @@ REPORTS = [
 
 
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
-def test_no_report_forces_a_broadcast_pairs_rows_or_leaves_the_jvm(spark, at_scale, empty_dir, report):
+def test_no_report_needs_a_broadcast_a_cross_join_or_python(spark, at_scale, empty_dir, monkeypatch, report):
+    monkeypatch.setattr(sizes, "CATALOG_BYTES", -1)
     assert not re.search("Broadcast|CartesianProduct|Python|InPandas", plan_of(report(spark, empty_dir)))
 
 
@@ -29,7 +31,7 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
 def test_lines_are_summed_per_bill_before_they_are_shuffled(spark, sample_dir):
     plan = plan_of(queries.dw_monthly_revenue(spark, sample_dir))
     assert "ReadSchema: struct<transaction_id:bigint,amount_per:decimal(10,2),quantity:int>" in plan
-    assert re.search(r"Keys \[1\]: \[transaction_id#\w+\]\nFunctions \[2\]: \[partial_count", plan)
+    assert re.search(r"Keys \[1\]: \[transaction_id#\w+\]\nFunctions \[\d\]: \[partial_count", plan)
 
 
 def test_receipts_are_resolved_without_a_shuffle(spark, sample_dir):

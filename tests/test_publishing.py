@@ -1,5 +1,6 @@
 """The dashboard and the open dataset, from one stored warehouse."""
 
+from collections import Counter
 from datetime import date
 from statistics import correlation
 
@@ -36,11 +37,11 @@ def test_a_filtered_dashboard_equals_the_reports_on_the_sources(spark, warehouse
     filters = Filters(MARCH, names, top_n=5, whole_dollars=True)
     for name, report in (dashboards.PANELS | dashboards.CARDS).items():
         assert_same_rows(rows_of(output.read(name)), rows_of(report(SourceStar(awkward), filters)))
-    expected = """
-        SELECT property_name, sum(worth - worth % 1) FROM revenue_lines
-        WHERE day BETWEEN '2024-03-01' AND '2024-03-10' AND property_name IN ('Pine Lodge', 'O''Hara''s')
-        GROUP BY 1"""
-    assert_same_rows(rows_of(output.read("top_properties").drop("place")), sql_rows(awkward.folder, expected))
+    expected = Counter()
+    for name, day, dollars in sql_rows(awkward.folder, "plans", "daily_whole_dollars"):
+        if name in names and MARCH.first <= day <= MARCH.last:
+            expected[name] += dollars
+    assert dict(output.read("top_properties").drop("place").collect()) == dict(expected)
 
 
 @pytest.mark.parametrize("top_n", [4, 31])
@@ -58,10 +59,8 @@ def test_a_period_prunes_the_stored_fact(warehouse):
 
 def test_the_open_dataset_holds_every_calendar_sale_under_a_new_id(spark, source_dir):
     published = queries.publish_open_dataset(spark, source_dir)
-    expected = """
-        SELECT day, property_id, product_id, quantity, sale_amount, payment_method, payment_status
-        FROM gift_lines JOIN calendar USING (day)"""
-    assert_same_rows(rows_of(published.drop("transaction_id")), sql_rows(source_dir, expected))
+    expected = sql_rows(source_dir, "plans", "published_sales")
+    assert_same_rows(rows_of(published.drop("transaction_id")), expected)
 
     sales = published.orderBy("transaction_id").collect()
     assert [sale.transaction_id for sale in sales] == list(range(1, len(sales) + 1))
@@ -72,11 +71,7 @@ def test_the_open_dataset_holds_every_calendar_sale_under_a_new_id(spark, source
 def test_publishing_counts_what_it_writes_and_skips(spark, warehouse, awkward_dir):
     dataset = TableStore(spark)
     counts = publish_gift_sales(warehouse, dataset, scan_values=True)
-    expected = """
-        SELECT (SELECT count(*) FROM hotel_property WHERE id IN (SELECT located_at FROM shops)),
-               (SELECT count(*) FROM products), count(c.day), count(*) - count(c.day)
-        FROM gift_lines LEFT JOIN calendar c USING (day)"""
-    assert [tuple(counts.values())] == sql_rows(awkward_dir, expected)
+    assert [tuple(counts.values())] == sql_rows(awkward_dir, "plans", "published_counts")
     assert dataset.names() == ["products", "properties", "transactions"]
 
 

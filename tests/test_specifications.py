@@ -5,11 +5,11 @@ from importlib import import_module
 import pytest
 
 from lodgestar.plans.refresh import LoadRefusedError
-from lodgestar.specifications import specification, specified_names
+from lodgestar.specifications import specification, specified_queries
 from tests.support import assert_matches_sql
 
 PACKAGES = ("customers", "documents", "governance", "plans", "quality", "reports", "warehouse")
-SPECIFIED = [(package, name) for package in PACKAGES for name in specified_names(f"lodgestar.{package}")]
+SPECIFIED = [(package, name) for package in PACKAGES for name in specified_queries(f"lodgestar.{package}")]
 
 
 @pytest.mark.parametrize(("package", "name"), SPECIFIED, ids=[name for _, name in SPECIFIED])

@@ -45,7 +45,7 @@ def test_streamed_lines_load_once_with_their_new_products(warehouse, awkward, tm
     assert warehouse.state("fact_revenue") == state and state.load_count == 2
     assert rows_of(daily_revenue(StoredStar(warehouse))) == rows_of(daily_revenue(SourceStar(awkward)))
     described = warehouse.read("fact_revenue").join(warehouse.read("dim_product"), "product_key")
-    expected = sql_rows(awkward.folder, "SELECT line_id, description FROM revenue_lines")
+    expected = sql_rows(awkward.folder, "streaming", "line_descriptions")
     assert_same_rows(rows_of(described.select("line_id", "description")), expected)
 
 
@@ -61,7 +61,7 @@ def test_streamed_receipts_count_once_through_copies_and_replays(warehouse, awkw
 
     once = SourceStar(awkward.replacing(gift_transactions=receipts.dropDuplicates(["doc_id"])))
     assert rows_of(daily_gift_sales(StoredStar(warehouse))) == rows_of(daily_gift_sales(once))
-    rejects = sql_rows(awkward.folder, "SELECT DISTINCT * FROM gift_rejects")
+    rejects = list(set(sql_rows(awkward.folder, "warehouse", "gift_load_rejects")))
     assert_same_rows(rows_of(warehouse.read(GIFT_REJECTS).drop("load_run")), rejects)
 
 
@@ -76,13 +76,8 @@ def test_daily_movements_count_late_events_and_survive_a_replay(warehouse, awkwa
     monkeypatch.undo()
     daily.start_daily_movements(warehouse, awkward, feed).awaitTermination()
 
-    expected = """
-        SELECT property_id, event_date, if(isodow(event_date) >= 6, 'Weekend', 'Weekday'),
-               count(*) FILTER (event_code = 'checkin'), count(*) FILTER (event_code = 'checkout')
-        FROM hotel_event JOIN property_keys USING (property_id)
-        WHERE event_code IN ('checkin', 'checkout') GROUP BY 1, 2"""
     stored = daily.read_daily(warehouse, daily.DAILY_MOVEMENTS)
-    assert_same_rows(rows_of(stored), sql_rows(awkward.folder, expected))
+    assert_same_rows(rows_of(stored), sql_rows(awkward.folder, "streaming", "daily_movements"))
 
 
 def test_daily_takings_ignore_how_the_feeds_interleave(warehouse, awkward, tmp_path):
@@ -93,11 +88,5 @@ def test_daily_takings_ignore_how_the_feeds_interleave(warehouse, awkward, tmp_p
         )
         daily.start_daily_takings(warehouse, awkward, *feeds).awaitTermination()
 
-    expected = """
-        SELECT property_id, day, count(amount), coalesce(sum(amount), 0), count(till), coalesce(sum(till), 0)
-        FROM (
-            SELECT hotel_id AS property_id, transaction_date::DATE AS day, amount FROM transact
-            UNION ALL BY NAME SELECT property_id, day, rounded_total AS till FROM receipts WHERE fault IS NULL
-        ) JOIN property_keys USING (property_id) GROUP BY 1, 2"""
     stored = daily.read_daily(warehouse, daily.DAILY_TAKINGS)
-    assert_same_rows(rows_of(stored), sql_rows(awkward.folder, expected))
+    assert_same_rows(rows_of(stored), sql_rows(awkward.folder, "streaming", "daily_takings"))
