@@ -27,7 +27,16 @@ from lodgestar.warehouse.tables import Warehouse
 
 logger = logging.getLogger(__name__)
 
-QUERY_PACKAGES = ("customers", "documents", "governance", "models", "plans", "quality", "reports", "warehouse")
+QUERY_PACKAGES = (
+    "customers",
+    "documents",
+    "governance",
+    "models",
+    "plans",
+    "quality",
+    "reports",
+    "warehouse",
+)
 SHOWN_ROWS = 100
 
 # Each stream's starter, and the source tables whose landing folders it follows.

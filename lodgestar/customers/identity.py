@@ -25,7 +25,9 @@ def identity_groups(hotel_customers: DataFrame, gift_customers: DataFrame) -> Da
     gift = comparable(gift_customers.withColumn("node", gift_node), "node")
     records = spool(hotel.unionByName(gift))
 
-    marks = F.array(F.when(F.isnotnull("email"), F.array("email")), F.when(has_full_name(), F.array(*NAME_KEY)))
+    marks = F.array(
+        F.when(F.isnotnull("email"), F.array("email")), F.when(has_full_name(), F.array(*NAME_KEY))
+    )
     holders = records.select("node", F.explode(marks).alias("mark")).where("mark IS NOT NULL")
     shared = (
         holders.groupBy("mark")

@@ -42,10 +42,11 @@ class LinkModel:
     match_rates: Rates
     chance_rates: Rates
 
-    def odds(self, pattern: Pattern) -> float:
-        """The odds of a match given each field's level. A missing field is no evidence either way."""
+    def probability(self, pattern: Pattern) -> float:
+        """The chance of a match given each field's level. A missing field is no evidence either way."""
         seen = [(field, level) for field, level in zip(FIELDS, pattern) if level]
-        return self.prior_odds * math.prod(self.match_rates[key] / self.chance_rates[key] for key in seen)
+        odds = self.prior_odds * math.prod(self.match_rates[key] / self.chance_rates[key] for key in seen)
+        return odds / (1 + odds)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [
@@ -94,7 +95,7 @@ def fit_link_model(
     prior = {level: PRIOR_PAIRS * rate for level, rate in PRIOR_MATCH_RATES.items()}
     model = LinkModel(0.5 * gift_count / all_pairs, _rates({}, prior), chance_rates)
     for _ in range(EM_STEPS):
-        matches = {pattern: count * (1 - 1 / (1 + model.odds(pattern))) for pattern, count in candidates.items()}
+        matches = {pattern: count * model.probability(pattern) for pattern, count in candidates.items()}
         model = LinkModel(math.fsum(matches.values()) / all_pairs, _rates(matches, prior), chance_rates)
     return model
 
@@ -121,6 +122,7 @@ def _blocks(records: DataFrame, id_column: str, chance_blocks: int) -> DataFrame
 
     Blocks hold equal emails, equal names or names with the same nickname; the last two both per
     state and nationwide, to catch moves. Within a state they also hold names that are a typo apart.
+    One more block is drawn by lot, and brings together the strangers that the model compares with.
     """
     nickname = f"left(first_name, {NICKNAME_LETTERS}), last_name"
     by_name = records.where("last_name IS NOT NULL").selectExpr(
@@ -140,9 +142,8 @@ def _blocks(records: DataFrame, id_column: str, chance_blocks: int) -> DataFrame
     by_email = records.where("email IS NOT NULL").selectExpr(
         id_column, "explode(array(xxhash64(email), xxhash64(email, first_name, last_name, ''))) AS block"
     )
-    by_chance = records.selectExpr(
-        id_column, f"pmod(xxhash64('{id_column}', {id_column}), {chance_blocks}) AS block", "true AS by_chance"
-    )
+    lot = f"pmod(xxhash64('{id_column}', {id_column}), {chance_blocks})"
+    by_chance = records.selectExpr(id_column, f"{lot} AS block", "true AS by_chance")
     return union_all([by_name, by_typo, by_email]).withColumn("by_chance", F.lit(False)).union(by_chance)
 
 
@@ -177,7 +178,8 @@ def _compared(candidates: DataFrame, gift: DataFrame, hotel: DataFrame) -> DataF
     pairs = lookup(candidates, theirs, "customer_id", spread_by="doc_id").join(gift, "doc_id")
     levels = [
         f"""CASE WHEN {field} = their_{field} THEN 'same'
-                 WHEN startswith({field}, their_{field}) OR startswith(their_{field}, {field}) THEN 'shortened'
+                 WHEN startswith({field}, their_{field})
+                   OR startswith(their_{field}, {field}) THEN 'shortened'
                  WHEN levenshtein({field}, their_{field}, 1) = 1 THEN 'typo'
                  WHEN {field} <> their_{field} THEN 'other' END AS {field}"""
         for field in FIELDS

@@ -26,7 +26,8 @@ def as_documents(rows: DataFrame) -> DataFrame:
     Decimals become doubles and dates midnight timestamps. Binary values become null, and null
     fields are left out when the documents are written.
     """
-    return rows.select([_converted(rows[field.name], field.dataType).alias(field.name) for field in rows.schema])
+    converted = {field.name: _converted(rows[field.name], field.dataType) for field in rows.schema}
+    return rows.withColumns(converted)
 
 
 def _converted(value: Column, data_type: DataType) -> Column:
@@ -72,5 +73,7 @@ def verify_mirror(mirror: TableStore, tables: Mapping[str, DataFrame]) -> DataFr
                 count_sum(F.array_size(F.json_object_keys("value"))).alias("field_count"),
             )
         )
-    compared = drill_across(["table_name"], *counts).selectExpr("*", "source_rows = document_count AS counts_match")
+    compared = drill_across(["table_name"], *counts).withColumn(
+        "counts_match", F.col("source_rows") == F.col("document_count")
+    )
     return with_totals(compared, all_match=F.bool_and("counts_match"))

@@ -53,6 +53,10 @@ def key_month(key: ColumnOrName = "date_key") -> Column:
     return (F.pmod(key, 10000) / 100).cast("int")
 
 
+def key_quarter(key: ColumnOrName = "date_key") -> Column:
+    return F.ceil(key_month(key) / 3).cast("int")
+
+
 def key_date(key: ColumnOrName = "date_key") -> Column:
     return F.make_date(key_year(key), key_month(key), F.pmod(key, 100))
 

@@ -42,10 +42,11 @@ NON_LETTERS = r"[^\p{L}]+"
 def charge_name(description: str) -> Column:
     """The words of a description without its remarks; all its words if remarks are all it has."""
     text = without_accents(normalized(description))
-    named, whole = (
-        F.trim(F.regexp_replace(part, NON_LETTERS, " ")) for part in (F.regexp_replace(text, REMARKS, " "), text)
-    )
-    return F.coalesce(F.nullif(named, F.lit("")), whole)
+    return F.coalesce(F.nullif(_words(F.regexp_replace(text, REMARKS, " ")), F.lit("")), _words(text))
+
+
+def _words(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, NON_LETTERS, " "))
 
 
 def categorize(products: DataFrame, keywords: Mapping[str, str] = KEYWORDS) -> DataFrame:
@@ -100,10 +101,7 @@ def _by_learned_words(charges: DataFrame) -> DataFrame:
 def fill_product_categories(warehouse: Warehouse, keywords: Mapping[str, str] = KEYWORDS) -> DataFrame:
     """Set the category of every row of ``dim_product``, and return each with the reasons for it."""
     with warehouse.transaction() as draft:
-        products = draft.read("dim_product").select("product_key", "description")
-        assigned = draft.save("product_categories", categorize(products, keywords))
-        categories = assigned.select("product_key", "category")
-        draft.rewrite(
-            "dim_product", lambda rows: rows.drop("category").join(categories, "product_key").select(rows.columns)
-        )
-    return assigned
+        products = draft.read("dim_product")
+        assigned = draft.save("product_categories", categorize(products.drop("category"), keywords))
+        draft.rewrite("dim_product", assigned.select(products.columns))
+    return assigned.drop("load_run")

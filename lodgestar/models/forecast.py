@@ -84,7 +84,8 @@ def forecast(model: DataFrame, period: DateRange) -> DataFrame:
     """The ``predicted`` check-ins of each hotel in each ``month`` of a period."""
     months = month_numbers(period)
     wanted = f"filter(sequence({months[0]}, {months[-1]}), month -> month % 12 + 1 = month_num)"
-    demand = F.expr("level * chain_season * hotel_season") * _grown(F.col("yearly_growth"), F.col("last_month"))
+    growth = _grown(F.col("yearly_growth"), F.col("last_month"))
+    demand = F.expr("level * chain_season * hotel_season") * growth
     return model.selectExpr("*", f"explode({wanted}) AS month").select(
         "property_id", "month", demand.alias("predicted")
     )
@@ -130,6 +131,7 @@ def _chain_factors(checkins: Mapping[int, int]) -> tuple[float, list[float]]:
     seasons = []
     for month_of_year in range(12):
         same = [month for month in checkins if month % 12 == month_of_year]
-        observed, expected = sum(checkins[month] for month in same), level * sum(trend[month] for month in same)
+        observed = sum(checkins[month] for month in same)
+        expected = level * sum(trend[month] for month in same)
         seasons.append((observed + SEASON_PRIOR_CHECKINS) / (expected + SEASON_PRIOR_CHECKINS))
     return growth, seasons

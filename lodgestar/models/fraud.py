@@ -70,11 +70,8 @@ def screen_bills(bills: DataFrame, lines: DataFrame) -> DataFrame:
         "abs(amount) AS size",
         "log1p(abs(amount)) AS log_size",
     )
-    deviations, shared_signals, methods = concurrently(
-        bills.sparkSession,
-        lambda step: step(bills),
-        [_with_amount_deviation, _signals_among_bills, _card_methods],
-    )
+    methods = _card_methods(bills)
+    deviations, shared_signals = _with_amount_deviation(bills), _signals_among_bills(bills, methods)
     described = (
         lookup(deviations, methods, "payment_method", spread_by="transaction_id", keys_from=bills)
         .join(bill_totals(lines), "transaction_id", "left")
@@ -136,7 +133,9 @@ def _with_amount_deviation(bills: DataFrame) -> DataFrame:
         "*", "log_size - hotel_mean AS excess"
     )
     histories = relative.groupBy("customer_id").agg(
-        F.expr("count(*) - 1 AS others"), F.expr("sum(excess) AS total"), F.expr("sum(excess * excess) AS squares")
+        F.expr("count(*) - 1 AS others"),
+        F.expr("sum(excess) AS total"),
+        F.expr("sum(excess * excess) AS squares"),
     )
     compared = lookup(relative, spool(histories), "customer_id", spread_by="transaction_id", keys_from=bills)
     return compared.selectExpr(
@@ -148,7 +147,7 @@ def _with_amount_deviation(bills: DataFrame) -> DataFrame:
     )
 
 
-def _signals_among_bills(bills: DataFrame) -> DataFrame:
+def _signals_among_bills(bills: DataFrame, methods: DataFrame) -> DataFrame:
     """The signals that show only when bills are compared, as a list for each bill that has any."""
 
     def flagged(signal: GroupSignal) -> DataFrame:
@@ -158,15 +157,23 @@ def _signals_among_bills(bills: DataFrame) -> DataFrame:
         members = lookup(bills, spool(groups.where("suspicious")), signal.keys, spread_by="transaction_id")
         return members.where(signal.members).selectExpr("transaction_id", f"'{signal.name}' AS signal")
 
-    unfamiliar = _unfamiliar_payments(bills).selectExpr("transaction_id", "'unfamiliar_payment' AS signal")
+    unfamiliar = _unfamiliar_payments(bills, methods)
     signals = union_all([unfamiliar, *concurrently(bills.sparkSession, flagged, GROUP_SIGNALS)])
     return signals.groupBy("transaction_id").agg(F.collect_list("signal").alias("shared_signals"))
 
 
-def _unfamiliar_payments(bills: DataFrame) -> DataFrame:
-    """Bills of established customers that were paid with a card or method they never used otherwise."""
+def _unfamiliar_payments(bills: DataFrame, methods: DataFrame) -> DataFrame:
+    """Bills of established customers that were paid with a card or method they never used otherwise.
+
+    A card bill that merely lacks its stub has a signal of its own, and isn't taken for a new card.
+    """
     habits = bills.groupBy("customer_id", "payment_method", "payment_card_stub").agg(
         F.count("*").alias("uses"), F.min("transaction_id").alias("transaction_id")
     )
     established = bills.groupBy("customer_id").count().where(F.col("count") >= ESTABLISHED_BILLS)
-    return lookup(habits.where("uses = 1"), established, "customer_id", spread_by="transaction_id", keys_from=bills)
+    one_offs = habits.where("uses = 1")
+    for table, key in ((established, "customer_id"), (methods, "payment_method")):
+        one_offs = lookup(one_offs, table, key, spread_by="transaction_id", keys_from=bills)
+    return one_offs.where("payment_card_stub IS NOT NULL OR NOT is_card").selectExpr(
+        "transaction_id", "'unfamiliar_payment' AS signal"
+    )

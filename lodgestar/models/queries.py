@@ -19,9 +19,14 @@ logger = logging.getLogger(__name__)
 def customer_value_segments(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Five customer segments for loyalty programmes and VIP marketing, from the least spending up."""
     sources, store = Sources(spark, source_dir), TableStore(spark, output_dir)
-    found = segments.segment_customers(segments.customer_activity(sources["transact"], sources["hotel_customer"]))
+    activity = segments.customer_activity(sources["transact"], sources["hotel_customer"])
+    found = segments.segment_customers(activity)
     store.save_all(
-        {"customer_segments": found.customers, "segment_scaling": found.scaling, "segment_centres": found.centres}
+        {
+            "customer_segments": found.customers,
+            "segment_scaling": found.scaling,
+            "segment_centres": found.centres,
+        }
     )
     return store.read("customer_segments")
 

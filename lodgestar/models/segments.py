@@ -78,9 +78,9 @@ def _clustered(points: DataFrame, customer_count: int, segments: int) -> tuple[D
 
     sizes = assigned.groupBy("prediction").agg(F.avg("total_spent"), F.count("*")).collect()
     by_spend = sorted(sizes, key=lambda cluster: (cluster[1], cluster[0]))
-    positions = model.clusterCenters()
+    positions = [centre.tolist() for centre in model.clusterCenters()]
     centres = [
-        {"segment": segment, "customers": size, "mean_spent": float(spent), "centre": positions[cluster].tolist()}
+        {"segment": segment, "customers": size, "mean_spent": float(spent), "centre": positions[cluster]}
         for segment, (cluster, spent, size) in enumerate(by_spend, 1)
     ]
     segment = F.array_position(F.lit([cluster for cluster, _, _ in by_spend]), F.col("prediction"))

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.functions.columns import ColumnOrName
-from lodgestar.operators.sizes import is_small
+from lodgestar.operators.sizes import broadcast_limit, estimated_bytes
 from lodgestar.session import materialize
 
 # monotonically_increasing_id() counts a partition's rows in its low bits, below the partition id.
 ROW_BITS = 33
+# Up to this size, sorting in one task is quicker than starting the jobs that would spread the work.
+ONE_TASK_BYTES = 2 * 2**20
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, first: int = 1) -> DataFrame:
@@ -22,7 +24,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, fi
     executor cannot move a row to another range. Only one count per range is collected.
     """
     position = F.monotonically_increasing_id()
-    if is_small(rows):
+    if estimated_bytes(rows) <= min(ONE_TASK_BYTES, broadcast_limit(rows.sparkSession)):
         return rows.coalesce(1).sortWithinPartitions(*order_by).withColumn(name, position + first)
 
     ranged = materialize(rows.orderBy(*order_by).withColumn(name, position))

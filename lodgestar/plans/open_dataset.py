@@ -16,7 +16,9 @@ from lodgestar.warehouse.tables import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def publish_gift_sales(warehouse: Warehouse, dataset: TableStore, scan_values: bool = False) -> dict[str, int]:
+def publish_gift_sales(
+    warehouse: Warehouse, dataset: TableStore, scan_values: bool = False
+) -> dict[str, int]:
     """Replace the dataset's three tables, unless the privacy check fails.
 
     The check always covers column names, and with ``scan_values`` the content of text columns too.

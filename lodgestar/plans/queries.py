@@ -26,7 +26,9 @@ HOTEL_STAR_KEYS = {
 }
 
 
-def warehouse_full_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def warehouse_full_refresh(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Rebuild and validate the whole warehouse, and count each stored table."""
     warehouse = Warehouse(spark, warehouse_dir)
     refresh_warehouse(warehouse, Sources(spark, source_dir), RunOptions(full=True))
@@ -55,13 +57,16 @@ def populate_hotel_warehouse(
     )
 
 
-def cross_source_gift_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def cross_source_gift_load(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Add new hotels, rebuild the gift star on them, and report table sizes and skipped records."""
     warehouse, sources = Warehouse(spark, warehouse_dir), Sources(spark, source_dir)
     load_dimension(warehouse, sources, PROPERTY)
     skipped = rebuild_gift_star(warehouse, sources)
     status = warehouse.status((SHOP.table, GIFT_PRODUCT.table, GIFT_SALES.table))
-    return status.withColumn("skipped", F.when(F.col("table_name") == GIFT_SALES.table, skipped).cast("bigint"))
+    is_fact = F.col("table_name") == GIFT_SALES.table
+    return status.withColumn("skipped", F.when(is_fact, skipped).cast("bigint"))
 
 
 def dashboard_refresh(

@@ -123,7 +123,9 @@ def _rebuild(
     return results
 
 
-def _require_same_keys(before: Warehouse, after: Warehouse, dimension: Dimension, kept: Sequence[Fact]) -> None:
+def _require_same_keys(
+    before: Warehouse, after: Warehouse, dimension: Dimension, kept: Sequence[Fact]
+) -> None:
     """Facts that a partial rebuild keeps must still find the same members under their keys."""
     dependants = [fact.table for fact in kept if dimension in fact.dimensions]
     if not dependants:

@@ -30,8 +30,8 @@ PII_PATTERNS = {
     "ssn_rows": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "card_rows": r"([0-9]{4}[- ]?){3}[0-9]{4}",
 }
-# Every shape above contains this, so one cheap test clears most values of all four.
-COMMON_TRACE = r"[@0-9](?:(?<=@)|[0-9]{3})"
+# Every shape above has an @ or four digits in a row, so one cheap test clears most values.
+COMMON_TRACE = r"@|[0-9]{4}"
 
 
 class PrivacyError(RuntimeError):
@@ -45,7 +45,10 @@ def name_keywords(column_name: str) -> list[str]:
 def require_harmless_names(tables: Mapping[str, DataFrame]) -> None:
     """Raise ``PrivacyError`` if any column's name marks it as personal."""
     suspects = [
-        f"{table}.{column}" for table, rows in tables.items() for column in rows.columns if name_keywords(column)
+        f"{table}.{column}"
+        for table, rows in tables.items()
+        for column in rows.columns
+        if name_keywords(column)
     ]
     if suspects:
         raise PrivacyError(f"these columns look personal: {', '.join(suspects)}")
@@ -70,7 +73,9 @@ def scan_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     counts = matches.groupBy("table_name", "column_name").agg(
         *[F.count_if(name).alias(name) for name in PII_PATTERNS]
     )
-    named = literal_rows(counts.sparkSession, columns, "table_name string, column_name string, keywords string")
+    named = literal_rows(
+        counts.sparkSession, columns, "table_name string, column_name string, keywords string"
+    )
     report = named.join(counts, ["table_name", "column_name"], "left").fillna(0)
     return report.withColumn("suspect", (F.col("keywords") != "") | (F.greatest(*PII_PATTERNS) > 0))
 
@@ -92,4 +97,5 @@ def _matches(table: str, rows: DataFrame) -> DataFrame:
         cells = no_rows(rows.sparkSession, "column_name string, text string")
     text = F.col("text")
     shapes = [text.rlike(pattern).alias(name) for name, pattern in PII_PATTERNS.items()]
-    return cells.where(text.rlike(COMMON_TRACE)).select(F.lit(table).alias("table_name"), "column_name", *shapes)
+    traces = cells.where(text.rlike(COMMON_TRACE))
+    return traces.select(F.lit(table).alias("table_name"), "column_name", *shapes)

@@ -72,7 +72,8 @@ def yearly_measures(star: Star) -> DataFrame:
 
     def in_periods(yearly: DataFrame) -> DataFrame:
         own_year = f"if(year BETWEEN {first_year} AND {last_year}, string(year), NULL)"
-        return yearly.selectExpr(f"explode(array_compact(array({own_year}, 'all'))) AS period", "*").drop("year")
+        periods = f"array_compact(array({own_year}, 'all'))"
+        return yearly.selectExpr(f"explode({periods}) AS period", "*").drop("year")
 
     # A bill has one date, so its count adds up over years. An employee is paid in several.
     billed = (

@@ -108,7 +108,9 @@ def spend_by_stay_length(sources: Sources, stays: DataFrame) -> DataFrame:
         .groupBy(*place, "day")
         .agg(F.sum("receipts").alias("receipts"), F.sum("spend").alias("spend"))
     )
-    bought = interval_totals(named_stays, purchases, place, first="checkin_date", last="checkout_date", day="day")
+    bought = interval_totals(
+        named_stays, purchases, place, first="checkin_date", last="checkout_date", day="day"
+    )
     return (
         bought.groupBy(F.datediff("checkout_date", "checkin_date").alias("nights"))
         .agg(
@@ -123,7 +125,8 @@ def spend_by_stay_length(sources: Sources, stays: DataFrame) -> DataFrame:
 
 def _receipts(sources: Sources) -> DataFrame:
     """Each receipt once. Repeated deliveries of a document are equal in all columns."""
-    return sources["gift_transactions"].select("doc_id", "customer_id", "store_id", "sold_at", "total").distinct()
+    receipts = sources["gift_transactions"]
+    return receipts.select("doc_id", "customer_id", "store_id", "sold_at", "total").distinct()
 
 
 def _shoppers(sources: Sources) -> DataFrame:

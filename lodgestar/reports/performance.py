@@ -8,6 +8,7 @@ from lodgestar.functions.dates import (
     day_type,
     key_date,
     key_month,
+    key_quarter,
     key_year,
     month_label,
     month_name,
@@ -133,7 +134,7 @@ def gift_categories_by_hotel(star: Star) -> DataFrame:
 
 def quarterly_labor_share(star: Star) -> DataFrame:
     """Each hotel's labour cost ratio per quarter, and whether it is below, within or above the usual."""
-    quarters = ["property_key", key_year().alias("year"), F.ceil(key_month() / 3).cast("int").alias("quarter")]
+    quarters = ["property_key", key_year().alias("year"), key_quarter().alias("quarter")]
     totals = drill_across(
         ["property_key", "year", "quarter"],
         payroll_by(star, CALENDAR_DAYS, *quarters),

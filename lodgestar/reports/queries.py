@@ -128,12 +128,16 @@ def kpi_gift_share(spark: SparkSession, source_dir: str, period: DateRange = BUS
     return cards.gift_share(_star(spark, source_dir), Filters(period))
 
 
-def monthly_revenue_trend(spark: SparkSession, source_dir: str, period: DateRange = BUSINESS_YEARS) -> DataFrame:
+def monthly_revenue_trend(
+    spark: SparkSession, source_dir: str, period: DateRange = BUSINESS_YEARS
+) -> DataFrame:
     """The chain's revenue by month."""
     return panels.revenue_by_month(_star(spark, source_dir), Filters(period))
 
 
-def payment_distribution(spark: SparkSession, source_dir: str, period: DateRange = BUSINESS_YEARS) -> DataFrame:
+def payment_distribution(
+    spark: SparkSession, source_dir: str, period: DateRange = BUSINESS_YEARS
+) -> DataFrame:
     """Each payment method's share of hotel revenue."""
     return panels.revenue_by_payment_method(_star(spark, source_dir), Filters(period))
 
@@ -193,7 +197,9 @@ def gift_by_category(
     return panels.gift_revenue_by_category(_star(spark, source_dir), Filters(period, hotel_names))
 
 
-def revenue_vs_amenities(spark: SparkSession, source_dir: str, period: DateRange = BUSINESS_YEARS) -> DataFrame:
+def revenue_vs_amenities(
+    spark: SparkSession, source_dir: str, period: DateRange = BUSINESS_YEARS
+) -> DataFrame:
     """Each hotel's revenue beside its number of amenities."""
     return panels.revenue_with_amenity_count(_star(spark, source_dir), Filters(period))
 
@@ -232,7 +238,8 @@ def daily_occupancy_estimate(
 ) -> DataFrame:
     """Each hotel's nightly occupancy, estimated from stays and room stock."""
     sources = Sources(spark, source_dir)
-    return stays.nightly_occupancy(stays.pair_events(sources["hotel_event"]), sources["hotel_property"], period)
+    paired = stays.pair_events(sources["hotel_event"])
+    return stays.nightly_occupancy(paired, sources["hotel_property"], period)
 
 
 def monthly_room_performance(

@@ -42,8 +42,8 @@ def per_room_revenue(star: Star, hotel_rows: DataFrame) -> DataFrame:
 def amenity_pairs(hotels: DataFrame) -> DataFrame:
     """A hotel's row once for each ``amenity_a <= amenity_b`` of its own short amenity list."""
     firsts = hotels.selectExpr("*", "posexplode(amenity_ids) AS (position, amenity_a)")
-    pairs = firsts.selectExpr("*", "explode(slice(amenity_ids, position + 1, size(amenity_ids))) AS amenity_b")
-    return pairs.drop("position", "amenity_ids")
+    from_there = F.expr("slice(amenity_ids, position + 1, size(amenity_ids))")
+    return firsts.withColumn("amenity_b", F.explode(from_there)).drop("position", "amenity_ids")
 
 
 def per_room_revenue_by_amenities(star: Star, hotel_rows: DataFrame) -> DataFrame:

@@ -41,7 +41,9 @@ def pair_events(events: DataFrame) -> DataFrame:
     )
 
 
-def nightly_occupancy(stays: DataFrame, hotel_rows: DataFrame, period: DateRange = BUSINESS_YEARS) -> DataFrame:
+def nightly_occupancy(
+    stays: DataFrame, hotel_rows: DataFrame, period: DateRange = BUSINESS_YEARS
+) -> DataFrame:
     """Rooms taken on every night at every hotel, counting one room per stay with a known end.
 
     A stay adds one room on its first night and gives it back on its checkout day. Occupancy is the
@@ -53,7 +55,9 @@ def nightly_occupancy(stays: DataFrame, hotel_rows: DataFrame, period: DateRange
     changes = moves.groupBy("property_id", F.greatest("day", F.lit(period.first)).alias("night")).agg(
         F.sum("change").alias("change")
     )
-    nights = hotel_stock(hotel_rows).select("property_id", "room_total", F.explode(period.days()).alias("night"))
+    nights = hotel_stock(hotel_rows).select(
+        "property_id", "room_total", F.explode(period.days()).alias("night")
+    )
     occupied = F.sum(F.zeroifnull("change")).over(Window.partitionBy("property_id").orderBy("night"))
     return (
         nights.join(changes, ["property_id", "night"], "left")

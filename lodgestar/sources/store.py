@@ -51,6 +51,9 @@ class TableEntry:
     folders: list[str]
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def row_type(self) -> StructType:
+        return StructType.fromJson(json.loads(self.schema))
+
 
 class TableStore:
     """The tables under ``root``; without one, a new store in the session's shared folder."""
@@ -74,7 +77,7 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """A table as it is now; later writes don't change the returned DataFrame."""
         entry = self._entry(name)
-        schema = StructType.fromJson(json.loads(entry.schema))
+        schema = entry.row_type()
         if not entry.folders:
             return no_rows(self.spark, schema)
         base = f"{self.root}/{name}"
@@ -106,6 +109,9 @@ class TableStore:
         ``replace_partitions`` swaps only the partitions in which ``rows`` has something to put.
         """
         with self.transaction() as draft:
+            extends = name in draft and mode != "replace"
+            if extends and draft._entry(name).row_type().simpleString() != rows.schema.simpleString():
+                raise ValueError(f"the new rows of {name} have other columns than the stored ones")
             written = Observation()
             rows = rows.observe(written, F.count("*").alias("row_count"), *measures)
             if sort_by:
@@ -120,9 +126,7 @@ class TableStore:
             else:
                 added = [folder] if figures["row_count"] else []
             entry = TableEntry(rows.schema.json(), file_format, added)
-            if name in draft and mode != "replace":
-                entry = _extended(draft._entry(name), entry, mode)
-            draft._draft[name] = entry
+            draft._draft[name] = _extended(draft._entry(name), entry, mode) if extends else entry
         return figures
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:

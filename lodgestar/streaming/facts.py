@@ -42,7 +42,11 @@ def start_gift_sales_load(
     load_dimensions(warehouse, sources, GIFT_SALES.dimensions)
 
     def load_batch(batch: DataFrame) -> None:
-        load_fact(warehouse, sources.replacing(gift_transactions=batch.dropDuplicates(["doc_id"])), GIFT_SALES)
+        documents = batch.dropDuplicates(["doc_id"]).persist()
+        try:
+            load_fact(warehouse, sources.replacing(gift_transactions=documents), GIFT_SALES)
+        finally:
+            documents.unpersist()
 
     stream = receipts.read(warehouse.spark, "gift_transactions")
     return start_sink(stream, warehouse, GIFT_SALES.table, load_batch, interval=interval)

@@ -157,7 +157,9 @@ def load_dimension(warehouse: Warehouse, sources: Sources, dimension: Dimension)
         )
 
 
-def load_dimensions(warehouse: Warehouse, sources: Sources, dimensions: Sequence[Dimension]) -> list[LoadState]:
+def load_dimensions(
+    warehouse: Warehouse, sources: Sources, dimensions: Sequence[Dimension]
+) -> list[LoadState]:
     """Bring the calendar and the given dimensions up to date, side by side and as one change."""
     with warehouse.transaction() as draft:
         loads = [partial(load_dimension, draft, sources, dimension) for dimension in dimensions]

@@ -20,7 +20,9 @@ def receipt_total() -> Column:
     return round_to_cents("total", "decimal(28,2)")
 
 
-def resolved_items(receipts: DataFrame, shops: DataFrame, hotels: DataFrame, products: DataFrame) -> DataFrame:
+def resolved_items(
+    receipts: DataFrame, shops: DataFrame, hotels: DataFrame, products: DataFrame
+) -> DataFrame:
     """One row per item of a placeable receipt, and one per receipt that cannot be placed.
 
     ``reason`` says why a row is rejected and is null for a sale. Tills name products instead of

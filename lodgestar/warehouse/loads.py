@@ -101,10 +101,14 @@ class GiftSalesFact(Fact):
         return state.is_beyond(self.id_column, self.time_column)
 
     def load(self, warehouse: Warehouse, sources: Sources) -> LoadResult:
-        items = self._built(warehouse, sources[self.source_table])
+        receipts = sources[self.source_table]
+        items = self._built(warehouse, receipts)
 
         def append(table: str, rows: DataFrame, *watermarks: str) -> LoadState:
-            rows = _pending_items(warehouse, table, rows, warehouse.state(table).is_beyond(*watermarks))
+            is_new = warehouse.state(table).is_beyond(*watermarks)
+            stored = _stored_near(warehouse, table, "doc_id", receipts.where(~is_new).select("doc_id"))
+            if stored is not None:
+                rows = rows.where(is_new).unionByName(_without_items(rows.where(~is_new), stored))
             return warehouse.append_load(table, self.source_table, rows, *watermarks)
 
         outputs = [
@@ -195,20 +199,16 @@ def _stored_near(warehouse: Warehouse, table: str, id_column: str, ids: DataFram
     return None if lowest is None else warehouse.read(table).where(F.col(id_column).between(lowest, highest))
 
 
-def _pending_items(warehouse: Warehouse, table: str, items: DataFrame, is_new: Column) -> DataFrame:
-    """The items that aren't stored yet, known by document and position. A whole receipt is position 0."""
+def _without_items(items: DataFrame, stored: DataFrame) -> DataFrame:
+    """The items that aren't stored, known by document and position. A whole receipt is position 0."""
     position = F.zeroifnull("item_no").alias("position")
-    behind = items.where(~is_new).select("*", position)
-    stored = _stored_near(warehouse, table, "doc_id", behind.select("doc_id"))
-    if stored is None:
-        return items
     # Copies of a receipt are equal in every column, so only the split that they were read from can
     # spread them. That stays the same when a task is retried.
-    late = lookup(
-        behind,
+    return lookup(
+        items.select("*", position),
         stored.select("doc_id", position).distinct(),
         ["doc_id", "position"],
         "left_anti",
         spread_by=F.spark_partition_id(),
-    )
-    return items.where(is_new).unionByName(late.drop("position"))
+        keys_from=stored.select("doc_id", position),
+    ).drop("position")

@@ -37,7 +37,9 @@ def load_dim_shop(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
     return _loaded_dimension(spark, source_dir, warehouse_dir, dimensions.SHOP)
 
 
-def load_dim_gift_product(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def load_dim_gift_product(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The gift product dimension, with defaults and prices exact to the cent."""
     return _loaded_dimension(spark, source_dir, warehouse_dir, dimensions.GIFT_PRODUCT).drop("till_name")
 

@@ -1,6 +1,6 @@
 """The stored warehouse and the load state of its tables."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from typing import Any
@@ -97,22 +97,20 @@ class Warehouse(TableStore):
             draft.annotate(table, load=asdict(after))
         return after
 
-    def rewrite(self, table: str, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Store the same rows anew as ``change`` returns them, keeping the table's load state."""
+    def rewrite(self, table: str, rows: DataFrame) -> None:
+        """Replace a table by another version of the same rows, keeping its load state."""
         with self.transaction() as draft:
             state = draft.state(table)
-            written = draft.write(table, change(draft.read(table)), **_layout(table))
+            written = draft.write(table, rows, **_layout(table))
             if written["row_count"] != state.total_rows_loaded:
                 raise ValueError(f"a rewrite of {table} must keep its {state.total_rows_loaded} rows")
             draft.annotate(table, load=asdict(state))
 
     def compact(self, table: str) -> None:
         """Merge the small files that frequent loads leave. Facts end up clustered by day."""
-
-        def packed(rows: DataFrame) -> DataFrame:
-            return rows.hint("rebalance", "date_key") if table in DATED_FACT_TABLES else rows.hint("rebalance")
-
-        self.rewrite(table, packed)
+        clustering = ["date_key"] if table in DATED_FACT_TABLES else []
+        with self.transaction() as draft:
+            draft.rewrite(table, draft.read(table).hint("rebalance", *clustering))
 
     def load_states(self) -> DataFrame:
         """The published load state, one row per source and target pair."""

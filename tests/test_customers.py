@@ -2,6 +2,7 @@
 
 import random
 import string
+from os.path import commonprefix
 
 from pyspark.sql import functions as F
 
@@ -24,8 +25,9 @@ def people(spark, hotel, gift):
 
 
 def test_near_names_are_all_found_and_each_counted_once(spark):
-    def within_one_edit(one, other):
-        same = next((at for at, pair in enumerate(zip(one, other)) if len(set(pair)) > 1), min(len(one), len(other)))
+    def within_one_edit(*names):
+        one, other = (" ".join(name) for name in names)
+        same = len(commonprefix([one, other]))
         return any(one[same + mine :] == other[same + theirs :] for mine, theirs in ((1, 1), (0, 1), (1, 0)))
 
     dice = random.Random(2)
@@ -34,7 +36,7 @@ def test_near_names_are_all_found_and_each_counted_once(spark):
     expected = []
     for doc_id, name in enumerate(gift):
         equal = [number for number, theirs in enumerate(hotel) if theirs == name]
-        near = [number for number, theirs in enumerate(hotel) if within_one_edit(" ".join(name), " ".join(theirs))]
+        near = [number for number, theirs in enumerate(hotel) if within_one_edit(name, theirs)]
         kind, matches = ("name", equal) if equal else ("near_name", near) if near else ("none", [])
         expected.append((doc_id, kind, min(matches, default=None), len(matches)))
 
@@ -66,7 +68,7 @@ def test_the_link_model_sees_through_nicknames_typos_and_moves(spark):
         changed = [(first[:3], last, state), (first, last[:3] + last[4:], state), (first, last, "moved")]
         return (*dice.choices([(first, last, state), *changed], [7, 1, 1, 1])[0], dice.choice([email, None]))
 
-    namesakes = [("jo", "twin", "zz", f"twin-{word}@example.test") for word in ("one", "two", "three", "four")]
+    namesakes = [("jo", "twin", "zz", f"{word}@example.test") for word in ("one", "two", "three", "four")]
     hotel = everyone[:1500] + namesakes
     gift = [retyped(*person) for person in everyone[:400] + everyone[1500:]] + [("jo", "twin", "zz", None)]
     links, model = link_customers(*people(spark, hotel, gift))

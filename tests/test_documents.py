@@ -9,7 +9,8 @@ from tests.support import frame, rows_of
 
 
 def test_documents_convert_types_and_omit_nulls_at_every_depth(spark, at_scale):
-    schema = "id bigint, note string, scan binary, parts array<struct<price: decimal(10,2), day: date, raw: binary>>"
+    part = "struct<price: decimal(10,2), day: date, raw: binary>"
+    schema = f"id bigint, note string, scan binary, parts array<{part}>"
     parts = [{"price": Decimal("0.10"), "day": date(2024, 3, 10), "raw": b"x"}, {}, None]
     mirror = TableStore(spark)
     mirror_tables(mirror, {"things": frame(spark, schema, [(2**63 - 1, None, b"x", parts)])})
@@ -24,9 +25,15 @@ def test_appending_twice_is_reported_and_cleaning_repairs_it(spark):
     mirror, tables = TableStore(spark), {"full": spark.range(3), "void": spark.range(0)}
     for _ in range(2):
         mirror_tables(mirror, tables)
-    assert rows_of(verify_mirror(mirror, tables)) == [("full", 3, 6, 6, False, False), ("void", 0, 0, 0, True, False)]
+    assert rows_of(verify_mirror(mirror, tables)) == [
+        ("full", 3, 6, 6, False, False),
+        ("void", 0, 0, 0, True, False),
+    ]
     mirror_tables(mirror, tables, clean=True)
-    assert rows_of(verify_mirror(mirror, tables)) == [("full", 3, 3, 3, True, True), ("void", 0, 0, 0, True, True)]
+    assert rows_of(verify_mirror(mirror, tables)) == [
+        ("full", 3, 3, 3, True, True),
+        ("void", 0, 0, 0, True, True),
+    ]
 
 
 def test_receipts_survive_an_export_and_its_ingestion(spark, at_scale, awkward):
@@ -38,8 +45,8 @@ def test_receipts_survive_an_export_and_its_ingestion(spark, at_scale, awkward):
 
 def test_unreadable_lines_are_set_aside_with_their_text(spark, tmp_path):
     # These lines are made up, and broken on purpose.
-    broken = ['{"doc_id": 2, "total": ', "not json", '{"doc_id": 3, "total": "much"}', '{"id": 4}', "[]", "null"]
-    good = '{"doc_id": 1, "sold_at": "2024-01-01T10:00:00", "extra": 1, "line_items": [{"quantity": 2}, null]}'
+    broken = ['{"doc_id": 2, ', "not json", '{"doc_id": 3, "total": "much"}', '{"id": 4}', "[]", "null"]
+    good = '{"doc_id": 1, "sold_at": "2024-01-01T10:00:00", "extra": 1, "line_items": [{}, null]}'
     (tmp_path / "export.json").write_text("\n".join([good, "", *broken]))
     store = TableStore(spark)
     assert ingest_receipts(store, str(tmp_path)) == {"row_count": 7, "unreadable": 6}

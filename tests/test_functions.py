@@ -42,7 +42,7 @@ def test_ratios_need_a_positive_divisor(spark):
 
 def test_a_range_includes_all_of_its_last_day(spark, at_scale):
     march = dates.DateRange(date(2024, 3, 10), date(2024, 3, 31))
-    times = [datetime(2024, 3, 9, 23, 59), datetime(2024, 3, 10), datetime(2024, 3, 31, 23, 59), datetime(2024, 4, 1)]
+    times = map(datetime.fromisoformat, ["2024-03-09T23:59", "2024-03-10", "2024-03-31T23:59", "2024-04-01"])
     held = evaluate(spark, "t timestamp_ntz", [(time,) for time in times], march.holds("t"))
     assert held == [False, True, True, False]
 

@@ -37,7 +37,7 @@ def test_overlapping_runs_keep_their_own_ids_and_outcomes(spark, tmp_path):
 def test_an_empty_load_never_erases_a_watermark(spark):
     store, noon = TableStore(spark), datetime(2024, 1, 1, 12)
     pair = {"kind": "load", "source_table": "bills", "target_table": "revenue"}
-    loaded = {"entry_id": 1, "logged_at": datetime(2024, 1, 2), "rows_loaded": 5, "max_id": 0, "max_date": noon}
+    loaded = {"entry_id": 1, "logged_at": noon, "rows_loaded": 5, "max_id": 0, "max_date": noon}
     empty = {"entry_id": 2, "logged_at": datetime(2024, 1, 3)}
     for entry in (loaded, empty):
         apply_logged_loads(store, literal_rows(spark, [pair | entry], ETL_LOG))

@@ -41,7 +41,7 @@ def seeing(sources, **conditions):
 
 
 def with_unreadable_receipts(sources):
-    broken = F.when(F.col("doc_id") == 300, F.raise_error("till export broke off")).otherwise(F.col("sold_at"))
+    broken = F.expr("if(doc_id = 300, raise_error('till export broke off'), sold_at)")
     return sources.replacing(gift_transactions=sources["gift_transactions"].withColumn("sold_at", broken))
 
 
@@ -118,6 +118,7 @@ def test_a_top_up_leaves_late_rows_to_the_next_ordinary_load(warehouse, awkward)
 
 
 def test_late_lines_are_those_that_a_date_watermark_would_lose(spark, warehouse, tmp_path):
+    charge = {"description": "Room", "amount_per": Decimal(1), "quantity": 1}
     hours = {1: 13, 2: 9, 3: 13, 4: 14}
     folder = write_sources(
         tmp_path / "sources",
@@ -129,13 +130,13 @@ def test_late_lines_are_those_that_a_date_watermark_would_lose(spark, warehouse,
                 for bill, hour in hours.items()
             ],
             "transaction_line": [
-                {"id": line, "transaction_id": bill, "description": "Room", "amount_per": Decimal(1), "quantity": 1}
-                for line, bill in enumerate([2, 1, 3, 4, 1])
+                {"id": line, "transaction_id": bill, **charge} for line, bill in enumerate([2, 1, 3, 4, 1])
             ],
         },
     )
     sources = Sources(spark, folder)
-    first = loads.load_star(warehouse, seeing(sources, transact="id = 1", transaction_line="id < 2"), loads.REVENUE)
+    early = seeing(sources, transact="id = 1", transaction_line="id < 2")
+    first = loads.load_star(warehouse, early, loads.REVENUE)
     assert first.state.last_load_max_date == datetime(2024, 5, 1, 13)
     loads.load_star(warehouse, sources, loads.REVENUE)
     assert rows_of(revenue_by_load(warehouse)) == [(1, 20240501, 1, 1, 0), (2, 20240501, 4, 4, 3)]

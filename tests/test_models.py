@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -13,7 +13,16 @@ from lodgestar.models import forecast, queries
 from lodgestar.models.categories import categorize
 from lodgestar.sources.store import TableStore
 from lodgestar.warehouse.tables import Warehouse
-from tests.support import assert_same_rows, data_folder, frame, read_rows, rows_of, settings, sql_rows, write_sources
+from tests.support import (
+    assert_same_rows,
+    data_folder,
+    frame,
+    read_rows,
+    rows_of,
+    settings,
+    sql_rows,
+    write_sources,
+)
 
 
 def test_every_billed_customer_gets_a_segment(spark, source_dir):
@@ -32,7 +41,8 @@ def test_segments_are_tight_stored_and_repeatable(spark, tmp_path):
     distances = ((points[:, None] - centres) ** 2).sum(2)
     bands = np.array_split(points[measures[:, 1].argsort()], 5)
     assert (distances.argmin(1) == segments).mean() >= 0.99
-    assert ((points - centres[segments]) ** 2).sum() < sum(((band - band.mean(0)) ** 2).sum() for band in bands)
+    band_scatter = sum(((band - band.mean(0)) ** 2).sum() for band in bands)
+    assert ((points - centres[segments]) ** 2).sum() < band_scatter
 
     stored = TableStore(spark, str(tmp_path))
     assert np.allclose([row[-1] for row in rows_of(stored.read("segment_centres"))], centres, atol=0.02)
@@ -72,7 +82,11 @@ def test_the_forecast_learns_growth_and_own_seasons_but_not_the_future(spark):
     history = frame(
         spark,
         "property_id bigint, month int, month_num int, checkins bigint",
-        [(hotel, month, month % 12 + 1, round(demand(hotel, month))) for hotel in range(4) for month in months],
+        [
+            (hotel, month, month % 12 + 1, round(demand(hotel, month)))
+            for hotel in range(4)
+            for month in months
+        ],
     )
     model = forecast.fit_demand(history)
     for hotel, month, predicted in forecast.forecast(model, forecast.HELD_OUT).collect():
@@ -151,7 +165,10 @@ def test_screening_finds_planted_fraud_and_little_else(spark, tmp_path):
     }
     ids = {signal: 5000 + place for place, signal in enumerate(planted)}
     bills += [bill | {"id": ids[signal]} for signal, bill in planted.items()]
-    lines = [{"id": b["id"], "transaction_id": b["id"], "amount_per": b["amount"], "quantity": 1} for b in bills[:-1]]
+    lines = [
+        {"id": bill["id"], "transaction_id": bill["id"], "amount_per": bill["amount"], "quantity": 1}
+        for bill in bills[:-1]
+    ]
     lines[-1]["quantity"] = 2
 
     folder = write_sources(tmp_path, {"transact": bills, "transaction_line": lines})

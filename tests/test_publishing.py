@@ -65,7 +65,8 @@ def test_the_open_dataset_holds_every_calendar_sale_under_a_new_id(spark, source
     sales = published.orderBy("transaction_id").collect()
     assert [sale.transaction_id for sale in sales] == list(range(1, len(sales) + 1))
     if sales:
-        assert abs(correlation(range(len(sales)), [sale.transaction_date.toordinal() for sale in sales])) < 0.2
+        days = [sale.transaction_date.toordinal() for sale in sales]
+        assert abs(correlation(range(len(sales)), days)) < 0.2
 
 
 def test_publishing_counts_what_it_writes_and_skips(spark, warehouse, awkward_dir):
@@ -81,7 +82,8 @@ def test_personal_data_stops_a_publication(spark, warehouse):
 
     # The address is made up for this test.
     tainted, dataset = warehouse.snapshot(), TableStore(spark)
-    tainted.rewrite("dim_gift_product", lambda rows: rows.withColumn("name", F.lit("for ann@example.test")))
+    products = tainted.read("dim_gift_product").withColumn("name", F.lit("for ann@example.test"))
+    tainted.rewrite("dim_gift_product", products)
     with pytest.raises(PrivacyError, match="products.name") as refusal:
         publish_gift_sales(tainted, dataset, scan_values=True)
     assert dataset.names() == [] and "ann@" not in str(refusal.value)

@@ -26,11 +26,12 @@ def test_the_profile_equals_a_brute_force_one(spark, source_dir):
     def as_time(value):
         return value if isinstance(value, datetime) else datetime.combine(value, time())
 
+    slots = {"string": (4, str), "date": (2, as_time), "timestamp_ntz": (2, as_time)}
     expected = []
     for table, column, kind, values in source_columns(source_dir):
         if kind in ("array", "struct"):
             continue
-        slot, convert = {"string": (4, str), "date": (2, as_time), "timestamp_ntz": (2, as_time)}.get(kind, (0, float))
+        slot, convert = slots.get(kind, (0, float))
         present = [value for value in values if value is not None]
         present.sort(key=lambda value: (kind == "double" and math.isnan(value), value))
         extremes = [None] * 6
@@ -52,7 +53,9 @@ def test_the_privacy_scan_equals_a_brute_force_one(spark, source_dir, tmp_path):
 
     failing = {row[0] for row in expected if row[-1]}
     verdicts = TableStore(spark, str(tmp_path)).read("pii_verdicts").select("table_name", "verdict")
-    assert dict(verdicts.collect()) == {name: "FAIL" if name in failing else "PASS" for name in BUSINESS_TABLES}
+    assert dict(verdicts.collect()) == {
+        name: "FAIL" if name in failing else "PASS" for name in BUSINESS_TABLES
+    }
 
 
 def test_exploring_reports_column_names_and_types(spark, awkward_dir, tmp_path):
@@ -90,7 +93,8 @@ def test_the_rules_find_damage_in_stored_tables_without_stopping_the_run(spark,
         "product_key": f"if(line_id = {first}, -1, product_key)",
         "amount_per": f"if(line_id = {first}, NULL, amount_per)",
     }
-    warehouse.rewrite("fact_revenue", lambda rows: rows.withColumns({k: F.expr(v) for k, v in damage.items()}))
+    changes = {column: F.expr(damaged) for column, damaged in damage.items()}
+    warehouse.rewrite("fact_revenue", warehouse.read("fact_revenue").withColumns(changes))
     with warehouse.log.run("validation") as run:
         validate_warehouse(warehouse, awkward, run)
 
