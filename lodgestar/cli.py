@@ -18,7 +18,7 @@ from lodgestar.quality.profile import describe_columns, describe_tables
 from lodgestar.quality.warehouse_rules import validate_warehouse
 from lodgestar.session import build_session
 from lodgestar.sources.schemas import HOTEL_TABLES
-from lodgestar.sources.store import TableStore
+from lodgestar.sources.store import ConcurrentWriteError, MissingTableError, TableStore
 from lodgestar.sources.systems import FILE_FORMATS, Sources
 from lodgestar.streaming import daily, facts
 from lodgestar.streaming.feeds import Feed
@@ -59,6 +59,9 @@ class CommandError(RuntimeError):
     """A command was used wrongly, or found a problem that should fail the job."""
 
 
+REFUSALS = (CommandError, ConcurrentWriteError, MissingTableError, PrivacyError, refresh.LoadRefusedError)
+
+
 def load(spark: SparkSession, args: Namespace) -> None:
     """Bring the warehouse up to date, or rebuild it, as one logged and validated run."""
     options = refresh.RunOptions(args.full, args.watermarks_only, args.in_order, not args.no_validation)
@@ -98,6 +101,12 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     Warehouse(spark, args.warehouse).compact(args.table)
 
 
+def list_obsolete(spark: SparkSession, args: Namespace) -> None:
+    """Print the data folders that no table uses any more, for a retention job to delete."""
+    for path in TableStore(spark, args.folder).obsolete_paths():
+        print(path)
+
+
 def mirror(spark: SparkSession, args: Namespace) -> None:
     """Copy the relational tables into document collections, and fail if the counts differ."""
     store, tables = TableStore(spark, args.output), _sources(spark, args).tables(HOTEL_TABLES)
@@ -194,6 +203,7 @@ def build_parser() -> ArgumentParser:
     command(validate, "sources", "warehouse")
     command(status, "warehouse")
     command(compact, "warehouse").add_argument("table", choices=LOADED_TABLES)
+    command(list_obsolete).add_argument("folder", help="a warehouse or an output folder")
 
     options = command(mirror, "sources", "output")
     options.add_argument("--clean", action="store_true", help="replace the collections instead of appending")
@@ -224,7 +234,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("lodgestar").setLevel(logging.INFO)
     try:
         args.handler(build_session(args.master), args)
-    except (CommandError, PrivacyError, refresh.LoadRefusedError) as error:
+    except REFUSALS as error:
         logger.error("%s", error)
         return 1
     return 0

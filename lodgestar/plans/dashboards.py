@@ -13,6 +13,7 @@ from lodgestar.reports import cards, panels
 from lodgestar.reports.filters import Filters
 from lodgestar.session import concurrently
 from lodgestar.sources.store import TableStore
+from lodgestar.warehouse.schemas import FACT_TABLES
 from lodgestar.warehouse.star import DailyStar, Star
 from lodgestar.warehouse.tables import Warehouse
 
@@ -58,6 +59,7 @@ def refresh_dashboard(
     """
     if top_n not in TOP_N_CHOICES:
         raise ValueError(f"top N must be from {TOP_N_CHOICES[0]} to {TOP_N_CHOICES[-1]}, not {top_n}")
+    warehouse.require(*FACT_TABLES)
     star = DailyStar(warehouse, period or CALENDAR)
     filters = Filters(period or _days_with_revenue(star), hotel_names, top_n, whole_dollars=True)
     _store(output, {name: partial(report, star, filters) for name, report in (PANELS | CARDS).items()})
@@ -65,6 +67,7 @@ def refresh_dashboard(
 
 def refresh_bi_report(warehouse: Warehouse, output: TableStore) -> None:
     """Replace the BI report's yearly measures and its nine panels, unfiltered and exact to the cent."""
+    warehouse.require(*FACT_TABLES)
     star = DailyStar(warehouse)
     reports = {name: partial(report, star, Filters(period=None)) for name, report in PANELS.items()}
     _store(output, {YEARLY_MEASURES: partial(cards.yearly_measures, star)} | reports)

@@ -26,6 +26,7 @@ def publish_gift_sales(
     product or with a day outside the calendar.
     """
     warehouse = warehouse.snapshot()
+    warehouse.require("fact_gift_shop_sales")
     hosts = warehouse.read("dim_shop").selectExpr("located_at AS property_id")
     hotels = warehouse.read("dim_property").join(hosts, "property_id", "left_semi")
     products = warehouse.read("dim_gift_product")

@@ -99,6 +99,7 @@ RULES = (
 def validate_warehouse(warehouse: Warehouse, sources: Sources, run: Run) -> None:
     """Check the stored tables against all rules, and log one result for each under ``run``."""
     stored = warehouse.snapshot()
+    stored.require(REVENUE.table)
 
     def result(rule: Rule) -> dict[str, str | int]:
         checked, failed = rule.measure(stored, sources).select("records_checked", "records_failed").first()

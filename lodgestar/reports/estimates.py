@@ -12,8 +12,8 @@ from lodgestar.warehouse.star import Star
 
 # 2^14 HyperLogLog registers give a standard error of about 0.8 percent.
 HLL_BITS = 14
-# A quantile is off by at most one position in this many.
-QUANTILE_ACCURACY = 10_000
+# A quantile is off by at most one position in this many. Sketches grow in step with it.
+QUANTILE_ACCURACY = 2_000
 SPEND_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 

@@ -70,10 +70,28 @@ class TableStore:
     def names(self) -> list[str]:
         return sorted(self._entries())
 
+    def require(self, *names: str) -> None:
+        """Raise ``MissingTableError`` unless all these tables have been written."""
+        missing = sorted(set(names) - self._entries().keys())
+        if missing:
+            raise MissingTableError(f"{self.root} lacks {', '.join(missing)}")
+
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table's current rows, for tools that read the files directly."""
         return [f"{self.root}/{name}/{folder}" for folder in self._entry(name).folders]
 
+    def obsolete_paths(self) -> list[str]:
+        """The written folders that no table uses: replaced, failed, or not yet published.
+
+        They can be deleted while no job is reading or writing the store.
+        """
+        return [
+            f"{self.root}/{name}/{written}"
+            for name, entry in sorted(self._entries().items())
+            for written in self.folder.names(f"{name}/write=*")
+            if not any(folder.startswith(written) for folder in entry.folders)
+        ]
+
     def read(self, name: str) -> DataFrame:
         """A table as it is now; later writes don't change the returned DataFrame."""
         entry = self._entry(name)
@@ -185,10 +203,8 @@ class TableStore:
         return self._manifest(self._version()) if self._draft is None else dict(self._draft)
 
     def _entry(self, name: str) -> TableEntry:
-        entry = self._entries().get(name)
-        if entry is None:
-            raise MissingTableError(f"{self.root} holds no table {name}")
-        return entry
+        self.require(name)
+        return self._entries()[name]
 
     def _publish(self, changes: dict[str, TableEntry], before: dict[str, TableEntry]) -> None:
         if self._draft is not None:

@@ -13,7 +13,8 @@ from lodgestar.functions.dates import day_type
 from lodgestar.functions.money import money_sum
 from lodgestar.operators.aggregates import union_all
 from lodgestar.operators.merge import upsert
-from lodgestar.operators.sizes import broadcast_catalog
+from lodgestar.operators.sizes import broadcast_catalog, shuffle_partitions
+from lodgestar.session import settings
 from lodgestar.sources.store import TableStore
 from lodgestar.sources.systems import Sources
 from lodgestar.streaming.feeds import Feed, start_sink
@@ -22,6 +23,9 @@ from lodgestar.warehouse.gifts import receipt_total, shop_locations
 
 DAILY_MOVEMENTS = "daily_movements"
 DAILY_TAKINGS = "daily_takings"
+# A stream keeps one state store per shuffle partition for good, and saves each after every batch.
+# Hotels times days fit into a few, however many partitions the batch jobs are given.
+STATE_PARTITIONS = 8
 
 
 def start_daily_movements(
@@ -90,4 +94,6 @@ def _keep_current(
     def write_batch(changed: DataFrame) -> None:
         upsert(store, table, changed, ["property_id", day_column], partition_by="year")
 
-    return start_sink(days, store, table, write_batch, output_mode="update", interval=interval)
+    partitions = min(STATE_PARTITIONS, shuffle_partitions(store.spark))
+    with settings(store.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        return start_sink(days, store, table, write_batch, output_mode="update", interval=interval)

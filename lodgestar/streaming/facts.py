@@ -8,6 +8,7 @@ adds nothing, and the stream needs neither growing state nor a limit on lateness
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lodgestar.session import materialize
 from lodgestar.sources.systems import Sources
 from lodgestar.streaming.feeds import Feed, start_sink
 from lodgestar.warehouse.dimensions import CUSTOMER, PRODUCT, PROPERTY, load_dimension, load_dimensions
@@ -42,11 +43,8 @@ def start_gift_sales_load(
     load_dimensions(warehouse, sources, GIFT_SALES.dimensions)
 
     def load_batch(batch: DataFrame) -> None:
-        documents = batch.dropDuplicates(["doc_id"]).persist()
-        try:
-            load_fact(warehouse, sources.replacing(gift_transactions=documents), GIFT_SALES)
-        finally:
-            documents.unpersist()
+        documents = materialize(batch.dropDuplicates(["doc_id"]))
+        load_fact(warehouse, sources.replacing(gift_transactions=documents), GIFT_SALES)
 
     stream = receipts.read(warehouse.spark, "gift_transactions")
     return start_sink(stream, warehouse, GIFT_SALES.table, load_batch, interval=interval)

@@ -3,10 +3,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from lodgestar.session import build_session
+from lodgestar.session import build_session, settings
 from lodgestar.sources.systems import Sources
 from tests.awkward_chain import awkward_tables
-from tests.support import data_folder, settings, write_sources
+from tests.support import data_folder, write_sources
 
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",

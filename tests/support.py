@@ -3,8 +3,8 @@
 import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -70,18 +70,6 @@ def plan_of(result: DataFrame) -> str:
     return plan.getvalue()
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in changes}
-    try:
-        for key, value in changes.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple], ordered: bool = False) -> None:
     if not ordered:
         actual, expected = sorted(actual, key=_order), sorted(expected, key=_order)

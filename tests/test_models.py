@@ -11,18 +11,10 @@ from pyspark.sql import functions as F
 
 from lodgestar.models import forecast, queries
 from lodgestar.models.categories import categorize
+from lodgestar.session import settings
 from lodgestar.sources.store import TableStore
 from lodgestar.warehouse.tables import Warehouse
-from tests.support import (
-    assert_same_rows,
-    data_folder,
-    frame,
-    read_rows,
-    rows_of,
-    settings,
-    sql_rows,
-    write_sources,
-)
+from tests.support import assert_same_rows, data_folder, frame, read_rows, rows_of, sql_rows, write_sources
 
 
 def test_every_billed_customer_gets_a_segment(spark, source_dir):

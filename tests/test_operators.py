@@ -11,7 +11,8 @@ from lodgestar.operators.intervals import interval_totals
 from lodgestar.operators.joins import lookup, lookup_long_tail, prune_to_ids
 from lodgestar.operators.missing import missing_ids
 from lodgestar.operators.numbering import number_rows
-from tests.support import frame, rows_of, settings
+from lodgestar.session import settings
+from tests.support import frame, rows_of
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
 

@@ -13,7 +13,7 @@ from lodgestar.plans.open_dataset import publish_gift_sales
 from lodgestar.plans.refresh import RunOptions, refresh_warehouse
 from lodgestar.quality.privacy import PrivacyError, require_harmless_names
 from lodgestar.reports.filters import Filters
-from lodgestar.sources.store import TableStore
+from lodgestar.sources.store import MissingTableError, TableStore
 from lodgestar.sources.systems import Sources
 from lodgestar.warehouse.star import SourceStar, StoredStar
 from lodgestar.warehouse.tables import Warehouse
@@ -50,6 +50,12 @@ def test_the_dashboard_offers_only_some_sizes(spark, warehouse, top_n):
         dashboards.refresh_dashboard(warehouse, TableStore(spark), top_n=top_n)
 
 
+@pytest.mark.parametrize("job", [dashboards.refresh_dashboard, publish_gift_sales])
+def test_a_mistyped_warehouse_path_cannot_blank_what_is_published(spark, job):
+    with pytest.raises(MissingTableError, match="fact_gift_shop_sales"):
+        job(Warehouse(spark), TableStore(spark))
+
+
 def test_a_period_prunes_the_stored_fact(warehouse):
     plan = plan_of(StoredStar(warehouse).revenue(MARCH).select("revenue"))
     assert "PartitionFilters: [isnotnull(year" in plan

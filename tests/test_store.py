@@ -18,10 +18,17 @@ def store(spark, tmp_path):
 def test_appending_adds_and_replacing_spares_earlier_readers(spark, store):
     store.write("numbers", spark.range(2))
     store.write("numbers", spark.range(2, 3), "append")
-    earlier = store.read("numbers")
+    earlier, earlier_paths = store.read("numbers"), store.paths("numbers")
     store.write("numbers", spark.range(9, 10))
     assert rows_of(earlier) == [(0,), (1,), (2,)]
     assert rows_of(TableStore(spark, store.root).read("numbers")) == [(9,)]
+    assert store.obsolete_paths() == sorted(earlier_paths)
+
+
+def test_appended_rows_must_have_the_stored_columns(spark, store):
+    store.write("numbers", spark.range(1))
+    with pytest.raises(ValueError, match="other columns"):
+        store.write("numbers", spark.range(1).toDF("number"), "append")
 
 
 def test_an_empty_table_keeps_its_columns(spark, store):
