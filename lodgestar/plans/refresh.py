@@ -28,7 +28,7 @@ from lodgestar.warehouse.loads import (
     load_fact,
     past_watermarks,
 )
-from lodgestar.warehouse.schemas import FACT_TABLES, GIFT_REJECTS
+from lodgestar.warehouse.schemas import FACT_TABLES
 from lodgestar.warehouse.tables import Warehouse
 
 
@@ -113,9 +113,8 @@ def _rebuild(
     results: list[LoadResult] = []
     with warehouse.transaction() as draft:
         before = draft.snapshot()
-        draft.truncate(*(part.table for part in (*dimensions, *facts)))
-        if GIFT_SALES in facts:
-            draft.truncate(GIFT_REJECTS)
+        draft.truncate(*(dimension.table for dimension in dimensions))
+        draft.truncate(*(table for fact in facts for table in fact.tables))
         _load(draft, sources, dimensions, facts, options, results.extend)
         kept = [fact for fact in FACTS if fact not in facts and before.state(fact.table).total_rows_loaded]
         for dimension in dimensions:

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.operators.joins import lookup, prune_to_ids
-from lodgestar.operators.missing import without_stored
-from lodgestar.session import concurrently, spool
+from lodgestar.session import concurrently
 from lodgestar.sources.systems import Sources
 from lodgestar.warehouse import facts, gifts
+from lodgestar.warehouse.backlog import backlog_table, unloaded_rows
 from lodgestar.warehouse.dimensions import (
     AMENITY,
     CUSTOMER,
@@ -57,6 +57,11 @@ class Fact:
     id_column: str | None = None
     time_column: str | None = None
 
+    @property
+    def tables(self) -> tuple[str, ...]:
+        """The fact's table, and the one for the rows that it couldn't take."""
+        return self.table, backlog_table(self.table)
+
     def is_new(self, state: LoadState) -> Column:
         """Whether a source row lies past the watermarks."""
         return state.is_beyond("id", self.time_column)
@@ -65,13 +70,7 @@ class Fact:
         return self._append(warehouse, self._built(warehouse, self._pending(warehouse, sources)))
 
     def _pending(self, warehouse: Warehouse, sources: Sources) -> DataFrame:
-        """The source rows that aren't stored yet."""
-        rows, is_new = sources[self.source_table], self.is_new(warehouse.state(self.table))
-        stored = _stored_near(warehouse, self.table, self.id_column, rows.where(~is_new).select("id"))
-        if stored is None:
-            return rows
-        late = without_stored(rows.where(~is_new), "id", stored.select(self.id_column))
-        return rows.where(is_new).unionByName(spool(late))
+        return unloaded_rows(warehouse, self.table, self.id_column, sources[self.source_table])
 
     def _built(self, warehouse: Warehouse, *source_rows: DataFrame) -> DataFrame:
         return self.build(*source_rows, *(warehouse.read(dimension.table) for dimension in self.dimensions))
@@ -97,6 +96,10 @@ class RevenueFact(Fact):
 class GiftSalesFact(Fact):
     """A receipt gives many rows, each of which goes either to the fact or to its quarantine."""
 
+    @property
+    def tables(self) -> tuple[str, ...]:
+        return self.table, GIFT_REJECTS
+
     def is_new(self, state: LoadState) -> Column:
         return state.is_beyond(self.id_column, self.time_column)
 
@@ -106,7 +109,7 @@ class GiftSalesFact(Fact):
 
         def append(table: str, rows: DataFrame, *watermarks: str) -> LoadState:
             is_new = warehouse.state(table).is_beyond(*watermarks)
-            stored = _stored_near(warehouse, table, "doc_id", receipts.where(~is_new).select("doc_id"))
+            stored = _stored_near(warehouse, table, receipts.where(~is_new))
             if stored is not None:
                 rows = rows.where(is_new).unionByName(_without_items(rows.where(~is_new), stored))
             return warehouse.append_load(table, self.source_table, rows, *watermarks)
@@ -191,12 +194,12 @@ def past_watermarks(warehouse: Warehouse, sources: Sources) -> Sources:
     )
 
 
-def _stored_near(warehouse: Warehouse, table: str, id_column: str, ids: DataFrame) -> DataFrame | None:
-    """The stored rows within the range of the one-column ``ids``; None if none need be compared."""
+def _stored_near(warehouse: Warehouse, table: str, receipts: DataFrame) -> DataFrame | None:
+    """The stored items within the receipts' range of document ids; None if none need be compared."""
     if not warehouse.state(table).total_rows_loaded:
         return None
-    lowest, highest = ids.toDF("id").selectExpr("min(id)", "max(id)").first()
-    return None if lowest is None else warehouse.read(table).where(F.col(id_column).between(lowest, highest))
+    lowest, highest = receipts.selectExpr("min(doc_id)", "max(doc_id)").first()
+    return None if lowest is None else warehouse.read(table).where(F.col("doc_id").between(lowest, highest))
 
 
 def _without_items(items: DataFrame, stored: DataFrame) -> DataFrame:

@@ -100,11 +100,11 @@ class Warehouse(TableStore):
     def rewrite(self, table: str, rows: DataFrame) -> None:
         """Replace a table by another version of the same rows, keeping its load state."""
         with self.transaction() as draft:
-            state = draft.state(table)
+            state, notes = draft.state(table), draft.notes(table)
             written = draft.write(table, rows, **_layout(table))
             if written["row_count"] != state.total_rows_loaded:
                 raise ValueError(f"a rewrite of {table} must keep its {state.total_rows_loaded} rows")
-            draft.annotate(table, load=asdict(state))
+            draft.annotate(table, **notes)
 
     def compact(self, table: str) -> None:
         """Merge the small files that frequent loads leave. Facts end up clustered by day."""

@@ -7,6 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from lodgestar.operators.missing import without_stored
 from lodgestar.plans.refresh import (
     LoadRefusedError,
     RunOptions,
@@ -17,7 +18,7 @@ from lodgestar.plans.refresh import (
 from lodgestar.reports.daily import daily_gift_sales, daily_revenue
 from lodgestar.sources.store import TableStore
 from lodgestar.sources.systems import Sources
-from lodgestar.warehouse import loads
+from lodgestar.warehouse import backlog, loads
 from lodgestar.warehouse.audit import calendar_with_billing, latest_run_outcome, revenue_by_load
 from lodgestar.warehouse.dimensions import CUSTOMER, PRODUCT, load_calendar, load_dimension
 from lodgestar.warehouse.gifts import reject_counts
@@ -108,6 +109,29 @@ def test_rows_arriving_in_any_order_are_each_loaded_once(warehouse, awkward):
         assert rows_of(report(StoredStar(warehouse))) == rows_of(report(SourceStar(awkward)))
 
 
+def test_history_is_compared_again_only_if_rows_arrived_in_it(warehouse, awkward, monkeypatch):
+    compared = []
+
+    def recording(rows, id_column, stored_ids):
+        compared.append(min(row[0] for row in stored_ids.collect()))
+        return without_stored(rows, id_column, stored_ids)
+
+    monkeypatch.setattr(backlog, "without_stored", recording)
+    gap = "id NOT BETWEEN 50 AND 70"
+    for events, customers in (
+        (f"id < 200 AND {gap}", "id < 100"),
+        (f"id < 400 AND {gap}", "id < 100"),
+        (f"id < 500 AND {gap}", "true"),
+        ("true", "true"),
+    ):
+        seen = seeing(awkward, hotel_event=events, hotel_customer=customers)
+        loads.load_star(warehouse, seen, loads.CHECKINS)
+        expected = SourceStar(seen).checkins().select("event_id")
+        assert rows_of(warehouse.read("fact_checkin").select("event_id")) == rows_of(expected)
+    first, in_order, after_gap_filled = compared
+    assert first == after_gap_filled < 50 and in_order >= 200
+
+
 def test_a_top_up_leaves_late_rows_to_the_next_ordinary_load(warehouse, awkward):
     checkins = SourceStar(awkward).checkins()
     loads.load_star(warehouse, seeing(awkward, hotel_event="id BETWEEN 200 AND 400"), loads.CHECKINS)
