@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgestar.documents.ingest import ingest_receipts
 from lodgestar.documents.mirror import mirror_tables, verify_mirror
 from lodgestar.functions.dates import DateRange
+from lodgestar.governance.load_state import apply_logged_loads, logged_load_state
+from lodgestar.governance.reports import rule_scorecard, run_evidence
 from lodgestar.plans import dashboards, open_dataset, refresh
 from lodgestar.quality.privacy import PrivacyError
 from lodgestar.quality.profile import describe_columns, describe_tables
@@ -22,7 +24,9 @@ from lodgestar.sources.store import ConcurrentWriteError, MissingTableError, Tab
 from lodgestar.sources.systems import FILE_FORMATS, Sources
 from lodgestar.streaming import daily, facts
 from lodgestar.streaming.feeds import Feed
+from lodgestar.warehouse.audit import latest_run_outcome, revenue_by_load
 from lodgestar.warehouse.schemas import LOADED_TABLES, STAR_TABLES
+from lodgestar.warehouse.summary import merge_delivery, monthly_summary
 from lodgestar.warehouse.tables import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -51,6 +55,7 @@ FOLDER_HELP = {
     "warehouse": "folder of the warehouse, created on first use",
     "output": "folder in which the results are stored",
     "export": "file or folder of JSON Lines receipts",
+    "delivery": "file or folder of bill lines that the summary doesn't hold yet",
     "landing": "folder with one subfolder per source table, into which files arrive",
 }
 
@@ -96,6 +101,30 @@ def status(spark: SparkSession, args: Namespace) -> None:
     _show(warehouse.log.runs().drop("notes").orderBy("run_id", ascending=False))
 
 
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """Show the evidence in the warehouse's own log, and the days on which revenue arrived late."""
+    warehouse = Warehouse(spark, args.warehouse)
+    _show(latest_run_outcome(warehouse))
+    _show(rule_scorecard(warehouse.log.entries()))
+    _show(run_evidence(warehouse.log.entries()))
+    _show(revenue_by_load(warehouse).where("late_lines > 0").orderBy("date_key"))
+
+
+def merge_summary(spark: SparkSession, args: Namespace) -> None:
+    """Merge a Parquet delivery of new bill lines into the monthly revenue summary, once per path."""
+    lines = spark.read.schema(HOTEL_TABLES["transaction_line"]).parquet(args.delivery)
+    store = TableStore(spark, args.output)
+    merge_delivery(store, _sources(spark, args), lines, delivery=args.delivery.rstrip("/"))
+    _show(monthly_summary(store).groupBy("last_action").count())
+
+
+def apply_load_log(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the loads in the sources' etl_log into a table with one row per source and target."""
+    store = TableStore(spark, args.output)
+    apply_logged_loads(store, _sources(spark, args)["etl_log"])
+    _show(logged_load_state(store))
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that frequent loads have left in a table."""
     Warehouse(spark, args.warehouse).compact(args.table)
@@ -202,6 +231,9 @@ def build_parser() -> ArgumentParser:
     command(rebuild_gift_star, "sources", "warehouse")
     command(validate, "sources", "warehouse")
     command(status, "warehouse")
+    command(audit, "warehouse")
+    command(merge_summary, "sources", "delivery", "output")
+    command(apply_load_log, "sources", "output")
     command(compact, "warehouse").add_argument("table", choices=LOADED_TABLES)
     command(list_obsolete).add_argument("folder", help="a warehouse or an output folder")
 
@@ -220,7 +252,8 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
 
     options = command(query, "sources")
-    options.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of %(choices)s")
+    options.epilog, options.formatter_class = _query_list(), RawDescriptionHelpFormatter
+    options.add_argument("name", choices=sorted(named_queries()), metavar="name", help="see the list below")
     options.add_argument("--output", help=FOLDER_HELP["output"])
     options.add_argument("--payment-method", action="append", help="may be repeated")
     _add_filters(options)
@@ -229,7 +262,10 @@ def build_parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if it refuses to go on or finds a mismatch."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if getattr(args, "period", None) and args.period[0] > args.period[1]:
+        parser.error("the period must not end before it starts")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lodgestar").setLevel(logging.INFO)
     try:
@@ -240,6 +276,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _query_list() -> str:
+    purposes = {name: function.__doc__.splitlines()[0] for name, function in named_queries().items()}
+    return "\n".join(["queries:", *(f"  {name:32}{purpose}" for name, purpose in sorted(purposes.items()))])
+
+
 def _add_filters(options: ArgumentParser) -> None:
     options.add_argument(
         "--period", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="days as yyyy-mm-dd"

@@ -17,38 +17,40 @@ def identity_groups(hotel_customers: DataFrame, gift_customers: DataFrame) -> Da
     """One row per record, with the first record and the size of its group.
 
     Records are linked by an equal email or an equal name and state, and a group is everything that
-    chains of links connect. Each record is linked only to the first holder of its email and of its
-    name, which connects the same groups as linking all holders to each other would.
+    chains of links connect. All holders of an email or a name are represented by the first of them,
+    so the graph to be searched has an edge only where a record bridges two such representatives.
     """
     hotel = comparable(hotel_customers.withColumn("node", F.col("id").cast(NODE_TYPE)), "node")
     gift_node = F.expr(f"cast(doc_id + {GIFT_OFFSET} AS {NODE_TYPE})")
     gift = comparable(gift_customers.withColumn("node", gift_node), "node")
-    records = spool(hotel.unionByName(gift))
+    records = _with_first_holders(spool(hotel.unionByName(gift)))
 
-    marks = F.array(
-        F.when(F.isnotnull("email"), F.array("email")), F.when(has_full_name(), F.array(*NAME_KEY))
+    components = connected_components(records.select("by_email", "by_name")).toDF("anchor", "component")
+    members = lookup(records, components, "anchor", "left", spread_by="node").selectExpr(
+        "node", "coalesce(component, anchor) AS head"
     )
-    holders = records.select("node", F.explode(marks).alias("mark")).where("mark IS NOT NULL")
-    shared = (
-        holders.groupBy("mark")
-        .agg(F.min("node").alias("first_holder"), F.count("*").alias("holders"))
-        .where("holders > 1")
-    )
-    links = lookup(holders, shared, "mark", spread_by="node").select("node", "first_holder")
-
-    followers = connected_components(links)
-    sizes = followers.groupBy("component").agg(F.expr("count(*) + 1 AS group_size"))
-    grouped = lookup(followers, sizes, "component", spread_by="node").unionByName(
-        sizes.withColumn("node", F.col("component"))
-    )
-    members = records.select("node").join(grouped, "node", "left")
-    return members.selectExpr(
+    members = spool(members)
+    sizes = members.groupBy("head").count().where("count > 1")
+    return lookup(members, sizes, "head", "left", spread_by="node").selectExpr(
         *_decoded("node", "source", "record_id"),
-        *_decoded("coalesce(component, node)", "group_source", "group_record_id"),
-        "coalesce(group_size, 1) AS group_size",
+        *_decoded("head", "group_source", "group_record_id"),
+        "coalesce(count, 1) AS group_size",
     )
 
 
+def _with_first_holders(records: DataFrame) -> DataFrame:
+    """Each node with the first holders of the email and name that it shares, and the first of all three."""
+    linked = records
+    for name, keys, usable in (
+        ("by_email", ["email"], F.isnotnull("email")),
+        ("by_name", NAME_KEY, has_full_name()),
+    ):
+        holders = records.where(usable).groupBy(*keys).agg(F.min("node").alias(name), F.count("*").alias("n"))
+        shared = holders.where("n > 1").drop("n")
+        linked = lookup(linked, shared, keys, "left", spread_by="node", keys_from=records)
+    return spool(linked.selectExpr("node", "by_email", "by_name", "least(node, by_email, by_name) AS anchor"))
+
+
 def _decoded(node: str, source: str, record_id: str) -> list[str]:
     is_gift = f"{node} > {GIFT_OFFSET // 2}"
     return [

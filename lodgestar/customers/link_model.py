@@ -18,6 +18,7 @@ from lodgestar.customers.names import comparable, name_rests
 from lodgestar.functions.text import without_accents
 from lodgestar.operators.aggregates import union_all
 from lodgestar.operators.joins import lookup
+from lodgestar.operators.sizes import never_broadcast
 from lodgestar.session import concurrently, spool
 from lodgestar.sources.literals import literal_rows
 
@@ -158,6 +159,7 @@ def _candidates(gift: DataFrame, hotel: DataFrame, hotel_count: int) -> DataFram
         _blocks(hotel, "customer_id", chance_blocks)
         .groupBy("block", "by_chance")
         .agg(F.min("customer_id").alias("customer_id"), F.count("*").alias("lookalikes"))
+        .transform(never_broadcast)
     )
     met = lookup(_blocks(gift, "doc_id", chance_blocks), blocks, ["block", "by_chance"], spread_by="doc_id")
     return met.groupBy("doc_id", "customer_id", "by_chance").agg(F.min("lookalikes").alias("lookalikes"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lodgestar.customers.names import comparable, has_full_name, name_rests
 from lodgestar.operators.joins import lookup
+from lodgestar.operators.sizes import never_broadcast
 
 
 def match_customers(hotel_customers: DataFrame, gift_customers: DataFrame) -> DataFrame:
@@ -22,11 +23,11 @@ def match_customers(hotel_customers: DataFrame, gift_customers: DataFrame) -> Da
     by_email = _counted(hotel, "email").selectExpr(
         "email", "struct('email' AS match_type, customer_id, candidates) AS by_email"
     )
-    gift_names = gift.where("full_name IS NOT NULL").select("state", "full_name").distinct()
-    by_name = _name_matches(gift_names, _counted(hotel, "state", "full_name"))
+    gift_names = gift.where("full_name IS NOT NULL").select("full_name", "state").distinct()
+    by_name = _name_matches(gift_names, _counted(hotel, "full_name", "state"))
 
     matched = lookup(gift, by_email, "email", "left", spread_by="doc_id")
-    matched = lookup(matched, by_name, ["state", "full_name"], "left", spread_by="doc_id", keys_from=gift)
+    matched = lookup(matched, by_name, ["full_name", "state"], "left", spread_by="doc_id", keys_from=gift)
     no_match = "struct('none' AS match_type, bigint(NULL) AS customer_id, 0L AS candidates)"
     return matched.selectExpr("doc_id", f"coalesce(by_email, by_name, {no_match}) AS best").select(
         "doc_id", "best.*"
@@ -50,11 +51,12 @@ def _name_matches(gift_names: DataFrame, hotel_names: DataFrame) -> DataFrame:
     """
     hotel_rests = (
         name_rests(hotel_names)
-        .repartition("state", "rest")
-        .groupBy("state", "rest", "position", "starts_run")
+        .repartition("rest", "state")
+        .groupBy("rest", "state", "position", "starts_run")
         .agg(F.min("customer_id").alias("customer_id"), F.sum("candidates").alias("candidates"))
+        .transform(never_broadcast)
     )
-    meetings = name_rests(gift_names).alias("gift").join(hotel_rests.alias("hotel"), ["state", "rest"])
+    meetings = name_rests(gift_names).alias("gift").join(hotel_rests.alias("hotel"), ["rest", "state"])
     matches = meetings.where(
         """gift.position = hotel.position
            OR (gift.position = 0 AND hotel.starts_run)
@@ -67,4 +69,4 @@ def _name_matches(gift_names: DataFrame, hotel_names: DataFrame) -> DataFrame:
                sum(candidates) FILTER (WHERE is_equal) AS candidates),
         struct('near_name' AS match_type, min(customer_id) AS customer_id, sum(candidates) AS candidates)
     )"""
-    return matches.groupBy("state", "full_name").agg(F.expr(best).alias("by_name"))
+    return matches.groupBy("full_name", "state").agg(F.expr(best).alias("by_name"))

@@ -79,8 +79,8 @@ class RunLog:
         self._end(run, "Success")
 
     def latest_run_id(self) -> int:
-        """Runs are numbered from 1 without gaps, so this is 0 before the first."""
-        return self.folder.count("entries/*-000000.json")
+        """Runs are numbered from 1, so this is 0 before the first."""
+        return self.folder.highest_number("entries/*-000000.json")
 
     def entries(self) -> DataFrame:
         if not self.folder.exists("entries"):

@@ -73,7 +73,9 @@ def _clustered(points: DataFrame, customer_count: int, segments: int) -> tuple[D
     # data alone. A rerun then finds the same segments on any cluster.
     partitions = min(math.ceil(customer_count / CUSTOMERS_PER_PARTITION), MAX_PARTITIONS)
     training = points.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
-    model = KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE).fit(training)
+    # Unlike the block solver, the row solver copes with fewer distinct customers than segments.
+    kmeans = KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE, solver="row")
+    model = kmeans.fit(training)
     assigned = model.transform(points)
 
     sizes = assigned.groupBy("prediction").agg(F.avg("total_spent"), F.count("*")).collect()

@@ -15,8 +15,8 @@ from lodgestar.session import spool
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of the two-column ``edges`` to ``component``, the smallest node it can reach.
 
-    The smallest node of a component gets no row of its own. Every step is written to the shared
-    folder, which cuts the lineage and keeps size estimates from compounding over the passes.
+    The smallest node of a component gets no row, and edges with a null end are ignored. Every step
+    is written to the shared folder, which cuts the lineage and keeps size estimates from compounding.
     """
     ends = edges.toDF("one", "other").where("one <> other")
     links = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS neighbour")

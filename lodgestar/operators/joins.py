@@ -1,12 +1,13 @@
 """Joins from many rows to a table with one row per key, when a few keys hold most of the rows.
 
-A house account holds a large share of all bill lines, a crew contract of all check-ins, and some
-sixty descriptions cover nearly every line. While the table is small Spark broadcasts it and skew
+A house account holds a large share of all bill lines, an airline crew account of all check-ins, and
+some sixty descriptions cover nearly every line. While the table is small Spark broadcasts it and skew
 costs nothing. Beyond that size, a one-pass sketch names the frequent keys and they get a plan of
 their own. The sketch only chooses the plan: the result is always that of the plain join.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from typing import Literal
 
@@ -18,6 +19,8 @@ from lodgestar.operators.sizes import few_ids, is_small, shuffle_partitions
 
 FREQUENT_KEYS = 250
 SKETCH_SIZE = 750
+# Each input split makes a sketch. They are merged in this many groups rather than all in one task.
+SKETCH_MERGERS = 64
 # A key is hot once it would fill more than this share of an average shuffle partition.
 HOT_PARTITION_SHARE = 0.25
 # A hot key is cut into this many pieces for each partition that it would fill, so they even out.
@@ -26,11 +29,16 @@ SALTS_PER_PARTITION = 32
 
 def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The hashes of the most frequent keys, each with its estimated share of ``rows``."""
-    sketch = rows.select(F.xxhash64(*keys).alias("key_hash")).agg(
-        F.count("*"), F.expr(f"approx_top_k(key_hash, {FREQUENT_KEYS}, {SKETCH_SIZE})")
+    merger = F.pmod(F.spark_partition_id(), SKETCH_MERGERS).alias("merger")
+    sketches = (
+        rows.select(merger, F.xxhash64(*keys).alias("key_hash"))
+        .groupBy("merger")
+        .agg(F.count("*"), F.expr(f"approx_top_k(key_hash, {FREQUENT_KEYS}, {SKETCH_SIZE})"))
+        .collect()
     )
-    row_count, frequent = sketch.first()
-    return {key_hash: count / row_count for key_hash, count in frequent}
+    row_count = sum(count for _, count, _ in sketches)
+    counts = sum((Counter(dict(frequent)) for _, _, frequent in sketches), Counter())
+    return {key_hash: count / row_count for key_hash, count in counts.most_common(FREQUENT_KEYS)}
 
 
 def lookup(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgestar.operators.sizes import few_ids
+from lodgestar.operators.sizes import few_ids, never_broadcast
 from lodgestar.session import materialize
 
 
@@ -32,4 +32,5 @@ def missing_ids(ids: DataFrame, stored_ids: DataFrame) -> DataFrame:
 def without_stored(rows: DataFrame, id_column: str, stored_ids: DataFrame) -> DataFrame:
     """The rows whose id isn't stored. Unless they are many, ``rows`` itself is never shuffled."""
     missing = materialize(missing_ids(rows.select(id_column), stored_ids)).toDF(id_column)
-    return rows.join(F.broadcast(missing) if few_ids(missing) else missing, id_column, "left_semi")
+    strategy = F.broadcast if few_ids(missing) else never_broadcast
+    return rows.join(strategy(missing), id_column, "left_semi")

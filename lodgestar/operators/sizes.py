@@ -31,6 +31,11 @@ def broadcast_catalog(catalog: DataFrame) -> DataFrame:
     return F.broadcast(catalog) if estimated_bytes(catalog) <= CATALOG_BYTES else catalog
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Ask for a shuffle join with rows that the optimizer underestimates: exploded or well compressed."""
+    return rows.hint("merge")
+
+
 def few_ids(ids: DataFrame) -> bool:
     """Whether a one-column DataFrame of ids, counted exactly, is within the broadcast limit."""
     return ids.count() * BYTES_PER_BROADCAST_ID <= broadcast_limit(ids.sparkSession)

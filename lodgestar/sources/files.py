@@ -1,6 +1,7 @@
 """Small control files on whichever file system Spark is configured for."""
 
 import json
+import re
 import uuid
 from datetime import date
 from typing import Any
@@ -31,14 +32,18 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
-    def count(self, pattern: str) -> int:
-        """How many files match a glob pattern."""
-        return len(self._files.globStatus(self._at(pattern)) or ())
-
     def names(self, pattern: str) -> list[str]:
         """The last path segments of whatever matches a glob pattern."""
-        matches = self._files.globStatus(self._at(pattern)) or ()
-        return sorted(match.getPath().getName() for match in matches)
+        return [match.getPath().getName() for match in self._matches(pattern)]
+
+    def highest_number(self, pattern: str) -> int:
+        """The largest of the zero-padded numbers that matching file names start with; 0 without any."""
+        matches = self._matches(pattern)
+        return int(re.match(r"\d+", matches[-1].getPath().getName())[0]) if matches else 0
+
+    def _matches(self, pattern: str) -> Any:
+        """Hadoop returns matches sorted by path."""
+        return self._files.globStatus(self._at(pattern)) or ()
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))

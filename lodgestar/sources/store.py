@@ -193,7 +193,7 @@ class TableStore:
         return f"{self.root}/{_manifest_name(version)}" if version else None
 
     def _version(self) -> int:
-        return self.folder.count("_manifests/*.json")
+        return self.folder.highest_number("_manifests/*.json")
 
     def _manifest(self, version: int) -> dict[str, TableEntry]:
         tables = json.loads(self.folder.read_text(_manifest_name(version)))["tables"] if version else {}

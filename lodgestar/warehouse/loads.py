@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.operators.joins import lookup, prune_to_ids
+from lodgestar.operators.sizes import never_broadcast
 from lodgestar.session import concurrently
 from lodgestar.sources.systems import Sources
 from lodgestar.warehouse import facts, gifts
@@ -94,7 +95,10 @@ class RevenueFact(Fact):
 
 
 class GiftSalesFact(Fact):
-    """A receipt gives many rows, each of which goes either to the fact or to its quarantine."""
+    """A receipt gives many rows, each of which goes either to the fact or to its quarantine.
+
+    Copies of a document that one load sees are all stored. A copy of one stored earlier is not.
+    """
 
     @property
     def tables(self) -> tuple[str, ...]:
@@ -209,9 +213,8 @@ def _without_items(items: DataFrame, stored: DataFrame) -> DataFrame:
     # spread them. That stays the same when a task is retried.
     return lookup(
         items.select("*", position),
-        stored.select("doc_id", position).distinct(),
+        never_broadcast(stored.select("doc_id", position).distinct()),
         ["doc_id", "position"],
         "left_anti",
         spread_by=F.spark_partition_id(),
-        keys_from=stored.select("doc_id", position),
     ).drop("position")

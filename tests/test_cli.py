@@ -3,6 +3,7 @@ import pytest
 from lodgestar import cli
 from lodgestar.sources.store import TableStore
 from lodgestar.warehouse.tables import Warehouse
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -23,6 +24,7 @@ def test_a_working_day_from_load_to_publication(spark, run, tmp_path, capsys):
         "load SOURCES WAREHOUSE --full --no-validation",
         "load SOURCES WAREHOUSE --watermarks-only --no-validation",
         "validate SOURCES WAREHOUSE",
+        "audit WAREHOUSE",
         "compact WAREHOUSE dim_customer",
         "dashboard WAREHOUSE OUTPUT --period 2024-01-01 2024-12-31 --top 5",
         "publish WAREHOUSE OUTPUT",
@@ -53,6 +55,21 @@ def test_a_query_takes_only_the_options_that_it_has(spark, run, tmp_path):
     assert run("query revenue_by_product SOURCES --top 5") == 1
 
 
+def test_deliveries_and_logs_are_applied_once(spark, run, awkward_dir, tmp_path):
+    output, seen = TableStore(spark, str(tmp_path / "output")), []
+    for _ in range(2):
+        assert run(f"merge-summary SOURCES OUTPUT --delivery={awkward_dir}/transaction_line.parquet") == 0
+        assert run("apply-load-log SOURCES OUTPUT") == 0
+        seen.append([rows_of(output.read(name)) for name in ("monthly_revenue_summary", "load_state")])
+    assert seen[0] == seen[1] and all(seen[0])
+
+
+def test_the_help_says_what_each_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    assert "Headline revenue, bills and check-ins." in capsys.readouterr().out
+
+
 def test_a_stream_catches_up_and_stops(spark, run, awkward, tmp_path):
     awkward["hotel_event"].write.parquet(str(tmp_path / "landing" / "hotel_event"))
     assert run(f"stream movements SOURCES WAREHOUSE --landing={tmp_path / 'landing'}") == 0

@@ -43,14 +43,20 @@ def test_segments_are_tight_stored_and_repeatable(spark, tmp_path):
         assert rows_of(queries.customer_value_segments(spark, data_folder("sf0.01"))) == rows
 
 
-def test_identical_customers_form_one_segment(spark, tmp_path):
-    bill = {"transaction_date": datetime(2024, 1, 1), "amount": Decimal("-0.10")}
+@pytest.mark.parametrize(
+    ("amounts", "expected"), [([5], [1]), ([-1, -1, -1], [1, 1, 1]), ([900, 5, 5, 70], [3, 1, 1, 2])]
+)
+def test_few_distinct_customers_form_few_segments(spark, tmp_path, amounts, expected):
+    day = datetime(2024, 1, 1)
     tables = {
-        "hotel_customer": [{"id": number} for number in range(3)],
-        "transact": [{"id": number, "customer_id": number, **bill} for number in range(3)],
+        "hotel_customer": [{"id": number} for number in range(len(amounts))],
+        "transact": [
+            {"id": number, "customer_id": number, "transaction_date": day, "amount": Decimal(amount)}
+            for number, amount in enumerate(amounts)
+        ],
     }
     segmented = queries.customer_value_segments(spark, write_sources(tmp_path, tables))
-    assert [row.segment for row in segmented.collect()] == [1, 1, 1]
+    assert [row.segment for row in segmented.orderBy("customer_id").collect()] == expected
 
 
 def test_every_hotel_gets_a_usable_forecast(spark, source_dir):

@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -31,6 +32,13 @@ def test_appended_rows_must_have_the_stored_columns(spark, store):
         store.write("numbers", spark.range(1).toDF("number"), "append")
 
 
+def test_old_manifests_may_be_expired(spark, store):
+    for size in (1, 2, 3):
+        store.write("numbers", spark.range(size))
+    min(Path(store.root).glob("_manifests/*.json")).unlink()
+    assert store.read("numbers").count() == 3
+
+
 def test_an_empty_table_keeps_its_columns(spark, store):
     assert store.save("nothing", spark.range(0)).dtypes == [("id", "bigint")]
     with pytest.raises(MissingTableError):
