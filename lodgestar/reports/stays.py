@@ -62,7 +62,7 @@ def nightly_occupancy(
     return (
         nights.join(changes, ["property_id", "night"], "left")
         .select("property_id", "night", occupied.alias("occupied"), "room_total")
-        .withColumn("occupancy_pct", percent("occupied", "room_total"))
+        .withColumn("occupancy_pct", ratio(100 * F.col("occupied"), "room_total"))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from lodgestar.session import build_session, settings
 from lodgestar.sources.systems import Sources
 from tests.awkward_chain import awkward_tables
-from tests.support import data_folder, write_sources
+from tests.support import AT_SCALE, data_folder, write_sources
 
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -25,9 +25,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
-    """Nothing counts as small, so the plans meant for large tables run, and in a zone with DST."""
-    changes = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/Havana"}
-    with settings(spark, changes):
+    with settings(spark, AT_SCALE):
         yield
 
 

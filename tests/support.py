@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 from lodgestar.sources.schemas import SCHEMAS
 from lodgestar.specifications import specification
 
+# Nothing counts as small, so the plans meant for large tables run; and the zone skips a midnight.
+AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/Havana"}
 SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 

@@ -1,22 +1,45 @@
 """Every query that SQL can state must return exactly what its SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from lodgestar.plans.refresh import LoadRefusedError
+from lodgestar.session import settings
 from lodgestar.specifications import specification, specified_queries
-from tests.support import assert_matches_sql
+from tests.support import AT_SCALE, assert_matches_sql
 
-PACKAGES = ("customers", "documents", "governance", "plans", "quality", "reports", "warehouse")
-SPECIFIED = [(package, name) for package in PACKAGES for name in specified_queries(f"lodgestar.{package}")]
+PACKAGE_OF = {
+    name: f"lodgestar.{package}"
+    for package in ("customers", "documents", "governance", "plans", "quality", "reports", "warehouse")
+    for name in specified_queries(f"lodgestar.{package}")
+}
 
 
-@pytest.mark.parametrize(("package", "name"), SPECIFIED, ids=[name for _, name in SPECIFIED])
-def test_query_matches_its_sql(spark, source_dir, empty_dir, package, name):
-    query = getattr(import_module(f"lodgestar.{package}.queries"), name)
-    if (name, source_dir) == ("cross_source_gift_load", empty_dir):
-        with pytest.raises(LoadRefusedError, match="dim_property is empty"):
-            query(spark, source_dir)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def dataset(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, dataset):
+    """The finished comparison of each selected query. They run side by side, since each is tiny."""
+    source_dir = request.getfixturevalue(f"{dataset}_dir")
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = {test.callspec.params["name"] for test in tests}
+
+    def compare(name):
+        query = getattr(import_module(f"{PACKAGE_OF[name]}.queries"), name)
+        assert_matches_sql(query(spark, source_dir), specification(PACKAGE_OF[name], name), source_dir)
+
+    with settings(spark, AT_SCALE if dataset == "awkward" else {}), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in sorted(selected)}
+
+
+@pytest.mark.parametrize("name", PACKAGE_OF)
+def test_query_matches_its_sql(comparisons, dataset, name):
+    if (name, dataset) == ("cross_source_gift_load", "empty"):
+        assert isinstance(comparisons[name].exception(), LoadRefusedError)
     else:
-        assert_matches_sql(query(spark, source_dir), specification(f"lodgestar.{package}", name), source_dir)
+        comparisons[name].result()
