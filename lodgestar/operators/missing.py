@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgestar.operators.joins import lookup
 from lodgestar.operators.sizes import few_ids, never_broadcast
 from lodgestar.session import materialize
 
@@ -32,5 +33,8 @@ def missing_ids(ids: DataFrame, stored_ids: DataFrame) -> DataFrame:
 def without_stored(rows: DataFrame, id_column: str, stored_ids: DataFrame) -> DataFrame:
     """The rows whose id isn't stored. Unless they are many, ``rows`` itself is never shuffled."""
     missing = materialize(missing_ids(rows.select(id_column), stored_ids)).toDF(id_column)
-    strategy = F.broadcast if few_ids(missing) else never_broadcast
-    return rows.join(strategy(missing), id_column, "left_semi")
+    if few_ids(missing):
+        return rows.join(F.broadcast(missing), id_column, "left_semi")
+    # Copies of a row are equal in every column, so only the split that they were read from can
+    # spread them. That stays the same when a task is retried.
+    return lookup(rows, never_broadcast(missing), id_column, "left_semi", spread_by=F.spark_partition_id())

@@ -118,6 +118,9 @@ HOTEL_TABLES = {
     ),
 }
 
+PAYMENT = record(method=TEXT, status=TEXT)
+LINE_ITEMS = ArrayType(record(description=TEXT, amount_per=DOUBLE, quantity=INT))
+
 GIFT_COLLECTIONS = {
     "gift_shops": record(
         doc_id=BIGINT,
@@ -137,8 +140,8 @@ GIFT_COLLECTIONS = {
         customer_id=BIGINT,
         sold_at=TIME,
         total=DOUBLE,
-        payment=record(method=TEXT, status=TEXT),
-        line_items=ArrayType(record(description=TEXT, amount_per=DOUBLE, quantity=INT)),
+        payment=PAYMENT,
+        line_items=LINE_ITEMS,
     ),
     "gift_customers": record(
         doc_id=BIGINT, id=BIGINT, first_name=TEXT, last_name=TEXT, email=TEXT, state=TEXT

@@ -1,4 +1,4 @@
-"""Finding the rows of an append-only source table that a fact hasn't stored yet.
+"""Finding the rows of an append-only source that a fact hasn't dealt with yet.
 
 Rows above the id watermark are new. Below it, rows are missing if they arrived late, or before their
 bill or customer did. Comparing ids finds them, and they are kept in a backlog table along with a
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.operators.missing import without_stored
+from lodgestar.session import spool
 from lodgestar.warehouse.tables import Warehouse
 
 
@@ -17,39 +18,51 @@ def backlog_table(table: str) -> str:
     return f"{table}_backlog"
 
 
-def unloaded_rows(warehouse: Warehouse, table: str, id_column: str, rows: DataFrame) -> DataFrame:
-    """The source ``rows`` whose unique ``id`` isn't in the ``id_column`` of ``table``.
+def unloaded_rows(
+    warehouse: Warehouse,
+    table: str,
+    rows: DataFrame,
+    source_id: str,
+    stored_id: str,
+    quarantine: str | None = None,
+) -> DataFrame:
+    """The ``rows`` whose ``source_id`` is no ``stored_id`` of ``table`` or of its ``quarantine``.
 
     Call this in the transaction that loads them, so that the backlog is published with that load.
     """
-    state, last_check = warehouse.state(table), warehouse.notes(table).get("last_check", {})
-    if not state.total_rows_loaded:
+    tables = [table, quarantine] if quarantine else [table]
+    watermarks = {warehouse.state(name).last_load_max_id for name in tables} - {None}
+    if not watermarks:
         return rows
-    is_behind = ~state.is_beyond("id")
-    behind = rows.where(is_behind).agg(
-        F.min("id").alias("lowest"),
-        F.max("id").alias("highest"),
-        _checksum(state.last_load_max_id).alias("checksum"),
-        _checksum(last_check.get("up_to")).alias("checksum_of_checked"),
+    watermark, last_check = max(watermarks), warehouse.notes(table).get("last_check", {})
+    row_id = F.col(source_id)
+    behind = rows.where(row_id <= watermark).agg(
+        F.min(row_id), F.max(row_id), _checksum(row_id, watermark), _checksum(row_id, last_check.get("up_to"))
     )
     lowest, highest, checksum, checksum_of_checked = behind.first()
     if lowest is None:
         return rows
 
     stored = warehouse.read(table)
-    if last_check and checksum_of_checked == last_check["checksum"]:
-        rows = warehouse.read(backlog_table(table)).unionByName(rows.where(F.col("id") > last_check["up_to"]))
+    if checksum_of_checked is not None and checksum_of_checked == last_check["checksum"]:
+        rows = warehouse.read(backlog_table(table)).unionByName(rows.where(row_id > last_check["up_to"]))
         stored = stored.where(F.col("load_run") > last_check["after_load"])
-    else:
-        stored = stored.where(F.col(id_column).between(lowest, highest))
+    known = stored.select(stored_id)
+    if quarantine:
+        known = known.union(warehouse.read(quarantine).select(stored_id))
+    known = known.where(F.col(stored_id).between(lowest, highest))
 
-    missing = without_stored(rows.where(is_behind), "id", stored.select(id_column))
-    backlog = warehouse.save(backlog_table(table), missing)
-    check = {"after_load": state.load_count, "up_to": state.last_load_max_id, "checksum": checksum}
-    warehouse.annotate(table, last_check=check)
-    return rows.where(~is_behind).unionByName(backlog)
+    missing = without_stored(rows.where(row_id <= watermark), source_id, known)
+    if lowest > last_check.get("lowest", lowest):
+        # A top-up or a micro-batch sees only part of history, so the last wider check stays in force.
+        missing = spool(missing)
+    else:
+        missing = warehouse.save(backlog_table(table), missing)
+        check = {"lowest": lowest, "up_to": watermark, "checksum": checksum}
+        warehouse.annotate(table, last_check=check | {"after_load": warehouse.state(table).load_count})
+    return rows.where(row_id > watermark).unionByName(missing)
 
 
-def _checksum(up_to: int | None) -> Column:
-    """A 64-bit digest of the ids up to a bound, in which their order doesn't matter."""
-    return F.bit_xor(F.when(F.col("id") <= F.lit(up_to), F.xxhash64("id")))
+def _checksum(row_id: Column, up_to: int | None) -> Column:
+    """A digest of the ids up to a bound, whatever their order. Null without ids or on overflow."""
+    return F.try_sum(F.when(row_id <= F.lit(up_to), F.shiftright(F.xxhash64(row_id), 24)))

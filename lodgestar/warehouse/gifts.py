@@ -42,10 +42,12 @@ def resolved_items(
         .join(broadcast_catalog(hotels.select("property_id", "property_key")), "property_id", "left")
         .withColumn("reason", receipt_fault)
     )
+    own_number = F.col("pos") + 1
+    item_no = F.coalesce("item_no", own_number) if "item_no" in receipts.columns else own_number
     items = (
         placed.selectExpr("*", "posexplode_outer(if(reason IS NULL, line_items, NULL)) AS (pos, item)")
         .where("reason IS NOT NULL OR pos IS NOT NULL")
-        .withColumns({"item_no": F.col("pos") + 1, "till_name": or_default("item.description")})
+        .withColumns({"item_no": item_no, "till_name": or_default("item.description")})
     )
     item_fault = F.when(F.isnull("gift_product_key"), "unknown_product")
     named = items.join(broadcast_catalog(by_name), "till_name", "left")
@@ -81,9 +83,17 @@ def gift_rejects(items: DataFrame) -> DataFrame:
         "item_no",
         "item.description",
         "if(item_no IS NULL, coalesce(array_size(line_items), 0), 1) AS items_lost",
+        """struct(
+               id, sold_at, payment, if(item_no IS NULL, line_items, array(item)) AS line_items
+           ) AS receipt""",
     )
 
 
+def quarantined_receipts(rejects: DataFrame) -> DataFrame:
+    """Rejects as receipts again, for another try. A single item keeps its ``item_no``."""
+    return rejects.select("doc_id", "store_id", "item_no", "receipt.*")
+
+
 def reject_counts(rejects: DataFrame) -> dict[str, int]:
     """The number of rejects for each of the four reasons that occurs, and their ``total``."""
     counts = dict(rejects.groupBy("reason").count().collect())

@@ -10,10 +10,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from lodgestar.operators.joins import lookup, prune_to_ids
-from lodgestar.operators.sizes import never_broadcast
+from lodgestar.operators.aggregates import union_all
+from lodgestar.operators.joins import prune_to_ids
 from lodgestar.session import concurrently
 from lodgestar.sources.systems import Sources
 from lodgestar.warehouse import facts, gifts
@@ -45,7 +44,7 @@ class LoadResult:
 
 @dataclass(frozen=True)
 class Fact:
-    """A fact with one row per source row, and how to load it.
+    """A fact with one row per source row that passes ``source_filter``, and how to load it.
 
     ``build`` takes source rows followed by the ``dimensions``. The fact keeps the source's id as
     ``id_column`` and its time as ``time_column``; the watermarks are their largest values.
@@ -57,10 +56,11 @@ class Fact:
     build: Callable[..., DataFrame]
     id_column: str | None = None
     time_column: str | None = None
+    source_filter: str = "true"
 
     @property
     def tables(self) -> tuple[str, ...]:
-        """The fact's table, and the one for the rows that it couldn't take."""
+        """The fact's table, and those for the rows that it couldn't take."""
         return self.table, backlog_table(self.table)
 
     def is_new(self, state: LoadState) -> Column:
@@ -71,7 +71,8 @@ class Fact:
         return self._append(warehouse, self._built(warehouse, self._pending(warehouse, sources)))
 
     def _pending(self, warehouse: Warehouse, sources: Sources) -> DataFrame:
-        return unloaded_rows(warehouse, self.table, self.id_column, sources[self.source_table])
+        rows = sources[self.source_table].where(self.source_filter)
+        return unloaded_rows(warehouse, self.table, rows, "id", self.id_column)
 
     def _built(self, warehouse: Warehouse, *source_rows: DataFrame) -> DataFrame:
         return self.build(*source_rows, *(warehouse.read(dimension.table) for dimension in self.dimensions))
@@ -98,31 +99,32 @@ class GiftSalesFact(Fact):
     """A receipt gives many rows, each of which goes either to the fact or to its quarantine.
 
     Copies of a document that one load sees are all stored. A copy of one stored earlier is not.
+    Quarantined rows are tried again whenever shops, hotels or products have been added.
     """
 
     @property
     def tables(self) -> tuple[str, ...]:
-        return self.table, GIFT_REJECTS
+        return *super().tables, GIFT_REJECTS
 
     def is_new(self, state: LoadState) -> Column:
         return state.is_beyond(self.id_column, self.time_column)
 
     def load(self, warehouse: Warehouse, sources: Sources) -> LoadResult:
-        receipts = sources[self.source_table]
-        items = self._built(warehouse, receipts)
-
-        def append(table: str, rows: DataFrame, *watermarks: str) -> LoadState:
-            is_new = warehouse.state(table).is_beyond(*watermarks)
-            stored = _stored_near(warehouse, table, receipts.where(~is_new))
-            if stored is not None:
-                rows = rows.where(is_new).unionByName(_without_items(rows.where(~is_new), stored))
-            return warehouse.append_load(table, self.source_table, rows, *watermarks)
+        receipts = unloaded_rows(
+            warehouse, self.table, sources[self.source_table], "doc_id", self.id_column, GIFT_REJECTS
+        )
+        members = [warehouse.state(dimension.table).total_rows_loaded for dimension in self.dimensions]
+        if warehouse.notes(self.table).get("members", members) != members:
+            receipts = union_all([receipts, gifts.quarantined_receipts(warehouse.read(GIFT_REJECTS))])
+            warehouse.truncate(GIFT_REJECTS)
 
-        outputs = [
-            (self.table, gifts.gift_sale_facts(items), self.id_column, self.time_column),
-            (GIFT_REJECTS, gifts.gift_rejects(items), self.id_column),
+        items = self._built(warehouse, receipts)
+        appends = [
+            (self.table, self.source_table, gifts.gift_sale_facts(items), self.id_column, self.time_column),
+            (GIFT_REJECTS, self.source_table, gifts.gift_rejects(items), self.id_column),
         ]
-        sales, rejects = concurrently(warehouse.spark, lambda output: append(*output), outputs)
+        sales, rejects = concurrently(warehouse.spark, lambda append: warehouse.append_load(*append), appends)
+        warehouse.annotate(self.table, members=members)
         return LoadResult(sales, rejects.last_load_rows)
 
 
@@ -149,6 +151,7 @@ CHECKINS = Fact(
     facts.checkin_facts,
     id_column="event_id",
     time_column="event_date",
+    source_filter=f"event_code = '{facts.CHECKIN}'",
 )
 GIFT_SALES = GiftSalesFact(
     "fact_gift_shop_sales",
@@ -196,25 +199,3 @@ def past_watermarks(warehouse: Warehouse, sources: Sources) -> Sources:
             for fact in FACTS
         }
     )
-
-
-def _stored_near(warehouse: Warehouse, table: str, receipts: DataFrame) -> DataFrame | None:
-    """The stored items within the receipts' range of document ids; None if none need be compared."""
-    if not warehouse.state(table).total_rows_loaded:
-        return None
-    lowest, highest = receipts.selectExpr("min(doc_id)", "max(doc_id)").first()
-    return None if lowest is None else warehouse.read(table).where(F.col("doc_id").between(lowest, highest))
-
-
-def _without_items(items: DataFrame, stored: DataFrame) -> DataFrame:
-    """The items that aren't stored, known by document and position. A whole receipt is position 0."""
-    position = F.zeroifnull("item_no").alias("position")
-    # Copies of a receipt are equal in every column, so only the split that they were read from can
-    # spread them. That stays the same when a task is retried.
-    return lookup(
-        items.select("*", position),
-        never_broadcast(stored.select("doc_id", position).distinct()),
-        ["doc_id", "position"],
-        "left_anti",
-        spread_by=F.spark_partition_id(),
-    ).drop("position")

@@ -78,7 +78,7 @@ def gift_load_rejects(spark: SparkSession, source_dir: str, warehouse_dir: str |
     """Load gift sales and return the quarantined receipts and items. Counts per reason are logged."""
     warehouse = Warehouse(spark, warehouse_dir)
     loads.load_star(warehouse, Sources(spark, source_dir), loads.GIFT_SALES)
-    rejects = without_audit_columns(warehouse.read(GIFT_REJECTS))
+    rejects = without_audit_columns(warehouse.read(GIFT_REJECTS), ["receipt"])
     logger.info("gift rejects by reason: %s", reject_counts(rejects))
     return rejects
 

@@ -6,7 +6,7 @@ is how a later load knows what is already stored.
 
 from pyspark.sql.types import BooleanType, DecimalType, StructField, StructType
 
-from lodgestar.sources.schemas import BIGINT, DATE, DECIMAL, INT, TEXT, TIME, record
+from lodgestar.sources.schemas import BIGINT, DATE, DECIMAL, INT, LINE_ITEMS, PAYMENT, TEXT, TIME, record
 
 LINE_TOTAL = DecimalType(21, 2)
 
@@ -139,7 +139,13 @@ STAR_TABLES = DIMENSION_TABLES | FACT_TABLES
 GIFT_REJECTS = "gift_rejects"
 LOADED_TABLES = STAR_TABLES | {
     GIFT_REJECTS: record(
-        doc_id=BIGINT, store_id=BIGINT, reason=TEXT, item_no=INT, description=TEXT, items_lost=INT
+        doc_id=BIGINT,
+        store_id=BIGINT,
+        reason=TEXT,
+        item_no=INT,
+        description=TEXT,
+        items_lost=INT,
+        receipt=record(id=BIGINT, sold_at=TIME, payment=PAYMENT, line_items=LINE_ITEMS),
     )
 }
 

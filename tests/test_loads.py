@@ -130,6 +130,21 @@ def test_history_is_compared_again_only_if_rows_arrived_in_it(warehouse, awkward
         assert rows_of(warehouse.read("fact_checkin").select("event_id")) == rows_of(expected)
     first, in_order, after_gap_filled = compared
     assert first == after_gap_filled < 50 and in_order >= 200
+    assert {row.event_code for row in warehouse.read("fact_checkin_backlog").collect()} == {"checkin"}
+
+
+@pytest.mark.parametrize("fact", [loads.CHECKINS, loads.GIFT_SALES], ids=lambda fact: fact.table)
+def test_partial_extracts_between_whole_ones_lose_and_double_nothing(warehouse, awkward, fact):
+    column = "doc_id" if fact is loads.GIFT_SALES else "id"
+    for lowest, highest in ((0, 150), (0, 200), (120, 260), (0, 300), (290, 330), (0, 9999)):
+        arrived = {fact.source_table: f"{column} BETWEEN {lowest} AND {highest}"}
+        if highest < 250:
+            arrived |= {"hotel_customer": "id < 100", "gift_products": "id < 7"}
+        loads.load_star(warehouse, seeing(awkward, **arrived), fact)
+    star = SourceStar(awkward)
+    expected = star.gift_sales() if fact is loads.GIFT_SALES else star.checkins()
+    stored = warehouse.read(fact.table)
+    assert rows_of(stored.select(fact.id_column)) == rows_of(expected.select(fact.id_column))
 
 
 def test_a_top_up_leaves_late_rows_to_the_next_ordinary_load(warehouse, awkward):
@@ -177,6 +192,17 @@ def test_every_gift_item_is_either_loaded_or_quarantined(warehouse, awkward):
     assert loads.load_fact(warehouse, awkward, loads.GIFT_SALES).rejected == 0
 
 
+def test_quarantined_items_load_once_their_shop_or_product_arrives(warehouse, awkward, at_scale):
+    for shops, products in (("id < 5", "id < 7"), ("true", "id < 7"), ("true", "true")):
+        seen = seeing(awkward, gift_shops=shops, gift_products=products)
+        loads.load_star(warehouse, seen, loads.GIFT_SALES)
+    sale = ["doc_id", "item_no", "transaction_id", "sold_at", "line_total", "payment_status"]
+    stored = warehouse.read("fact_gift_shop_sales")
+    assert rows_of(stored.select(sale)) == rows_of(SourceStar(awkward).gift_sales().select(sale))
+    rejects = without_audit_columns(warehouse.read(GIFT_REJECTS), ["receipt"])
+    assert_same_rows(rows_of(rejects), sql_rows(awkward.folder, "warehouse", "gift_load_rejects"))
+
+
 def test_a_failed_run_is_logged_and_its_restart_completes_it(spark, warehouse, awkward):
     expected = complete_totals(awkward)
     early, late = sum(expected[:2]), sum(expected[2:])

@@ -62,7 +62,7 @@ def test_streamed_receipts_count_once_through_copies_and_replays(warehouse, awkw
     once = SourceStar(awkward.replacing(gift_transactions=receipts.dropDuplicates(["doc_id"])))
     assert rows_of(daily_gift_sales(StoredStar(warehouse))) == rows_of(daily_gift_sales(once))
     rejects = list(set(sql_rows(awkward.folder, "warehouse", "gift_load_rejects")))
-    assert_same_rows(rows_of(warehouse.read(GIFT_REJECTS).drop("load_run")), rejects)
+    assert_same_rows(rows_of(warehouse.read(GIFT_REJECTS).drop("load_run", "receipt")), rejects)
 
 
 def test_daily_movements_count_late_events_and_survive_a_replay(warehouse, awkward, tmp_path, monkeypatch):
