@@ -69,7 +69,7 @@ def percent(part: ColumnOrName, whole: ColumnOrName, default: float | None = Non
 def rounded_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """A percentage rounded half away from zero to two decimals; 0 unless ``whole`` is above 0.
 
-    Decimal division rounds its own quotient, and rounding that again can be off by a hundredth.
+    A decimal quotient is already rounded, and rounding it again can be off by a hundredth.
     Taking the remainder away first leaves a division that is exact.
     """
     part, whole = as_column(part), as_column(whole)

@@ -27,6 +27,7 @@ def resolved_items(
 
     ``reason`` says why a row is rejected and is null for a sale. Tills name products instead of
     giving their ids; of products with the same name, the one with the highest id is meant.
+    Receipts from the quarantine bring an ``item_no`` along, which is kept.
     """
     by_name = products.groupBy("till_name").agg(
         F.max_by("gift_product_key", "product_id").alias("gift_product_key")

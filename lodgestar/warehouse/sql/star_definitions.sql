@@ -6,7 +6,7 @@ shops AS (
     SELECT * FROM gift_shops WHERE id IS NOT NULL QUALIFY doc_id = max(doc_id) OVER (PARTITION BY id)
 ),
 products AS (
-    -- Going through text rounds a double's shortest decimal form.
+    -- Going through text starts the rounding from a double's shortest decimal form.
     SELECT id, name, coalesce(category, 'Uncategorized') AS category,
            coalesce(try_cast(price::VARCHAR AS DECIMAL(10, 2)), 0)::DECIMAL(10, 2) AS price
     FROM gift_products WHERE id IS NOT NULL QUALIFY doc_id = max(doc_id) OVER (PARTITION BY id)

@@ -24,7 +24,13 @@ def test_whole_dollars_cut_toward_zero(spark):
     assert evaluate(spark, "x decimal(10,2)", amounts, money.whole_dollars("x")) == [12, -12, 0]
 
 
-def test_rounded_percent_never_rounds_twice(spark):
+def test_line_sums_stay_exact_beyond_64_bits_of_cents(spark):
+    lines = [(Decimal("99999999.99"), 2**31 - 1)] * 3 + [(Decimal("-12.99"), 7), (Decimal("-0.01"), -(2**31))]
+    (total,) = evaluate(spark, "amount_per decimal(10,2), quantity int", lines, money.sum_of_lines())
+    assert total == sum(price * quantity for price, quantity in lines)
+
+
+def test_rounded_percent_is_rounded_only_once(spark):
     # The first ratio is 12.3449999...%, which a quotient with six decimals would carry up to 12.35.
     texts = [("12344999999.99", "100000000000"), ("1", "800"), ("-1", "800"), ("2", "3"), ("1e18", "0.01")]
     pairs = [(Decimal(part), Decimal(whole)) for part, whole in texts]

@@ -9,7 +9,7 @@ from lodgestar.operators.aggregates import drill_across, last_per_key, ranked, t
 from lodgestar.operators.components import connected_components
 from lodgestar.operators.intervals import interval_totals
 from lodgestar.operators.joins import lookup, lookup_long_tail, prune_to_ids
-from lodgestar.operators.missing import missing_ids
+from lodgestar.operators.missing import missing_ids, without_stored
 from lodgestar.operators.numbering import number_rows
 from lodgestar.session import settings
 from tests.support import frame, rows_of
@@ -82,6 +82,13 @@ def test_missing_ids_equal_a_set_difference(spark):
     assert sorted(row.id for row in found.collect()) == sorted(ids - set(stored))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["few missing", "many missing"])
+def test_dropping_stored_rows_keeps_every_copy_of_the_others(spark, skewed, table, broadcast_limit):
+    rows, stored = skewed.select("key").dropna(), table.where("key <> 7").select("key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert rows_of(without_stored(rows, "key", stored)) == rows_of(rows.join(stored, "key", "left_anti"))
+
+
 def test_components_follow_long_chains_hubs_and_cycles(spark):
     dice = random.Random(5)
     nodes = dice.sample(range(10_000), 700)

@@ -1,4 +1,4 @@
-"""What the physical plans must look like for the reports to stay cheap on large tables."""
+"""What the physical plans must look like for reports and loads to stay cheap on large tables."""
 
 import inspect
 import re
@@ -7,6 +7,9 @@ import pytest
 
 from lodgestar.operators import sizes
 from lodgestar.reports import queries
+from lodgestar.warehouse.dimensions import CUSTOMER, PROPERTY
+from lodgestar.warehouse.facts import revenue_facts
+from lodgestar.warehouse.star import SourceStar
 from tests.support import plan_of
 
 REPORTS = [
@@ -34,6 +37,16 @@ def test_lines_are_summed_per_bill_before_they_are_shuffled(spark, sample_dir):
     assert re.search(r"Keys \[1\]: \[transaction_id#\w+\]\nFunctions \[\d\]: \[partial_count", plan)
 
 
+def test_a_large_revenue_load_salts_the_hot_bill_and_shuffles_only_rare_descriptions(at_scale, awkward):
+    star, lines = SourceStar(awkward), awkward["transaction_line"]
+    products = lines.selectExpr("description", "xxhash64(description) AS product_key").distinct()
+    dimensions = star.dimension(PROPERTY), star.dimension(CUSTOMER), products
+    plan = plan_of(revenue_facts(lines, awkward["transact"], *dimensions))
+    assert len(re.findall(r"hashpartitioning\(transaction_id#\w+, _salt", plan)) == 2
+    assert re.search(r"Condition : .*NOT xxhash64\(description", plan)
+    assert not re.search(r"description.*\nArguments: hashpartitioning\(transaction_id", plan)
+
+
 def test_receipts_are_resolved_without_a_shuffle(spark, sample_dir):
     plan = plan_of(queries.gift_by_category(spark, sample_dir))
     assert "SortMergeJoin" not in plan and "payment" not in plan

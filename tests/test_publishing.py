@@ -44,6 +44,16 @@ def test_a_filtered_dashboard_equals_the_reports_on_the_sources(spark, warehouse
     assert dict(output.read("top_properties").drop("place").collect()) == dict(expected)
 
 
+def test_the_bi_report_stores_all_panels_unfiltered_and_with_cents(spark, warehouse):
+    output = TableStore(spark)
+    dashboards.refresh_bi_report(warehouse, output)
+    assert output.names() == sorted([*dashboards.PANELS, dashboards.YEARLY_MEASURES])
+    overall = output.read(dashboards.YEARLY_MEASURES).where("period = 'all'").first()
+    totals = {row.panel: row.total for row in dashboards.panel_totals(output).collect()}
+    assert totals["monthly_revenue_trend"] == totals["payment_distribution"] == overall.revenue
+    assert (totals["gift_by_category"], totals["checkin_heatmap"]) == (overall.gift_revenue, overall.checkins)
+
+
 @pytest.mark.parametrize("top_n", [4, 31])
 def test_the_dashboard_offers_only_some_sizes(spark, warehouse, top_n):
     with pytest.raises(ValueError, match="from 5 to 30"):
