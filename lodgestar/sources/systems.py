@@ -1,5 +1,6 @@
 """Access to an extract of the two source systems."""
 
+import copy
 from collections.abc import Iterable
 from typing import Self
 
@@ -23,9 +24,12 @@ class Sources:
         self.spark = spark
         self.folder = folder
         self.file_format = file_format
+        self._given: dict[str, DataFrame] = {}
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._given:
+            return self._given[name]
         if name not in self._opened:
             reader = self.spark.read.schema(SCHEMAS[name]).format(self.file_format)
             self._opened.setdefault(name, reader.load(f"{self.folder}/{name}.{self.file_format}"))
@@ -36,6 +40,12 @@ class Sources:
 
     def replacing(self, **tables: DataFrame) -> Self:
         """These sources with some tables taken from elsewhere, such as a JDBC read or a micro-batch."""
-        other = type(self)(self.spark, self.folder, self.file_format)
-        other._opened = self._opened | {name: rows.to(SCHEMAS[name]) for name, rows in tables.items()}
+        other = copy.copy(self)
+        other._given = self._given | {name: rows.to(SCHEMAS[name]) for name, rows in tables.items()}
+        return other
+
+    def reopened(self) -> Self:
+        """These sources with their files listed anew, to see what has arrived since they were opened."""
+        other = copy.copy(self)
+        other._opened = {}
         return other

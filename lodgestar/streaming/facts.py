@@ -11,26 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 from lodgestar.session import materialize
 from lodgestar.sources.systems import Sources
 from lodgestar.streaming.feeds import Feed, start_sink
-from lodgestar.warehouse.dimensions import CUSTOMER, PRODUCT, PROPERTY, load_dimension, load_dimensions
-from lodgestar.warehouse.loads import GIFT_SALES, REVENUE, load_fact
+from lodgestar.warehouse.loads import GIFT_SALES, REVENUE, load_star
 from lodgestar.warehouse.tables import Warehouse
 
 
 def start_revenue_load(
     warehouse: Warehouse, sources: Sources, lines: Feed, interval: str | None = None
 ) -> StreamingQuery:
-    """Append arriving bill lines to ``fact_revenue``, each batch after its new products.
+    """Append arriving bill lines to ``fact_revenue``, after their new products, hotels and customers.
 
-    Bills, hotels and customers are those of ``sources`` when the stream starts. A line that comes
-    before its bill is left to the next batch run, which looks for exactly such rows.
+    Each batch sees the bills that ``sources`` holds by then. A line that comes before its bill is
+    left to the next batch run, which looks for exactly such rows.
     """
-    load_dimensions(warehouse, sources, (PROPERTY, CUSTOMER))
 
     def load_batch(batch: DataFrame) -> None:
-        delivery = sources.replacing(transaction_line=batch)
-        with warehouse.transaction() as draft:
-            load_dimension(draft, delivery, PRODUCT)
-            load_fact(draft, delivery, REVENUE)
+        load_star(warehouse, sources.reopened().replacing(transaction_line=batch), REVENUE)
 
     stream = lines.read(warehouse.spark, "transaction_line")
     return start_sink(stream, warehouse, REVENUE.table, load_batch, interval=interval)
@@ -40,11 +35,10 @@ def start_gift_sales_load(
     warehouse: Warehouse, sources: Sources, receipts: Feed, interval: str | None = None
 ) -> StreamingQuery:
     """Append arriving receipts to ``fact_gift_shop_sales`` or its rejects, each document once."""
-    load_dimensions(warehouse, sources, GIFT_SALES.dimensions)
 
     def load_batch(batch: DataFrame) -> None:
         documents = materialize(batch.dropDuplicates(["doc_id"]))
-        load_fact(warehouse, sources.replacing(gift_transactions=documents), GIFT_SALES)
+        load_star(warehouse, sources.reopened().replacing(gift_transactions=documents), GIFT_SALES)
 
     stream = receipts.read(warehouse.spark, "gift_transactions")
     return start_sink(stream, warehouse, GIFT_SALES.table, load_batch, interval=interval)

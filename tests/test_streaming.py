@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lodgestar.reports.daily import daily_gift_sales, daily_revenue
+from lodgestar.sources.systems import Sources
 from lodgestar.streaming import daily, facts
 from lodgestar.streaming.feeds import Feed
 from lodgestar.warehouse.schemas import GIFT_REJECTS
@@ -49,10 +50,29 @@ def test_streamed_lines_load_once_with_their_new_products(warehouse, awkward, tm
     assert_same_rows(rows_of(described.select("line_id", "description")), expected)
 
 
+def test_a_running_stream_sees_bills_that_arrive_after_its_start(spark, warehouse, awkward, tmp_path):
+    fixed = awkward.tables(["hotel_property", "hotel_customer"])
+    sources = Sources(spark, str(tmp_path)).replacing(**fixed)
+    (tmp_path / "lines").mkdir()
+    feed = Feed(str(tmp_path / "lines"))
+    stream = facts.start_revenue_load(warehouse, sources, feed, interval="200 milliseconds")
+    try:
+        for bills in ("< 100", ">= 100"):
+            deliver(awkward["transact"].where(f"id {bills}"), tmp_path / "transact.parquet")
+            staged = tmp_path / "staged"
+            deliver(awkward["transaction_line"].where(f"transaction_id {bills}"), staged)
+            for file in staged.glob("*.parquet"):
+                file.rename(tmp_path / "lines" / file.name)
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows_of(daily_revenue(StoredStar(warehouse))) == rows_of(daily_revenue(SourceStar(awkward)))
+
+
 def test_streamed_receipts_count_once_through_copies_and_replays(warehouse, awkward, tmp_path, monkeypatch):
     receipts = awkward["gift_transactions"]
     feed = deliver(receipts.where("doc_id < 250"), tmp_path / "receipts")
-    crash_after(monkeypatch, facts, "load_fact")
+    crash_after(monkeypatch, facts, "load_star")
     with pytest.raises(StreamingQueryException, match="lost the machine"):
         facts.start_gift_sales_load(warehouse, awkward, feed).awaitTermination()
     monkeypatch.undo()
