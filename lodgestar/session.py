@@ -5,11 +5,15 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgestar.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -26,6 +30,8 @@ SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+_TEMPORARY_SPOOLS: ContextVar[list[str] | None] = ContextVar("temporary_spools", default=None)
+
 
 def build_session(master: str | None = None, extra: dict[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -73,7 +79,26 @@ def spool(rows: DataFrame) -> DataFrame:
 
     Use it for results that are wide, or that may turn out small enough to broadcast.
     """
+    return _spool(_TEMPORARY_SPOOLS.get(), rows)
+
+
+@contextmanager
+def temporary_spools(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete the spools that a block makes when it ends. Yields a ``spool`` for what must outlive it."""
+    outer, made = _TEMPORARY_SPOOLS.get(), []
+    token = _TEMPORARY_SPOOLS.set(made)
+    try:
+        yield partial(_spool, outer)
+    finally:
+        _TEMPORARY_SPOOLS.reset(token)
+        for path in made:
+            Folder(spark, path).delete()
+
+
+def _spool(made: list[str] | None, rows: DataFrame) -> DataFrame:
     path = new_folder(rows.sparkSession, "spool")
+    if made is not None:
+        made.append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -84,5 +109,7 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     Results keep the order of the items. All jobs end before the first error, if any, is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items
+        ]
     return [future.result() for future in futures]

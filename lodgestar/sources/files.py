@@ -71,3 +71,7 @@ class Folder:
         if not self._files.exists(target):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
         return False
+
+    def delete(self) -> None:
+        """Remove the folder with its content. Only for scratch folders that the running job made."""
+        self._files.delete(self._hadoop_path(self.path), True)
