@@ -5,6 +5,10 @@ of records agrees at some level, and a level is evidence to the extent that it i
 records of one person than among strangers. Strangers' rates are measured on pairs made by chance.
 One person's rates, which is to say how often people shorten their names, mistype, move or change
 their email, are fitted by expectation maximisation on the counts of agreement patterns.
+
+A shopper is compared with every hotel name that equals theirs, shortens or lengthens their first name,
+or is a typo away. The bearers of such a name are counted by whether they share the shopper's state and
+email, so namesakes are neither paired one by one nor left out.
 """
 
 import math
@@ -15,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgestar.customers.names import comparable, name_rests
-from lodgestar.functions.text import without_accents
+from lodgestar.functions.text import or_default, without_accents
 from lodgestar.operators.aggregates import union_all
 from lodgestar.operators.joins import lookup
 from lodgestar.operators.sizes import never_broadcast
@@ -29,7 +33,8 @@ LEVELS = ("same", "shortened", "typo", "other")
 PRIOR_MATCH_RATES = {"same": 0.85, "shortened": 0.05, "typo": 0.05, "other": 0.05}
 PRIOR_PAIRS = 4
 EM_STEPS = 50
-NICKNAME_LETTERS = 3
+# The fields that the bearers of a name are counted by, from the widest scope to the narrowest.
+SCOPES = ((), ("state",), ("email",), ("state", "email"))
 
 Pattern = tuple[str | None, ...]
 Rates = dict[tuple[str, str], float]
@@ -75,16 +80,13 @@ def link_customers(hotel_customers: DataFrame, gift_customers: DataFrame) -> tup
     gift, hotel = concurrently(gift.sparkSession, spool, [gift, hotel])
     gift_count, hotel_count = gift.count(), hotel.count()
 
-    candidates = spool(_candidates(gift, hotel, hotel_count))
-    pairs = spool(_compared(candidates, gift, _with_name_shares(hotel, hotel_count)))
-    counts = pairs.groupBy("by_chance", *FIELDS).count().collect()
-    model = fit_link_model(
-        candidates={tuple(row[1:-1]): row[-1] for row in counts if not row.by_chance},
-        strangers={tuple(row[1:-1]): row[-1] for row in counts if row.by_chance},
-        gift_count=gift_count,
-        hotel_count=hotel_count,
+    pairs = spool(_candidates(gift, hotel, hotel_count))
+    candidates, strangers = (
+        {tuple(row[:-1]): row[-1] for row in compared.groupBy(*FIELDS).count().collect()}
+        for compared in (pairs, _strangers(gift, hotel, hotel_count))
     )
-    return _best_links(gift, pairs.where("NOT by_chance"), model), model
+    model = fit_link_model(candidates, strangers, gift_count, hotel_count)
+    return _best_links(gift, pairs, model), model
 
 
 def fit_link_model(
@@ -118,83 +120,124 @@ def _cleaned(customers: DataFrame, id_column: str) -> DataFrame:
     return records.selectExpr(id_column, *[f"nullif({field}, '') AS {field}" for field in FIELDS])
 
 
-def _blocks(records: DataFrame, id_column: str, chance_blocks: int) -> DataFrame:
-    """The hashed blocks of each record. Records of one person nearly always share one of them.
+def _candidates(gift: DataFrame, hotel: DataFrame, hotel_count: int) -> DataFrame:
+    """Per document, the groups of hotel records that agree with it at the same levels.
 
-    Blocks hold equal emails, equal names or names with the same nickname; the last two both per
-    state and nationwide, to catch moves. Within a state they also hold names that are a typo apart.
-    One more block is drawn by lot, and brings together the strangers that the model compares with.
+    A group has a size, ``lookalikes``, and its lowest ``customer_id``. Those who share nothing but an
+    email with the document form one more group, which agrees in a field only if all of them do.
     """
-    nickname = f"left(first_name, {NICKNAME_LETTERS}), last_name"
-    by_name = records.where("last_name IS NOT NULL").selectExpr(
-        id_column,
-        f"""explode(array(
-                xxhash64('name', first_name, last_name), xxhash64('name', first_name, last_name, state, ''),
-                xxhash64('nickname', {nickname}), xxhash64('nickname', {nickname}, state, '')
-            )) AS block""",
+    shared = [F.expr(f"if(min({field}) < max({field}), '', min({field})) AS their_{field}") for field in FIELDS]
+    holders = hotel.where("email IS NOT NULL").groupBy("email").agg(*_group_figures(), *shared)
+    with_email = spool(lookup(gift, holders, "email", spread_by="doc_id"))
+    by_name = spool(_namesake_groups(gift, hotel, hotel_count))
+    named = by_name.where("email = 'same'").groupBy("doc_id").agg(F.sum("lookalikes").alias("named"))
+    by_email = with_email.join(named, "doc_id", "left").selectExpr(
+        "doc_id", "customer_id", "records - coalesce(named, 0) AS lookalikes", *map(_level, FIELDS)
+    )
+    email_shares = with_email.select("doc_id", ((F.col("records") - 1) / max(hotel_count, 1)).alias("email_share"))
+    return union_all([by_name, by_email]).where("lookalikes > 0").join(email_shares, "doc_id", "left")
+
+
+def _namesake_groups(gift: DataFrame, hotel: DataFrame, hotel_count: int) -> DataFrame:
+    """For each document and similar hotel name, its bearers split by equal state and equal email."""
+    tallies = hotel.select("customer_id", _scope_keys(*NAMES)).groupBy("key").agg(*_group_figures())
+    similar = spool(_similar_names(gift, hotel, hotel_count))
+    met = spool(lookup(gift.withColumn("name", _key(*NAMES)), similar, "name", spread_by="doc_id"))
+    scoped = met.select("*", _scope_keys("their_first_name", "their_last_name"))
+    counted = lookup(scoped, never_broadcast(tallies), "key", spread_by="doc_id")
+    scopes = counted.groupBy(*met.columns).agg(
+        F.expr("map_from_entries(collect_list(struct(scope, struct(customer_id, records)))) AS within")
+    )
+
+    def group(number: int, scope: tuple[str, ...]) -> str:
+        """Its size follows by inclusion and exclusion of the narrower scopes."""
+        size = " + ".join(
+            f"{(-1) ** (len(narrower) - len(scope))} * coalesce(within[{other}].records, 0)"
+            for other, narrower in enumerate(SCOPES)
+            if set(scope) <= set(narrower)
+        )
+        levels = (f"nvl2({field}, '{'same' if field in scope else 'other'}', NULL) AS {field}" for field in SCOPES[-1])
+        return f"struct(within[{number}].customer_id AS customer_id, {size} AS lookalikes, {', '.join(levels)})"
+
+    groups = ", ".join(group(number, scope) for number, scope in enumerate(SCOPES))
+    shares = [f"{name}_share" for name in NAMES]
+    return scopes.selectExpr("doc_id", *map(_level, NAMES), *shares, f"inline(array({groups}))")
+
+
+def _similar_names(gift: DataFrame, hotel: DataFrame, hotel_count: int) -> DataFrame:
+    """The key of each gift ``name`` with every hotel name like it, and how common that one's parts are."""
+    theirs = variants = spool(hotel.groupBy(*NAMES).count())
+    for name in NAMES:
+        shares = variants.groupBy(name).agg((F.sum("count") / max(hotel_count, 1)).alias(f"{name}_share"))
+        theirs = lookup(theirs, shares, name, "left", spread_by=_key(*NAMES), keys_from=variants)
+    theirs = theirs.withColumn("their_name", _key(*NAMES)).withColumnsRenamed({n: f"their_{n}" for n in NAMES})
+    own_blocks = _name_blocks(spool(gift.select(*NAMES).distinct()), "gift", "hotel")
+    their_blocks = _name_blocks(variants, "hotel", "gift").withColumnRenamed("name", "their_name")
+    met = lookup(own_blocks, never_broadcast(their_blocks), "block", spread_by="name")
+    return met.select("name", "their_name").distinct().join(theirs, "their_name").drop("their_name", "count")
+
+
+def _name_blocks(names: DataFrame, side: str, other_side: str) -> DataFrame:
+    """Hashed blocks in which a whole first name meets the other side's prefixes, and typos meet typos."""
+    names = names.where("last_name IS NOT NULL").withColumn("name", _key(*NAMES))
+    whole = names.selectExpr("name", f"xxhash64('{side}', coalesce(first_name, ''), last_name) AS block")
+    lengths = "explode(nvl2(first_name, sequence(1, char_length(first_name)), array(0))) AS length"
+    prefixes = names.selectExpr("*", lengths).selectExpr(
+        "name", f"xxhash64('{other_side}', left(coalesce(first_name, ''), length), last_name) AS block"
     )
-    by_typo = (
-        records.dropna(subset=NAMES)
-        .selectExpr(id_column, "state", "concat(first_name, ' ', last_name) AS full_name")
+    typos = (
+        names.selectExpr("name", "concat(first_name, ' ', last_name) AS full_name")
         .transform(name_rests)
         .where("position = 0 OR starts_run")
-        .selectExpr(id_column, "xxhash64('typo', rest, state) AS block")
+        .selectExpr("name", "xxhash64('typo', rest) AS block")
     )
-    by_email = records.where("email IS NOT NULL").selectExpr(
-        id_column, "explode(array(xxhash64(email), xxhash64(email, first_name, last_name, ''))) AS block"
-    )
-    lot = f"pmod(xxhash64('{id_column}', {id_column}), {chance_blocks})"
-    by_chance = records.selectExpr(id_column, f"{lot} AS block", "true AS by_chance")
-    return union_all([by_name, by_typo, by_email]).withColumn("by_chance", F.lit(False)).union(by_chance)
+    return union_all([whole, prefixes, typos])
 
 
-def _candidates(gift: DataFrame, hotel: DataFrame, hotel_count: int) -> DataFrame:
-    """Pair each document with one hotel record per block that it is in.
+def _strangers(gift: DataFrame, hotel: DataFrame, hotel_count: int) -> DataFrame:
+    """The levels at which each document agrees with a hotel record drawn by lot."""
+    lots = max(hotel_count // 4, 1)
+    record = F.struct("customer_id", *(F.col(field).alias(f"their_{field}") for field in FIELDS))
+    lot = F.pmod(F.xxhash64(F.lit("hotel"), "customer_id"), lots).alias("lot")
+    drawn = hotel.groupBy(lot).agg(F.min(record).alias("record")).select("lot", "record.*")
+    pairs = gift.withColumn("lot", F.pmod(F.xxhash64("doc_id"), lots)).join(drawn, "lot")
+    return pairs.selectExpr(*map(_level, FIELDS))
 
-    That record stands for all ``lookalikes`` in the block: one that fits the document better shares
-    a narrower block with it. The number of pairs thus grows with the documents, not with block size.
-    """
-    chance_blocks = max(hotel_count // 4, 1)
-    blocks = (
-        _blocks(hotel, "customer_id", chance_blocks)
-        .groupBy("block", "by_chance")
-        .agg(F.min("customer_id").alias("customer_id"), F.count("*").alias("lookalikes"))
-        .transform(never_broadcast)
-    )
-    met = lookup(_blocks(gift, "doc_id", chance_blocks), blocks, ["block", "by_chance"], spread_by="doc_id")
-    return met.groupBy("doc_id", "customer_id", "by_chance").agg(F.min("lookalikes").alias("lookalikes"))
 
+def _level(field: str) -> str:
+    """SQL for the level at which a field agrees with ``their_`` counterpart, under the field's name."""
+    own, theirs = field, f"their_{field}"
+    if field not in NAMES:
+        return f"CASE WHEN {own} = {theirs} THEN 'same' WHEN {own} IS NOT NULL THEN 'other' END AS {field}"
+    return f"""CASE WHEN {own} = {theirs} THEN 'same'
+                    WHEN {theirs} <> '' AND (startswith({own}, {theirs}) OR startswith({theirs}, {own}))
+                    THEN 'shortened'
+                    WHEN {theirs} <> '' AND levenshtein({own}, {theirs}, 1) = 1 THEN 'typo'
+                    WHEN {own} <> {theirs} THEN 'other' END AS {field}"""
 
-def _with_name_shares(hotel: DataFrame, hotel_count: int) -> DataFrame:
-    """Add how common each record's names are: agreeing on a rare name says more than on a common one."""
-    shared = hotel
-    for name in NAMES:
-        shares = hotel.groupBy(name).agg((F.count("*") / max(hotel_count, 1)).alias(f"{name}_share"))
-        shared = lookup(shared, shares, name, "left", spread_by="customer_id", keys_from=hotel)
-    return shared
-
-
-def _compared(candidates: DataFrame, gift: DataFrame, hotel: DataFrame) -> DataFrame:
-    """The pairs, with each field replaced by the level at which the two records agree on it."""
-    theirs = hotel.withColumnsRenamed({field: f"their_{field}" for field in FIELDS})
-    pairs = lookup(candidates, theirs, "customer_id", spread_by="doc_id").join(gift, "doc_id")
-    levels = [
-        f"""CASE WHEN {field} = their_{field} THEN 'same'
-                 WHEN startswith({field}, their_{field})
-                   OR startswith(their_{field}, {field}) THEN 'shortened'
-                 WHEN levenshtein({field}, their_{field}, 1) = 1 THEN 'typo'
-                 WHEN {field} <> their_{field} THEN 'other' END AS {field}"""
-        for field in FIELDS
-    ]
-    return pairs.selectExpr(*candidates.columns, *levels, *[f"{name}_share" for name in NAMES])
+
+def _group_figures() -> list[Column]:
+    return [F.min("customer_id").alias("customer_id"), F.count("*").alias("records")]
+
+
+def _scope_keys(*name: str) -> Column:
+    keys = (F.xxhash64(F.lit(number), _key(*name, *scope)) for number, scope in enumerate(SCOPES))
+    return F.posexplode(F.array(*keys)).alias("scope", "key")
+
+
+def _key(*fields: str) -> Column:
+    return F.xxhash64(*map(or_default, fields))
 
 
 def _evidence(model: LinkModel, field: str) -> Column:
-    """The factor by which a field's level multiplies the odds."""
+    """The factor by which a field's level multiplies the odds. Sharing a common value says less."""
     factor = F.when(F.isnull(field), 1.0)
     for level in LEVELS:
-        by_frequency = level == "same" and field in NAMES
-        chance = F.col(f"{field}_share") if by_frequency else F.lit(model.chance_rates[field, level])
+        chance = F.lit(model.chance_rates[field, level])
+        if level == "same" and field in NAMES:
+            chance = F.coalesce(f"{field}_share", chance)
+        elif level == "same" and field == "email":
+            chance = F.greatest("email_share", chance)
         factor = factor.when(F.col(field) == level, model.match_rates[field, level] / chance)
     return factor
 

@@ -7,6 +7,7 @@ from lodgestar.functions.money import percent
 from lodgestar.functions.text import normalized, without_character
 
 NAME_KEY = ("first_name", "last_name", "state")
+DIGEST_LENGTH = 64
 
 
 def comparable(customers: DataFrame, *keep: str) -> DataFrame:
@@ -27,13 +28,14 @@ def has_full_name() -> Column:
 def name_rests(names: DataFrame) -> DataFrame:
     """Each ``full_name`` whole, at position 0, and with each of its characters deleted in turn.
 
-    Deleting either letter of "nn" leaves the same rest; ``starts_run`` marks only the first.
+    Deleting either letter of "nn" leaves the same rest; ``starts_run`` marks only the first. A long
+    rest gives way to its digest, so a name's rests take space in proportion to its length.
     """
     positions = names.selectExpr("*", "explode(sequence(0, char_length(full_name))) AS position")
     starts_run = "position = 1 OR substr(full_name, position, 1) <> substr(full_name, position - 1, 1)"
-    return positions.withColumns(
-        {"rest": without_character("full_name", "position"), "starts_run": F.expr(starts_run)}
-    )
+    rest = without_character("full_name", "position")
+    short_rest = F.when(F.octet_length(rest) < DIGEST_LENGTH, rest).otherwise(F.sha2(rest, 256))
+    return positions.withColumns({"rest": short_rest, "starts_run": F.expr(starts_run)})
 
 
 def name_overlap(hotel_customers: DataFrame, gift_customers: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import string
 from os.path import commonprefix
 
+import pytest
 from pyspark.sql import functions as F
 
 from lodgestar.customers import queries
@@ -24,6 +25,11 @@ def people(spark, hotel, gift):
     ]
 
 
+def random_names(dice, count):
+    """First names, last names and states that hardly ever repeat."""
+    return [["".join(dice.choices(string.ascii_lowercase, k=size)) for size in (6, 8, 2)] for _ in range(count)]
+
+
 def test_near_names_are_all_found_and_each_counted_once(spark):
     def within_one_edit(*names):
         one, other = (" ".join(name) for name in names)
@@ -81,6 +87,27 @@ def test_the_link_model_sees_through_nicknames_typos_and_moves(spark):
     assert ambiguous.guest_probability > 0.9 and 0.2 < ambiguous.match_probability <= 0.25
 
 
+@pytest.mark.parametrize("order", [1, -1], ids=["ascending ids", "descending ids"])
+def test_short_names_find_their_bearer_among_many_with_the_same_start(spark, at_scale, order):
+    dice = random.Random(5)
+    others = [(*name, None) for name in random_names(dice, 3000)]
+    relatives = [(f"mar{letter}{first}", "quill", "qa", None) for letter, (first, *_) in zip("bcdfhjklmnpr", others)]
+    named = [("Marvin", "Quill", "qa", None), ("Margaret", "Quill", "qa", None), ("Edward", "Tarn", "qa", None)]
+    hotel = (named + relatives + others)[::order]
+    wanted = {("Marg", "Quill"): named[1], ("Ed", "Tarn"): named[2]} | {(one[0][:6], "quill"): one for one in relatives}
+    regulars = [(first[: dice.choice([3, 6, 6, 6])], *rest) for first, *rest in others[:500]]
+    links = link_customers(*people(spark, hotel, [(*name, "qa", None) for name in wanted] + regulars))[0]
+    found = links.orderBy("doc_id").head(len(wanted))
+    assert [(hotel[link.customer_id], link.is_match) for link in found] == [(one, True) for one in wanted.values()]
+
+
+def test_a_placeholder_email_links_nobody_by_itself(spark, at_scale):
+    names = random_names(random.Random(6), 1500)
+    everyone = [(*name, f"{number if number % 3 else 'none'}@example.test") for number, name in enumerate(names)]
+    links = link_customers(*people(spark, everyone[:1000], everyone))[0].collect()
+    assert {link.doc_id: link.customer_id for link in links if link.is_match} == {n: n for n in range(1000)}
+
+
 def test_the_link_model_recovers_links_whose_emails_were_held_out(spark):
     sources = Sources(spark, data_folder("sf0.01"))
     known = sql_rows(sources.folder, "customers", "email_links")
