@@ -1,43 +1,65 @@
 """What each amenity adds to revenue per room when the others are held equal: a ridge regression."""
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgestar.reports.rooms import amenity_pairs
-from lodgestar.session import materialize
-from lodgestar.sources.literals import literal_rows
+from lodgestar.operators.joins import lookup
+from lodgestar.operators.numbering import number_rows
+from lodgestar.session import materialize, spool
+from lodgestar.sources.files import to_json
 
-# The normal equations hold one number per pair of amenities, however many hotels there are.
-MAX_AMENITIES = 2_000
+RELATIVE_RESIDUAL = 1e-13
 
 
 def amenity_effects(hotels: DataFrame, penalty: float = 1.0) -> DataFrame:
     """One coefficient per amenity id and one for the ``intercept``, with the hotels behind each.
 
-    ``hotels`` has ``revenue``, ``room_total`` and ``amenity_ids``; those without rooms are left out.
-    ``penalty`` weighs the squared amenity coefficients and spares the intercept. Spark sums up the
-    normal equations, which leaves a small linear system to solve exactly.
+    ``hotels`` has ``property_id``, ``revenue``, ``room_total`` and ``amenity_ids``; those without rooms
+    are left out. ``penalty`` weighs the squared amenity coefficients and spares the intercept. Each step
+    of the solver is one pass over the hotels that returns a number per term; pairs are never formed.
     """
-    observed = materialize(
-        hotels.where("room_total > 0").selectExpr("amenity_ids", "double(revenue) / room_total AS target")
-    )
-    listed = observed.selectExpr(
-        "explode(array_prepend(cast(amenity_ids AS array<string>), 'intercept')) AS term", "target"
+    listed = hotels.where("room_total > 0").selectExpr(
+        "property_id",
+        "double(revenue) / room_total AS target",
+        "explode(array_prepend(cast(amenity_ids AS array<string>), 'intercept')) AS term",
     )
-    terms = listed.groupBy("term").agg(F.count("*").alias("hotel_count"), F.sum("target").alias("target"))
-    if terms.count() > MAX_AMENITIES:
-        raise ValueError(f"hotels list over {MAX_AMENITIES} different amenities, too many to tell apart")
-
-    totals = sorted(terms.collect())
-    index = {total.term: position for position, total in enumerate(totals)}
-    gram = np.diag([0.0 if total.term == "intercept" else penalty for total in totals])
-    together = amenity_pairs(observed).groupBy("amenity_a", "amenity_b").count().collect()
-    for one, other, count in [*together, *(("intercept", total.term, total.hotel_count) for total in totals)]:
-        for cell in {(index[str(one)], index[str(other)]), (index[str(other)], index[str(one)])}:
-            gram[cell] += count
-    solution = np.linalg.solve(gram, [total.target for total in totals])
-
-    coefficients = [{"term": term, "coefficient": value} for term, value in zip(index, solution.tolist())]
-    fitted = literal_rows(hotels.sparkSession, coefficients, "term string, coefficient double")
-    return terms.join(fitted, "term").select("term", "coefficient", "hotel_count")
+    listed = spool(listed)
+    totals = listed.groupBy("term").agg(F.count("*").alias("hotel_count"), F.sum("target").alias("total"))
+    terms = spool(number_rows(totals, ["term"], "place", first=0))
+    placed = lookup(listed, terms.select("term", "place"), "term", spread_by="property_id")
+    features = materialize(placed.groupBy("property_id").agg(F.collect_list("place").alias("places")))
+
+    figures = terms.selectExpr("place", "total", "hotel_count", "term <> 'intercept'").collect()
+    _, targets, counts, is_amenity = np.array(sorted(figures), float).reshape(-1, 4).T
+
+    def normal_product(vector: np.ndarray) -> np.ndarray:
+        values = _as_array(vector)
+        predicted = F.aggregate("places", F.lit(0.0), lambda total, place: total + values[place])
+        rows = features.select("places", predicted.alias("predicted")).select("*", F.explode("places"))
+        sums = rows.groupBy("col").sum("predicted").collect()
+        return np.array(sorted(sums))[:, 1] + penalty * is_amenity * vector
+
+    solution = _conjugate_gradients(normal_product, targets, counts + penalty * is_amenity)
+    return terms.select("term", _as_array(solution)[F.col("place")].alias("coefficient"), "hotel_count")
+
+
+def _conjugate_gradients(
+    product: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    """Solve a positive definite system that is known by its product with a vector and by its diagonal."""
+    solution, residual, direction = np.zeros(len(target)), target, target / diagonal
+    error = first_error = residual @ direction
+    while error > RELATIVE_RESIDUAL**2 * first_error:
+        image = product(direction)
+        step = error / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        error, last_error = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / last_error * direction
+    return solution
+
+
+def _as_array(vector: np.ndarray) -> Column:
+    return F.from_json(F.lit(to_json(vector.tolist())), "array<double>")

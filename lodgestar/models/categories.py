@@ -1,9 +1,10 @@
 """Sorting free-text bill line descriptions into kinds of charge.
 
 Descriptions differ in case and spacing, and staff append slip numbers and remarks, so there are far
-more of them than there are things to charge for. Each is first reduced to the name of its charge.
-Charges with a telling word take that word's category. They in turn teach which category their other
-words belong to, and those words place the remaining charges.
+more of them than there are things to charge for. The charge is the first clause of a description that
+has a telling word, wherever it stands, and takes that word's category. Such charges in turn teach which
+category their other words belong to. Those words place the remaining descriptions, the leading words
+weighing most.
 """
 
 from collections.abc import Mapping
@@ -17,12 +18,12 @@ from lodgestar.session import materialize
 from lodgestar.warehouse.tables import Warehouse
 
 # Telling words of hotel bills. The first category that fits wins: a "room tax" is a tax, a
-# "parking fee" is parking, and a "meeting room" is no place to sleep.
+# "parking fee" is parking, and a "meeting room" is no place to sleep. Hyphens join the words of a phrase.
 KEYWORDS = {
     "Taxes": "tax vat levy duty excise",
     "Food and drink": (
         "breakfast brunch lunch dinner supper buffet menu meal dining restaurant bar minibar cafe coffee "
-        "tea wine beer cocktail drink beverage snack vending picnic"
+        "tea wine beer cocktail drink beverage snack vending picnic room-service"
     ),
     "Parking and transport": "parking garage valet shuttle taxi transfer ride airport car bicycle bike",
     "Wellness and leisure": "spa massage sauna gym fitness pool yoga golf tennis tour excursion ticket movie",
@@ -35,28 +36,31 @@ UNPLACED = "Other"
 # A charge is placed by learned words only if, on average, they point this clearly to one category.
 MIN_CONFIDENCE = 0.3
 
-REMARKS = r"(?s)\([^)]*\)|\[[^\]]*\]|[:;].*"
+CLAUSE_END = r"[:;()\[\]]| - "
 NON_LETTERS = r"[^\p{L}]+"
 
 
-def charge_name(description: str) -> Column:
-    """The words of a description without its remarks; all its words if remarks are all it has."""
+def charge_name(description: str, keywords: Mapping[str, str] = KEYWORDS) -> Column:
+    """The words of a description's first clause with a keyword; all its words if there is none."""
     text = without_accents(normalized(description))
-    return F.coalesce(F.nullif(_words(F.regexp_replace(text, REMARKS, " ")), F.lit("")), _words(text))
+    clauses = F.transform(F.split(text, CLAUSE_END), _words)
+    telling = F.filter(clauses, lambda clause: _mentions(clause, " ".join(keywords.values())))
+    return F.coalesce(F.get(telling, 0), _words(text))
 
 
 def _words(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, NON_LETTERS, " "))
 
 
+def _mentions(words: Column, keywords: str) -> Column:
+    return words.rlike(rf"(^| )({'|'.join(keywords.split()).replace('-', ' ')})(e?s)?( |$)")
+
+
 def categorize(products: DataFrame, keywords: Mapping[str, str] = KEYWORDS) -> DataFrame:
     """Add ``charge``, ``category``, ``method`` and ``confidence`` to rows with a ``description``."""
-    products = materialize(products.withColumn("charge", charge_name("description")))
+    products = materialize(products.withColumn("charge", charge_name("description", keywords)))
     by_keyword = F.coalesce(
-        *[
-            F.when(F.col("charge").rlike(rf"(^| )({'|'.join(words.split())})(e?s)?( |$)"), category)
-            for category, words in keywords.items()
-        ]
+        *[F.when(_mentions(F.col("charge"), words), category) for category, words in keywords.items()]
     )
     charges = materialize(products.select("charge").distinct().withColumn("by_keyword", by_keyword))
     placed = charges.join(_by_learned_words(charges), "charge", "left").select(
@@ -74,10 +78,15 @@ def categorize(products: DataFrame, keywords: Mapping[str, str] = KEYWORDS) -> D
 
 
 def _by_learned_words(charges: DataFrame) -> DataFrame:
-    """For charges without a keyword, the category that their words have in the charges with one."""
+    """For charges without a keyword, the category that their words have in the charges with one.
+
+    The nth word of a charge has 1 / n of the first one's say.
+    """
     words = charges.selectExpr(
-        "*", "array_distinct(split(charge, ' ')) AS words", "array_size(words) AS word_count"
-    ).selectExpr("charge", "by_keyword", "word_count", "explode(words) AS word")
+        "*",
+        "array_distinct(split(charge, ' ')) AS words",
+        "aggregate(sequence(1, array_size(words)), 0D, (total, n) -> total + 1 / n) AS total_say",
+    ).selectExpr("charge", "by_keyword", "total_say", "posexplode(words) AS (place, word)")
     share = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
     vocabulary = (
         words.where("by_keyword IS NOT NULL")
@@ -89,9 +98,9 @@ def _by_learned_words(charges: DataFrame) -> DataFrame:
     )
     votes = lookup(words.where("by_keyword IS NULL"), vocabulary, "word", spread_by="charge")
     return (
-        votes.select("charge", "word_count", F.inline("votes"))
+        votes.select("charge", "place", "total_say", F.inline("votes"))
         .groupBy("charge", "category")
-        .agg(F.expr("round(sum(share / word_count), 6) AS confidence"))
+        .agg(F.expr("round(sum(share / (place + 1) / total_say), 6) AS confidence"))
         .where(F.col("confidence") >= MIN_CONFIDENCE)
         .groupBy("charge")
         .agg(F.max(F.struct("confidence", "category")).alias("learned"))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgestar.models import forecast, queries
+from lodgestar.models.amenities import amenity_effects
 from lodgestar.models.categories import categorize
 from lodgestar.session import settings
 from lodgestar.sources.store import TableStore
@@ -108,6 +109,16 @@ def test_amenity_effects_equal_a_least_squares_fit(spark, source_dir):
         assert [fitted[term].hotel_count for term in terms] == features.sum(0).tolist()
 
 
+def test_thousands_of_amenities_are_fitted(spark):
+    hotels = [(0, 900.0, 1, list(range(2000))), (1, 100.0, 1, list(range(2000, 2500)))]
+    schema = "property_id long, revenue double, room_total long, amenity_ids array<long>"
+    fitted = dict(amenity_effects(frame(spark, schema, hotels)).drop("hotel_count").collect())
+    # The two residuals are opposite, and each amenity's coefficient is its hotel's residual.
+    residual = (900 - 100) / (2000 + 500 + 2)
+    expected = {str(amenity): residual if amenity < 2000 else -residual for amenity in range(2500)}
+    assert fitted == pytest.approx(expected | {"intercept": 900 - 2001 * residual})
+
+
 def test_descriptions_are_placed_by_their_charge_and_not_by_remarks(spark):
     expected = {
         "Harbour suite, saver tariff": ("Rooms", "keyword"),
@@ -118,6 +129,10 @@ def test_descriptions_are_placed_by_their_charge_and_not_by_remarks(spark):
         "Meeting room": ("Business services", "keyword"),
         "Cafe\N{COMBINING ACUTE ACCENT} au lait": ("Food and drink", "keyword"),
         "(minibar)": ("Food and drink", "keyword"),
+        "Extra: breakfast": ("Food and drink", "keyword"),
+        "Slip 12: parking": ("Parking and transport", "keyword"),
+        "Per guest; see note - sauna (not the room)": ("Wellness and leisure", "keyword"),
+        "Room service": ("Food and drink", "keyword"),
         "Zorbing": ("Other", "none"),
         "1234": ("Other", "none"),
         "": ("Other", "none"),
