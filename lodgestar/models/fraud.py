@@ -6,14 +6,16 @@ the chain's own habits: something that happens all the time raises no alarm.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.operators.aggregates import union_all
-from lodgestar.operators.joins import lookup
-from lodgestar.session import concurrently, spool
+from lodgestar.operators.joins import lookup, prune_to_ids
+from lodgestar.operators.sizes import broadcast_catalog
+from lodgestar.session import concurrently, spool, temporary_spools
 from lodgestar.warehouse.facts import bill_totals
 
 REVIEW_SCORE = 8.0
@@ -36,28 +38,26 @@ class GroupSignal:
     members: str = "true"
 
 
-GROUP_SIGNALS = (
-    GroupSignal(
-        "repeated_charge",
-        ("customer_id", "hotel_id", "day", "amount"),
-        suspicious="count(*) > 1",
-        members="transaction_id > first_bill",
-    ),
-    GroupSignal(
-        "refund_without_charge",
-        ("customer_id", "hotel_id", "size"),
-        suspicious="sum(sign(amount)) < 0",
-        members="amount < 0",
-    ),
-    # A stub has few digits, so only sharing it at one desk on one day suggests a single card.
-    GroupSignal(
-        "card_shared_at_desk",
-        ("payment_method", "payment_card_stub", "hotel_id", "day"),
-        suspicious="min(customer_id) < max(customer_id)",
-    ),
-    GroupSignal(
-        "several_hotels_in_a_day", ("customer_id", "day"), suspicious="min(hotel_id) < max(hotel_id)"
-    ),
+REPEATED_CHARGE = GroupSignal(
+    "repeated_charge",
+    ("customer_id", "hotel_id", "day", "amount"),
+    suspicious="count(*) > 1",
+    members="transaction_id > first_bill",
+)
+SEVERAL_HOTELS = GroupSignal(
+    "several_hotels_in_a_day", ("customer_id", "day"), suspicious="min(hotel_id) < max(hotel_id)"
+)
+UNMATCHED_REFUND = GroupSignal(
+    "refund_without_charge",
+    ("customer_id", "hotel_id", "size"),
+    suspicious="sum(sign(amount)) < 0",
+    members="amount < 0",
+)
+# A stub has few digits, so only sharing it at one desk on one day suggests a single card.
+SHARED_CARD = GroupSignal(
+    "card_shared_at_desk",
+    ("payment_method", "payment_card_stub", "hotel_id", "day"),
+    suspicious="min(customer_id) < max(customer_id)",
 )
 
 
@@ -70,12 +70,28 @@ def screen_bills(bills: DataFrame, lines: DataFrame) -> DataFrame:
         "abs(amount) AS size",
         "log1p(abs(amount)) AS log_size",
     )
-    methods = _card_methods(bills)
-    deviations, shared_signals = _with_amount_deviation(bills), _signals_among_bills(bills, methods)
+    with temporary_spools(bills.sparkSession) as keep:
+        screened = keep(_with_signals(bills, lines))
+    return screened.withColumns(
+        {"risk_score": _surprise(screened), "signals": F.array_join("signals", ",")}
+    ).withColumn("needs_review", F.col("risk_score") >= REVIEW_SCORE)
+
+
+def _with_signals(bills: DataFrame, lines: DataFrame) -> DataFrame:
+    """All that is known of a customer comes from one aggregate, which is joined back to the bills once."""
+    related = _with_chain_habits(bills)
+    habits = spool(_payment_habits(related))
+    histories = habits.groupBy("customer_id").agg(
+        F.expr("sum(uses) - 1 AS others"), F.sum("total").alias("total"), F.sum("squares").alias("squares")
+    )
+    histories = spool(histories)
+    shared = union_all([_unfamiliar_payments(habits, histories), _signals_among_bills(bills)])
+    shared = shared.groupBy("transaction_id").agg(F.collect_list("signal").alias("shared_signals"))
     described = (
-        lookup(deviations, methods, "payment_method", spread_by="transaction_id", keys_from=bills)
+        lookup(related, histories, "customer_id", spread_by="transaction_id", keys_from=bills)
+        .transform(_with_amount_deviation)
         .join(bill_totals(lines), "transaction_id", "left")
-        .join(shared_signals, "transaction_id", "left")
+        .join(shared, "transaction_id", "left")
     )
     own_signals = {
         "unusual_amount": f"amount_deviation > {UNUSUAL_DEVIATIONS}",
@@ -85,21 +101,16 @@ def screen_bills(bills: DataFrame, lines: DataFrame) -> DataFrame:
     }
     own = F.array(*[F.when(F.expr(condition), name) for name, condition in own_signals.items()])
     signals = F.concat(F.array_compact(own), F.coalesce("shared_signals", F.array()))
-    screened = spool(
-        described.select(
-            "transaction_id",
-            "transaction_date",
-            "customer_id",
-            "hotel_id",
-            "payment_method",
-            "amount",
-            "amount_deviation",
-            F.sort_array(signals).alias("signals"),
-        )
+    return described.select(
+        "transaction_id",
+        "transaction_date",
+        "customer_id",
+        "hotel_id",
+        "payment_method",
+        "amount",
+        "amount_deviation",
+        F.sort_array(signals).alias("signals"),
     )
-    return screened.withColumns(
-        {"risk_score": _surprise(screened), "signals": F.array_join("signals", ",")}
-    ).withColumn("needs_review", F.col("risk_score") >= REVIEW_SCORE)
 
 
 def _surprise(screened: DataFrame) -> Column:
@@ -114,32 +125,37 @@ def _surprise(screened: DataFrame) -> Column:
     return sum(bits, F.lit(0.0))
 
 
-def _card_methods(bills: DataFrame) -> DataFrame:
-    """A payment method is taken to be a card if most of its bills carry a stub."""
-    is_card = F.expr("count(payment_card_stub) > count(*) / 2 AS is_card")
-    return spool(bills.groupBy("payment_method").agg(is_card))
-
+def _with_chain_habits(bills: DataFrame) -> DataFrame:
+    """Add a bill's ``excess`` over its hotel's mean log amount, and whether its method ``is_card``.
 
-def _with_amount_deviation(bills: DataFrame) -> DataFrame:
-    """Add by how many standard deviations a bill's log amount exceeds what is usual for it.
-
-    Amounts are taken relative to the hotel's mean. What is usual comes from the customer's other
-    bills, so an outlier cannot hide itself, and leans on the hotel's spread while those are few.
+    A payment method is taken to be a card if most of its bills carry a stub.
     """
     hotels = bills.groupBy("hotel_id").agg(
         F.avg("log_size").alias("hotel_mean"), F.var_pop("log_size").alias("hotel_variance")
     )
-    relative = lookup(bills, spool(hotels), "hotel_id", spread_by="transaction_id").selectExpr(
-        "*", "log_size - hotel_mean AS excess"
-    )
-    histories = relative.groupBy("customer_id").agg(
-        F.expr("count(*) - 1 AS others"),
+    methods = bills.groupBy("payment_method").agg(F.expr("count(payment_card_stub) > count(*) / 2 AS is_card"))
+    hotels, methods = map(broadcast_catalog, concurrently(bills.sparkSession, spool, [hotels, methods]))
+    related = bills.join(hotels, "hotel_id").join(methods, "payment_method")
+    return related.selectExpr("*", "log_size - hotel_mean AS excess")
+
+
+def _payment_habits(bills: DataFrame) -> DataFrame:
+    return bills.groupBy("customer_id", "payment_method", "payment_card_stub", "is_card").agg(
+        F.count("*").alias("uses"),
+        F.min("transaction_id").alias("transaction_id"),
         F.expr("sum(excess) AS total"),
         F.expr("sum(excess * excess) AS squares"),
     )
-    compared = lookup(relative, spool(histories), "customer_id", spread_by="transaction_id", keys_from=bills)
-    return compared.selectExpr(
-        *bills.columns,
+
+
+def _with_amount_deviation(bills: DataFrame) -> DataFrame:
+    """Add by how many standard deviations a bill's log amount exceeds what is usual for it.
+
+    Amounts are taken relative to the hotel's mean. What is usual comes from the customer's other
+    bills, so an outlier cannot hide itself, and leans on the hotel's spread while those are few.
+    """
+    return bills.selectExpr(
+        "*",
         f"(total - excess) / (others + {PRIOR_BILLS}) AS usual",
         f"""(squares - excess * excess + {PRIOR_BILLS} * hotel_variance) / (others + {PRIOR_BILLS})
             - usual * usual AS variance""",
@@ -147,33 +163,41 @@ def _with_amount_deviation(bills: DataFrame) -> DataFrame:
     )
 
 
-def _signals_among_bills(bills: DataFrame, methods: DataFrame) -> DataFrame:
-    """The signals that show only when bills are compared, as a list for each bill that has any."""
+def _signals_among_bills(bills: DataFrame) -> DataFrame:
+    """The signals that show only when bills are compared. Each looks at just the bills that can show it."""
+    busy_days = bills.groupBy(*SEVERAL_HOTELS.keys).count().where("count > 1")
+    same_day = spool(_bills_of(bills, spool(busy_days), SEVERAL_HOTELS.keys))
+    pools = {
+        REPEATED_CHARGE: same_day,
+        SEVERAL_HOTELS: same_day,
+        UNMATCHED_REFUND: spool(_bills_of(bills, bills.where("amount < 0"), UNMATCHED_REFUND.keys)),
+        SHARED_CARD: bills.where("payment_card_stub IS NOT NULL"),
+    }
 
     def flagged(signal: GroupSignal) -> DataFrame:
-        groups = bills.groupBy(*signal.keys).agg(
+        groups = pools[signal].groupBy(*signal.keys).agg(
             F.min("transaction_id").alias("first_bill"), F.expr(signal.suspicious).alias("suspicious")
         )
-        members = lookup(bills, spool(groups.where("suspicious")), signal.keys, spread_by="transaction_id")
+        groups = spool(groups.where("suspicious"))
+        suspects = spool(_bills_of(pools[signal], groups, signal.keys))
+        members = lookup(suspects, groups, signal.keys, spread_by="transaction_id")
         return members.where(signal.members).selectExpr("transaction_id", f"'{signal.name}' AS signal")
 
-    unfamiliar = _unfamiliar_payments(bills, methods)
-    signals = union_all([unfamiliar, *concurrently(bills.sparkSession, flagged, GROUP_SIGNALS)])
-    return signals.groupBy("transaction_id").agg(F.collect_list("signal").alias("shared_signals"))
+    return union_all(concurrently(bills.sparkSession, flagged, pools))
 
 
-def _unfamiliar_payments(bills: DataFrame, methods: DataFrame) -> DataFrame:
+def _bills_of(bills: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All bills of the given groups, and perhaps of some whole others, without a shuffle."""
+    group_hash = f"xxhash64({', '.join(keys)})"
+    return prune_to_ids(bills, group_hash, groups.selectExpr(group_hash))
+
+
+def _unfamiliar_payments(habits: DataFrame, histories: DataFrame) -> DataFrame:
     """Bills of established customers that were paid with a card or method they never used otherwise.
 
     A card bill that merely lacks its stub has a signal of its own, and isn't taken for a new card.
     """
-    habits = bills.groupBy("customer_id", "payment_method", "payment_card_stub").agg(
-        F.count("*").alias("uses"), F.min("transaction_id").alias("transaction_id")
-    )
-    established = bills.groupBy("customer_id").count().where(F.col("count") >= ESTABLISHED_BILLS)
-    one_offs = habits.where("uses = 1")
-    for table, key in ((established, "customer_id"), (methods, "payment_method")):
-        one_offs = lookup(one_offs, table, key, spread_by="transaction_id", keys_from=bills)
-    return one_offs.where("payment_card_stub IS NOT NULL OR NOT is_card").selectExpr(
-        "transaction_id", "'unfamiliar_payment' AS signal"
-    )
+    one_offs = habits.where("uses = 1 AND (payment_card_stub IS NOT NULL OR NOT is_card)")
+    established = histories.where(F.col("others") + 1 >= ESTABLISHED_BILLS).select("customer_id")
+    flagged = lookup(one_offs, established, "customer_id", spread_by="transaction_id")
+    return flagged.selectExpr("transaction_id", "'unfamiliar_payment' AS signal")
