@@ -1,6 +1,7 @@
 """General checks on any tables. Files enforce no constraints, so constraints are measured instead."""
 
 import logging
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -21,8 +22,10 @@ logger = logging.getLogger(__name__)
 
 COVERAGE_SCHEMA = (
     "fact_table string, days_checked bigint, days_missing bigint, rows_affected bigint, "
-    "first_missing date, last_missing date"
+    "first_missing date, last_missing date, error string"
 )
+# Spark's error conditions for files that are gone or damaged.
+READ_ERROR = re.compile(r"\[(PATH_NOT_FOUND|FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER)[^\n]*")
 
 
 @dataclass(frozen=True)
@@ -126,7 +129,8 @@ def check_date_coverage(facts: Mapping[str, Callable[[], DataFrame]], calendar:
     """For each fact, the days that ``calendar`` lacks and the rows that a join with it would lose.
 
     ``facts`` maps names to functions that open the fact as ``date_key`` and ``row_count``. A fact
-    that cannot be read is logged and gets a row of nulls; the others are still checked.
+    that cannot be read gets null figures and the reason as ``error``, and the others are still checked.
+    Any other failure is passed on.
     """
     covered = calendar.selectExpr("date_key", "true AS covered")
 
@@ -141,11 +145,16 @@ def check_date_coverage(facts: Mapping[str, Callable[[], DataFrame]], calendar:
                 count_sum(F.when(F.isnull("covered"), F.col("row_count"))).alias("rows_affected"),
                 F.min(missing_day).alias("first_missing"),
                 F.max(missing_day).alias("last_missing"),
+                F.lit(None).cast("string").alias("error"),
             )
             return materialize(summary)
         except (MissingTableError, PySparkException, Py4JJavaError) as error:
-            logger.error("date coverage could not read %s: %s", name, error)
-            return literal_rows(calendar.sparkSession, [{"fact_table": name}], COVERAGE_SCHEMA)
+            read_error = READ_ERROR.search(str(error))
+            if not read_error and not isinstance(error, MissingTableError):
+                raise
+            failure = {"fact_table": name, "error": read_error[0] if read_error else str(error)}
+            logger.error("date coverage could not read %(fact_table)s: %(error)s", failure)
+            return literal_rows(calendar.sparkSession, [failure], COVERAGE_SCHEMA)
 
     return union_all(concurrently(calendar.sparkSession, coverage, facts))
 

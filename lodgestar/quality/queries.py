@@ -81,7 +81,7 @@ def date_range_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
         "fact_gift_shop_sales": lambda: star.gift_sales().selectExpr("date_key", "line_count AS row_count"),
         "fact_payroll": lambda: star.payroll().selectExpr("date_key", "1 AS row_count"),
     }
-    return checks.check_date_coverage(facts, calendar_days(spark, CALENDAR))
+    return checks.check_date_coverage(facts, calendar_days(spark, CALENDAR)).drop("error")
 
 
 def cross_source_customer_overlap(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -152,25 +152,30 @@ def null_completeness(sources: Sources) -> DataFrame:
 
 
 def repeated_postings(sources: Sources) -> DataFrame:
-    """Per table, the bills, paychecks and receipts that repeat another in all but their own key.
+    """Per table, the bills, paychecks and receipts that repeat another under a new key.
 
-    Loads keep such rows, so ``overstated`` is the money that reports count more than once.
+    Loads keep such ``repeats``, so ``overstated`` is the money that reports count more than once through
+    them. Further copies of a row under its own key are ``redeliveries``, and are worth ``redelivered``.
     """
     tables = {
         "transact": ("id", F.col("amount")),
         "payroll": ("id", cents_to_dollars("gross_pay")),
         "gift_transactions": ("doc_id", receipt_total()),
     }
-    repeats = F.col("count") - 1
+    repeats, redeliveries = F.col("keys") - 1, F.col("rows") - F.col("keys")
 
     def summary(table: str, own_key: str, amount: Column) -> DataFrame:
-        contents = sources[table].drop(own_key)
-        postings = contents.groupBy(*contents.columns).count()
+        rows = sources[table]
+        postings = rows.groupBy(*rows.drop(own_key).columns).agg(
+            F.count("*").alias("rows"), F.count_distinct(own_key).alias("keys")
+        )
         return postings.agg(
             F.lit(table).alias("table_name"),
-            count_sum("count").alias("row_count"),
+            count_sum("rows").alias("row_count"),
             count_sum(repeats).alias("repeats"),
             money_sum(F.when(repeats > 0, amount * repeats)).alias("overstated"),
+            count_sum(redeliveries).alias("redeliveries"),
+            money_sum(F.when(redeliveries > 0, amount * redeliveries)).alias("redelivered"),
         )
 
     return union_all(summary(table, *columns) for table, columns in tables.items())

@@ -1,15 +1,21 @@
 WITH postings AS (
-    SELECT 'transact' AS table_name, count(*) AS n, amount::DECIMAL(28, 2) AS worth
-    FROM (SELECT * EXCLUDE (id) FROM transact) content GROUP BY content, worth
+    SELECT 'transact' AS table_name, id AS own_key, amount::DECIMAL(28, 2) AS worth,
+           struct_update(t, id := 0)::VARCHAR AS content
+    FROM transact t
     UNION ALL
-    SELECT 'payroll', count(*), gross_pay::DECIMAL(20, 0) * 0.01 AS worth
-    FROM (SELECT * EXCLUDE (id) FROM payroll) content GROUP BY content, worth
+    SELECT 'payroll', id, gross_pay::DECIMAL(20, 0) * 0.01, struct_update(p, id := 0)::VARCHAR FROM payroll p
     UNION ALL
-    SELECT 'gift_transactions', count(*), rounded_total AS worth
-    FROM (SELECT * EXCLUDE (doc_id) FROM receipts) content GROUP BY content, worth
+    SELECT 'gift_transactions', doc_id, rounded_total, struct_update(r, doc_id := 0)::VARCHAR FROM receipts r
+),
+judged AS (
+    SELECT *, row_number() OVER (PARTITION BY table_name, own_key) > 1 AS is_redelivery,
+           own_key > min(own_key) OVER (PARTITION BY table_name, content) AS has_new_key
+    FROM postings
 )
-SELECT table_name, coalesce(sum(n), 0)::BIGINT AS row_count, coalesce(sum(n - 1), 0)::BIGINT AS repeats,
-       coalesce(sum((n - 1) * worth), 0) AS overstated
+SELECT table_name, count(own_key) AS row_count,
+       count(*) FILTER (has_new_key AND NOT is_redelivery) AS repeats,
+       coalesce(sum(worth) FILTER (has_new_key AND NOT is_redelivery), 0) AS overstated,
+       count(*) FILTER (is_redelivery) AS redeliveries, coalesce(sum(worth) FILTER (is_redelivery), 0) AS redelivered
 FROM unnest(['transact', 'payroll', 'gift_transactions']) tables(table_name)
-LEFT JOIN postings USING (table_name)
+LEFT JOIN judged USING (table_name)
 GROUP BY table_name

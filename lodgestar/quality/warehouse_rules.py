@@ -34,7 +34,7 @@ CRITICAL_COLUMNS = {
 
 @dataclass(frozen=True)
 class Rule:
-    """A rule; ``measure`` gives one row with ``records_checked`` and ``records_failed``."""
+    """A rule; ``measure`` gives one row with ``records_checked``, ``records_failed`` and perhaps ``notes``."""
 
     name: str
     description: str
@@ -60,7 +60,7 @@ def _completeness(warehouse: Warehouse, _sources: Sources) -> DataFrame:
 
 
 def _date_coverage(warehouse: Warehouse, _sources: Sources) -> DataFrame:
-    """An unreadable fact counts as one failed check, so that the rule cannot pass without it."""
+    """An unreadable fact counts as one failed check, and is named in the notes along with the error."""
 
     def dates(table: str) -> DataFrame:
         return warehouse.read(table).selectExpr("date_key", "1 AS row_count")
@@ -68,7 +68,9 @@ def _date_coverage(warehouse: Warehouse, _sources: Sources) -> DataFrame:
     facts = {table: partial(dates, table) for table in DATED_FACT_TABLES}
     coverage = check_date_coverage(facts, warehouse.read("dim_date")).fillna(1)
     return coverage.agg(
-        F.sum("days_checked").alias("records_checked"), F.sum("days_missing").alias("records_failed")
+        F.sum("days_checked").alias("records_checked"),
+        F.sum("days_missing").alias("records_failed"),
+        F.expr("listagg(fact_table || ' is unreadable: ' || error, '; ') AS notes"),
     )
 
 
@@ -101,8 +103,9 @@ def validate_warehouse(warehouse: Warehouse, sources: Sources, run: Run) -> None
     stored = warehouse.snapshot()
     stored.require(REVENUE.table)
 
-    def result(rule: Rule) -> dict[str, str | int]:
-        checked, failed = rule.measure(stored, sources).select("records_checked", "records_failed").first()
+    def result(rule: Rule) -> dict[str, str | int | None]:
+        measured = rule.measure(stored, sources).first().asDict()
+        checked, failed = measured["records_checked"], measured["records_failed"]
         level = logging.WARNING if failed else logging.INFO
         logger.log(level, "%s: %d of %d records failed", rule.name, failed, checked)
         return {
@@ -111,6 +114,7 @@ def validate_warehouse(warehouse: Warehouse, sources: Sources, run: Run) -> None
             "records_checked": checked,
             "records_passed": checked - failed,
             "records_failed": failed,
+            "notes": measured.get("notes"),
         }
 
     run.log("validation", concurrently(warehouse.spark, result, RULES))

@@ -1,7 +1,9 @@
 import math
 import re
 from datetime import date, datetime, time
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from lodgestar.plans.refresh import RunOptions, refresh_warehouse
@@ -12,7 +14,7 @@ from lodgestar.quality.warehouse_rules import validate_warehouse
 from lodgestar.sources.schemas import BUSINESS_TABLES
 from lodgestar.sources.store import TableStore
 from lodgestar.warehouse.tables import Warehouse
-from tests.support import assert_same_rows, frame, read_rows, rows_of
+from tests.support import assert_same_rows, frame, read_rows, rows_of, write_sources
 
 
 def source_columns(source_dir):
@@ -75,7 +77,7 @@ def test_date_coverage_goes_on_past_an_unreadable_fact(spark, tmp_path, caplog):
         "sound": lambda: frame(spark, schema, [(20240101, 5), (20150101, 2), (20150101, 1), (None, 4)]),
     }
     coverage = check_date_coverage(facts, frame(spark, "date_key int", [(20240101,)]))
-    assert rows_of(coverage) == [
+    assert rows_of(coverage.drop("error")) == [
         ("damaged", None, None, None, None, None),
         ("gone", None, None, None, None, None),
         ("sound", 2, 2, 7, date(2015, 1, 1), date(2015, 1, 1)),
@@ -83,6 +85,29 @@ def test_date_coverage_goes_on_past_an_unreadable_fact(spark, tmp_path, caplog):
     assert "could not read gone" in caplog.text and "could not read damaged" in caplog.text
 
 
+def test_date_coverage_passes_on_failures_other_than_reading(spark):
+    failing = spark.range(1).selectExpr("int(raise_error('out of luck')) AS date_key", "1 AS row_count")
+    with pytest.raises(Exception, match="out of luck"):
+        check_date_coverage({"failing": lambda: failing}, frame(spark, "date_key int", [(20240101,)]))
+
+
+def test_the_stored_result_names_an_unreadable_fact(spark, awkward, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    refresh_warehouse(warehouse, awkward, RunOptions(validate=False))
+    # A made-up file that only pretends to be Parquet.
+    Path(warehouse.paths("fact_checkin")[0], "damaged.parquet").write_text("not a Parquet file")
+    with warehouse.log.run("validation") as run:
+        validate_warehouse(warehouse, awkward, run)
+    [(rule, notes)] = warehouse.log.validations().select("rule_name", "notes").dropna().collect()
+    assert rule == "date_range_coverage" and re.match("fact_checkin is unreadable: .*damaged.parquet", notes)
+
+
+def test_only_a_new_key_makes_a_double_posting(spark, tmp_path):
+    receipts = [{"doc_id": key, "total": total} for key, total in ((1, 5), (1, 5), (1, 5), (2, 5), (3, 70), (3, 70))]
+    found = queries.double_posting_check(spark, write_sources(tmp_path, {"gift_transactions": receipts}))
+    assert rows_of(found.where("row_count > 0")) == [("gift_transactions", 6, 1, 5, 3, 80)]
+
+
 def test_the_rules_find_damage_in_stored_tables_without_stopping_the_run(spark, awkward):
     warehouse = Warehouse(spark)
     refresh_warehouse(warehouse, awkward, RunOptions(validate=False))
