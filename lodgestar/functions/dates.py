@@ -29,6 +29,10 @@ class DateRange:
         """Whether a yyyymmdd key is in range."""
         return as_column(key).between(int(f"{self.first:%Y%m%d}"), int(f"{self.last:%Y%m%d}"))
 
+    def holds_month(self, month: ColumnOrName = "month_key") -> Column:
+        """Whether a yyyymm key has days in range."""
+        return as_column(month).between(int(f"{self.first:%Y%m}"), int(f"{self.last:%Y%m}"))
+
     def days(self) -> Column:
         """An array of all days in range."""
         return F.sequence(F.lit(self.first), F.lit(self.last))
@@ -45,6 +49,11 @@ def date_key(time: ColumnOrName) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def month_key(key: ColumnOrName = "date_key") -> Column:
+    """The month of a date key as the number yyyymm."""
+    return F.floor(as_column(key) / 100).cast("int")
+
+
 def key_year(key: ColumnOrName = "date_key") -> Column:
     return F.floor(as_column(key) / 10000).cast("int")
 

@@ -48,12 +48,12 @@ class Run:
         lines = [to_json({"entry_id": entry_id, **common, **entry}) + "\n" for entry_id, entry in numbered]
         return self._folder.create_text(f"entries/{self.run_id:010d}-{first:06d}.json", "".join(lines))
 
-    def count(self, table: str, processed: int, rejected: int = 0) -> None:
+    def count(self, table: str, processed: int, rejected: int = 0, waiting: int = 0) -> None:
         """Add a completed fact load to the totals that the run's end will log."""
         with self._lock:
             self.records_processed += processed
             self.records_rejected += rejected
-            self.notes.append(f"{table}: {processed} loaded, {rejected} rejected")
+            self.notes.append(f"{table}: {processed} loaded, {rejected} rejected, {waiting} waiting")
 
 
 class RunLog:

@@ -9,13 +9,14 @@ their own. The sketch only chooses the plan: the result is always that of the pl
 import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from itertools import pairwise
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.functions.columns import ColumnOrName
-from lodgestar.operators.sizes import few_ids, is_small, shuffle_partitions
+from lodgestar.operators.sizes import is_catalog_sized, is_small, shuffle_partitions
 
 FREQUENT_KEYS = 250
 SKETCH_SIZE = 750
@@ -25,6 +26,9 @@ SKETCH_MERGERS = 64
 HOT_PARTITION_SHARE = 0.25
 # A hot key is cut into this many pieces for each partition that it would fill, so they even out.
 SALTS_PER_PARTITION = 32
+# Wanted ids are summed up as about this many cells of neighbouring ids, and those as a few ranges.
+PRUNING_CELLS = 10_000
+PRUNING_RANGES = 16
 
 
 def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
@@ -77,31 +81,49 @@ def lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup_long_tail(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Inner join for keys of which a few cover nearly all rows, followed by a growing tail.
+def lookup_long_tail(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
+    """A join for keys of which a few cover nearly all rows, followed by a growing tail.
 
-    At most ``FREQUENT_KEYS`` rows of ``table`` are broadcast and only the tail is shuffled, at the
-    price of scanning ``rows`` once for each part.
+    A ``table`` of a catalog's size is broadcast whole. Of a larger one, at most ``FREQUENT_KEYS`` rows
+    are, and only the tail is shuffled, at the price of scanning ``rows`` once for each part.
     """
     keys = _join_keys(rows, table, on)
-    frequent = {} if is_small(table) else frequent_keys(rows, keys)
+    if is_catalog_sized(table):
+        return rows.join(F.broadcast(table), keys, how)
+    frequent = frequent_keys(rows, keys)
     if not frequent:
-        return rows.join(table, keys)
+        return rows.join(table, keys, how)
     is_frequent = _is_among(keys, frequent)
-    head = rows.where(is_frequent).join(F.broadcast(table.where(is_frequent)), keys)
-    tail = rows.where(~is_frequent).join(table, keys)
+    head = rows.where(is_frequent).join(F.broadcast(table.where(is_frequent)), keys, how)
+    tail = rows.where(~is_frequent).join(table, keys, how)
     return head.unionByName(tail)
 
 
-def prune_to_ids(table: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
-    """Drop the rows of ``table`` that a later join with the one-column ``ids`` cannot use.
+def prune_to_ids(table: DataFrame, id_sql: str, ids: DataFrame) -> DataFrame:
+    """Drop rows of ``table`` whose ``id_sql`` is none of the one-column ``ids``, by a filter in its scan.
 
-    When the ids are few enough to broadcast, which is counted here, this spares shuffling a large
-    table for the sake of a small delivery. Otherwise ``table`` is returned whole.
+    A few thousand ids are matched exactly. More are widened to that many cells of neighbouring ids,
+    which still prunes well where they cluster, as those of a delivery do. Ranges around the cells let
+    Parquet skip row groups. Nothing is broadcast, and some unwanted rows may stay.
     """
-    if is_small(table) or not few_ids(ids):
+    if is_small(table):
         return table
-    return table.join(F.broadcast(ids.toDF(id_column).distinct()), id_column, "left_semi")
+    ids, shifts = ids.toDF("id").where("id IS NOT NULL"), range(0, 64, 4)
+    counts = ids.selectExpr(*(f"approx_count_distinct(id >> {shift}, 0.2)" for shift in shifts)).first()
+    shift = next(shift for shift, count in zip(shifts, counts) if count <= PRUNING_CELLS)
+    cells = sorted(ids.agg(F.collect_set(F.shiftright("id", shift))).first()[0])
+    if not cells:
+        return table.where(F.lit(False))
+    widest = sorted(pairwise(cells), key=lambda gap: gap[0] - gap[1])[: PRUNING_RANGES - 1]
+    edges = [cells[0], *(cell for gap in sorted(widest) for cell in gap), cells[-1]]
+    ranges = [
+        f"({id_sql} >= {first << shift}L AND {id_sql} <= {(last + 1 << shift) - 1}L)"
+        for first, last in zip(edges[::2], edges[1::2])
+    ]
+    listed = ", ".join(f"{cell}L" for cell in cells)
+    return table.where(" OR ".join(ranges)).where(f"shiftright({id_sql}, {shift}) IN ({listed})")
 
 
 def _join_keys(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> list[str]:

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgestar.operators.joins import lookup
+from lodgestar.operators.joins import lookup, prune_to_ids
 from lodgestar.operators.sizes import few_ids, never_broadcast
-from lodgestar.session import materialize
+from lodgestar.session import materialize, spool
+
+COPIES_PER_LOT = 10_000
 
 
 def missing_ids(ids: DataFrame, stored_ids: DataFrame) -> DataFrame:
@@ -37,4 +39,29 @@ def without_stored(rows: DataFrame, id_column: str, stored_ids: DataFrame) -> Da
         return rows.join(F.broadcast(missing), id_column, "left_semi")
     # Copies of a row are equal in every column, so only the split that they were read from can
     # spread them. That stays the same when a task is retried.
+    rows = prune_to_ids(rows, id_column, missing)
     return lookup(rows, never_broadcast(missing), id_column, "left_semi", spread_by=F.spark_partition_id())
+
+
+def surplus_copies(rows: DataFrame, id_column: str, stored_ids: DataFrame) -> DataFrame:
+    """The copies that ``rows`` has beyond the stored ones, where rows with one id are equal in all else.
+
+    Blocks of 1,024 neighbouring ids are compared by count and checksum, and only those that differ id by id.
+    """
+    present = rows.selectExpr(f"{id_column} AS id", "1L AS copies")
+    both = present.union(stored_ids.toDF("id").selectExpr("id", "-1L"))
+    balances = both.groupBy(F.expr("id >> 10")).agg(F.sum("copies"), F.expr("try_sum(copies * hash(id))"))
+    differing = balances.toDF("block", "copies", "checksum").where("copies <> 0 OR NOT checksum <=> 0")
+    doubtful = prune_to_ids(both, "shiftright(id, 10)", spool(differing.select("block")))
+    wanted = doubtful.groupBy(F.col("id").alias(id_column)).agg(F.sum("copies").alias("_copies"))
+    wanted = spool(wanted.where("_copies > 0"))
+    single = prune_to_ids(rows, id_column, wanted.select(id_column)).dropDuplicates([id_column])
+    return repeat_rows(single.join(wanted, id_column), "_copies").select(rows.columns)
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says. Very many copies of one are made by many tasks."""
+    lots = rows.where(F.col(times) > 0).selectExpr("*", f"explode(sequence({times}, 1, -{COPIES_PER_LOT})) AS _left")
+    lots = lots.repartition(F.hash("_left", *rows.columns))
+    copies = lots.selectExpr("*", f"explode(sequence(1, least(_left, {COPIES_PER_LOT}))) AS _copy")
+    return copies.drop(times, "_left", "_copy")

@@ -28,7 +28,11 @@ def broadcast_catalog(catalog: DataFrame) -> DataFrame:
     Such lists don't grow with sales, and their keys are the most skewed of all. One that has grown
     past ``CATALOG_BYTES`` is left to a shuffle join, whose hot partitions Spark then splits.
     """
-    return F.broadcast(catalog) if estimated_bytes(catalog) <= CATALOG_BYTES else catalog
+    return F.broadcast(catalog) if is_catalog_sized(catalog) else catalog
+
+
+def is_catalog_sized(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= CATALOG_BYTES
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 
 from lodgestar.governance.run_log import Run
 from lodgestar.quality.warehouse_rules import validate_warehouse
-from lodgestar.session import concurrently
+from lodgestar.session import concurrently, temporary_spools
 from lodgestar.sources.systems import Sources
 from lodgestar.warehouse.dimensions import (
     CUSTOMER,
@@ -23,9 +23,10 @@ from lodgestar.warehouse.loads import (
     FACTS,
     GIFT_SALES,
     REVENUE,
+    Delivery,
     Fact,
     LoadResult,
-    load_fact,
+    member_sources,
     past_watermarks,
 )
 from lodgestar.warehouse.schemas import FACT_TABLES
@@ -69,7 +70,7 @@ def refresh_warehouse(warehouse: Warehouse, sources: Sources, options: RunOption
 
 
 def rebuild_hotel_stars(warehouse: Warehouse, sources: Sources) -> None:
-    """Replace the revenue and check-in facts and their dimensions. An existing calendar is kept."""
+    """Replace the revenue and check-in facts and their dimensions. A stored calendar stays as it is."""
     with warehouse.log.run("hotel stars rebuild") as run:
         _log_loads(run, _rebuild(warehouse, sources, (PROPERTY, CUSTOMER, PRODUCT), (REVENUE, CHECKINS)))
 
@@ -91,15 +92,22 @@ def _load(
     options: RunOptions,
     on_loaded: Callable[[list[LoadResult]], None],
 ) -> None:
-    def fact_step(fact: Fact) -> None:
-        on_loaded([load_fact(warehouse, sources, fact)])
-
-    on_loaded([LoadResult(state) for state in load_dimensions(warehouse, sources, dimensions)])
-    if options.facts_in_order:
-        for fact in facts:
-            fact_step(fact)
-    else:
-        concurrently(warehouse.spark, fact_step, facts)
+    def find(fact: Fact) -> Delivery:
+        return Delivery.find(warehouse, sources, fact, retry=not options.watermarks_only)
+
+    def fact_step(delivery: Delivery) -> None:
+        on_loaded([delivery.load(warehouse, sources)])
+
+    with temporary_spools(warehouse.spark):
+        deliveries = concurrently(warehouse.spark, find, facts)
+        members, is_whole_warehouse = member_sources(sources, deliveries), facts == FACTS
+        states = load_dimensions(warehouse, members, dimensions, extend_calendar=is_whole_warehouse)
+        on_loaded([LoadResult(state) for state in states])
+        if options.facts_in_order:
+            for delivery in deliveries:
+                fact_step(delivery)
+        else:
+            concurrently(warehouse.spark, fact_step, deliveries)
 
 
 def _rebuild(
@@ -114,7 +122,7 @@ def _rebuild(
     with warehouse.transaction() as draft:
         before = draft.snapshot()
         draft.truncate(*(dimension.table for dimension in dimensions))
-        draft.truncate(*(table for fact in facts for table in fact.tables))
+        draft.truncate(*(table for fact in facts for table in (fact.table, *fact.side_tables)))
         _load(draft, sources, dimensions, facts, options, results.extend)
         kept = [fact for fact in FACTS if fact not in facts and before.state(fact.table).total_rows_loaded]
         for dimension in dimensions:
@@ -141,7 +149,7 @@ def _log_loads(run: Run, results: Sequence[LoadResult]) -> None:
     for result in results:
         state = result.state
         if state.target_table in FACT_TABLES:
-            run.count(state.target_table, state.last_load_rows, result.rejected)
+            run.count(state.target_table, state.last_load_rows, result.rejected, result.waiting)
         entries.append(
             {
                 "source_table": state.source_table,

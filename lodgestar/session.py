@@ -52,6 +52,15 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def own_session(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A session with the settings of ``spark`` and some changes, which other jobs don't see."""
+    session = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    for key, value in (inherited | dict(changes)).items():
+        session.conf.set(key, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach and which outlives them all."""
     context = spark.sparkContext
@@ -71,7 +80,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for results that are read several times."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _TEMPORARY_SPOOLS.get()) is not None:
+        made.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
 
 
 def spool(rows: DataFrame) -> DataFrame:
@@ -84,7 +96,7 @@ def spool(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def temporary_spools(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Delete the spools that a block makes when it ends. Yields a ``spool`` for what must outlive it."""
+    """Delete what a block spools or materializes when it ends. Yields a ``spool`` for what must stay."""
     outer, made = _TEMPORARY_SPOOLS.get(), []
     token = _TEMPORARY_SPOOLS.set(made)
     try:

@@ -36,6 +36,10 @@ class Folder:
         """The last path segments of whatever matches a glob pattern."""
         return [match.getPath().getName() for match in self._matches(pattern)]
 
+    def file_sizes(self, pattern: str) -> list[int]:
+        """The bytes of each file that matches a glob pattern."""
+        return [match.getLen() for match in self._matches(pattern)]
+
     def highest_number(self, pattern: str) -> int:
         """The largest of the zero-padded numbers that matching file names start with; 0 without any."""
         matches = self._matches(pattern)
@@ -73,5 +77,5 @@ class Folder:
         return False
 
     def delete(self) -> None:
-        """Remove the folder with its content. Only for scratch folders that the running job made."""
+        """Remove the folder with its content. Only for folders that the running job made itself."""
         self._files.delete(self._hadoop_path(self.path), True)

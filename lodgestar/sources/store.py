@@ -10,7 +10,8 @@ import copy
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Literal, Self
@@ -31,6 +32,8 @@ WRITE_OPTIONS = {
     "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "true"},
 }
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _PUBLISHING = threading.Lock()
 
 
@@ -63,6 +66,9 @@ class TableStore:
         self.folder = Folder(spark, root or new_folder(spark, "tables"))
         self.root = self.folder.path
         self._draft: dict[str, TableEntry] | None = None
+        # Snapshots and transactions share these two with the store that they came from.
+        self._last_version = [0]
+        self._own_paths: set[str] = set()
 
     def __contains__(self, name: str) -> bool:
         return name in self._entries()
@@ -85,12 +91,26 @@ class TableStore:
 
         They can be deleted while no job is reading or writing the store.
         """
-        return [
-            f"{self.root}/{name}/{written}"
-            for name, entry in sorted(self._entries().items())
-            for written in self.folder.names(f"{name}/write=*")
-            if not any(folder.startswith(written) for folder in entry.folders)
-        ]
+        obsolete = []
+        for name, entry in sorted(self._entries().items()):
+            used = {*entry.folders, *(folder.partition("/")[0] for folder in entry.folders)}
+            for written in self.folder.names(f"{name}/write=*"):
+                parts = self.folder.names(f"{name}/{written}/*=*") if written in used else ()
+                folders = (written, *(f"{written}/{part}" for part in parts))
+                obsolete += [f"{self.root}/{name}/{folder}" for folder in folders if folder not in used]
+        return obsolete
+
+    def obsolete_manifests(self) -> list[str]:
+        """All manifests but the latest, oldest first, which is the order in which to delete them."""
+        return [f"{self.root}/_manifests/{name}" for name in self.folder.names("_manifests/*.json")[:-1]]
+
+    def free_own_obsolete(self) -> list[str]:
+        """Delete the obsolete folders that were written through this very object; return the others."""
+        obsolete = self.obsolete_paths()
+        own = {path for path in obsolete if {path, path.rpartition("/")[0]} & self._own_paths}
+        for path in own:
+            Folder(self.spark, path).delete()
+        return [path for path in obsolete if path not in own]
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now; later writes don't change the returned DataFrame."""
@@ -121,29 +141,39 @@ class TableStore:
         sort_by: Sequence[str] = (),
         file_format: str = "parquet",
         measures: Sequence[Column] = (),
+        aside: str | None = None,
     ) -> dict[str, Any]:
         """Store ``rows``, and return their ``row_count`` and ``measures``, taken during the write.
 
         ``replace_partitions`` swaps only the partitions in which ``rows`` has something to put.
+
+        ``aside`` names a struct column that is no part of the table. Rows without a partition value then
+        stay out of the table too, and their structs are returned as the DataFrame ``aside``, if any.
         """
         with self.transaction() as draft:
-            extends = name in draft and mode != "replace"
-            if extends and draft._entry(name).row_type().simpleString() != rows.schema.simpleString():
+            extends, schema = name in draft and mode != "replace", (rows.drop(aside) if aside else rows).schema
+            if extends and draft._entry(name).row_type().simpleString() != schema.simpleString():
                 raise ValueError(f"the new rows of {name} have other columns than the stored ones")
             written = Observation()
-            rows = rows.observe(written, F.count("*").alias("row_count"), *measures)
+            rows = rows.observe(written, F.count(partition_by if aside else "*").alias("row_count"), *measures)
             if sort_by:
                 rows = rows.sortWithinPartitions(*sort_by)
             folder = f"write=w{uuid.uuid4().hex}"
             path = f"{self.root}/{name}/{folder}"
             rows.write.save(path, file_format, partitionBy=partition_by, **WRITE_OPTIONS[file_format])
+            self._own_paths.add(path)
             figures = written.get
 
             if partition_by:
-                added = [f"{folder}/{part}" for part in self.folder.names(f"{name}/{folder}/*=*")]
+                parts = self.folder.names(f"{name}/{folder}/*=*")
+                if aside and (unplaced := f"{partition_by}={NULL_PARTITION}") in parts:
+                    parts.remove(unplaced)
+                    reader = self.spark.read.format(file_format).schema(rows.select(aside).schema)
+                    figures["aside"] = reader.load(f"{path}/{unplaced}").select(f"{aside}.*")
+                added = [f"{folder}/{part}" for part in parts]
             else:
                 added = [folder] if figures["row_count"] else []
-            entry = TableEntry(rows.schema.json(), file_format, added)
+            entry = TableEntry(schema.json(), file_format, added)
             draft._draft[name] = _extended(draft._entry(name), entry, mode) if extends else entry
         return figures
 
@@ -164,6 +194,20 @@ class TableStore:
             for name in filter(draft.__contains__, names):
                 draft._draft[name] = replace(draft._entry(name), folders=[], notes={})
 
+    def partitions(self, name: str) -> dict[str, list[str]]:
+        """A table's folders within the store, by their partition's value; that is empty without one."""
+        found = defaultdict(list)
+        for folder in self._entry(name).folders:
+            found[_partition_value(folder)].append(f"{name}/{folder}")
+        return dict(found)
+
+    def drop_partitions(self, name: str, values: Collection[str]) -> None:
+        """Take partitions out of a table. Their files stay where they are."""
+        with self.transaction() as draft:
+            entry = draft._entry(name)
+            kept = [folder for folder in entry.folders if _partition_value(folder) not in values]
+            draft._draft[name] = replace(entry, folders=kept)
+
     def annotate(self, name: str, **notes: Any) -> None:
         """Set notes of a table. Replacing the table clears them."""
         with self.transaction() as draft:
@@ -193,7 +237,14 @@ class TableStore:
         return f"{self.root}/{_manifest_name(version)}" if version else None
 
     def _version(self) -> int:
-        return self.folder.highest_number("_manifests/*.json")
+        """Manifests are listed once; from then on it takes a look at the next number to find a newer one."""
+        version = self._last_version[0]
+        if not self.folder.exists(_manifest_name(version)):
+            version = self.folder.highest_number("_manifests/*.json")
+        while self.folder.exists(_manifest_name(version + 1)):
+            version += 1
+        self._last_version[0] = version
+        return version
 
     def _manifest(self, version: int) -> dict[str, TableEntry]:
         tables = json.loads(self.folder.read_text(_manifest_name(version)))["tables"] if version else {}
@@ -224,11 +275,15 @@ def _manifest_name(version: int) -> str:
     return f"_manifests/{version:010d}.json"
 
 
+def _partition_value(folder: str) -> str:
+    return folder.partition("/")[2].partition("=")[2]
+
+
 def _extended(stored: TableEntry, written: TableEntry, mode: WriteMode) -> TableEntry:
     kept = stored.folders
     if mode == "replace_partitions":
-        replaced = {folder.partition("/")[2] for folder in written.folders}
-        kept = [folder for folder in kept if folder.partition("/")[2] not in replaced]
+        replaced = set(map(_partition_value, written.folders))
+        kept = [folder for folder in kept if _partition_value(folder) not in replaced]
     return replace(written, folders=kept + written.folders, notes=stored.notes)
 
 

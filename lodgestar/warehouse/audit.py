@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgestar.functions.money import money_sum
+from lodgestar.functions.money import TOTAL, cents_to_dollars, money_sum
+from lodgestar.operators.aggregates import union_all
 from lodgestar.warehouse.schemas import FACT_TABLES
 from lodgestar.warehouse.tables import Warehouse
 
@@ -36,6 +37,29 @@ def revenue_by_load(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def facts_by_load(warehouse: Warehouse) -> DataFrame:
+    """What each load added to each dated fact, per hotel: rows, distinct members and their amount."""
+    warehouse = warehouse.snapshot()
+    measured = {
+        "fact_revenue": ("customer_key", F.sum("line_total")),
+        "fact_checkin": ("customer_key", F.lit(None)),
+        "fact_payroll": ("employee_key", cents_to_dollars(F.sum("gross_pay"))),
+        "fact_gift_shop_sales": ("gift_product_key", F.sum("line_total")),
+    }
+    loads = union_all(
+        warehouse.read(table)
+        .groupBy(F.lit(table).alias("target_table"), "load_run", "property_key")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(member).alias("members"),
+            amount.cast(TOTAL).alias("amount"),
+        )
+        for table, (member, amount) in measured.items()
+    )
+    named = loads.join(warehouse.read("dim_property").select("property_key", "property_id"), "property_key")
+    return named.select("target_table", "load_run", "property_id", "row_count", "members", "amount")
+
+
 def latest_run_outcome(warehouse: Warehouse) -> DataFrame:
     """One row: what the latest run logged, beside the fact rows that a reader finds right now."""
     run_id = warehouse.log.latest_run_id()

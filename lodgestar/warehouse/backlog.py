@@ -1,68 +1,42 @@
-"""Finding the rows of an append-only source that a fact hasn't dealt with yet.
+"""Finding the rows of an append-only source that no load has seen yet.
 
-Rows above the id watermark are new. Below it, rows are missing if they arrived late, or before their
-bill or customer did. Comparing ids finds them, and they are kept in a backlog table along with a
-checksum of the source ids that were compared. While that checksum holds, nothing has arrived among
-those ids, so the next load compares only the backlog and what came since instead of all history.
+Every source row that a load sees ends up in a table: its fact, or a backlog or quarantine beside it. The
+load states of those tables hold their largest id and a checksum of all their ids. Rows above that id are
+new. If the source's other ids have that checksum, nothing has arrived among them, which a scan of one
+column shows without any shuffle. Only otherwise are ids compared.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Callable, Mapping
 
-from lodgestar.operators.missing import without_stored
-from lodgestar.session import spool
-from lodgestar.warehouse.tables import Warehouse
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lodgestar.operators.aggregates import union_all
+from lodgestar.warehouse.tables import Warehouse, id_checksum, is_first_of_source_row
 
-def backlog_table(table: str) -> str:
-    return f"{table}_backlog"
+Comparison = Callable[[DataFrame, str, DataFrame], DataFrame]
 
 
-def unloaded_rows(
-    warehouse: Warehouse,
-    table: str,
-    rows: DataFrame,
-    source_id: str,
-    stored_id: str,
-    quarantine: str | None = None,
-) -> DataFrame:
-    """The ``rows`` whose ``source_id`` is no ``stored_id`` of ``table`` or of its ``quarantine``.
+def unseen_rows(
+    warehouse: Warehouse, rows: DataFrame, source_id: str, stored_ids: Mapping[str, str], compare: Comparison
+) -> DataFrame | None:
+    """The ``rows`` that are in none of the tables; None if no load has seen any row yet.
 
-    Call this in the transaction that loads them, so that the backlog is published with that load.
+    ``stored_ids`` names each table's column for the ``source_id``. ``compare`` finds the late rows from
+    the old ones, their id column and the stored ids.
     """
-    tables = [table, quarantine] if quarantine else [table]
-    watermarks = {warehouse.state(name).last_load_max_id for name in tables} - {None}
+    states = [warehouse.state(table) for table in stored_ids]
+    watermarks = {state.last_load_max_id for state in states} - {None}
     if not watermarks:
-        return rows
-    watermark, last_check = max(watermarks), warehouse.notes(table).get("last_check", {})
+        return None
     row_id = F.col(source_id)
-    behind = rows.where(row_id <= watermark).agg(
-        F.min(row_id), F.max(row_id), _checksum(row_id, watermark), _checksum(row_id, last_check.get("up_to"))
+    old, new = rows.where(row_id <= max(watermarks)), rows.where(row_id > max(watermarks))
+    lowest, highest, checksum = old.agg(F.min(row_id), F.max(row_id), id_checksum(source_id, F.lit(True))).first()
+    if lowest is None or checksum == sum(state.id_checksum for state in states):
+        return new
+
+    tables = ((warehouse.read(table), column) for table, column in stored_ids.items())
+    seen = union_all(
+        table.where(is_first_of_source_row(table)).select(F.col(column).alias(source_id)) for table, column in tables
     )
-    lowest, highest, checksum, checksum_of_checked = behind.first()
-    if lowest is None:
-        return rows
-
-    stored = warehouse.read(table)
-    if checksum_of_checked is not None and checksum_of_checked == last_check["checksum"]:
-        rows = warehouse.read(backlog_table(table)).unionByName(rows.where(row_id > last_check["up_to"]))
-        stored = stored.where(F.col("load_run") > last_check["after_load"])
-    known = stored.select(stored_id)
-    if quarantine:
-        known = known.union(warehouse.read(quarantine).select(stored_id))
-    known = known.where(F.col(stored_id).between(lowest, highest))
-
-    missing = without_stored(rows.where(row_id <= watermark), source_id, known)
-    if lowest > last_check.get("lowest", lowest):
-        # A top-up or a micro-batch sees only part of history, so the last wider check stays in force.
-        missing = spool(missing)
-    else:
-        missing = warehouse.save(backlog_table(table), missing)
-        check = {"lowest": lowest, "up_to": watermark, "checksum": checksum}
-        warehouse.annotate(table, last_check=check | {"after_load": warehouse.state(table).load_count})
-    return rows.where(row_id > watermark).unionByName(missing)
-
-
-def _checksum(row_id: Column, up_to: int | None) -> Column:
-    """A digest of the ids up to a bound, whatever their order. Null without ids or on overflow."""
-    return F.try_sum(F.when(row_id <= F.lit(up_to), F.shiftright(F.xxhash64(row_id), 24)))
+    return new.unionByName(compare(old, source_id, seen.where(row_id.between(lowest, highest))))

@@ -14,6 +14,7 @@ from lodgestar.functions.money import round_to_cents
 from lodgestar.functions.text import or_default
 from lodgestar.operators.aggregates import first_per_key, last_per_key
 from lodgestar.operators.numbering import number_rows
+from lodgestar.operators.sizes import broadcast_catalog
 from lodgestar.session import concurrently
 from lodgestar.sources.systems import Sources
 from lodgestar.warehouse.tables import LoadState, Warehouse
@@ -147,7 +148,8 @@ def load_dimension(warehouse: Warehouse, sources: Sources, dimension: Dimension)
         if dimension.by_watermark:
             members = members.where(state.is_beyond(dimension.natural_key))
         elif state.total_rows_loaded:
-            members = members.join(draft.read(dimension.table), dimension.natural_key, "left_anti")
+            stored = broadcast_catalog(draft.read(dimension.table).select(dimension.natural_key))
+            members = members.join(stored, dimension.natural_key, "left_anti")
         keyed = number_rows(members, [dimension.natural_key], dimension.key, state.total_rows_loaded + 1)
         return draft.append_load(
             dimension.table,
@@ -158,10 +160,12 @@ def load_dimension(warehouse: Warehouse, sources: Sources, dimension: Dimension)
 
 
 def load_dimensions(
-    warehouse: Warehouse, sources: Sources, dimensions: Sequence[Dimension]
+    warehouse: Warehouse, sources: Sources, dimensions: Sequence[Dimension], extend_calendar: bool = True
 ) -> list[LoadState]:
-    """Bring the calendar and the given dimensions up to date, side by side and as one change."""
+    """Bring the given dimensions up to date, side by side and as one change. An empty calendar is filled."""
     with warehouse.transaction() as draft:
         loads = [partial(load_dimension, draft, sources, dimension) for dimension in dimensions]
-        states = concurrently(draft.spark, call, [*loads, partial(load_calendar, draft)])
+        if extend_calendar or not draft.state("dim_date").total_rows_loaded:
+            loads.append(partial(load_calendar, draft))
+        states = concurrently(draft.spark, call, loads)
     return [state for state in states if state]

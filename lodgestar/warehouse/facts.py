@@ -1,24 +1,42 @@
 """The hotel system's facts, as transformations from source rows and dimensions.
 
-A row whose hotel, customer, employee or bill is unknown is left out. Dates are not checked against
-the calendar: such rows load, and the date coverage rule reports them.
+A row whose hotel, customer, employee or bill is unknown is no fact yet: the ``resolve`` functions give
+it its source row in the column ``UNRESOLVED``, by which a load sets it aside for later. Dates are not
+checked against the calendar: such rows load, and the date coverage rule reports them.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.functions.dates import date_key
 from lodgestar.functions.money import line_total, sum_of_lines, whole_dollars
 from lodgestar.operators.joins import lookup, lookup_long_tail
 from lodgestar.operators.sizes import broadcast_catalog
+from lodgestar.warehouse.tables import UNRESOLVED
 
 CHECKIN = "checkin"
 CHECKOUT = "checkout"
 DEDUCTIONS = ("federal_tax", "state_tax", "social_security", "medicare")
+DIMENSION_KEYS = ("property_key", "customer_key", "employee_key", "product_key")
+
+
+def resolved_only(rows: DataFrame) -> DataFrame:
+    """The facts among the output of a ``resolve`` function. Spark then plans its joins as inner ones."""
+    return rows.where(_has_all_keys(rows)).drop(UNRESOLVED)
+
+
+def _has_all_keys(rows: DataFrame) -> Column:
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in DIMENSION_KEYS if column in rows.columns))
 
 
-def _with_property_key(rows: DataFrame, hotels: DataFrame) -> DataFrame:
-    return rows.join(broadcast_catalog(hotels.select("property_id", "property_key")), "property_id")
+def _unresolved(rows: DataFrame, source_columns: Sequence[str]) -> Column:
+    return F.when(~_has_all_keys(rows), F.struct(*source_columns)).alias(UNRESOLVED)
+
+
+def _with_property_key(rows: DataFrame, hotels: DataFrame, how: str = "inner") -> DataFrame:
+    return rows.join(broadcast_catalog(hotels.select("property_id", "property_key")), "property_id", how)
 
 
 def keyed_bills(bills: DataFrame, hotels: DataFrame, customers: DataFrame) -> DataFrame:
@@ -46,24 +64,26 @@ def bill_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def revenue_facts(
+def resolve_lines(
     lines: DataFrame, bills: DataFrame, hotels: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
     """One row per bill line.
 
     Hotel and customer keys are looked up on the bills, and descriptions give way to product keys,
-    before lines meet bills. The largest table is thus shuffled once, and without its text.
+    before lines meet bills. The largest table is thus shuffled once, and without its text: an
+    unresolved line has either its ``description`` or, in place of it, a ``product_key``.
     """
-    lines = lines.withColumnRenamed("id", "line_id")
+    keyed = lookup_long_tail(lines, products.select("description", "product_key"), "description", "left")
     joined = lookup(
-        lookup_long_tail(lines, products.select("description", "product_key"), "description"),
+        keyed.withColumn("description", F.expr("if(product_key IS NULL, description, NULL)")),
         keyed_bills(bills, hotels, customers),
         "transaction_id",
-        spread_by="line_id",
+        "left",
+        spread_by="id",
         keys_from=lines,
     )
     return joined.select(
-        "line_id",
+        F.col("id").alias("line_id"),
         "date_key",
         "property_key",
         "customer_key",
@@ -74,28 +94,31 @@ def revenue_facts(
         line_total().alias("line_total"),
         "payment_method",
         "transaction_date",
+        _unresolved(joined, keyed.columns),
     )
 
 
-def checkin_facts(events: DataFrame, hotels: DataFrame, customers: DataFrame) -> DataFrame:
+def resolve_checkins(events: DataFrame, hotels: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per check-in event; double scans count."""
-    checkins = events.where(F.col("event_code") == CHECKIN)
-    known = lookup(checkins, customers.select("customer_id", "customer_key"), "customer_id", spread_by="id")
-    return _with_property_key(known, hotels).select(
+    checkins, keys = events.where(F.col("event_code") == CHECKIN), customers.select("customer_id", "customer_key")
+    keyed = _with_property_key(lookup(checkins, keys, "customer_id", "left", spread_by="id"), hotels, "left")
+    return keyed.select(
         F.col("id").alias("event_id"),
         date_key("event_date").alias("date_key"),
         "property_key",
         "customer_key",
         "event_code",
         "event_date",
+        _unresolved(keyed, events.columns),
     )
 
 
-def payroll_facts(payroll: DataFrame, hotels: DataFrame, employees: DataFrame) -> DataFrame:
+def resolve_paychecks(payroll: DataFrame, hotels: DataFrame, employees: DataFrame) -> DataFrame:
     """One row per paycheck, under the hotel that paid it. Money stays in cents, widened for summing."""
-    known = lookup(payroll, employees.select("employee_id", "employee_key"), "employee_id", spread_by="id")
+    keys = employees.select("employee_id", "employee_key")
+    keyed = _with_property_key(lookup(payroll, keys, "employee_id", "left", spread_by="id"), hotels, "left")
     cents = {name: F.col(name).cast("bigint") for name in ("gross_pay", *DEDUCTIONS, "net_pay")}
-    return _with_property_key(known, hotels).select(
+    return keyed.select(
         F.col("id").alias("payroll_id"),
         date_key("pay_date").alias("date_key"),
         "property_key",
@@ -107,6 +130,7 @@ def payroll_facts(payroll: DataFrame, hotels: DataFrame, employees: DataFrame) -
         *[amount.alias(name) for name, amount in cents.items()],
         sum(cents[name] for name in DEDUCTIONS).alias("total_deductions"),
         "pay_date",
+        _unresolved(keyed, payroll.columns),
     )
 
 

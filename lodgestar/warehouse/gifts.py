@@ -8,6 +8,10 @@ from lodgestar.functions.money import line_total, round_to_cents
 from lodgestar.functions.text import or_default
 from lodgestar.operators.sizes import broadcast_catalog
 from lodgestar.warehouse.dimensions import current_documents
+from lodgestar.warehouse.tables import UNRESOLVED
+
+# Marks a sound receipt without items, which is neither a sale nor a reject.
+NO_ITEMS = "no_items"
 
 
 def shop_locations(shop_documents: DataFrame) -> DataFrame:
@@ -23,7 +27,7 @@ def receipt_total() -> Column:
 def resolved_items(
     receipts: DataFrame, shops: DataFrame, hotels: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """One row per item of a placeable receipt, and one per receipt that cannot be placed.
+    """One row per item of a placeable receipt, and one per receipt that is empty or cannot be placed.
 
     ``reason`` says why a row is rejected and is null for a sale. Tills name products instead of
     giving their ids; of products with the same name, the one with the highest id is meant.
@@ -42,23 +46,35 @@ def resolved_items(
         receipts.join(broadcast_catalog(places), "store_id", "left")
         .join(broadcast_catalog(hotels.select("property_id", "property_key")), "property_id", "left")
         .withColumn("reason", receipt_fault)
+        .withColumn("lost_items", F.expr("if(reason IS NULL, NULL, line_items)"))
     )
     own_number = F.col("pos") + 1
     item_no = F.coalesce("item_no", own_number) if "item_no" in receipts.columns else own_number
-    items = (
-        placed.selectExpr("*", "posexplode_outer(if(reason IS NULL, line_items, NULL)) AS (pos, item)")
-        .where("reason IS NOT NULL OR pos IS NOT NULL")
-        .withColumns({"item_no": item_no, "till_name": or_default("item.description")})
-    )
-    item_fault = F.when(F.isnull("gift_product_key"), "unknown_product")
+    items = placed.selectExpr("*", "posexplode_outer(if(reason IS NULL, line_items, NULL)) AS (pos, item)")
+    items = items.withColumns({"item_no": item_no, "till_name": or_default("item.description")})
+    item_fault = F.when(F.isnull("pos"), NO_ITEMS).when(F.isnull("gift_product_key"), "unknown_product")
     named = items.join(broadcast_catalog(by_name), "till_name", "left")
     return named.withColumn("reason", F.coalesce("reason", item_fault))
 
 
 def gift_sale_facts(items: DataFrame) -> DataFrame:
     """The sales among ``resolved_items``, with defaults for missing fields. Returns aren't netted."""
+    return sales_and_rejects(items.where("reason IS NULL")).drop(UNRESOLVED)
+
+
+def sales_and_rejects(items: DataFrame) -> DataFrame:
+    """``resolved_items`` as sales; one that is none has its row for the quarantine in ``UNRESOLVED``.
+
+    Sales plus ``items_lost`` add up to all source items.
+    """
     price, quantity = round_to_cents("item.amount_per"), F.coalesce("item.quantity", F.lit(1))
-    return items.where("reason IS NULL").select(
+    reject = f"""struct(
+        doc_id, store_id, reason, item_no, item.description AS description,
+        if(item_no IS NULL, coalesce(array_size(lost_items), 0), 1) AS items_lost,
+        struct(id, sold_at, payment, if(item_no IS NULL, lost_items, array(item)) AS line_items) AS receipt,
+        {"is_retry IS TRUE" if "is_retry" in items.columns else "false"} AS is_retry
+    )"""
+    return items.select(
         date_key("sold_at").alias("date_key"),
         "property_key",
         "shop_key",
@@ -72,27 +88,15 @@ def gift_sale_facts(items: DataFrame) -> DataFrame:
         "doc_id",
         "item_no",
         "sold_at",
-    )
-
-
-def gift_rejects(items: DataFrame) -> DataFrame:
-    """The rejects among ``resolved_items``. Sales plus ``items_lost`` add up to all source items."""
-    return items.where("reason IS NOT NULL").selectExpr(
-        "doc_id",
-        "store_id",
-        "reason",
-        "item_no",
-        "item.description",
-        "if(item_no IS NULL, coalesce(array_size(line_items), 0), 1) AS items_lost",
-        """struct(
-               id, sold_at, payment, if(item_no IS NULL, line_items, array(item)) AS line_items
-           ) AS receipt""",
+        F.expr(f"if(reason IS NULL, NULL, {reject}) AS {UNRESOLVED}"),
     )
 
 
 def quarantined_receipts(rejects: DataFrame) -> DataFrame:
     """Rejects as receipts again, for another try. A single item keeps its ``item_no``."""
-    return rejects.select("doc_id", "store_id", "item_no", "receipt.*")
+    return rejects.selectExpr(
+        "doc_id", "store_id", "item_no", "receipt.*", "true AS is_retry", "reason AS last_reason"
+    )
 
 
 def reject_counts(rejects: DataFrame) -> dict[str, int]:

@@ -1,22 +1,31 @@
 """Incremental fact loads: each source row is stored exactly once, however late it arrives.
 
-Rows past a table's watermarks are certainly new and go straight in. A watermark alone would lose
-rows that arrive late, or before their bill or customer does, so the ids of the rows behind it are
-compared with the stored ones. Only what is missing goes through the joins.
+A load takes the rows that no earlier one has seen, and those that wait in the backlog for their bill,
+hotel, customer or employee. It reads only the bills and customers that they name, so its shuffles
+follow the size of the delivery and not that of the history. One pass over the joins writes the facts
+and sets aside what must go on waiting.
 """
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from operator import call
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from lodgestar.functions.dates import month_key
 from lodgestar.operators.aggregates import union_all
-from lodgestar.operators.joins import prune_to_ids
-from lodgestar.session import concurrently
+from lodgestar.operators.joins import lookup_long_tail, prune_to_ids
+from lodgestar.operators.missing import surplus_copies, without_stored
+from lodgestar.operators.sizes import estimated_bytes, is_small
+from lodgestar.session import concurrently, spool, temporary_spools
+from lodgestar.sources.store import ConcurrentWriteError
 from lodgestar.sources.systems import Sources
 from lodgestar.warehouse import facts, gifts
-from lodgestar.warehouse.backlog import backlog_table, unloaded_rows
+from lodgestar.warehouse.backlog import unseen_rows
 from lodgestar.warehouse.dimensions import (
     AMENITY,
     CUSTOMER,
@@ -28,18 +37,22 @@ from lodgestar.warehouse.dimensions import (
     Dimension,
     load_dimensions,
 )
-from lodgestar.warehouse.schemas import GIFT_REJECTS
+from lodgestar.warehouse.schemas import EMPTY_RECEIPTS, GIFT_REJECTS
 from lodgestar.warehouse.tables import LoadState, Warehouse
 
 logger = logging.getLogger(__name__)
 
+# Up to this size a load is gathered by month first; otherwise each task writes a file for every month.
+GATHERED_BYTES = 4 * 2**30
+
 
 @dataclass(frozen=True)
 class LoadResult:
-    """A table's state after a load, and how many receipts or items that load rejected."""
+    """A table's state after a load, the receipts or items that it rejected, and the size of its backlog."""
 
     state: LoadState
     rejected: int = 0
+    waiting: int = 0
 
 
 @dataclass(frozen=True)
@@ -59,27 +72,56 @@ class Fact:
     source_filter: str = "true"
 
     @property
-    def tables(self) -> tuple[str, ...]:
-        """The fact's table, and those for the rows that it couldn't take."""
-        return self.table, backlog_table(self.table)
+    def side_tables(self) -> tuple[str, ...]:
+        """The tables for the source rows that the fact couldn't take."""
+        return (f"{self.table}_backlog",)
 
     def is_new(self, state: LoadState) -> Column:
         """Whether a source row lies past the watermarks."""
         return state.is_beyond("id", self.time_column)
 
-    def load(self, warehouse: Warehouse, sources: Sources) -> LoadResult:
-        return self._append(warehouse, self._built(warehouse, self._pending(warehouse, sources)))
+    def pending(self, warehouse: Warehouse, sources: Sources, retry: bool) -> DataFrame | None:
+        """The unseen source rows, and with ``retry`` the waiting ones. None stands for a first, full load."""
+        [backlog] = self.side_tables
+        stored_ids = {self.table: self.id_column, backlog: "id"}
+        unseen = unseen_rows(warehouse, self._source_rows(sources), "id", stored_ids, without_stored)
+        if unseen is None:
+            return None
+        return spool(unseen.unionByName(warehouse.read(backlog).drop("load_run")) if retry else unseen)
+
+    def load(self, warehouse: Warehouse, sources: Sources, pending: DataFrame | None, retry: bool) -> LoadResult:
+        rows = self.resolve(warehouse, sources, pending)
+        if estimated_bytes(self._source_rows(sources, pending)) <= GATHERED_BYTES:
+            rows = rows.withColumn("month_key", month_key()).hint("rebalance", "month_key")
+        state, unresolved = warehouse.append_resolved(
+            self.table, self.source_table, rows, self.id_column, self.time_column
+        )
+        if retry:
+            warehouse.truncate(*self.side_tables)
+        return LoadResult(state, self.set_aside(warehouse, unresolved) if unresolved else 0)
+
+    def resolve(self, warehouse: Warehouse, sources: Sources, pending: DataFrame | None = None) -> DataFrame:
+        """The pending rows, or all, with the keys of the stored dimensions or else marked unresolved."""
+        return self.build(self._source_rows(sources, pending), *self._dimensions(warehouse, pending))
 
-    def _pending(self, warehouse: Warehouse, sources: Sources) -> DataFrame:
-        rows = sources[self.source_table].where(self.source_filter)
-        return unloaded_rows(warehouse, self.table, rows, "id", self.id_column)
+    def set_aside(self, warehouse: Warehouse, unresolved: DataFrame) -> int:
+        """Append unresolved rows to the side tables, and return how many of them are new rejects."""
+        warehouse.append_load(*self.side_tables, self.source_table, unresolved, "id")
+        return 0
 
-    def _built(self, warehouse: Warehouse, *source_rows: DataFrame) -> DataFrame:
-        return self.build(*source_rows, *(warehouse.read(dimension.table) for dimension in self.dimensions))
+    def _source_rows(self, sources: Sources, pending: DataFrame | None = None) -> DataFrame:
+        return sources[self.source_table].where(self.source_filter) if pending is None else pending
 
-    def _append(self, warehouse: Warehouse, rows: DataFrame) -> LoadResult:
-        state = warehouse.append_load(self.table, self.source_table, rows, self.id_column, self.time_column)
-        return LoadResult(state)
+    def _dimensions(self, warehouse: Warehouse, named_by: DataFrame | None) -> list[DataFrame]:
+        """The stored dimensions; of those that grow, only the members that a delivery names."""
+
+        def members(dimension: Dimension) -> DataFrame:
+            stored, key = warehouse.read(dimension.table), dimension.natural_key
+            if named_by is None or dimension not in (CUSTOMER, EMPLOYEE):
+                return stored
+            return prune_to_ids(stored, key, named_by.select(key))
+
+        return [members(dimension) for dimension in self.dimensions]
 
 
 class RevenueFact(Fact):
@@ -88,59 +130,85 @@ class RevenueFact(Fact):
     def is_new(self, state: LoadState) -> Column:
         return state.is_beyond("id")
 
-    def load(self, warehouse: Warehouse, sources: Sources) -> LoadResult:
-        lines, bills = self._pending(warehouse, sources), sources["transact"]
-        if warehouse.state(self.table).total_rows_loaded:
-            bills = prune_to_ids(bills, "id", lines.select("transaction_id"))
-        return self._append(warehouse, self._built(warehouse, lines, bills))
+    def resolve(self, warehouse: Warehouse, sources: Sources, pending: DataFrame | None = None) -> DataFrame:
+        bills = sources["transact"]
+        if pending is None:
+            return self.build(self._source_rows(sources), bills, *self._dimensions(warehouse, None))
+        if not is_small(bills):
+            bills = spool(prune_to_ids(bills, "id", pending.select("transaction_id")))
+        return self.build(pending, bills, *self._dimensions(warehouse, bills))
+
+    def set_aside(self, warehouse: Warehouse, unresolved: DataFrame) -> int:
+        products = warehouse.read(PRODUCT.table).selectExpr("product_key", "description AS product")
+        lines = lookup_long_tail(unresolved, products, "product_key", "left")
+        return super().set_aside(warehouse, lines.withColumn("description", F.coalesce("description", "product")))
 
 
 class GiftSalesFact(Fact):
     """A receipt gives many rows, each of which goes either to the fact or to its quarantine.
 
-    Copies of a document that one load sees are all stored. A copy of one stored earlier is not.
-    Quarantined rows are tried again whenever shops, hotels or products have been added.
+    A document is stored as often as the sources have held it, whichever load sees the further copies.
+    The quarantine is tried again only if a new shop, hotel or product helps one of its rows, and no
+    row is counted as a reject twice.
     """
 
     @property
-    def tables(self) -> tuple[str, ...]:
-        return *super().tables, GIFT_REJECTS
+    def side_tables(self) -> tuple[str, ...]:
+        return GIFT_REJECTS, EMPTY_RECEIPTS
 
     def is_new(self, state: LoadState) -> Column:
         return state.is_beyond(self.id_column, self.time_column)
 
-    def load(self, warehouse: Warehouse, sources: Sources) -> LoadResult:
-        receipts = unloaded_rows(
-            warehouse, self.table, sources[self.source_table], "doc_id", self.id_column, GIFT_REJECTS
-        )
+    def pending(self, warehouse: Warehouse, sources: Sources, retry: bool) -> DataFrame | None:
+        stored_ids = dict.fromkeys((self.table, *self.side_tables), self.id_column)
+        unseen = unseen_rows(warehouse, self._source_rows(sources), self.id_column, stored_ids, surplus_copies)
+        return None if unseen is None else spool(unseen)
+
+    def load(self, warehouse: Warehouse, sources: Sources, pending: DataFrame | None, retry: bool) -> LoadResult:
         members = [warehouse.state(dimension.table).total_rows_loaded for dimension in self.dimensions]
-        if warehouse.notes(self.table).get("members", members) != members:
-            receipts = union_all([receipts, gifts.quarantined_receipts(warehouse.read(GIFT_REJECTS))])
-            warehouse.truncate(GIFT_REJECTS)
-
-        items = self._built(warehouse, receipts)
-        appends = [
-            (self.table, self.source_table, gifts.gift_sale_facts(items), self.id_column, self.time_column),
-            (GIFT_REJECTS, self.source_table, gifts.gift_rejects(items), self.id_column),
-        ]
-        sales, rejects = concurrently(warehouse.spark, lambda append: warehouse.append_load(*append), appends)
+        if pending is not None and warehouse.notes(self.table).get("members") != members:
+            waiting = gifts.quarantined_receipts(warehouse.read(GIFT_REJECTS))
+            tried = gifts.resolved_items(waiting, *self._dimensions(warehouse, None))
+            if not tried.where("reason IS DISTINCT FROM last_reason").isEmpty():
+                pending = union_all([pending, waiting])
+                warehouse.truncate(GIFT_REJECTS)
+        result = super().load(warehouse, sources, pending, retry=False)
         warehouse.annotate(self.table, members=members)
-        return LoadResult(sales, rejects.last_load_rows)
+        return result
+
+    def resolve(self, warehouse: Warehouse, sources: Sources, pending: DataFrame | None = None) -> DataFrame:
+        return gifts.sales_and_rejects(super().resolve(warehouse, sources, pending))
+
+    def set_aside(self, warehouse: Warehouse, unresolved: DataFrame) -> int:
+        is_empty = F.col("reason") == gifts.NO_ITEMS
+        steps = [
+            partial(warehouse.append_load, table, self.source_table, unresolved.where(belongs), self.id_column)
+            for table, belongs in ((GIFT_REJECTS, ~is_empty), (EMPTY_RECEIPTS, is_empty))
+        ]
+        return concurrently(warehouse.spark, call, [unresolved.where(~is_empty & ~F.col("is_retry")).count, *steps])[0]
 
 
 class BridgeFact(Fact):
     """A bridge has no watermark: every load inserts the pairs of keys that are missing."""
 
-    def load(self, warehouse: Warehouse, sources: Sources) -> LoadResult:
-        pairs = self._built(warehouse, sources[self.source_table])
-        return self._append(warehouse, pairs.join(warehouse.read(self.table), pairs.columns, "left_anti"))
+    @property
+    def side_tables(self) -> tuple[str, ...]:
+        return ()
+
+    def pending(self, warehouse: Warehouse, sources: Sources, retry: bool) -> None:
+        return None
+
+    def load(self, warehouse: Warehouse, sources: Sources, pending: DataFrame | None, retry: bool) -> LoadResult:
+        pairs = self.resolve(warehouse, sources)
+        missing = pairs.join(warehouse.read(self.table), pairs.columns, "left_anti")
+        return LoadResult(warehouse.append_load(self.table, self.source_table, missing))
 
 
 REVENUE = RevenueFact(
     "fact_revenue",
     "transaction_line",
     (PROPERTY, CUSTOMER, PRODUCT),
-    facts.revenue_facts,
+    facts.resolve_lines,
     id_column="line_id",
     time_column="transaction_date",
 )
@@ -148,7 +216,7 @@ CHECKINS = Fact(
     "fact_checkin",
     "hotel_event",
     (PROPERTY, CUSTOMER),
-    facts.checkin_facts,
+    facts.resolve_checkins,
     id_column="event_id",
     time_column="event_date",
     source_filter=f"event_code = '{facts.CHECKIN}'",
@@ -165,7 +233,7 @@ PAYROLL = Fact(
     "fact_payroll",
     "payroll",
     (PROPERTY, EMPLOYEE),
-    facts.payroll_facts,
+    facts.resolve_paychecks,
     id_column="payroll_id",
     time_column="pay_date",
 )
@@ -173,18 +241,55 @@ AMENITIES = BridgeFact("fact_property_amenity", "hotel_property", (PROPERTY, AME
 FACTS = (REVENUE, CHECKINS, GIFT_SALES, PAYROLL, AMENITIES)
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """The rows that a fact has to deal with, as found while its tables were in the given ``states``."""
+
+    fact: Fact
+    pending: DataFrame | None
+    retry: bool
+    states: list[LoadState]
+
+    @classmethod
+    def find(cls, warehouse: Warehouse, sources: Sources, fact: Fact, retry: bool = True) -> Self:
+        """Without ``retry``, rows in the backlog are left for a later load."""
+        stored = warehouse.snapshot()
+        return cls(fact, fact.pending(stored, sources, retry), retry, _states(stored, fact))
+
+    def load(self, warehouse: Warehouse, sources: Sources) -> LoadResult:
+        """Rows, backlog, rejects and load state are published together."""
+        with warehouse.transaction() as draft:
+            if _states(draft, self.fact) != self.states:
+                raise ConcurrentWriteError(f"another job changed {self.fact.table} in the meantime")
+            result = self.fact.load(draft, sources, self.pending, self.retry)
+            waiting = draft.state(f"{self.fact.table}_backlog").total_rows_loaded
+        loaded = result.state.last_load_rows
+        logger.info("%s: %d rows loaded, %d rejected, %d waiting", self.fact.table, loaded, result.rejected, waiting)
+        return replace(result, waiting=waiting)
+
+
+def _states(warehouse: Warehouse, fact: Fact) -> list[LoadState]:
+    return [warehouse.state(table) for table in (fact.table, *fact.side_tables)]
+
+
 def load_fact(warehouse: Warehouse, sources: Sources, fact: Fact) -> LoadResult:
-    """Append the rows that a fact lacks. Rows, rejects and load state are published together."""
-    with warehouse.transaction() as draft:
-        result = fact.load(draft, sources)
-    logger.info("%s: %d rows loaded, %d rejected", fact.table, result.state.last_load_rows, result.rejected)
-    return result
+    """Append the rows that a fact lacks, under the dimensions as they are."""
+    with temporary_spools(warehouse.spark):
+        return Delivery.find(warehouse, sources, fact).load(warehouse, sources)
 
 
-def load_star(warehouse: Warehouse, sources: Sources, fact: Fact) -> LoadResult:
+def load_star(warehouse: Warehouse, sources: Sources, fact: Fact, retry: bool = True) -> LoadResult:
     """Bring one fact up to date, after the dimensions that it needs."""
-    load_dimensions(warehouse, sources, fact.dimensions)
-    return load_fact(warehouse, sources, fact)
+    with temporary_spools(warehouse.spark):
+        delivery = Delivery.find(warehouse, sources, fact, retry)
+        load_dimensions(warehouse, member_sources(sources, [delivery]), fact.dimensions)
+        return delivery.load(warehouse, sources)
+
+
+def member_sources(sources: Sources, deliveries: Sequence[Delivery]) -> Sources:
+    """The sources in which to look for new dimension members: only pending lines can name new products."""
+    lines = next((delivery.pending for delivery in deliveries if delivery.fact is REVENUE), None)
+    return sources if lines is None else sources.replacing(transaction_line=lines)
 
 
 def past_watermarks(warehouse: Warehouse, sources: Sources) -> Sources:

@@ -6,7 +6,18 @@ is how a later load knows what is already stored.
 
 from pyspark.sql.types import BooleanType, DecimalType, StructField, StructType
 
-from lodgestar.sources.schemas import BIGINT, DATE, DECIMAL, INT, LINE_ITEMS, PAYMENT, TEXT, TIME, record
+from lodgestar.sources.schemas import (
+    BIGINT,
+    DATE,
+    DECIMAL,
+    INT,
+    LINE_ITEMS,
+    PAYMENT,
+    SCHEMAS,
+    TEXT,
+    TIME,
+    record,
+)
 
 LINE_TOTAL = DecimalType(21, 2)
 
@@ -137,7 +148,12 @@ FACT_TABLES = DATED_FACT_TABLES | {"fact_property_amenity": record(property_key=
 STAR_TABLES = DIMENSION_TABLES | FACT_TABLES
 
 GIFT_REJECTS = "gift_rejects"
+EMPTY_RECEIPTS = "gift_empty_receipts"
 LOADED_TABLES = STAR_TABLES | {
+    "fact_revenue_backlog": SCHEMAS["transaction_line"].toNullable(),
+    "fact_checkin_backlog": SCHEMAS["hotel_event"].toNullable(),
+    "fact_payroll_backlog": SCHEMAS["payroll"].toNullable(),
+    EMPTY_RECEIPTS: record(doc_id=BIGINT),
     GIFT_REJECTS: record(
         doc_id=BIGINT,
         store_id=BIGINT,
@@ -146,7 +162,7 @@ LOADED_TABLES = STAR_TABLES | {
         description=TEXT,
         items_lost=INT,
         receipt=record(id=BIGINT, sold_at=TIME, payment=PAYMENT, line_items=LINE_ITEMS),
-    )
+    ),
 }
 
 LOAD_STATE = record(
@@ -162,6 +178,6 @@ LOAD_STATE = record(
 
 
 def stored_schema(table: str) -> StructType:
-    """A table's columns, then the number of the load that added a row and a fact's partition year."""
-    added = ("load_run", "year") if table in DATED_FACT_TABLES else ("load_run",)
+    """A table's columns, then the number of the load that added a row and a fact's partition month."""
+    added = ("load_run", "month_key") if table in DATED_FACT_TABLES else ("load_run",)
     return StructType([*LOADED_TABLES[table], *(StructField(name, INT) for name in added)])

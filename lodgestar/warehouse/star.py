@@ -5,12 +5,14 @@ below. Reports sum the measures and never count rows.
 """
 
 from abc import ABC, abstractmethod
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.functions.dates import DateRange
 from lodgestar.functions.money import money_sum, whole_dollars
+from lodgestar.operators.joins import prune_to_ids
 from lodgestar.session import concurrently, materialize
 from lodgestar.sources.systems import Sources
 from lodgestar.warehouse import facts, gifts
@@ -25,6 +27,9 @@ from lodgestar.warehouse.dimensions import (
 )
 from lodgestar.warehouse.tables import Warehouse
 
+# For a shorter period it pays to look up its bills first, and to sum only their lines.
+NARROW_PERIOD = timedelta(days=366)
+
 
 class Star(ABC):
     """Dimensions, and facts with ``date_key`` and ``property_key``. No ``period`` means any date."""
@@ -83,21 +88,24 @@ class SourceStar(Star):
         return members.withColumn(dimension.key, F.col(dimension.natural_key))
 
     def billed_revenue(self, period: DateRange | None = None) -> DataFrame:
-        bills = self._dated("transact", "transaction_date", period)
+        bills, lines = self._dated("transact", "transaction_date", period), self.sources["transaction_line"]
+        if period and period.last - period.first < NARROW_PERIOD:
+            lines = prune_to_ids(lines, "transaction_id", bills.select("id"))
         bills = facts.keyed_bills(bills, self.dimension(PROPERTY), self.dimension(CUSTOMER))
-        return bills.join(facts.bill_totals(self.sources["transaction_line"]), "transaction_id")
+        return bills.join(facts.bill_totals(lines), "transaction_id")
 
     def bill_count(self) -> Column:
         return F.count("*")
 
     def checkins(self, period: DateRange | None = None) -> DataFrame:
         events = self._dated("hotel_event", "event_date", period)
-        checkins = facts.checkin_facts(events, self.dimension(PROPERTY), self.dimension(CUSTOMER))
-        return checkins.selectExpr("*", "1L AS checkins")
+        checkins = facts.resolve_checkins(events, self.dimension(PROPERTY), self.dimension(CUSTOMER))
+        return facts.resolved_only(checkins).selectExpr("*", "1L AS checkins")
 
     def payroll(self, period: DateRange | None = None) -> DataFrame:
         paychecks = self._dated("payroll", "pay_date", period)
-        return facts.payroll_facts(paychecks, self.dimension(PROPERTY), self.dimension(EMPLOYEE))
+        keyed = facts.resolve_paychecks(paychecks, self.dimension(PROPERTY), self.dimension(EMPLOYEE))
+        return facts.resolved_only(keyed)
 
     def gift_sales(self, period: DateRange | None = None) -> DataFrame:
         receipts = self._dated("gift_transactions", "sold_at", period)
@@ -114,7 +122,7 @@ class SourceStar(Star):
 
 
 class StoredStar(Star):
-    """The star read from a loaded warehouse. A period prunes year folders and row groups."""
+    """The star read from a loaded warehouse. A period prunes month folders and row groups."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse.snapshot()
@@ -141,8 +149,8 @@ class StoredStar(Star):
     def _fact(self, table: str, period: DateRange | None) -> DataFrame:
         rows = self.warehouse.read(table)
         if period:
-            rows = rows.where(F.col("year").between(period.first.year, period.last.year) & period.holds_key())
-        return rows.drop("load_run", "year")
+            rows = rows.where(period.holds_month() & period.holds_key())
+        return rows.drop("load_run", "month_key")
 
 
 class DailyStar(StoredStar):

@@ -1,7 +1,7 @@
 """The stored warehouse and the load state of its tables."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from typing import Any
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from lodgestar.functions.dates import key_year
+from lodgestar.functions.dates import month_key
 from lodgestar.governance.run_log import RunLog, utc_now
 from lodgestar.operators.aggregates import union_all
 from lodgestar.sources.literals import no_rows
@@ -17,10 +17,12 @@ from lodgestar.sources.schemas import TEXT, TIME, record
 from lodgestar.sources.store import TableStore
 from lodgestar.warehouse.schemas import DATED_FACT_TABLES, LOAD_STATE, LOADED_TABLES, stored_schema
 
+UNRESOLVED = "unresolved"
+
 
 @dataclass(frozen=True)
 class LoadState:
-    """How far a table has been loaded. The watermarks are the largest id and source time stored."""
+    """How far a table has been loaded: the largest id and source time stored, and a digest of all ids."""
 
     target_table: str
     source_table: str | None = None
@@ -30,6 +32,7 @@ class LoadState:
     total_rows_loaded: int = 0
     last_load_max_id: int | None = None
     last_load_max_date: datetime | None = None
+    id_checksum: int = 0
 
     def is_beyond(self, id_column: str, time_column: str | None = None) -> Column:
         """Whether a source row lies past a watermark, in which case it cannot have been stored yet."""
@@ -72,18 +75,33 @@ class Warehouse(TableStore):
         """Append ``rows`` and upsert the table's load state, both in one step.
 
         Rows are stamped with ``load_run``, the number of the table's load that added them. Dated
-        facts are partitioned by year and sorted by day within each file, so a date range skips
+        facts are partitioned by month and sorted by day within each file, so a date range skips
         folders and row groups. A load without rows keeps the watermarks that it found.
         """
+        return self.append_resolved(table, source_table, rows, id_column, time_column)[0]
+
+    def append_resolved(
+        self,
+        table: str,
+        source_table: str,
+        rows: DataFrame,
+        id_column: str | None = None,
+        time_column: str | None = None,
+    ) -> tuple[LoadState, DataFrame | None]:
+        """``append_load``, except for the rows of a dated fact that carry a struct in ``UNRESOLVED``.
+
+        Those structs, if there are any, are returned beside the state. One pass yields both.
+        """
         with self.transaction() as draft:
-            before = draft.state(table)
+            before, schema = draft.state(table), stored_schema(table)
+            aside = UNRESOLVED if UNRESOLVED in rows.columns else None
+            resolved = F.isnull(aside) if aside else F.lit(True)
             rows = rows.withColumn("load_run", F.lit(before.load_count + 1))
             if table in DATED_FACT_TABLES:
-                rows = rows.withColumn("year", key_year())
-            rows = rows.to(stored_schema(table))
-            measures = [F.max(id_column).alias("max_id")] if id_column else []
-            measures += [F.max(time_column).cast(TIME).alias("max_date")] if time_column else []
-            written = draft.write(table, rows, "append", measures=measures, **_layout(table))
+                rows = rows.withColumn("month_key", F.when(resolved, F.zeroifnull(month_key())))
+            rows = rows.to(schema.add(rows.schema[aside]) if aside else schema)
+            measures = _measures(rows, id_column, time_column, resolved)
+            written = draft.write(table, rows, "append", measures=measures, aside=aside, **layout(table))
             after = LoadState(
                 target_table=table,
                 source_table=source_table,
@@ -91,27 +109,30 @@ class Warehouse(TableStore):
                 last_load_date=utc_now(),
                 last_load_rows=written["row_count"],
                 total_rows_loaded=before.total_rows_loaded + written["row_count"],
-                last_load_max_id=_highest(before.last_load_max_id, written.get("max_id")),
-                last_load_max_date=_highest(before.last_load_max_date, written.get("max_date")),
+                last_load_max_id=_highest(before.last_load_max_id, written.get("last_load_max_id")),
+                last_load_max_date=_highest(before.last_load_max_date, written.get("last_load_max_date")),
+                id_checksum=before.id_checksum + written.get("id_checksum", 0),
             )
             draft.annotate(table, load=asdict(after))
-        return after
+        return after, written.get("aside")
+
+    def restate(self, table: str, id_column: str, time_column: str) -> None:
+        """Make a fact's row count, watermarks and checksum those of the rows that it now holds."""
+        with self.transaction() as draft:
+            rows = draft.read(table)
+            measures = _measures(rows, id_column, time_column, F.lit(True))
+            measured = rows.agg(F.count("*").alias("total_rows_loaded"), *measures).first().asDict()
+            draft.annotate(table, load=asdict(replace(draft.state(table), **measured)))
 
     def rewrite(self, table: str, rows: DataFrame) -> None:
         """Replace a table by another version of the same rows, keeping its load state."""
         with self.transaction() as draft:
             state, notes = draft.state(table), draft.notes(table)
-            written = draft.write(table, rows, **_layout(table))
+            written = draft.write(table, rows, **layout(table))
             if written["row_count"] != state.total_rows_loaded:
                 raise ValueError(f"a rewrite of {table} must keep its {state.total_rows_loaded} rows")
             draft.annotate(table, **notes)
 
-    def compact(self, table: str) -> None:
-        """Merge the small files that frequent loads leave. Facts end up clustered by day."""
-        clustering = ["date_key"] if table in DATED_FACT_TABLES else []
-        with self.transaction() as draft:
-            draft.rewrite(table, draft.read(table).hint("rebalance", *clustering))
-
     def load_states(self) -> DataFrame:
         """The published load state, one row per source and target pair."""
         manifest = self.manifest_path()
@@ -133,11 +154,34 @@ class Warehouse(TableStore):
 
 def without_audit_columns(table: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
     """A stored table less its load stamp, its partition column and the given lineage columns."""
-    return table.drop("load_run", "year", *lineage)
+    return table.drop("load_run", "month_key", *lineage)
+
+
+def layout(table: str) -> dict[str, Any]:
+    """The options with which a table's files are written."""
+    by_month = {"partition_by": "month_key", "sort_by": ("month_key", "date_key")}
+    return by_month if table in DATED_FACT_TABLES else {}
+
+
+def is_first_of_source_row(rows: DataFrame) -> Column:
+    """True for one stored row per source row: of a receipt's many, that of its first item."""
+    return F.expr("coalesce(item_no, 1) = 1" if "item_no" in rows.columns else "true")
+
+
+def id_checksum(id_column: str, counted: Column) -> Column:
+    """A digest of the counted ids, whatever their order; digests of parts add up. Null on overflow."""
+    return F.try_sum(F.when(counted, F.hash(id_column)).otherwise(0))
 
 
-def _layout(table: str) -> dict[str, Any]:
-    return {"partition_by": "year", "sort_by": ("year", "date_key")} if table in DATED_FACT_TABLES else {}
+def _measures(rows: DataFrame, id_column: str | None, time_column: str | None, counted: Column) -> list[Column]:
+    measures = []
+    if time_column:
+        measures.append(F.max(F.when(counted, F.col(time_column))).cast(TIME).alias("last_load_max_date"))
+    if id_column:
+        checksum = id_checksum(id_column, counted & is_first_of_source_row(rows))
+        measures.append(F.max(F.when(counted, F.col(id_column))).alias("last_load_max_id"))
+        measures.append(F.zeroifnull(checksum).alias("id_checksum"))
+    return measures
 
 
 def _highest(*values: Any) -> Any:

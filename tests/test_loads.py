@@ -16,9 +16,9 @@ from lodgestar.plans.refresh import (
     refresh_warehouse,
 )
 from lodgestar.reports.daily import daily_gift_sales, daily_revenue
-from lodgestar.sources.store import TableStore
+from lodgestar.sources.store import ConcurrentWriteError, TableStore
 from lodgestar.sources.systems import Sources
-from lodgestar.warehouse import backlog, loads
+from lodgestar.warehouse import facts, loads
 from lodgestar.warehouse.audit import calendar_with_billing, latest_run_outcome, revenue_by_load
 from lodgestar.warehouse.dimensions import CUSTOMER, PRODUCT, load_calendar, load_dimension
 from lodgestar.warehouse.gifts import reject_counts
@@ -116,7 +116,7 @@ def test_history_is_compared_again_only_if_rows_arrived_in_it(warehouse, awkward
         compared.append(min(row[0] for row in stored_ids.collect()))
         return without_stored(rows, id_column, stored_ids)
 
-    monkeypatch.setattr(backlog, "without_stored", recording)
+    monkeypatch.setattr(loads, "without_stored", recording)
     gap = "id NOT BETWEEN 50 AND 70"
     for events, customers in (
         (f"id < 200 AND {gap}", "id < 100"),
@@ -128,8 +128,8 @@ def test_history_is_compared_again_only_if_rows_arrived_in_it(warehouse, awkward
         loads.load_star(warehouse, seen, loads.CHECKINS)
         expected = SourceStar(seen).checkins().select("event_id")
         assert rows_of(warehouse.read("fact_checkin").select("event_id")) == rows_of(expected)
-    first, in_order, after_gap_filled = compared
-    assert first == after_gap_filled < 50 and in_order >= 200
+        assert len(compared) == (events == "true")
+    assert compared[0] < 50
     assert {row.event_code for row in warehouse.read("fact_checkin_backlog").collect()} == {"checkin"}
 
 
@@ -203,6 +203,47 @@ def test_quarantined_items_load_once_their_shop_or_product_arrives(warehouse, aw
     assert_same_rows(rows_of(rejects), sql_rows(awkward.folder, "warehouse", "gift_load_rejects"))
 
 
+def test_copies_of_a_receipt_count_whichever_load_sees_them(warehouse, awkward, at_scale):
+    receipts = awkward["gift_transactions"]
+    rejected = 0
+    for arrived in (receipts.dropDuplicates(["doc_id"]), receipts, receipts.union(receipts)):
+        seen = awkward.replacing(gift_transactions=arrived)
+        rejected += loads.load_star(warehouse, seen, loads.GIFT_SALES).rejected
+        assert rows_of(daily_gift_sales(StoredStar(warehouse))) == rows_of(daily_gift_sales(SourceStar(seen)))
+    assert rejected == 2 * len(sql_rows(awkward.folder, "warehouse", "gift_load_rejects"))
+    assert loads.Delivery.find(warehouse, seen, loads.GIFT_SALES).pending.isEmpty()
+
+
+def test_a_product_that_helps_no_reject_leaves_the_quarantine_alone(warehouse, awkward):
+    loads.load_star(warehouse, awkward, loads.GIFT_SALES)
+    quarantine, products = warehouse.paths(GIFT_REJECTS), awkward["gift_products"]
+    unsold = products.limit(1).withColumns({"doc_id": F.lit(9000), "id": F.lit(9000), "name": F.lit("Unsold")})
+    result = loads.load_star(warehouse, awkward.replacing(gift_products=products.union(unsold)), loads.GIFT_SALES)
+    assert (result.state.last_load_rows, result.rejected, warehouse.paths(GIFT_REJECTS)) == (0, 0, quarantine)
+
+
+def test_a_small_delivery_joins_only_the_bills_and_customers_that_it_names(warehouse, awkward, at_scale, monkeypatch):
+    loads.load_star(warehouse, awkward, loads.REVENUE)
+    lines, joined, keyed_bills = awkward["transaction_line"], [], facts.keyed_bills
+    another = lines.where(F.col("id") == warehouse.state("fact_revenue").last_load_max_id)
+
+    def recording(bills, hotels, customers):
+        joined.append((bills.count(), customers.count()))
+        return keyed_bills(bills, hotels, customers)
+
+    monkeypatch.setattr(facts, "keyed_bills", recording)
+    grown = awkward.replacing(transaction_line=lines.union(another.withColumn("id", F.lit(2**50))))
+    assert loads.load_star(warehouse, grown, loads.REVENUE, retry=False).state.last_load_rows == 1
+    assert joined == [(1, 1)]
+
+
+def test_a_delivery_that_another_job_has_overtaken_is_refused(warehouse, awkward):
+    delivery = loads.Delivery.find(warehouse, awkward, loads.CHECKINS)
+    loads.load_star(warehouse, awkward, loads.CHECKINS)
+    with pytest.raises(ConcurrentWriteError):
+        delivery.load(warehouse, awkward)
+
+
 def test_a_failed_run_is_logged_and_its_restart_completes_it(spark, warehouse, awkward):
     expected = complete_totals(awkward)
     early, late = sum(expected[:2]), sum(expected[2:])
@@ -258,14 +299,10 @@ def test_partial_rebuilds_repeat_and_never_strand_other_facts(warehouse, awkward
     assert rows_of(warehouse.status(STAR_TABLES)) == counts[0][1]
 
 
-def test_compaction_keeps_rows_and_state(warehouse, awkward):
-    for arrived in ("id < 300", "true"):
-        loads.load_star(warehouse, seeing(awkward, hotel_event=arrived), loads.CHECKINS)
-    before, state = warehouse.read("fact_checkin"), warehouse.state("fact_checkin")
-    warehouse.compact("fact_checkin")
-    after = warehouse.read("fact_checkin")
-    assert (rows_of(after), warehouse.state("fact_checkin")) == (rows_of(before), state)
-    assert len(after.inputFiles()) < len(before.inputFiles())
+def test_a_partial_rebuild_leaves_a_short_calendar_as_it_is(warehouse, awkward):
+    load_calendar(warehouse, date(2020, 1, 31))
+    rebuild_hotel_stars(warehouse, awkward)
+    assert warehouse.read("dim_date").count() == 31
 
 
 def test_merged_deliveries_equal_a_summary_from_scratch(spark, awkward):

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from lodgestar.operators import joins, missing, sizes
 from lodgestar.operators.aggregates import drill_across, last_per_key, ranked, top_groups
 from lodgestar.operators.components import connected_components
 from lodgestar.operators.intervals import interval_totals
@@ -54,15 +55,30 @@ def test_lookup_refuses_keys_that_would_hash_apart(skewed, table):
         lookup(skewed, table.selectExpr("int(key) AS key"), "key", spread_by="id")
 
 
-def test_long_tail_lookup_equals_the_plain_join(at_scale, skewed, table):
-    split = lookup_long_tail(skewed, table, "key")
-    assert Counter(split.collect()) == Counter(skewed.join(table, "key").collect())
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_long_tail_lookup_equals_the_plain_join(at_scale, skewed, table, monkeypatch, how):
+    monkeypatch.setattr(sizes, "CATALOG_BYTES", -1)
+    split = lookup_long_tail(skewed, table, "key", how)
+    assert Counter(split.collect()) == Counter(skewed.join(table, "key", how).collect())
 
 
-def test_pruning_applies_only_while_the_ids_are_few(spark, table):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
-        assert rows_of(prune_to_ids(table, "key", spark.range(2))) == [(0, 0), (1, -1)]
-        assert prune_to_ids(table, "key", spark.range(50)) is table
+def test_pruning_is_exact_for_few_ids_and_keeps_all_of_many(spark, at_scale, monkeypatch):
+    table, few = spark.range(-50_000, 50_000), [-(2**63), -7, 0, 41, None, 2**63 - 1]
+    assert rows_of(prune_to_ids(table, "id", frame(spark, "id long", zip(few)))) == [(-7,), (0,), (41,)]
+    assert prune_to_ids(table, "id", spark.range(0)).isEmpty()
+
+    monkeypatch.setattr(joins, "PRUNING_CELLS", 100)
+    many = {-49_999, 3, *range(20_000, 30_000)}
+    kept = {row.id for row in prune_to_ids(table, "id", frame(spark, "id long", zip(many))).collect()}
+    assert many <= kept and len(kept) < 1.1 * len(many)
+
+
+def test_surplus_copies_are_those_beyond_the_stored_ones(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(missing, "COPIES_PER_LOT", 7)
+    present, stored = [*range(-5000, 5000), 3, 3, *[4000] * 30], [*range(-5000, 4999), 3, 8, 9000]
+    rows = frame(spark, "id long, twice long", [(number, 2 * number) for number in present])
+    surplus = missing.surplus_copies(rows, "id", frame(spark, "seen long", zip(stored)))
+    assert Counter(map(tuple, surplus.collect())) == {(3, 6): 1, (4000, 8000): 30, (4999, 9998): 1}
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["small", "distributed"])

@@ -2,13 +2,15 @@
 
 import inspect
 import re
+from datetime import date
 
 import pytest
 
+from lodgestar.functions.dates import DateRange
 from lodgestar.operators import sizes
 from lodgestar.reports import queries
 from lodgestar.warehouse.dimensions import CUSTOMER, PROPERTY
-from lodgestar.warehouse.facts import revenue_facts
+from lodgestar.warehouse.facts import resolve_lines
 from lodgestar.warehouse.star import SourceStar
 from tests.support import plan_of
 
@@ -37,11 +39,20 @@ def test_lines_are_summed_per_bill_before_they_are_shuffled(spark, sample_dir):
     assert re.search(r"Keys \[1\]: \[transaction_id#\w+\]\nFunctions \[\d\]: \[partial_count", plan)
 
 
-def test_a_large_revenue_load_salts_the_hot_bill_and_shuffles_only_rare_descriptions(at_scale, awkward):
+def test_a_narrow_period_reads_only_the_lines_of_its_bills(spark, at_scale, sample_dir):
+    june = queries.monthly_revenue_trend(spark, sample_dir, DateRange(date(2024, 6, 1), date(2024, 6, 30)))
+    assert "GreaterThanOrEqual(transaction_id," in plan_of(june)
+    assert june.collect() == queries.monthly_revenue_trend(spark, sample_dir).where("period = '2024-06'").collect()
+
+
+def test_a_large_revenue_load_salts_the_hot_bill_and_shuffles_only_rare_descriptions(
+    at_scale, awkward, monkeypatch
+):
+    monkeypatch.setattr(sizes, "CATALOG_BYTES", -1)
     star, lines = SourceStar(awkward), awkward["transaction_line"]
     products = lines.selectExpr("description", "xxhash64(description) AS product_key").distinct()
     dimensions = star.dimension(PROPERTY), star.dimension(CUSTOMER), products
-    plan = plan_of(revenue_facts(lines, awkward["transact"], *dimensions))
+    plan = plan_of(resolve_lines(lines, awkward["transact"], *dimensions))
     assert len(re.findall(r"hashpartitioning\(transaction_id#\w+, _salt", plan)) == 2
     assert re.search(r"Condition : .*NOT xxhash64\(description", plan)
     assert not re.search(r"description.*\nArguments: hashpartitioning\(transaction_id", plan)

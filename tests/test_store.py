@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgestar.operators.merge import upsert
-from lodgestar.session import concurrently, new_folder, shared_folder
+from lodgestar.session import concurrently, new_folder, shared_folder, spool, temporary_spools
 from lodgestar.sources.store import ConcurrentWriteError, MissingTableError, TableStore
 from lodgestar.sources.systems import Sources
 from tests.support import frame, rows_of
@@ -35,7 +35,8 @@ def test_appended_rows_must_have_the_stored_columns(spark, store):
 def test_old_manifests_may_be_expired(spark, store):
     for size in (1, 2, 3):
         store.write("numbers", spark.range(size))
-    min(Path(store.root).glob("_manifests/*.json")).unlink()
+    for path in store.obsolete_manifests():
+        Path(path).unlink()
     assert store.read("numbers").count() == 3
 
 
@@ -111,3 +112,14 @@ def test_sources_in_other_formats_read_the_same(spark, awkward, tmp_path, file_f
     hotels = awkward["hotel_property"]
     hotels.write.save(str(tmp_path / f"hotel_property.{file_format}"), file_format)
     assert rows_of(Sources(spark, str(tmp_path), file_format)["hotel_property"]) == rows_of(hotels)
+
+
+def test_only_the_spools_that_a_block_keeps_outlive_it(spark):
+    def files(rows):
+        return [Path(name.removeprefix("file://")) for name in rows.inputFiles()]
+
+    with temporary_spools(spark) as keep:
+        [passing] = concurrently(spark, spool, [spark.range(3)])
+        kept = keep(passing)
+    assert rows_of(kept) == [(0,), (1,), (2,)]
+    assert all(map(Path.exists, files(kept))) and not any(map(Path.exists, files(passing)))
