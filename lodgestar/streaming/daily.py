@@ -5,7 +5,7 @@ state still stays small: one row per hotel and day, however many rows have gone
 upserts the running totals of the days that it changed, so replaying it is harmless.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,7 @@ from lodgestar.functions.money import money_sum
 from lodgestar.operators.aggregates import union_all
 from lodgestar.operators.merge import upsert
 from lodgestar.operators.sizes import broadcast_catalog, shuffle_partitions
-from lodgestar.session import settings
+from lodgestar.session import own_session
 from lodgestar.sources.store import TableStore
 from lodgestar.sources.systems import Sources
 from lodgestar.streaming.feeds import Feed, start_sink
@@ -32,9 +32,9 @@ def start_daily_movements(
     store: TableStore, sources: Sources, events: Feed, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each hotel's arrivals and departures per day, for staffing."""
-    code = F.col("event_code")
+    code, arriving = F.col("event_code"), events.read(_stream_session(store), "hotel_event")
     days = (
-        _at_known_hotels(events.read(store.spark, "hotel_event").where(code.isin(CHECKIN, CHECKOUT)), sources)
+        _at_known_hotels(arriving.where(code.isin(CHECKIN, CHECKOUT)), sources)
         .groupBy("property_id", "event_date")
         .agg(
             day_type("event_date").alias("day_type"),
@@ -52,11 +52,12 @@ def start_daily_takings(
 
     The feeds are stacked and summed rather than joined, so neither ever waits for the other.
     """
-    billed = bills.read(store.spark, "transact").selectExpr(
+    spark = _stream_session(store)
+    billed = bills.read(spark, "transact").selectExpr(
         "hotel_id AS property_id", "date(transaction_date) AS sale_day", "true AS is_bill", "amount"
     )
     sold = (
-        receipts.read(store.spark, "gift_transactions")
+        receipts.read(spark, "gift_transactions")
         .where("sold_at IS NOT NULL")
         .join(broadcast_catalog(shop_locations(sources["gift_shops"])), "store_id")
         .withColumn("till_total", receipt_total())
@@ -94,6 +95,9 @@ def _keep_current(
     def write_batch(changed: DataFrame) -> None:
         upsert(store, table, changed, ["property_id", day_column], partition_by="year")
 
+    return start_sink(days, store, table, write_batch, output_mode="update", interval=interval)
+
+
+def _stream_session(store: TableStore) -> SparkSession:
     partitions = min(STATE_PARTITIONS, shuffle_partitions(store.spark))
-    with settings(store.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        return start_sink(days, store, table, write_batch, output_mode="update", interval=interval)
+    return own_session(store.spark, {"spark.sql.shuffle.partitions": str(partitions)})

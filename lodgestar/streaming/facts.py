@@ -8,7 +8,7 @@ adds nothing, and the stream needs neither growing state nor a limit on lateness
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lodgestar.session import materialize
+from lodgestar.session import spool
 from lodgestar.sources.systems import Sources
 from lodgestar.streaming.feeds import Feed, start_sink
 from lodgestar.warehouse.loads import GIFT_SALES, REVENUE, load_star
@@ -20,12 +20,13 @@ def start_revenue_load(
 ) -> StreamingQuery:
     """Append arriving bill lines to ``fact_revenue``, after their new products, hotels and customers.
 
-    Each batch sees the bills that ``sources`` holds by then. A line that comes before its bill is
-    left to the next batch run, which looks for exactly such rows.
+    Each batch sees the bills that ``sources`` holds by then. A line that comes before its bill waits
+    in the backlog for the next batch run.
     """
 
     def load_batch(batch: DataFrame) -> None:
-        load_star(warehouse, sources.reopened().replacing(transaction_line=batch), REVENUE)
+        arrived = sources.reopened().replacing(transaction_line=spool(batch.dropDuplicates(["id"])))
+        load_star(warehouse, arrived, REVENUE, retry=False)
 
     stream = lines.read(warehouse.spark, "transaction_line")
     return start_sink(stream, warehouse, REVENUE.table, load_batch, interval=interval)
@@ -37,7 +38,7 @@ def start_gift_sales_load(
     """Append arriving receipts to ``fact_gift_shop_sales`` or its rejects, each document once."""
 
     def load_batch(batch: DataFrame) -> None:
-        documents = materialize(batch.dropDuplicates(["doc_id"]))
+        documents = spool(batch.dropDuplicates(["doc_id"]))
         load_star(warehouse, sources.reopened().replacing(gift_transactions=documents), GIFT_SALES)
 
     stream = receipts.read(warehouse.spark, "gift_transactions")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lodgestar.session import temporary_spools
 from lodgestar.sources.schemas import SCHEMAS
 from lodgestar.sources.store import TableStore
 
@@ -40,11 +41,17 @@ def start_sink(
     """Hand each micro-batch to ``write_batch``, which must be safe to repeat.
 
     Progress is saved beside the table that it belongs to. With an ``interval`` such as
-    ``"1 minute"`` the stream runs until stopped; without one it catches up and then ends.
+    ``"1 minute"`` the stream runs until stopped; without one it catches up and then ends. A batch's
+    scratch files are deleted once it is written.
     """
+
+    def write_and_tidy(batch: DataFrame, _batch_id: int) -> None:
+        with temporary_spools(store.spark):
+            write_batch(batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, _batch_id: write_batch(batch))
+        stream.writeStream.foreachBatch(write_and_tidy)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/_progress/{table}")
         .trigger(**trigger)

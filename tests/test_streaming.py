@@ -6,6 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lodgestar.reports.daily import daily_gift_sales, daily_revenue
+from lodgestar.session import shared_folder
+from lodgestar.sources.files import Folder
 from lodgestar.sources.systems import Sources
 from lodgestar.streaming import daily, facts
 from lodgestar.streaming.feeds import Feed
@@ -50,6 +52,16 @@ def test_streamed_lines_load_once_with_their_new_products(warehouse, awkward, tm
     assert_same_rows(rows_of(described.select("line_id", "description")), expected)
 
 
+def test_batches_leave_no_scratch_files(spark, at_scale, warehouse, awkward, tmp_path):
+    scratch = Folder(spark, shared_folder(spark))
+    before = set(scratch.names("*"))
+    for arriving in ("id >= 1000", "id < 1500"):
+        feed = deliver(awkward["transaction_line"].where(arriving), tmp_path / "lines")
+    facts.start_revenue_load(warehouse, awkward, feed).awaitTermination()
+    assert set(scratch.names("*")) <= before
+    assert rows_of(daily_revenue(StoredStar(warehouse))) == rows_of(daily_revenue(SourceStar(awkward)))
+
+
 def test_a_running_stream_sees_bills_that_arrive_after_its_start(spark, warehouse, awkward, tmp_path):
     fixed = awkward.tables(["hotel_property", "hotel_customer"])
     sources = Sources(spark, str(tmp_path)).replacing(**fixed)
