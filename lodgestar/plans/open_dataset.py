@@ -1,31 +1,62 @@
-"""Gift shop sales as an open dataset: no customers, no source transaction ids, no times of day."""
+"""Gift shop sales as an open dataset: no customers, no source transaction ids, no times of day.
+
+Each publication is a numbered folder that stands by itself: three plain Parquet tables, their schema
+and a data card. It gets its name only when it is complete and checked.
+"""
 
 import logging
+import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgestar.functions.dates import month_label
 from lodgestar.functions.money import line_total, money_sum
+from lodgestar.operators.aggregates import union_all
 from lodgestar.operators.numbering import number_rows
 from lodgestar.operators.sizes import broadcast_catalog
+from lodgestar.plans.data_card import REFERENCES, data_card, schema_description
+from lodgestar.quality.checks import check_foreign_keys
 from lodgestar.quality.privacy import require_harmless_names, require_harmless_values
-from lodgestar.sources.store import TableStore
+from lodgestar.session import concurrently, temporary_spools
+from lodgestar.sources.files import Folder
 from lodgestar.warehouse.tables import Warehouse
 
 logger = logging.getLogger(__name__)
 
+SALE_COLUMNS = (
+    "transaction_date",
+    "property_id",
+    "product_id",
+    "quantity",
+    "sale_amount",
+    "payment_method",
+    "payment_status",
+)
+
+
+class BrokenDatasetError(RuntimeError):
+    """Written transactions name hotels or products that the folder lacks. Nothing was handed over."""
 
-def publish_gift_sales(
-    warehouse: Warehouse, dataset: TableStore, scan_values: bool = False
-) -> dict[str, int]:
-    """Replace the dataset's three tables, unless the privacy check fails.
+
+@dataclass(frozen=True)
+class Publication:
+    """The folder to hand over, and ``counts`` of each table's rows and of the sales left out.
+
+    Those are ``skipped`` for want of a published hotel or product, or else lie ``outside_calendar``.
+    """
+
+    path: str
+    counts: dict[str, int]
+
+
+def publish_gift_sales(warehouse: Warehouse, destination: str, scan_values: bool = False) -> Publication:
+    """Publish a snapshot that supersedes those in ``destination``, unless the privacy check fails.
 
     The check always covers column names, and with ``scan_values`` the content of text columns too.
-    Returns each table's row count, and as ``skipped`` the sales without a published hotel or
-    product or with a day outside the calendar.
     """
-    warehouse = warehouse.snapshot()
+    spark, warehouse = warehouse.spark, warehouse.snapshot()
     warehouse.require("fact_gift_shop_sales")
     hosts = warehouse.read("dim_shop").selectExpr("located_at AS property_id")
     hotels = warehouse.read("dim_property").join(hosts, "property_id", "left_semi")
@@ -33,31 +64,54 @@ def publish_gift_sales(
     days = warehouse.read("dim_date").selectExpr("date_key", "full_date AS transaction_date")
     sales = (
         warehouse.read("fact_gift_shop_sales")
-        .join(broadcast_catalog(days), "date_key")
-        .join(broadcast_catalog(hotels.select("property_key", "property_id")), "property_key")
-        .join(broadcast_catalog(products.select("gift_product_key", "product_id")), "gift_product_key")
+        .join(broadcast_catalog(days), "date_key", "left")
+        .join(broadcast_catalog(hotels.select("property_key", "property_id")), "property_key", "left")
+        .join(broadcast_catalog(products.select("gift_product_key", "product_id")), "gift_product_key", "left")
+        .withColumn("is_known", F.expr("property_id IS NOT NULL AND product_id IS NOT NULL"))
     )
     tables = {
         "properties": hotels.select("property_id", "name", "city", "state", "zip"),
         "products": products.select("product_id", "name", "price", "category"),
-        "transactions": sales.select(
-            "transaction_date",
-            "property_id",
-            "product_id",
-            "quantity",
-            "sale_amount",
-            "payment_method",
-            "payment_status",
-        ),
+        "transactions": sales.where("is_known AND transaction_date IS NOT NULL").select(*SALE_COLUMNS),
     }
     require_harmless_names(tables)
     if scan_values:
         require_harmless_values(tables)
 
-    counts = dataset.save_all(tables | {"transactions": _with_neutral_ids(tables["transactions"])})
-    counts["skipped"] = warehouse.state("fact_gift_shop_sales").total_rows_loaded - counts["transactions"]
-    logger.info("published the open dataset: %s", counts)
-    return counts
+    folder, unfinished = Folder(spark, destination), f"_unfinished/{uuid.uuid4().hex}"
+    stored = _write_tables(tables, f"{folder.path}/{unfinished}")
+    summaries = [
+        check_foreign_keys(stored, REFERENCES).selectExpr("sum(null_rows + orphan_rows)"),
+        stored["transactions"].selectExpr("min(transaction_date)", "max(transaction_date)"),
+        *(table.selectExpr(f"count(*) AS {name}") for name, table in stored.items()),
+        sales.selectExpr(
+            "count_if(NOT is_known) AS skipped", "count_if(is_known AND transaction_date IS NULL) AS outside_calendar"
+        ),
+    ]
+    [dangling], period, *tallies = concurrently(spark, lambda summary: summary.first(), summaries)
+    if dangling:
+        raise BrokenDatasetError(f"{dangling} references of the transactions lead out of the dataset")
+
+    counts = {name: count for tally in tallies for name, count in tally.asDict().items()}
+    folder.create_text(f"{unfinished}/schema.json", schema_description(stored))
+    folder.create_text(f"{unfinished}/README.md", data_card(counts, *period, scan_values))
+    number = folder.highest_number("*-gift-sales") + 1
+    while not folder.move(unfinished, name := f"{number:06d}-gift-sales"):
+        number += 1
+    logger.info("published the open dataset as %s: %s", name, counts)
+    return Publication(f"{folder.path}/{name}", counts)
+
+
+def _write_tables(tables: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
+    spark = tables["transactions"].sparkSession
+
+    def write(name: str) -> DataFrame:
+        rows = _with_neutral_ids(tables[name]) if name == "transactions" else tables[name]
+        rows.write.parquet(f"{path}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{path}/{name}")
+
+    with temporary_spools(spark):
+        return dict(zip(tables, concurrently(spark, write, tables)))
 
 
 def _with_neutral_ids(sales: DataFrame) -> DataFrame:
@@ -72,13 +126,34 @@ def _with_neutral_ids(sales: DataFrame) -> DataFrame:
     return numbered.select("transaction_id", *sales.columns)
 
 
-def sales_breakdowns(dataset: TableStore) -> DataFrame:
+def describe_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """What an outsider finds in a published folder: columns, rows and ids, and the sales' worth and span."""
+    sales_figures = [
+        money_sum(line_total("sale_amount")).alias("revenue"),
+        F.min("transaction_date").alias("first_date"),
+        F.max("transaction_date").alias("last_date"),
+    ]
+
+    def describe(name: str) -> DataFrame:
+        rows = spark.read.option("recursiveFileLookup", True).parquet(f"{path}/{name}")
+        return rows.agg(
+            F.lit(name).alias("table_name"),
+            F.lit(",".join(rows.columns)).alias("column_names"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(rows[0]).alias("distinct_ids"),
+            *(sales_figures if name == "transactions" else ()),
+        )
+
+    return union_all(map(describe, ("properties", "products", "transactions")))
+
+
+def sales_breakdowns(spark: SparkSession, path: str) -> DataFrame:
     """Published sales and their list value by category, hotel, state, month and payment method.
 
     The sales are scanned once into a small cube, from which all five breakdowns are summed.
     """
-    dataset = dataset.snapshot()
-    sales = dataset.read("transactions").join(broadcast_catalog(dataset.read("products")), "product_id")
+    hotels, products = (spark.read.parquet(f"{path}/{name}") for name in ("properties", "products"))
+    sales = spark.read.parquet(f"{path}/transactions").join(broadcast_catalog(products), "product_id")
     cube = sales.groupBy(
         "category", "property_id", "payment_method", F.trunc("transaction_date", "month").alias("month")
     ).agg(
@@ -92,7 +167,7 @@ def sales_breakdowns(dataset: TableStore) -> DataFrame:
         "month": month_label(F.year("month"), F.month("month")),
     }
     labelled = (
-        cube.join(dataset.read("properties").select("property_id", "state"), "property_id")
+        cube.join(hotels.select("property_id", "state"), "property_id")
         .withColumns(labels)
         .unpivot(
             ["items", "units", "revenue", "list_value"],

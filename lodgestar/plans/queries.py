@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lodgestar.operators.aggregates import union_all
 from lodgestar.plans import dashboards, open_dataset
 from lodgestar.plans.refresh import RunOptions, rebuild_gift_star, rebuild_hotel_stars, refresh_warehouse
+from lodgestar.session import new_folder
 from lodgestar.sources.store import TableStore
 from lodgestar.sources.systems import Sources
 from lodgestar.warehouse.dimensions import GIFT_PRODUCT, PROPERTY, SHOP, load_dimension
@@ -91,14 +92,14 @@ def publish_open_dataset(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Update the gift star, publish it as the open dataset, and return the published transactions."""
-    return _published(spark, source_dir, warehouse_dir, output_dir).read("transactions")
+    return spark.read.parquet(f"{_published(spark, source_dir, warehouse_dir, output_dir)}/transactions")
 
 
 def open_dataset_breakdowns(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the open dataset, then break its sales down as its users would."""
-    return open_dataset.sales_breakdowns(_published(spark, source_dir, warehouse_dir, output_dir))
+    return open_dataset.sales_breakdowns(spark, _published(spark, source_dir, warehouse_dir, output_dir))
 
 
 def _current_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> Warehouse:
@@ -107,10 +108,7 @@ def _current_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str
     return warehouse
 
 
-def _published(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None, output_dir: str | None
-) -> TableStore:
-    warehouse, dataset = Warehouse(spark, warehouse_dir), TableStore(spark, output_dir)
+def _published(spark: SparkSession, source_dir: str, warehouse_dir: str | None, output_dir: str | None) -> str:
+    warehouse = Warehouse(spark, warehouse_dir)
     load_star(warehouse, Sources(spark, source_dir), GIFT_SALES)
-    open_dataset.publish_gift_sales(warehouse, dataset)
-    return dataset
+    return open_dataset.publish_gift_sales(warehouse, output_dir or new_folder(spark, "dataset")).path
