@@ -18,14 +18,17 @@ from lodgestar.plans import dashboards, open_dataset, refresh
 from lodgestar.quality.privacy import PrivacyError
 from lodgestar.quality.profile import describe_columns, describe_tables
 from lodgestar.quality.warehouse_rules import validate_warehouse
+from lodgestar.reports.stored import STORED_REPORTS, UnknownReportError, stored_report
 from lodgestar.session import build_session
 from lodgestar.sources.schemas import HOTEL_TABLES
 from lodgestar.sources.store import ConcurrentWriteError, MissingTableError, TableStore
 from lodgestar.sources.systems import FILE_FORMATS, Sources
 from lodgestar.streaming import daily, facts
 from lodgestar.streaming.feeds import Feed
+from lodgestar.warehouse import compaction
 from lodgestar.warehouse.audit import latest_run_outcome, revenue_by_load
-from lodgestar.warehouse.schemas import LOADED_TABLES, STAR_TABLES
+from lodgestar.warehouse.reconcile import reconcile_facts
+from lodgestar.warehouse.schemas import STAR_TABLES
 from lodgestar.warehouse.summary import merge_delivery, monthly_summary
 from lodgestar.warehouse.tables import Warehouse
 
@@ -64,7 +67,16 @@ class CommandError(RuntimeError):
     """A command was used wrongly, or found a problem that should fail the job."""
 
 
-REFUSALS = (CommandError, ConcurrentWriteError, MissingTableError, PrivacyError, refresh.LoadRefusedError)
+REFUSALS = (
+    CommandError,
+    ConcurrentWriteError,
+    MissingTableError,
+    PrivacyError,
+    UnknownReportError,
+    compaction.CompactionError,
+    open_dataset.BrokenDatasetError,
+    refresh.LoadRefusedError,
+)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -126,13 +138,23 @@ def apply_load_log(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files that frequent loads have left in a table."""
-    Warehouse(spark, args.warehouse).compact(args.table)
+    """Merge the small files that frequent loads have left in the warehouse's tables."""
+    warehouse = Warehouse(spark, args.warehouse)
+    replaced = compaction.compact_warehouse(warehouse, args.file_mb * 2**20)
+    _show(compaction.storage_summary(warehouse, STAR_TABLES))
+    logger.info("%d folders are no longer used; list-obsolete names them", len(replaced))
+
+
+def reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Compare the stored facts with the sources, and show the days with lost or doubled rows."""
+    days = reconcile_facts(Warehouse(spark, args.warehouse), _sources(spark, args), args.repair)
+    _show(days.where("missing_rows + surplus_rows > 0").orderBy("target_table", "date_key"))
 
 
 def list_obsolete(spark: SparkSession, args: Namespace) -> None:
-    """Print the data folders that no table uses any more, for a retention job to delete."""
-    for path in TableStore(spark, args.folder).obsolete_paths():
+    """Print the data folders and manifests that are no longer used, for a retention job to delete."""
+    store = TableStore(spark, args.folder)
+    for path in (*store.obsolete_paths(), *store.obsolete_manifests()):
         print(path)
 
 
@@ -173,9 +195,8 @@ def bi_report(spark: SparkSession, args: Namespace) -> None:
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Replace the open dataset of gift shop sales, unless its privacy check fails."""
-    warehouse, dataset = Warehouse(spark, args.warehouse), TableStore(spark, args.output)
-    open_dataset.publish_gift_sales(warehouse, dataset, args.scan_values)
+    """Publish gift shop sales as a folder for outsiders and print its path, unless a privacy check fails."""
+    print(open_dataset.publish_gift_sales(Warehouse(spark, args.warehouse), args.output, args.scan_values).path)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -186,13 +207,16 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run one report, check or model on Parquet sources, and show or store its result."""
+    """Run one report, check or model on Parquet sources or a warehouse, and show or store its result."""
     function = named_queries()[args.name]
     options = _filters(args) | ({"payment_methods": args.payment_method} if args.payment_method else {})
     unknown = sorted(options.keys() - inspect.signature(function).parameters.keys())
     if unknown:
         raise CommandError(f"{args.name} takes no {', '.join(unknown)}")
-    result = function(spark, args.sources, **options)
+    if args.warehouse:
+        result = stored_report(Warehouse(spark, args.warehouse), args.name, **options)
+    else:
+        result = function(spark, args.sources, **options)
     _show(TableStore(spark, args.output).save(args.name, result) if args.output else result)
 
 
@@ -218,7 +242,7 @@ def build_parser() -> ArgumentParser:
         options.set_defaults(handler=handler)
         for folder in folders:
             options.add_argument(f"--{folder}", required=True, help=FOLDER_HELP[folder])
-        if "sources" in folders and handler is not query:
+        if "sources" in folders:
             options.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of the sources")
         return options
 
@@ -234,7 +258,10 @@ def build_parser() -> ArgumentParser:
     command(audit, "warehouse")
     command(merge_summary, "sources", "delivery", "output")
     command(apply_load_log, "sources", "output")
-    command(compact, "warehouse").add_argument("table", choices=LOADED_TABLES)
+    options = command(compact, "warehouse")
+    options.add_argument("--file-mb", type=int, default=compaction.TARGET_FILE_BYTES >> 20, help="to aim at")
+    options = command(reconcile, "sources", "warehouse")
+    options.add_argument("--repair", action="store_true", help="add missing rows and remove surplus copies")
     command(list_obsolete).add_argument("folder", help="a warehouse or an output folder")
 
     options = command(mirror, "sources", "output")
@@ -251,7 +278,10 @@ def build_parser() -> ArgumentParser:
     options.add_argument("name", choices=STREAMS)
     options.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
 
-    options = command(query, "sources")
+    options = command(query)
+    origin = options.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--sources", help=FOLDER_HELP["sources"])
+    origin.add_argument("--warehouse", help="a loaded warehouse, for the reports marked * below")
     options.epilog, options.formatter_class = _query_list(), RawDescriptionHelpFormatter
     options.add_argument("name", choices=sorted(named_queries()), metavar="name", help="see the list below")
     options.add_argument("--output", help=FOLDER_HELP["output"])
@@ -277,8 +307,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _query_list() -> str:
-    purposes = {name: function.__doc__.splitlines()[0] for name, function in named_queries().items()}
-    return "\n".join(["queries:", *(f"  {name:32}{purpose}" for name, purpose in sorted(purposes.items()))])
+    lines = [
+        f"{'*' if name in STORED_REPORTS else ' '} {name:32}{function.__doc__.splitlines()[0]}"
+        for name, function in sorted(named_queries().items())
+    ]
+    return "\n".join(["queries:", *lines])
 
 
 def _add_filters(options: ArgumentParser) -> None:

@@ -19,3 +19,8 @@ def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_evidence_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """All runs with their validation results, in order, as evidence for an audit."""
     return reports.run_evidence(Sources(spark, source_dir)["etl_log"])
+
+
+def load_stage_throughput(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The time and rows per second of each load stage by month, to spot slowdowns."""
+    return reports.stage_throughput(Sources(spark, source_dir)["etl_log"])

@@ -1,9 +1,9 @@
 """Reports over log entries. Entries may arrive out of order, and runs may lack a start or an end."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgestar.functions.money import percent
+from lodgestar.functions.money import count_sum, percent, ratio
 from lodgestar.functions.text import or_default
 from lodgestar.operators.aggregates import union_all
 from lodgestar.operators.joins import lookup
@@ -96,3 +96,35 @@ def run_evidence(entries: DataFrame) -> DataFrame:
     validated = lookup(results, runs, "run_id", spread_by="result_id")
     unvalidated = runs.join(results.select("run_id").distinct(), "run_id", "left_anti")
     return union_all([unvalidated, validated]).orderBy("run_id", "result_id")
+
+
+def stage_throughput(entries: DataFrame) -> DataFrame:
+    """Time and rows per second of each target's loads by month, and that rate against the month before.
+
+    A load lasts from the entry just before it in its run, of whatever kind, to its own.
+    """
+    stages = _with_previous_time(entries).where("kind = 'load' AND target_table IS NOT NULL AND previous IS NOT NULL")
+    seconds = (F.col("logged_at") - F.col("previous")).cast("decimal(20,6)")
+    months = stages.groupBy(
+        "target_table", F.year("logged_at").alias("year"), F.month("logged_at").alias("month_num")
+    ).agg(
+        F.count("*").alias("loads"),
+        count_sum("rows_loaded").alias("rows_loaded"),
+        F.sum(seconds).cast("double").alias("seconds"),
+        F.median(seconds).alias("median_seconds"),
+    )
+    rate = ratio("rows_loaded", "seconds")
+    month_before = Window.partitionBy("target_table").orderBy(F.expr("year * 12 + month_num")).rangeBetween(-1, -1)
+    change = ratio(rate, F.max(rate).over(month_before))
+    return months.withColumns({"rows_per_second": rate, "vs_previous_month": change})
+
+
+def _with_previous_time(entries: DataFrame) -> DataFrame:
+    """Add the time of the ``previous`` entry of each run. A run is ordered minute by minute, not in one task."""
+    minute = F.expr("timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01', logged_at) AS minute")
+    timed = entries.select("*", minute)
+    minutes = timed.groupBy("run_id", "minute").agg(F.max("logged_at").alias("last"))
+    earlier = F.lag("last").over(Window.partitionBy("run_id").orderBy("minute")).alias("earlier")
+    within = F.lag("logged_at").over(Window.partitionBy("run_id", "minute").orderBy("logged_at", "entry_id"))
+    joined = timed.join(minutes.select("run_id", "minute", earlier), ["run_id", "minute"])
+    return joined.withColumn("previous", F.coalesce(within, "earlier"))

@@ -18,18 +18,26 @@ from lodgestar.warehouse.star import Star
 
 def hotel_gift_correlation(sources: Sources) -> DataFrame:
     """The Pearson correlation of billed amounts and till totals over the hotels that have a shop."""
-    # Decimals sum exactly, so equal takings stay equal; totals that aren't finite become null.
-    till_total = F.col("total").try_cast("decimal(28,12)")
-    takings = sources["gift_transactions"].groupBy("store_id").agg(F.sum(till_total).alias("gifts"))
+    # Decimals sum exactly, so equal takings stay equal. Finite totals beyond their reach sum as doubles.
+    takings = (
+        sources["gift_transactions"]
+        .where("abs(total) < double('infinity')")
+        .withColumn("exact", F.expr("nullif(try_cast(total AS decimal(28,12)), 0)"))
+        .groupBy("store_id")
+        .agg(F.sum("exact").alias("exact"), F.expr("sum(total) FILTER (WHERE exact IS NULL) AS extreme"))
+    )
     shops = shop_locations(sources["gift_shops"]).join(takings, "store_id", "left")
     billed = sources["transact"].groupBy(F.col("hotel_id").alias("property_id"))
     hotels = drill_across(
         ["property_id"],
         sources["hotel_property"].selectExpr("id AS property_id", "1 AS hotels"),
-        shops.selectExpr("property_id", "1 AS shops", "gifts"),
+        shops.selectExpr("property_id", "1 AS shops", "exact", "extreme"),
         billed.agg(F.sum("amount").alias("billed")),
     )
-    return hotels.where("hotels > 0 AND shops > 0").selectExpr(
+    compared = hotels.where("hotels > 0 AND shops > 0").selectExpr("billed", "exact + extreme AS gifts")
+    # Scaling leaves the correlation as it is, and keeps the squares of extreme sums finite.
+    scaled = with_totals(compared, scale=F.max(F.abs("gifts"))).selectExpr("billed", "try_divide(gifts, scale) gifts")
+    return scaled.selectExpr(
         "count(*) AS n_properties",
         """if(min(billed) < max(billed) AND min(gifts) < max(gifts),
               try_divide(covar_pop(billed, gifts), stddev_pop(billed) * stddev_pop(gifts)),

@@ -1,22 +1,38 @@
 """Every report as a single call on a source folder, computed without loading a warehouse first.
 
-For the same reports over a loaded warehouse, pass a ``StoredStar`` to the functions called here.
+A report whose input is an ``Origin`` needs only the star schema, and takes a ``StoredStar`` in place of
+the folder; ``lodgestar.reports.stored`` offers those by name.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgestar.functions.dates import BUSINESS_YEARS, DateRange
-from lodgestar.reports import cards, cross_source, discovery, estimates, panels, performance, rooms, stays
+from lodgestar.operators.aggregates import union_all
+from lodgestar.reports import (
+    baskets,
+    cards,
+    cross_source,
+    discovery,
+    estimates,
+    panels,
+    performance,
+    rooms,
+    stays,
+)
 from lodgestar.reports.filters import Filters
+from lodgestar.session import concurrently
 from lodgestar.sources.store import TableStore
 from lodgestar.sources.systems import Sources
-from lodgestar.warehouse.star import SourceStar
+from lodgestar.warehouse.star import SourceStar, Star
 
+Origin = str | Star
 
-def _star(spark: SparkSession, source_dir: str) -> SourceStar:
-    return SourceStar(Sources(spark, source_dir))
+
+def _star(spark: SparkSession, origin: Origin) -> Star:
+    return origin if isinstance(origin, Star) else SourceStar(Sources(spark, origin))
 
 
 def monthly_card_revenue(
@@ -54,125 +70,125 @@ def payment_method_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     return discovery.payment_methods(Sources(spark, source_dir)["transact"])
 
 
-def dw_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def dw_monthly_revenue(spark: SparkSession, origin: Origin) -> DataFrame:
     """Monthly line count, revenue and mean line value of each hotel name."""
-    return performance.monthly_revenue(_star(spark, source_dir))
+    return performance.monthly_revenue(_star(spark, origin))
 
 
-def dw_weekend_checkins(spark: SparkSession, source_dir: str) -> DataFrame:
+def dw_weekend_checkins(spark: SparkSession, origin: Origin) -> DataFrame:
     """Weekend against weekday check-ins at each hotel."""
-    return performance.checkins_by_day_type(_star(spark, source_dir))
+    return performance.checkins_by_day_type(_star(spark, origin))
 
 
-def hotel_vs_gift_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def hotel_vs_gift_revenue(spark: SparkSession, origin: Origin) -> DataFrame:
     """Each hotel's own revenue beside that of its gift shops."""
-    return performance.gift_share_by_hotel(_star(spark, source_dir))
+    return performance.gift_share_by_hotel(_star(spark, origin))
 
 
-def gift_category_by_property(spark: SparkSession, source_dir: str) -> DataFrame:
+def gift_category_by_property(spark: SparkSession, origin: Origin) -> DataFrame:
     """The best-selling gift categories at each hotel."""
-    return performance.gift_categories_by_hotel(_star(spark, source_dir))
+    return performance.gift_categories_by_hotel(_star(spark, origin))
 
 
-def top_property_monthly_trend(spark: SparkSession, source_dir: str, top_n: int = 10) -> DataFrame:
+def top_property_monthly_trend(spark: SparkSession, origin: Origin, top_n: int = 10) -> DataFrame:
     """Monthly revenue series of the hotel names with the most revenue."""
-    return performance.leading_monthly_series(_star(spark, source_dir), top_n)
+    return performance.leading_monthly_series(_star(spark, origin), top_n)
 
 
-def top_combined_revenue(spark: SparkSession, source_dir: str, top_n: int = 15) -> DataFrame:
+def top_combined_revenue(spark: SparkSession, origin: Origin, top_n: int = 15) -> DataFrame:
     """The hotels with the most hotel and gift revenue together, beside the chain's totals."""
-    return performance.top_combined(_star(spark, source_dir), top_n)
+    return performance.top_combined(_star(spark, origin), top_n)
 
 
-def labor_vs_revenue_quarterly(spark: SparkSession, source_dir: str) -> DataFrame:
+def labor_vs_revenue_quarterly(spark: SparkSession, origin: Origin) -> DataFrame:
     """Each hotel's quarterly labour cost ratio, to spot over- and understaffing."""
-    return performance.quarterly_labor_share(_star(spark, source_dir))
+    return performance.quarterly_labor_share(_star(spark, origin))
 
 
 def payroll_by_job_title(
-    spark: SparkSession, source_dir: str, period: DateRange = BUSINESS_YEARS
+    spark: SparkSession, origin: Origin, period: DateRange = BUSINESS_YEARS
 ) -> DataFrame:
     """Which roles the labour cost goes to, and which of them run on overtime."""
-    return performance.labor_cost_by_role(_star(spark, source_dir), Filters(period))
+    return performance.labor_cost_by_role(_star(spark, origin), Filters(period))
 
 
 def gift_sales_by_status(
-    spark: SparkSession, source_dir: str, period: DateRange = BUSINESS_YEARS
+    spark: SparkSession, origin: Origin, period: DateRange = BUSINESS_YEARS
 ) -> DataFrame:
     """How much of each gift category's revenue was settled, returned or refused, against list prices."""
-    return performance.gift_revenue_by_status(_star(spark, source_dir), Filters(period))
+    return performance.gift_revenue_by_status(_star(spark, origin), Filters(period))
 
 
-def dashboard_filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
+def dashboard_filter_options(spark: SparkSession, origin: Origin) -> DataFrame:
     """The hotel names and the span of days that the dashboard's filters offer."""
-    return panels.filter_options(_star(spark, source_dir))
+    return panels.filter_options(_star(spark, origin))
 
 
-def kpi_executive(spark: SparkSession, source_dir: str, period: DateRange = BUSINESS_YEARS) -> DataFrame:
+def kpi_executive(spark: SparkSession, origin: Origin, period: DateRange = BUSINESS_YEARS) -> DataFrame:
     """Headline revenue, bills and check-ins."""
-    return cards.executive(_star(spark, source_dir), Filters(period))
+    return cards.executive(_star(spark, origin), Filters(period))
 
 
-def kpi_yoy_revenue(spark: SparkSession, source_dir: str, period: DateRange = BUSINESS_YEARS) -> DataFrame:
+def kpi_yoy_revenue(spark: SparkSession, origin: Origin, period: DateRange = BUSINESS_YEARS) -> DataFrame:
     """The change of hotel revenue from the year before the period's last year."""
-    return cards.year_over_year(_star(spark, source_dir), Filters(period))
+    return cards.year_over_year(_star(spark, origin), Filters(period))
 
 
-def kpi_staffing(spark: SparkSession, source_dir: str, period: DateRange = BUSINESS_YEARS) -> DataFrame:
+def kpi_staffing(spark: SparkSession, origin: Origin, period: DateRange = BUSINESS_YEARS) -> DataFrame:
     """Payroll, paid head count and labour cost as a share of hotel revenue."""
-    return cards.staffing(_star(spark, source_dir), Filters(period))
+    return cards.staffing(_star(spark, origin), Filters(period))
 
 
-def kpi_gift_share(spark: SparkSession, source_dir: str, period: DateRange = BUSINESS_YEARS) -> DataFrame:
+def kpi_gift_share(spark: SparkSession, origin: Origin, period: DateRange = BUSINESS_YEARS) -> DataFrame:
     """Gift shop revenue relative to hotel revenue."""
-    return cards.gift_share(_star(spark, source_dir), Filters(period))
+    return cards.gift_share(_star(spark, origin), Filters(period))
 
 
 def monthly_revenue_trend(
-    spark: SparkSession, source_dir: str, period: DateRange = BUSINESS_YEARS
+    spark: SparkSession, origin: Origin, period: DateRange = BUSINESS_YEARS
 ) -> DataFrame:
     """The chain's revenue by month."""
-    return panels.revenue_by_month(_star(spark, source_dir), Filters(period))
+    return panels.revenue_by_month(_star(spark, origin), Filters(period))
 
 
 def payment_distribution(
-    spark: SparkSession, source_dir: str, period: DateRange = BUSINESS_YEARS
+    spark: SparkSession, origin: Origin, period: DateRange = BUSINESS_YEARS
 ) -> DataFrame:
     """Each payment method's share of hotel revenue."""
-    return panels.revenue_by_payment_method(_star(spark, source_dir), Filters(period))
+    return panels.revenue_by_payment_method(_star(spark, origin), Filters(period))
 
 
 def top_properties(
     spark: SparkSession,
-    source_dir: str,
+    origin: Origin,
     period: DateRange = BUSINESS_YEARS,
     hotel_names: Sequence[str] = (),
     top_n: int = 10,
 ) -> DataFrame:
     """The hotel names with the most revenue."""
-    return panels.top_hotels(_star(spark, source_dir), Filters(period, hotel_names, top_n))
+    return panels.top_hotels(_star(spark, origin), Filters(period, hotel_names, top_n))
 
 
 def labor_pct_by_property(
     spark: SparkSession,
-    source_dir: str,
+    origin: Origin,
     period: DateRange = BUSINESS_YEARS,
     hotel_names: Sequence[str] = (),
     top_n: int = 10,
 ) -> DataFrame:
     """The hotels with the highest labour cost relative to revenue."""
-    return panels.highest_labor_shares(_star(spark, source_dir), Filters(period, hotel_names, top_n))
+    return panels.highest_labor_shares(_star(spark, origin), Filters(period, hotel_names, top_n))
 
 
 def top_weekend_checkins(
     spark: SparkSession,
-    source_dir: str,
+    origin: Origin,
     period: DateRange = BUSINESS_YEARS,
     hotel_names: Sequence[str] = (),
     top_n: int = 10,
 ) -> DataFrame:
     """Weekend and weekday check-ins of the busiest hotel names."""
-    return panels.busiest_hotels_by_day_type(_star(spark, source_dir), Filters(period, hotel_names, top_n))
+    return panels.busiest_hotels_by_day_type(_star(spark, origin), Filters(period, hotel_names, top_n))
 
 
 def top_hotel_vs_gift(
@@ -191,22 +207,22 @@ def top_hotel_vs_gift(
 
 
 def gift_by_category(
-    spark: SparkSession, source_dir: str, period: DateRange = BUSINESS_YEARS, hotel_names: Sequence[str] = ()
+    spark: SparkSession, origin: Origin, period: DateRange = BUSINESS_YEARS, hotel_names: Sequence[str] = ()
 ) -> DataFrame:
     """Gift revenue and lines sold by product category."""
-    return panels.gift_revenue_by_category(_star(spark, source_dir), Filters(period, hotel_names))
+    return panels.gift_revenue_by_category(_star(spark, origin), Filters(period, hotel_names))
 
 
 def revenue_vs_amenities(
-    spark: SparkSession, source_dir: str, period: DateRange = BUSINESS_YEARS
+    spark: SparkSession, origin: Origin, period: DateRange = BUSINESS_YEARS
 ) -> DataFrame:
     """Each hotel's revenue beside its number of amenities."""
-    return panels.revenue_with_amenity_count(_star(spark, source_dir), Filters(period))
+    return panels.revenue_with_amenity_count(_star(spark, origin), Filters(period))
 
 
-def checkin_heatmap(spark: SparkSession, source_dir: str, period: DateRange = BUSINESS_YEARS) -> DataFrame:
+def checkin_heatmap(spark: SparkSession, origin: Origin, period: DateRange = BUSINESS_YEARS) -> DataFrame:
     """Check-ins as a year by month matrix, which shows the seasons."""
-    return panels.checkins_by_year_and_month(_star(spark, source_dir), Filters(period))
+    return panels.checkins_by_year_and_month(_star(spark, origin), Filters(period))
 
 
 def revenue_per_room(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -251,10 +267,11 @@ def monthly_room_performance(
     return stays.monthly_room_yield(SourceStar(sources), paired, sources["hotel_property"], period)
 
 
-def repeat_stay_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+def repeat_stay_rates(spark: SparkSession, source_dir: str, period: DateRange = BUSINESS_YEARS) -> DataFrame:
     """How many guests come back to each hotel, the nearest thing to satisfaction in the data."""
     sources = Sources(spark, source_dir)
-    return stays.returning_guests(stays.pair_events(sources["hotel_event"]), sources["hotel_property"])
+    paired = stays.pair_events(sources["hotel_event"])
+    return stays.returning_guests(paired, sources["hotel_property"], period)
 
 
 def revenue_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -262,9 +279,9 @@ def revenue_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     return cross_source.hotel_gift_correlation(Sources(spark, source_dir))
 
 
-def category_by_traffic_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_by_traffic_tier(spark: SparkSession, origin: Origin) -> DataFrame:
     """The gift category mix at busy hotels against that at quiet ones."""
-    return cross_source.category_mix_by_traffic(_star(spark, source_dir))
+    return cross_source.category_mix_by_traffic(_star(spark, origin))
 
 
 def guest_vs_visitor_gift_spend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -278,11 +295,22 @@ def stay_length_vs_gift_spend(spark: SparkSession, source_dir: str) -> DataFrame
     return cross_source.spend_by_stay_length(sources, stays.pair_events(sources["hotel_event"]))
 
 
-def approx_guest_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_guest_counts(spark: SparkSession, origin: Origin) -> DataFrame:
     """Estimated distinct bills and paying customers by hotel and year, with all totals."""
-    return estimates.guest_counts(_star(spark, source_dir))
+    return estimates.guest_counts(_star(spark, origin))
 
 
 def approx_customer_spend_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spending thresholds for loyalty and VIP tiers at each hotel."""
     return estimates.spend_quantiles(Sources(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which services share a bill and which gifts a receipt, to guide upselling and stocking."""
+    sources = Sources(spark, source_dir)
+    contents = {
+        "hotel": baskets.bill_contents(sources["transaction_line"]),
+        "gift": baskets.receipt_contents(sources["gift_transactions"]),
+    }
+    pairs = concurrently(spark, baskets.product_pairs, contents.values())
+    return union_all(found.select(F.lit(source).alias("source"), "*") for source, found in zip(contents, pairs))

@@ -87,16 +87,24 @@ def monthly_room_yield(
     )
 
 
-def returning_guests(stays: DataFrame, hotel_rows: DataFrame) -> DataFrame:
-    """For each hotel with stays: how many of its guests came back, and after how many days."""
-    guests = stays.groupBy("property_id", "customer_id").agg(
-        F.count("*").alias("stays"), F.expr("datediff(max(checkin_date), min(checkin_date)) AS span")
+def returning_guests(stays: DataFrame, hotel_rows: DataFrame, period: DateRange = BUSINESS_YEARS) -> DataFrame:
+    """For each hotel with stays that begin in ``period``: how many guests came back, and how soon.
+
+    ``days_between_stays`` is the mean time from a known checkout to the guest's next check-in there.
+    """
+    visits = Window.partitionBy("customer_id", "property_id").orderBy("checkin_date")
+    away = F.datediff(F.lead("checkin_date").over(visits), "checkout_date")
+    guests = (
+        stays.where(period.holds("checkin_date"))
+        .withColumn("away", away)
+        .groupBy("customer_id", "property_id")
+        .agg(F.count("*").alias("stays"), F.sum("away").alias("days_away"), F.count("away").alias("absences"))
     )
     hotels = guests.groupBy("property_id").agg(
         F.sum("stays").alias("stays"),
         F.count("*").alias("guests"),
         F.expr("count_if(stays > 1) AS returning_guests"),
-        ratio(F.sum("span"), F.expr("sum(stays - 1)")).alias("days_between_stays"),
+        ratio(F.sum("days_away"), F.sum("absences")).alias("days_between_stays"),
     )
     named = hotel_names(hotel_rows, "property_id").join(hotels, "property_id")
     return named.withColumn("returning_pct", percent("returning_guests", "guests"))

@@ -25,7 +25,9 @@ def test_a_working_day_from_load_to_publication(spark, run, tmp_path, capsys):
         "load SOURCES WAREHOUSE --watermarks-only --no-validation",
         "validate SOURCES WAREHOUSE",
         "audit WAREHOUSE",
-        "compact WAREHOUSE dim_customer",
+        "reconcile SOURCES WAREHOUSE",
+        "compact WAREHOUSE --file-mb 64",
+        "query dw_monthly_revenue WAREHOUSE OUTPUT",
         "dashboard WAREHOUSE OUTPUT --period 2024-01-01 2024-12-31 --top 5",
         "publish WAREHOUSE OUTPUT",
     ):
@@ -37,9 +39,12 @@ def test_a_working_day_from_load_to_publication(spark, run, tmp_path, capsys):
         ("full refresh", "Success", True),
         ("incremental load", "Success", False),
         ("validation", "Success", False),
+        ("audit", "Success", False),
     ]
     output = TableStore(spark, str(tmp_path / "output"))
-    assert output.read("top_properties").count() == 5 and "transactions" in output
+    assert output.read("top_properties").count() == 5 and "dw_monthly_revenue" in output
+    assert (tmp_path / "output" / "000001-gift-sales" / "README.md").exists()
+    assert run("query revenue_by_product WAREHOUSE") == 1
     assert "fact_property_amenity" in capsys.readouterr().out
 
 

@@ -1,9 +1,12 @@
-"""The dashboard and the open dataset, from one stored warehouse."""
+"""The dashboard, named reports and the open dataset, from one stored warehouse."""
 
+import json
 from collections import Counter
 from datetime import date
+from pathlib import Path
 from statistics import correlation
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +16,8 @@ from lodgestar.plans.open_dataset import publish_gift_sales
 from lodgestar.plans.refresh import RunOptions, refresh_warehouse
 from lodgestar.quality.privacy import PrivacyError, require_harmless_names
 from lodgestar.reports.filters import Filters
+from lodgestar.reports.stored import STORED_REPORTS, UnknownReportError, stored_report
+from lodgestar.session import concurrently
 from lodgestar.sources.store import MissingTableError, TableStore
 from lodgestar.sources.systems import Sources
 from lodgestar.warehouse.star import SourceStar, StoredStar
@@ -20,6 +25,7 @@ from lodgestar.warehouse.tables import Warehouse
 from tests.support import assert_same_rows, plan_of, rows_of, sql_rows
 
 MARCH = DateRange(date(2024, 3, 1), date(2024, 3, 10))
+TABLES = ("properties", "products", "transactions")
 
 
 @pytest.fixture(scope="module")
@@ -60,15 +66,27 @@ def test_the_dashboard_offers_only_some_sizes(spark, warehouse, top_n):
         dashboards.refresh_dashboard(warehouse, TableStore(spark), top_n=top_n)
 
 
-@pytest.mark.parametrize("job", [dashboards.refresh_dashboard, publish_gift_sales])
-def test_a_mistyped_warehouse_path_cannot_blank_what_is_published(spark, job):
+def test_a_mistyped_warehouse_path_cannot_blank_what_is_published(spark, tmp_path):
     with pytest.raises(MissingTableError, match="fact_gift_shop_sales"):
-        job(Warehouse(spark), TableStore(spark))
+        dashboards.refresh_dashboard(Warehouse(spark), TableStore(spark))
+    with pytest.raises(MissingTableError, match="fact_gift_shop_sales"):
+        publish_gift_sales(Warehouse(spark), str(tmp_path))
+
+
+def test_stored_reports_equal_those_on_the_sources(spark, warehouse, awkward_dir):
+    def compare(name):
+        assert_same_rows(rows_of(stored_report(warehouse, name)), rows_of(STORED_REPORTS[name](spark, awkward_dir)))
+
+    concurrently(spark, compare, STORED_REPORTS.keys() - {"approx_guest_counts"})
+    with pytest.raises(UnknownReportError):
+        stored_report(warehouse, "revenue_by_product")
+    with pytest.raises(MissingTableError):
+        stored_report(Warehouse(spark), "top_properties")
 
 
 def test_a_period_prunes_the_stored_fact(warehouse):
     plan = plan_of(StoredStar(warehouse).revenue(MARCH).select("revenue"))
-    assert "PartitionFilters: [isnotnull(year" in plan
+    assert "PartitionFilters: [isnotnull(month_key" in plan
     assert "GreaterThanOrEqual(date_key,20240301)" in plan
     assert "ReadSchema: struct<date_key:int,line_total:decimal(21,2)>" in plan
 
@@ -85,21 +103,36 @@ def test_the_open_dataset_holds_every_calendar_sale_under_a_new_id(spark, source
         assert abs(correlation(range(len(sales)), days)) < 0.2
 
 
-def test_publishing_counts_what_it_writes_and_skips(spark, warehouse, awkward_dir):
-    dataset = TableStore(spark)
-    counts = publish_gift_sales(warehouse, dataset, scan_values=True)
-    assert [tuple(counts.values())] == sql_rows(awkward_dir, "plans", "published_counts")
-    assert dataset.names() == ["products", "properties", "transactions"]
+def test_each_publication_is_a_folder_that_stands_by_itself(warehouse, awkward_dir, tmp_path):
+    first, second = (publish_gift_sales(warehouse, str(tmp_path), scan_values=True) for _ in range(2))
+    assert [tuple(second.counts.values())] == sql_rows(awkward_dir, "plans", "published_counts")
+    folder = Path(second.path)
+    assert first.path < second.path
+    assert {path.name for path in folder.glob("[!.]*")} == {*TABLES, "schema.json", "README.md"}
+    schema = json.loads((folder / "schema.json").read_text())
+    for name in TABLES:
+        stored = pq.read_table(folder / name)
+        assert (stored.num_rows, stored.column_names) == (second.counts[name], list(schema[name]["columns"]))
+    assert schema["transactions"]["references"]["product_id"] == "products.product_id"
+    assert f"{min(stored['transaction_date'].to_pylist())} to " in (folder / "README.md").read_text()
+
+
+def test_sales_without_a_published_hotel_are_counted_as_skipped(warehouse, tmp_path):
+    moved = warehouse.snapshot()
+    moved.rewrite("dim_shop", moved.read("dim_shop").withColumn("located_at", F.lit(None).cast("long")))
+    counts = publish_gift_sales(moved, str(tmp_path)).counts
+    assert counts["skipped"] == moved.read("fact_gift_shop_sales").count()
+    assert counts["transactions"] == counts["outside_calendar"] == 0
 
 
-def test_personal_data_stops_a_publication(spark, warehouse):
+def test_personal_data_stops_a_publication(spark, warehouse, tmp_path):
     with pytest.raises(PrivacyError, match="sales.Customer_Id"):
         require_harmless_names({"sales": spark.range(1).toDF("Customer_Id")})
 
     # The address is made up for this test.
-    tainted, dataset = warehouse.snapshot(), TableStore(spark)
+    tainted = warehouse.snapshot()
     products = tainted.read("dim_gift_product").withColumn("name", F.lit("for ann@example.test"))
     tainted.rewrite("dim_gift_product", products)
     with pytest.raises(PrivacyError, match="products.name") as refusal:
-        publish_gift_sales(tainted, dataset, scan_values=True)
-    assert dataset.names() == [] and "ann@" not in str(refusal.value)
+        publish_gift_sales(tainted, str(tmp_path), scan_values=True)
+    assert not any(tmp_path.iterdir()) and "ann@" not in str(refusal.value)
