@@ -10,7 +10,8 @@ from importlib.resources import files
 
 def specification(package: str, name: str) -> str:
     """A package's SQL of that name, preceded by the definitions that all of them share."""
-    return f"{_text('lodgestar.warehouse', 'star_definitions')}SELECT * FROM (\n{_text(package, name)})"
+    definitions = sql_text("lodgestar.warehouse", "star_definitions")
+    return f"{definitions}SELECT * FROM (\n{sql_text(package, name)})"
 
 
 def specified_queries(package: str) -> list[str]:
@@ -22,5 +23,6 @@ def specified_queries(package: str) -> list[str]:
     return sorted(name for name in names if hasattr(import_module(f"{package}.queries"), name))
 
 
-def _text(package: str, name: str) -> str:
+def sql_text(package: str, name: str) -> str:
+    """A package's SQL of that name by itself."""
     return (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
