@@ -21,8 +21,8 @@ from lodgestar.session import spool
 MIN_COSINE = 0.75
 LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights\W+reserved|warrant|public\W+domain|cc\W+by\b|cc0"
 LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying|copyright)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
-PARAGRAPH_END = r"\n[ \t\r]*\n"
-SENTENCE_END = r"\n|\. "
+# What ends a paragraph, a sentence that may be wrapped over lines, and one that may not.
+PASSAGE_ENDS = (r"\n[ \t\r]*\n", r"\.\s", r"\n|\. ")
 # A word or a version number; a trailing ".0" is left out, so that "2.0" equals "2".
 TERM = r"(\p{L}[\p{L}\d]*+|\d++(?:\.[1-9]\d*+)?)(?:\.0\b)?"
 COSINE_DIGITS = 9
@@ -74,7 +74,7 @@ def _with_headers(files: DataFrame) -> DataFrame:
     rows = files.select(doc_id(), path.alias("path"), split.alias("segments"), whole_text())
     folder = F.array_join(F.slice(segments, 1, F.greatest(F.array_size(segments) - 1, F.lit(0))), "/")
     is_license_file = F.coalesce(F.try_element_at(segments, F.lit(-1)).rlike(LICENSE_FILE), F.lit(False))
-    parts = F.concat(F.split(text, PARAGRAPH_END), F.split(text, SENTENCE_END))
+    parts = F.concat(*(F.split(text, end) for end in PASSAGE_ENDS))
     legal = F.when(text.rlike(LEGAL_WORDS), F.filter(parts, lambda part: part.rlike(LEGAL_WORDS)))
     whole = F.when(is_license_file, F.array(text))
     headers = F.array_distinct(F.concat(legal.otherwise(F.array()), whole.otherwise(F.array())))
@@ -98,7 +98,8 @@ def _best_templates(headers: DataFrame, templates: DataFrame, min_cosine: float)
     def unit_vectors(terms: DataFrame, key: str, name: str) -> DataFrame:
         weight = F.col("weight") * F.coalesce("rarity", F.lit(unseen))
         weighted = terms.join(rarities, "term", "left").withColumn("weight", weight)
-        return weighted.selectExpr(key, "term", f"weight / sqrt(sum(weight * weight) OVER (PARTITION BY {key})) AS {name}")
+        length = f"sqrt(sum(weight * weight) OVER (PARTITION BY {key}))"
+        return weighted.selectExpr(key, "term", f"weight / {length} AS {name}")
 
     index = broadcast_catalog(spool(unit_vectors(template_terms, "template", "expected")))
     observed = unit_vectors(_term_weights(headers, "header"), "header", "observed")
