@@ -2,10 +2,10 @@
 
 1. Exact copies are merged, and each distinct text is posted under every coordinate-value pair.
 2. A match needs T collisions, so a text skips its T - 1 longest lists: two matching texts must still meet
-   in the rest, their prefixes (Li, Lu and Lu, 2008). Lists made by common phrases are never merged; a
+   in the rest, their prefixes (Li, Lu and Lu, 2008). Lists made by common phrases are never read; a
    pair's collisions in them are counted from codes of the two signatures.
-3. In each prefix list, all members are compared with the most central one. That links a group of any
-   size in as many comparisons as it has members.
+3. Prefix lists with the same most central member are merged, and all members are compared with that
+   centre. This links a group of any size in as many comparisons as it has members.
 4. Lists that still span several components are joined in tiles, those outside the largest component
    against all. So a pair is passed over only if it is connected already.
 
@@ -15,17 +15,20 @@ Pairs at the match threshold are confirmed on their full shingle sets. No list i
 import math
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgestar.llm.corpus import doc_id, only_documents, spread, text_digest, texts_for, whole_text
-from lodgestar.llm.jobs import scratch_space
+from lodgestar.llm.jobs import Batches, map_batches, scratch_space
 from lodgestar.llm.minhash import SKETCH_COLUMNS, Similarity
 from lodgestar.operators.components import connected_components
 from lodgestar.operators.joins import lookup
 from lodgestar.session import spool
 
 TILE_MEMBERS = 256
+LINKS_PER_TASK = 1_000_000
 # Step 3 is repeated with new centres while step 4 would cost more comparisons per posting than this.
 COMPARISONS_PER_POSTING = 1000
 
@@ -41,15 +44,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     with scratch_space(docs.sparkSession) as keep:
         rows = docs.select(doc_id(), text_digest(), whole_text())
         texts = spool(_distinct_texts(rows, similarity))
-        prefixes = spool(_prefix_postings(texts, similarity.min_collisions))
-        posted = spool(texts.drop("signature").join(prefixes.select("node").distinct(), "node"))
+        lists = spool(_merged_lists(spool(_prefix_postings(texts, similarity.min_collisions))))
+        posted = spool(texts.drop("signature").join(lists.select("node").distinct(), "node"))
         contents = spool(texts_for(posted.select("digest", "node"), rows).select("node", "text"))
 
         def links_among(pairs: DataFrame) -> DataFrame:
-            candidates = spool(pairs.where(similarity.is_candidate()).select("node", "other_node").distinct())
+            ends = ("least(node, other_node) AS node", "greatest(node, other_node) AS other_node")
+            candidates = spool(pairs.where(similarity.is_candidate()).selectExpr(*ends).distinct())
             return similarity.confirm(_with_both_sides(candidates, contents))
 
-        components = _connect(prefixes, posted.select("node", *SKETCH_COLUMNS), links_among)
+        components = _connect(lists, posted.select("node", *SKETCH_COLUMNS), links_among)
         named = spool(_name_components(texts, components))
         members = lookup(spool(rows.drop("text")), named, "digest", "left", spread_by="doc_id")
         component = F.coalesce("component_id", "doc_id")
@@ -87,32 +91,52 @@ def _prefix_postings(texts: DataFrame, min_collisions: int) -> DataFrame:
     return prefixes.select("key", "node", F.sum(F.log("length")).over(own).alias("centrality"))
 
 
-def _connect(prefixes: DataFrame, sketches: DataFrame, links_among: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The ``component`` of each linked ``node`` other than the smallest of its component."""
-    lists = prefixes.withColumns({"component": F.col("node"), "outside": F.lit(True)})
-    components, comparisons = None, math.inf
+def _merged_lists(prefixes: DataFrame) -> DataFrame:
+    """The same postings with the centre as ``key``. The many lists that a group shares so become one."""
+    centres = prefixes.groupBy("key").agg(F.max_by("node", F.struct("centrality", "node")).alias("centre"))
+    centred = lookup(prefixes, spool(centres), "key", spread_by="node")
+    return centred.selectExpr("centre AS key", "node", "centrality").distinct()
 
-    def extended(pairs: DataFrame) -> DataFrame:
-        links = links_among(pairs)
-        return connected_components(links if components is None else links.union(components))
 
+def _connect(lists: DataFrame, sketches: DataFrame, links_among: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``component`` of each linked ``node`` other than the smallest of its component."""
+    with_centres = lists.selectExpr("node", "key AS other_node").where("node <> other_node")
+    components = _components(links_among(_with_both_sides(with_centres, sketches)))
+    comparisons = math.inf
     while True:
-        components = extended(_with_both_sides(spool(_pairs_with_centres(lists)), sketches))
-        lists = spool(_open_lists(lists, components))
-        before = comparisons
+        lists, before = spool(_open_lists(lists, components)), comparisons
         postings, comparisons = lists.agg(F.count("*"), F.expr("sum(length) FILTER (WHERE outside)")).first()
         if not postings:
             return components
         if not COMPARISONS_PER_POSTING * postings < comparisons < before / 2:
-            return extended(_pairs_across_components(lists, sketches))
+            return _components(links_among(_pairs_across_components(lists, sketches)).union(components))
+        with_centres = spool(_pairs_with_new_centres(lists))
+        components = _components(links_among(_with_both_sides(with_centres, sketches)).union(components))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """Each task first turns its share of the links into stars, which leaves few passes to the general method."""
+
+    def stars(batches: Batches) -> Batches:
+        ends = np.hstack([np.empty((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)])
+        nodes, ends = np.unique(ends, return_inverse=True)
+        roots = np.arange(len(nodes))
+        while (roots[ends[0]] != roots[ends[1]]).any():
+            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        yield pa.record_batch({"node": nodes, "other_node": nodes[roots]})
+
+    links = spool(links)
+    shares = links.coalesce(links.count() // LINKS_PER_TASK + 1)
+    return connected_components(map_batches(shares, stars, "node long, other_node long"))
 
 
-def _pairs_with_centres(lists: DataFrame) -> DataFrame:
+def _pairs_with_new_centres(lists: DataFrame) -> DataFrame:
     central = F.max(F.struct("centrality", "node", "component")).alias("centre")
     centres = spool(lists.where("outside").groupBy("key").agg(central))
     pairs = lookup(lists, centres, "key", spread_by="node").where("component <> centre.component")
-    ends = ("node", "centre.node")
-    return pairs.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other_node")).distinct()
+    return pairs.selectExpr("node", "centre.node AS other_node").distinct()
 
 
 def _open_lists(lists: DataFrame, components: DataFrame) -> DataFrame:
