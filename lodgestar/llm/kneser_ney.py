@@ -73,10 +73,14 @@ class Packing(NamedTuple):
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """Only the vocabulary is local; ``weights`` is a stored table of ``gram`` and ``weight``."""
+    """Only the vocabulary is local. ``weights`` is a stored table with one row for each of the ``shards``.
+
+    An n-gram's remainder by ``shards`` is its ``shard``, which lists the quotients in ``grams``.
+    """
 
     vocabulary: Vocabulary
     packing: Packing
+    shards: int
     weights: DataFrame
 
 
@@ -96,7 +100,9 @@ def train(trusted: DataFrame, order: int = ORDER, vocabulary_size: int = VOCABUL
             vocabulary = learn_vocabulary(texts, vocabulary_size)
             seen = keep_counts(_count_ngrams(texts, vocabulary, packing))
         counts = _adjusted_counts(seen, packing, vocabulary.id_count)
-        return KneserNeyModel(vocabulary, packing, keep(_weights(counts, packing, vocabulary)))
+        shards = _prime_from(max(math.ceil(seen.count() / SHARD_NGRAMS), 3))
+        weights = keep(_in_shards(_weights(counts, packing, vocabulary), shards))
+    return KneserNeyModel(vocabulary, packing, shards, weights)
 
 
 def perplexities(
@@ -106,14 +112,13 @@ def perplexities(
 
     The end of the text is predicted too, so a null or empty text has 0 tokens and a finite perplexity.
     """
-    packing = model.packing
+    packing, shards = model.packing, model.shards
     vocabulary = docs.sparkSession.sparkContext.broadcast(model.vocabulary)
 
     def prepare(texts: pa.Array) -> list[bytes]:
         return [content for ids in vocabulary.value.encode(texts) for content in compress_each(ids)]
 
     blocks = Blocks(docs, prepare, block_bytes, carry)
-    shards = _prime_from(max(math.ceil(model.weights.count() / SHARD_NGRAMS), 3))
     replicas = math.ceil(blocks.count / (shards * BLOCKS_PER_TASK))
 
     def questions(contents: list[bytes]) -> dict[int, bytes]:
@@ -121,12 +126,14 @@ def perplexities(
         rests, owners = np.divmod(packing.endings(distinct(grams)), shards)
         return {shard: compress(np.diff(rests[places], prepend=0)) for shard, places in by_shard(owners)}
 
-    def answer(key: tuple[pa.Scalar, ...], messages: pa.Table, table: pa.Table) -> pa.Table:
-        table = table.sort_by("gram")
-        grams, weights = np.append(table["gram"], np.iinfo(np.int64).max), np.append(table["weight"], np.int32(0))
+    def answer(messages: pa.Table, shard: pa.Table) -> pa.Table:
+        grams, weights = np.int64([np.iinfo(np.int64).max]), np.int32([0])
+        for row in shard.to_pylist():
+            grams = np.append(expand(row["grams"], np.int64).cumsum(), grams)
+            weights = np.append(expand(row["weights"], np.int32), weights)
         replies = []
         for message in messages["message"].to_pylist():
-            asked = expand(message, np.int64).cumsum() * shards + key[0].as_py()
+            asked = expand(message, np.int64).cumsum()
             places = np.searchsorted(grams, asked)
             replies.append(compress(weights[places] * (grams[places] == asked)))
         return messages.select(["block", "shard"]).append_column("message", pa.array(replies, pa.binary()))
@@ -139,8 +146,7 @@ def perplexities(
 
     asked = blocks.ask(questions).withColumn("replica", F.col("block") % replicas)
     copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(replicas - 1))).alias("replica")
-    sharded = model.weights.select("*", (F.col("gram") % shards).alias("shard"), copies)
-    met = asked.groupBy("shard", "replica").cogroup(sharded.groupBy("shard", "replica"))
+    met = asked.groupBy("shard", "replica").cogroup(model.weights.select("*", copies).groupBy("shard", "replica"))
     return blocks.assemble(met.applyInArrow(answer, MESSAGES), scores, "n_tokens long, perplexity double")
 
 
@@ -192,7 +198,7 @@ def _weights(counts: list[DataFrame], packing: Packing, vocabulary: Vocabulary)
     gram = F.col("gram")
     token = F.shiftright(gram, packing.bits * (packing.order - 1))
     spelling = F.when(token.between(STUTTER, FIRST_WORD - 1), vocabulary.spelling_cost).otherwise(0.0)
-    probability = F.expr("own + backoff * lower")
+    probability = F.expr("backoff * (surplus + lower)")
     terms, shorter = [], None
     for length, table in enumerate(counts, 1):
         rows = table.withColumns({"context": packing.context(gram), "discount": _discount(table)})
@@ -203,7 +209,7 @@ def _weights(counts: list[DataFrame], packing: Packing, vocabulary: Vocabulary)
             gain = F.log(probability) - spelling
         else:
             rows = rows.join(shorter, gram.bitwiseAND(packing.last(length - 1)) == F.col("ending"))
-            gain = F.log(probability / F.expr("backoff * lower"))
+            gain = F.expr("log1p(surplus / lower)")
             terms.append(backoffs)
         rows = rows.select("gram", gain.alias("term"), probability.alias("probability"))
         if length == packing.order:
@@ -224,11 +230,26 @@ def _discount(table: DataFrame) -> Column:
 
 
 def _discounted(rows: DataFrame) -> DataFrame:
-    """Each n-gram's ``own`` share of its context's probability, and the share left for the ``backoff``."""
+    """The share of a context's probability that is left for the ``backoff``, and relative to that share
+    the ``surplus`` that each of its n-grams keeps for itself.
+    """
     context = Window.partitionBy("context")
     total, spared = F.sum("count").over(context), F.sum("discount").over(context)
-    own = F.coalesce(F.try_divide(F.expr("count - discount"), total), F.lit(0.0))
-    return rows.select("gram", own.alias("own"), F.coalesce(F.try_divide(spared, total), F.lit(1.0)).alias("backoff"))
+    surplus = F.zeroifnull(F.try_divide(F.expr("count - discount"), spared)).cast("float")
+    backoff = F.coalesce(F.try_divide(spared, total), F.lit(1.0))
+    return rows.select("gram", surplus.alias("surplus"), backoff.alias("backoff"))
+
+
+def _in_shards(weights: DataFrame, shards: int) -> DataFrame:
+    """Sorted n-grams are stored as their small differences, at about four bytes each with the weight."""
+
+    def store(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("gram")
+        grams, weights = np.diff(rows["gram"], prepend=0), rows["weight"].to_numpy()
+        return pa.table({"shard": rows["shard"][:1], "grams": [compress(grams)], "weights": [compress(weights)]})
+
+    divided = weights.selectExpr(f"gram % {shards} AS shard", f"gram DIV {shards} AS gram", "weight")
+    return divided.groupBy("shard").applyInArrow(store, "shard long, grams binary, weights binary")
 
 
 def _weigh(grams: np.ndarray, replies: list[bytes], packing: Packing, shards: int) -> np.ndarray:
