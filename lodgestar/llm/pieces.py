@@ -59,12 +59,19 @@ class _Model:
         encoded = self.processor.encode([text[1:] for text in texts])
         return pa.array([ids or marker_alone for ids in encoded], ID_LISTS)
 
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        texts = (self.processor.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in lists)
+        return pa.array(texts, pa.string())
 
-def encode(docs: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+
+def encode(
+    docs: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES, round_trip: bool = False
+) -> DataFrame:
     """Per input row: ``doc_id`` and the ``ids`` that the library gives its whole text, without sampling.
 
     No begin or end id is added. Null and empty texts have no ids; null and repeated ids pass through.
-    The model file is read by the calling process alone.
+    The model file is read by the calling process alone. ``round_trip`` adds the text ``decoded`` from
+    the ids, which takes half as many Python workers as a later ``decode``.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 
@@ -90,22 +97,18 @@ def encode(docs: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES) ->
         chunks = _load(model.value).chunks(contents)
         asked = np.concatenate([np.arange(0), *(places for _, places in by_shard(chunks.hashes() % shards))])
         answered = pa.concat_arrays([pa.array([], ID_LISTS), *map(_read_ids, replies)])
-        return {"ids": chunks.join(answered.take(np.argsort(asked)))}
+        joined = chunks.join(answered.take(np.argsort(asked)))
+        return {"ids": joined, "decoded": _load(model.value).decode(joined)} if round_trip else {"ids": joined}
 
     by_owner = blocks.ask(questions).repartition(shards, "shard").sortWithinPartitions("shard")
-    return blocks.assemble(map_batches(by_owner, answer, MESSAGES), ids, "ids array<int>").drop("digest")
+    schema = "ids array<int>, decoded string" if round_trip else "ids array<int>"
+    return blocks.assemble(map_batches(by_owner, answer, MESSAGES), ids, schema).drop("digest")
 
 
 def decode(ids: Column | str, model_path: str) -> Column:
     """The text that the library decodes from an array of the model's ids; null for a null array."""
     model = SparkSession.active().sparkContext.broadcast(Path(model_path).read_bytes())
-
-    def texts(lists: pa.Array) -> pa.Array:
-        processor = _load(model.value).processor
-        decoded = (processor.decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in lists)
-        return pa.array(decoded, pa.string())
-
-    return arrow_column(texts, "string", ids)
+    return arrow_column(lambda lists: _load(model.value).decode(lists), "string", ids)
 
 
 @lru_cache(maxsize=2)

@@ -40,13 +40,12 @@ def language_id(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's number of pieces, and digests of its ids and of the text that they decode to."""
-    model = tokenizer_path(PIECE_MODEL)
-    encoded = pieces.encode(spark.read.parquet(f"{source_dir}/documents.parquet"), model)
-    return encoded.select(
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet")
+    return pieces.encode(docs, tokenizer_path(PIECE_MODEL), round_trip=True).select(
         "doc_id",
         F.array_size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
