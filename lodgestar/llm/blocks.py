@@ -15,7 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -26,7 +26,7 @@ from lodgestar.llm.jobs import Batches, map_batches
 BLOCK_BYTES = 16 * 2**20
 # What a document weighs besides its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 128
-MESSAGES = "block long, shard long, message binary"
+MESSAGES = "block int, shard long, message binary"
 
 
 class Blocks:
@@ -56,11 +56,11 @@ class Blocks:
                     blocks.append((row + repeats[row]) % count)
                 contents = pa.array(prepare(batch["text"]), pa.binary())
                 prepared = batch.drop_columns("text").append_column("content", contents)
-                yield prepared.append_column("block", pa.array(blocks, pa.int64()))
+                yield prepared.append_column("block", pa.array(blocks, pa.int32()))
 
         texts = spread(docs.select(doc_id(), text_digest(), *carry, whole_text()))
         self._carried = ", ".join(f"`{name}` {kind}" for name, kind in texts.drop("text").dtypes)
-        self._grouped = map_batches(texts, deal, f"{self._carried}, content binary, block long").groupBy("block")
+        self._grouped = self._by(map_batches(texts, deal, f"{self._carried}, content binary, block int"), "block")
 
     def apply(self, function: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Run ``function`` on each block's number and rows."""
@@ -72,7 +72,7 @@ class Blocks:
         def messages(block: int, rows: pa.Table) -> pa.Table:
             asked = questions(rows["content"].to_pylist())
             shards, texts = pa.array(asked.keys(), pa.int64()), pa.array(asked.values(), pa.binary())
-            return pa.table({"block": np.full(len(asked), block), "shard": shards, "message": texts})
+            return pa.table({"block": np.full(len(asked), block, np.int32), "shard": shards, "message": texts})
 
         return self.apply(messages, MESSAGES)
 
@@ -90,9 +90,13 @@ class Blocks:
             carried = rows.drop_columns(["content", "block"])
             return pa.table({**dict(zip(carried.column_names, carried.columns)), **made})
 
-        by_block = answers.toDF("asker", "shard", "message").groupBy("asker")
+        by_block = self._by(answers.toDF("asker", "shard", "message"), "asker")
         return self._grouped.cogroup(by_block).applyInArrow(results, f"{self._carried}, {schema}")
 
+    def _by(self, rows: DataFrame, block: str) -> GroupedData:
+        """Exactly one block per partition; hashing would give some tasks several and others none."""
+        return rows.repartitionById(self.count, block).groupBy(block)
+
 
 def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that occurs, in ascending order, with the ascending positions at which it does."""
