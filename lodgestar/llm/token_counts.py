@@ -46,8 +46,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: TableStore) -> Dat
         misses = spool(keyed.select("digest").distinct().join(stored(), "digest", "left_anti"))
         if not misses.isEmpty():
             texts = texts_for(misses, docs.select(digest, whole_text()))
-            counted = map_batches(texts, count, "digest binary, n_tokens long")
-            cache.write(CACHE_TABLE, counted.withColumn("tokenizer", F.lit(version)), "append", partition_by="tokenizer")
+            counted = map_batches(texts, count, "digest binary, n_tokens long").withColumn("tokenizer", F.lit(version))
+            cache.write(CACHE_TABLE, counted, "append", partition_by="tokenizer")
     return lookup(keyed, stored(), "digest", spread_by="doc_id").select("doc_id", "n_bytes", "n_tokens")
 
 
