@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.functions.dates import date_key
-from lodgestar.functions.money import line_total, round_to_cents
+from lodgestar.functions.money import TOTAL, line_total, round_to_cents
 from lodgestar.functions.text import or_default
 from lodgestar.operators.sizes import broadcast_catalog
 from lodgestar.warehouse.dimensions import current_documents
@@ -20,8 +20,8 @@ def shop_locations(shop_documents: DataFrame) -> DataFrame:
 
 
 def receipt_total() -> Column:
-    """A receipt's own total in cents' precision; 0 if it is missing or not finite."""
-    return round_to_cents("total", "decimal(28,2)")
+    """A receipt's own total in cents' precision; 0 if it is missing, not finite or beyond any decimal."""
+    return round_to_cents("total", TOTAL)
 
 
 def resolved_items(

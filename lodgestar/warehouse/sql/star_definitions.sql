@@ -50,7 +50,7 @@ paychecks AS (
 ),
 receipts AS (
     SELECT g.*, s.located_at AS property_id, h.name AS property_name, g.sold_at::DATE AS day,
-           coalesce(try_cast(g.total::VARCHAR AS DECIMAL(28, 2)), 0) AS rounded_total,
+           coalesce(try_cast(g.total::VARCHAR AS DECIMAL(38, 2)), 0) AS rounded_total,
            CASE WHEN g.sold_at IS NULL THEN 'no_timestamp'
                 WHEN s.id IS NULL THEN 'unknown_shop'
                 WHEN h.id IS NULL THEN 'no_property' END AS fault
