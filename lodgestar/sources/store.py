@@ -152,7 +152,8 @@ class TableStore:
         """
         with self.transaction() as draft:
             extends, schema = name in draft and mode != "replace", (rows.drop(aside) if aside else rows).schema
-            if extends and draft._entry(name).row_type().simpleString() != schema.simpleString():
+            has_rows = extends and draft._entry(name).folders
+            if has_rows and draft._entry(name).row_type().simpleString() != schema.simpleString():
                 raise ValueError(f"the new rows of {name} have other columns than the stored ones")
             written = Observation()
             rows = rows.observe(written, F.count(partition_by if aside else "*").alias("row_count"), *measures)

@@ -90,6 +90,7 @@ class Fact:
         return spool(unseen.unionByName(warehouse.read(backlog).drop("load_run")) if retry else unseen)
 
     def load(self, warehouse: Warehouse, sources: Sources, pending: DataFrame | None, retry: bool) -> LoadResult:
+        """Append the ``pending`` rows. With ``retry`` they include the backlog, which is thus replaced."""
         rows = self.resolve(warehouse, sources, pending)
         if estimated_bytes(self._source_rows(sources, pending)) <= GATHERED_BYTES:
             rows = rows.withColumn("month_key", month_key()).hint("rebalance", "month_key")
@@ -98,7 +99,7 @@ class Fact:
         )
         if retry:
             warehouse.truncate(*self.side_tables)
-        return LoadResult(state, self.set_aside(warehouse, unresolved) if unresolved else 0)
+        return LoadResult(state, 0 if unresolved is None else self.set_aside(warehouse, unresolved))
 
     def resolve(self, warehouse: Warehouse, sources: Sources, pending: DataFrame | None = None) -> DataFrame:
         """The pending rows, or all, with the keys of the stored dimensions or else marked unresolved."""
@@ -185,7 +186,9 @@ class GiftSalesFact(Fact):
             partial(warehouse.append_load, table, self.source_table, unresolved.where(belongs), self.id_column)
             for table, belongs in ((GIFT_REJECTS, ~is_empty), (EMPTY_RECEIPTS, is_empty))
         ]
-        return concurrently(warehouse.spark, call, [unresolved.where(~is_empty & ~F.col("is_retry")).count, *steps])[0]
+        new_rejects = unresolved.where(~is_empty & ~F.col("is_retry"))
+        rejected, *_ = concurrently(warehouse.spark, call, [new_rejects.count, *steps])
+        return rejected
 
 
 class BridgeFact(Fact):

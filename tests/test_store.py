@@ -30,6 +30,9 @@ def test_appended_rows_must_have_the_stored_columns(spark, store):
     store.write("numbers", spark.range(1))
     with pytest.raises(ValueError, match="other columns"):
         store.write("numbers", spark.range(1).toDF("number"), "append")
+    store.truncate("numbers")
+    store.write("numbers", spark.range(1).toDF("number"), "append")
+    assert store.read("numbers").columns == ["number"]
 
 
 def test_old_manifests_may_be_expired(spark, store):
