@@ -71,11 +71,12 @@ def resolve_lines(
 
     Hotel and customer keys are looked up on the bills, and descriptions give way to product keys,
     before lines meet bills. The largest table is thus shuffled once, and without its text: an
-    unresolved line has either its ``description`` or, in place of it, a ``product_key``.
+    unresolved line keeps its ``product_key``, and only for want of one an ``unlisted_product``.
     """
     keyed = lookup_long_tail(lines, products.select("description", "product_key"), "description", "left")
+    keyed = keyed.selectExpr("* EXCEPT (description)", "if(product_key IS NULL, description, NULL) unlisted_product")
     joined = lookup(
-        keyed.withColumn("description", F.expr("if(product_key IS NULL, description, NULL)")),
+        keyed,
         keyed_bills(bills, hotels, customers),
         "transaction_id",
         "left",

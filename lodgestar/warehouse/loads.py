@@ -140,9 +140,10 @@ class RevenueFact(Fact):
         return self.build(pending, bills, *self._dimensions(warehouse, bills))
 
     def set_aside(self, warehouse: Warehouse, unresolved: DataFrame) -> int:
-        products = warehouse.read(PRODUCT.table).selectExpr("product_key", "description AS product")
+        products = warehouse.read(PRODUCT.table).select("product_key", "description")
         lines = lookup_long_tail(unresolved, products, "product_key", "left")
-        return super().set_aside(warehouse, lines.withColumn("description", F.coalesce("description", "product")))
+        described = lines.withColumn("description", F.coalesce("description", "unlisted_product"))
+        return super().set_aside(warehouse, described)
 
 
 class GiftSalesFact(Fact):
