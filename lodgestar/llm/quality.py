@@ -23,6 +23,8 @@ TOLERANCE = 10.0
 TOKEN_NOISE = 10.0
 # Quantiles are exact over log-perplexities rounded up to 1 / LEVELS, which bounds their memory.
 LEVELS = 256
+# Fewer texts than this say too little about what is usual in their language.
+MIN_TEXTS = 10
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -46,8 +48,9 @@ def assess_quality(
     ``token_noise`` over the root of the number of tokens. With a tolerance of 1 and no noise this is a
     plain quantile cut, in which ties stay.
 
-    Rows without ``lang`` form the language ``und``. Texts without tokens, such as null ones, are not kept,
-    lie in the tail and don't count towards quantiles. Null and repeated ids pass through.
+    Rows without ``lang`` get ``und``. They and the languages with under ``MIN_TEXTS`` texts are held against
+    the quantiles of the whole corpus. Texts without tokens, such as null ones, are not kept, lie in the
+    tail and don't count towards quantiles. Null and repeated ids pass through.
     """
     language = F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang")
     surprise, has_tokens = F.log("perplexity"), F.col("n_tokens") > 0
@@ -55,9 +58,11 @@ def assess_quality(
     with scratch_space(docs.sparkSession) as keep:
         scored = keep(perplexities(docs, model, carry=[language]))
         texts = scored.where(has_tokens).select("lang", "digest", "perplexity").distinct()
-        limits = keep(texts.groupBy("lang").agg(levels))
+        quantiles = keep(texts.rollup("lang").agg(levels, F.count("*").alias("texts")))
 
-    head, middle, chosen = (F.col("levels")[place] / LEVELS for place in range(3))
+    limits = quantiles.where((F.col("lang") != UNDETERMINED) & (F.col("texts") >= MIN_TEXTS))
+    overall = F.lit(quantiles.where("lang IS NULL").agg(F.first("levels")).first()[0])
+    head, middle, chosen = (F.coalesce("levels", overall)[place] / LEVELS for place in range(3))
     cutoff = chosen + math.log(tolerance) + token_noise / F.sqrt(F.col("n_tokens") + 1)
     bucket = F.when(has_tokens & (surprise <= head), "head").when(has_tokens & (surprise <= middle), "middle")
     return scored.join(broadcast_catalog(limits), "lang", "left").select(

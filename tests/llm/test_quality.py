@@ -105,7 +105,7 @@ def test_junk_goes_and_clean_text_stays_beside_a_mass_of_copies(spark, model):
     junk = [" | ".join(words), "!! ".join(words).upper(), "sk " * 150, None, ""]
     copies = [(500, TRUSTED[0][1], "north")] * 200
     rows = [*clean, *copies, (None, clean[9][1], None), *((-1, text, "north") for text in junk), (-1, "", "void")]
-    docs = corpus(spark, rows, LABELLED)
+    docs = corpus(spark, [*rows, (-1, junk[0] + " |", None), (-1, junk[1] + "!!", "rare")], LABELLED)
     assert rows_of(keep_fluent(docs, model)) == rows_of(docs.where("doc_id IS DISTINCT FROM -1"))
 
 
