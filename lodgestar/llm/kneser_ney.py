@@ -9,7 +9,7 @@ An n-gram is packed into a long with its last token in the highest bits and zero
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgestar.llm.arrays import bounds_from, compress, compress_each, distinct, expand
+from lodgestar.llm.arrays import bounds_from, compress, compress_each, distinct, expand, sum_by_key
 from lodgestar.llm.blocks import BLOCK_BYTES, MESSAGES, Blocks, by_shard
 from lodgestar.llm.corpus import spread, whole_text
 from lodgestar.llm.jobs import Batches, map_batches, scratch_space
@@ -101,7 +101,7 @@ def train(trusted: DataFrame, order: int = ORDER, vocabulary_size: int = VOCABUL
             seen = keep_counts(_count_ngrams(texts, vocabulary, packing))
         counts = _adjusted_counts(seen, packing, vocabulary.id_count)
         shards = _prime_from(max(math.ceil(seen.count() / SHARD_NGRAMS), 3))
-        weights = keep(_in_shards(_weights(counts, packing, vocabulary), shards))
+        weights = keep(_in_shards(reduce(DataFrame.union, _terms(counts, packing, vocabulary)), shards))
     return KneserNeyModel(vocabulary, packing, shards, weights)
 
 
@@ -193,34 +193,31 @@ def _adjusted_counts(seen: DataFrame, packing: Packing, id_count: int) -> list[D
     return tables
 
 
-def _weights(counts: list[DataFrame], packing: Packing, vocabulary: Vocabulary) -> DataFrame:
-    """No key is hot here: a context or ending is shared by at most as many n-grams as there are ids."""
-    gram = F.col("gram")
-    token = F.shiftright(gram, packing.bits * (packing.order - 1))
-    spelling = F.when(token.between(STUTTER, FIRST_WORD - 1), vocabulary.spelling_cost).otherwise(0.0)
-    probability = F.expr("backoff * (surplus + lower)")
-    terms, shorter = [], None
+def _terms(counts: list[DataFrame], packing: Packing, vocabulary: Vocabulary) -> Iterator[DataFrame]:
+    """What adds up to each ``gram``'s ``weight``: its gain over the next shorter one, and its back-off.
+
+    No key is hot here: a context or ending is shared by at most as many n-grams as there are ids.
+    """
+    gram, shorter = F.col("gram"), None
     for length, table in enumerate(counts, 1):
-        rows = table.withColumns({"context": packing.context(gram), "discount": _discount(table)})
-        backoffs = rows.groupBy("context").agg(F.expr("ln(sum(discount) / sum(count))"))
-        rows = _discounted(rows)
-        if shorter is None:
-            rows = rows.withColumn("lower", F.lit(1 / (vocabulary.id_count - END)))
-            gain = F.log(probability) - spelling
+        table = table.withColumns({"context": packing.context(gram), "discount": _discount(table)})
+        if length == 1:
+            is_class = F.shiftright(gram, packing.bits * (packing.order - 1)).between(STUTTER, FIRST_WORD - 1)
+            rows = _discounted(table).withColumn("lower", F.lit(1 / (vocabulary.id_count - END)))
+            gain = F.log("probability") - F.when(is_class, vocabulary.spelling_cost).otherwise(0.0)
         else:
-            rows = rows.join(shorter, gram.bitwiseAND(packing.last(length - 1)) == F.col("ending"))
+            yield table.groupBy("context").agg(_as_weight(F.expr("ln(sum(discount) / sum(count))")))
+            rows = _discounted(table).join(shorter, gram.bitwiseAND(packing.last(length - 1)) == F.col("ending"))
             gain = F.expr("log1p(surplus / lower)")
-            terms.append(backoffs)
-        rows = rows.select("gram", gain.alias("term"), probability.alias("probability"))
-        if length == packing.order:
-            longest = rows.select("gram", "term")
-        else:
-            rows = spool(rows)
-            terms.insert(0, rows.select("gram", "term"))
-            shorter = rows.selectExpr("gram AS ending", "probability AS lower")
-    if terms:
-        longest = longest.union(spool(reduce(DataFrame.union, terms).groupBy("gram").agg(F.sum("term").alias("term"))))
-    return longest.select("gram", F.rint(F.col("term") * WEIGHT_SCALE).cast("int").alias("weight"))
+        rows = rows.withColumn("probability", F.expr("backoff * (surplus + lower)"))
+        for_longer = F.when(F.lit(length < packing.order), F.col("probability")).cast("float").alias("lower")
+        rows = spool(rows.select("gram", _as_weight(gain), for_longer))
+        shorter = rows.selectExpr("gram AS ending", "lower")
+        yield rows.drop("lower")
+
+
+def _as_weight(logarithm: Column) -> Column:
+    return F.rint(logarithm * WEIGHT_SCALE).cast("int").alias("weight")
 
 
 def _discount(table: DataFrame) -> Column:
@@ -230,9 +227,7 @@ def _discount(table: DataFrame) -> Column:
 
 
 def _discounted(rows: DataFrame) -> DataFrame:
-    """The share of a context's probability that is left for the ``backoff``, and relative to that share
-    the ``surplus`` that each of its n-grams keeps for itself.
-    """
+    """The probability that a context leaves for the ``backoff``, and each n-gram's ``surplus`` relative to it."""
     context = Window.partitionBy("context")
     total, spared = F.sum("count").over(context), F.sum("discount").over(context)
     surplus = F.zeroifnull(F.try_divide(F.expr("count - discount"), spared)).cast("float")
@@ -240,15 +235,15 @@ def _discounted(rows: DataFrame) -> DataFrame:
     return rows.select("gram", surplus.alias("surplus"), backoff.alias("backoff"))
 
 
-def _in_shards(weights: DataFrame, shards: int) -> DataFrame:
+def _in_shards(terms: DataFrame, shards: int) -> DataFrame:
     """Sorted n-grams are stored as their small differences, at about four bytes each with the weight."""
 
     def store(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("gram")
-        grams, weights = np.diff(rows["gram"], prepend=0), rows["weight"].to_numpy()
-        return pa.table({"shard": rows["shard"][:1], "grams": [compress(grams)], "weights": [compress(weights)]})
+        grams, weights = sum_by_key(rows["gram"].to_numpy(), rows["weight"].to_numpy())
+        grams, weights = compress(np.diff(grams, prepend=0)), compress(weights.astype(np.int32))
+        return pa.table({"shard": rows["shard"][:1], "grams": [grams], "weights": [weights]})
 
-    divided = weights.selectExpr(f"gram % {shards} AS shard", f"gram DIV {shards} AS gram", "weight")
+    divided = terms.selectExpr(f"gram % {shards} AS shard", f"gram DIV {shards} AS gram", "weight")
     return divided.groupBy("shard").applyInArrow(store, "shard long, grams binary, weights binary")
 
 
