@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from lodgestar.llm.arrays import bounds_from, bytes_of, compress, cut_bytes, expand, slices
 from lodgestar.llm.blocks import BLOCK_BYTES, MESSAGES, Blocks, by_shard
 from lodgestar.llm.jobs import Batches, arrow_column, map_batches
-from lodgestar.llm.words import WordMemory, Words, split_before
+from lodgestar.llm.words import WordMemory, Words, all_bytes_but, split_between
 
 MARKER = "▁"
 # With more shards, a block would ask each for too few chunks to be worth a row.
@@ -47,7 +47,7 @@ class _Model:
     def chunks(self, contents: list[bytes]) -> Words:
         texts = pa.array((expand(content, np.uint8).tobytes() for content in contents), pa.binary())
         if self.has_word_chunks:
-            return split_before(texts, b" ", unless_after=b" ")
+            return split_between(texts, (all_bytes_but(b" "), b" "))
         return Words.cut(*bytes_of(texts), np.arange(len(texts) + 1))
 
     def segment(self, chunks: pa.Array) -> pa.ListArray:

@@ -3,6 +3,8 @@
 import hashlib
 import json
 import os
+import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -10,22 +12,26 @@ from importlib.metadata import version
 from pathlib import Path
 from typing import Any, Self
 
-import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from lodgestar.llm.arrays import slices
-from lodgestar.llm.words import ASCII_SPACES, WordMemory, split_before
+from lodgestar.llm.words import ASCII_SPACES, WordMemory, all_bytes_but, split_between
 
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 ID_LISTS = pa.list_(pa.int32())
 WHOLE_TEXT_BYTES = 2**18
+WORDWISE_BYTES = 8 * 2**20
 # The last UTF-8 byte of every white-space character; U+3000 is the highest of them.
 SPACE_ENDINGS = bytes({chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()})
+CLOSING_MARKS = ".,;:!?"
+WORD_ENDS = (all_bytes_but(SPACE_ENDINGS), ASCII_SPACES), (string.ascii_letters.encode(), CLOSING_MARKS.encode())
+# Latin, Greek and Cyrillic letters. No normal form joins one of them with its neighbour.
+PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 # The usual word pattern of lower-casing BPE tokenizers. None of its matches contains white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Normalisers and pre-tokenizers that never look from the end of a word across the white space after it.
+# Normalisers and pre-tokenizers that never look across one of the WORD_ENDS.
 WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "NFD"},
@@ -34,10 +40,10 @@ WORDWISE_NORMALIZERS = (
 )
 WORDWISE_SPLITTERS = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False},
     {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
 )
+BYTE_SPELLER = {"type": "ByteLevel", "use_regex": False, "add_prefix_space": False}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -54,16 +60,22 @@ class JsonEncoder:
         self._tokenizer.no_padding()
         definition = json.loads(content)
         self._added = definition["added_tokens"]
-        self._memory = WordMemory(self._encode_words) if _works_word_by_word(definition) else None
         self.normalizes = self._tokenizer.normalizer is not None
+        self._memory = None
+        if _works_word_by_word(definition):
+            self._memory = WordMemory(self._encode_words)
+            blanks, letters = self._spellings(ASCII_SPACES.decode(), ""), self._spellings(PLAIN_LETTERS, "a")
+            self._spelling = str.maketrans(blanks | letters)
+            self._is_plain = re.compile(f"({'|'.join(blanks)})?[{''.join(letters)}]+").fullmatch
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of consecutive runs of the texts."""
         if self._memory is None:
-            yield from map(self._encode_each, slices(texts, WHOLE_TEXT_BYTES))
+            for part in slices(texts, WHOLE_TEXT_BYTES):
+                yield pa.array(map(self._encode_text, part.to_pylist()), ID_LISTS)
             return
-        for part in slices(texts):
-            words = split_before(part, ASCII_SPACES, unless_after=SPACE_ENDINGS)
+        for part in slices(texts, WORDWISE_BYTES):
+            words = split_between(part, *WORD_ENDS)
             yield words.join(self._memory.ids(words.distinct))
 
     def normal_form(self, text: str) -> bytes:
@@ -72,20 +84,30 @@ class JsonEncoder:
             return b"\xff" + text.encode()
         return self._tokenizer.normalizer.normalize_str(text).encode()
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        strings = texts.cast(pa.string()).to_pylist()
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
+    def _encode_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """One call for all words, parted by a special token, spares the library's cost per text."""
-        for token in self._added[:1]:
-            joined = token["content"].encode().join([*words.to_numpy(zero_copy_only=False), b""])
-            ids = self._encode_each(pa.array([joined])).values.to_numpy()
-            ends = np.flatnonzero(ids == token["id"])
-            if len(ends) == len(words):
-                return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
-        return self._encode_each(words)
+        """A plain word goes straight to the model; the steps before it take three times as long."""
+        tokenize = self._tokenizer.model.tokenize
+        ids = (
+            [token.id for token in tokenize(word.translate(self._spelling))]
+            if self._is_plain(word)
+            else self._encode_text(word)
+            for word in words.cast(pa.string()).to_numpy(zero_copy_only=False)
+        )
+        return pa.array(ids, ID_LISTS)
+
+    def _spellings(self, characters: str, before: str) -> dict[str, str]:
+        """What the model is given for each character that stays in one word with the letters around it."""
+        spellings = {}
+        for character in characters:
+            probe = f"{before}{character}a"
+            normalized = self._tokenizer.normalizer.normalize_str(probe) if self.normalizes else probe
+            [word, _], *others = self._tokenizer.pre_tokenizer.pre_tokenize_str(normalized)
+            if not others:
+                spellings[character] = word[len(before) : -1]
+        return spellings
 
 
 class PieceEncoder:
@@ -139,15 +161,16 @@ def _works_word_by_word(definition: dict[str, Any]) -> bool:
     return (
         all(_is_one_of(step, WORDWISE_NORMALIZERS) for step in normalizers)
         and _is_one_of(first, WORDWISE_SPLITTERS)
-        and all(step["type"] == "ByteLevel" for step in later)
+        and all(_is_one_of(step, (BYTE_SPELLER,)) for step in later)
         and not definition["model"].get("dropout")
         and all(_stands_alone(token) for token in definition["added_tokens"])
     )
 
 
 def _stands_alone(token: dict[str, Any]) -> bool:
+    """Whether an added token ignores its surroundings, and can neither be cut nor occur in a plain word."""
     looks_around = any(token[option] for option in ("lstrip", "rstrip", "single_word", "normalized"))
-    return not looks_around and not any(map(str.isspace, token["content"]))
+    return not (looks_around or token["content"].isalpha() or re.search(rf"[\s{CLOSING_MARKS}]", token["content"]))
 
 
 def _steps(stage: dict[str, Any] | None, parts: str) -> list[dict[str, Any]]:

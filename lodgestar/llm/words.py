@@ -12,7 +12,8 @@ from xxhash import xxh3_64_intdigest
 from lodgestar.llm.arrays import bytes_of, cut_bytes, distinct, slices
 
 ASCII_SPACES = b" \t\n\v\f\r"
-REMEMBERED_WORDS = 2**20
+SEGMENTED_BYTES = 2**16
+REMEMBERED_WORDS = 2**21
 REMEMBERED_BYTES = 64 * 2**20
 # An odd number near 2**64 divided by the golden ratio, the usual choice for multiplicative hashing.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -58,7 +59,7 @@ class WordMemory:
         places[asked_at[known]] = known
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, *map(self._segment, slices(new, 2**13))])
+        self._ids = pa.concat_arrays([self._ids, *map(self._segment, slices(new, SEGMENTED_BYTES))])
         self._words = pa.concat_arrays([self._words, new])
         return self._ids.take(places)
 
@@ -66,15 +67,22 @@ class WordMemory:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
 
-def split_before(texts: pa.Array, spaces: bytes, unless_after: bytes) -> Words:
-    """Cut before each of the ASCII ``spaces`` that follows no byte of ``unless_after``; drop nothing."""
+def split_between(texts: pa.Array, *seams: tuple[bytes, bytes]) -> Words:
+    """Cut wherever one of a seam's first bytes is followed by one of its second; drop nothing."""
+    is_seam = np.zeros((256, 256), bool)
+    for before, after in seams:
+        is_seam[np.ix_(list(before), list(after))] = True
     data, text_bounds = bytes_of(texts)
-    blanks = np.flatnonzero(data <= max(spaces))
-    cuts = blanks[_is_among(data[blanks], spaces) & ~_is_among(data[blanks - 1], unless_after)]
+    likely = np.flatnonzero(data <= max(byte for _, after in seams for byte in after))
+    cuts = likely[is_seam[data[likely - 1], data[likely]]]
     word_bounds = distinct(np.concatenate([cuts, text_bounds], dtype=np.int32))
     return Words.cut(data, word_bounds, np.searchsorted(word_bounds, text_bounds))
 
 
+def all_bytes_but(excluded: bytes) -> bytes:
+    return bytes(range(256)).translate(None, excluded)
+
+
 def split_runs(texts: pa.Array, kind_of_byte: bytes) -> Words:
     """Cut into runs of bytes of one kind, and drop the runs of kind 0."""
     data, text_bounds = bytes_of(texts)
@@ -113,7 +121,3 @@ def _rolling_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
         combined *= MULTIPLIER
         combined ^= combined >> 32
     return combined
-
-
-def _is_among(values: np.ndarray, chosen: bytes) -> np.ndarray:
-    return np.array([byte in chosen for byte in range(256)])[values]
