@@ -50,10 +50,11 @@ class Run:
 
     def count(self, table: str, processed: int, rejected: int = 0, waiting: int = 0) -> None:
         """Add a completed fact load to the totals that the run's end will log."""
+        backlog = f", {waiting} waiting" if waiting else ""
         with self._lock:
             self.records_processed += processed
             self.records_rejected += rejected
-            self.notes.append(f"{table}: {processed} loaded, {rejected} rejected, {waiting} waiting")
+            self.notes.append(f"{table}: {processed} loaded, {rejected} rejected{backlog}")
 
 
 class RunLog:
