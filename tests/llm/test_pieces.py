@@ -67,7 +67,8 @@ def test_a_retried_task_changes_nothing(spark):
 
 
 def test_a_row_that_fills_the_corpus_is_spread_over_all_blocks(spark):
-    blocks = Blocks(corpus(spark, [(7, "hot")] * 900), lambda texts: [b""] * len(texts), block_bytes=12_000)
+    copies = spark.range(900, numPartitions=3).selectExpr("7 AS doc_id", "'hot' AS text")
+    blocks = Blocks(copies, lambda texts: [b""] * len(texts), block_bytes=12_000)
     sizes = blocks.apply(lambda _, rows: rows.select(["block"]), "block int").groupBy("block").count()
     assert [row["count"] for row in sizes.collect()] == [90] * 10
 
