@@ -127,10 +127,9 @@ def perplexities(
         return {shard: compress(np.diff(rests[places], prepend=0)) for shard, places in by_shard(owners)}
 
     def answer(messages: pa.Table, shard: pa.Table) -> pa.Table:
-        grams, weights = np.int64([np.iinfo(np.int64).max]), np.int32([0])
-        for row in shard.to_pylist():
-            grams = np.append(expand(row["grams"], np.int64).cumsum(), grams)
-            weights = np.append(expand(row["weights"], np.int32), weights)
+        [stored] = shard.to_pylist()
+        grams = np.append(expand(stored["grams"], np.int64).cumsum(), np.iinfo(np.int64).max)
+        weights = np.append(expand(stored["weights"], np.int32), np.int32(0))
         replies = []
         for message in messages["message"].to_pylist():
             asked = expand(message, np.int64).cumsum()
@@ -144,8 +143,9 @@ def perplexities(
         log_probabilities = np.add.reduceat(_weigh(grams, replies, packing, shards), bounds[:-1]) / WEIGHT_SCALE
         return {"n_tokens": pa.array(predicted - 1), "perplexity": pa.array(np.exp(-log_probabilities / predicted))}
 
-    asked = blocks.ask(questions).withColumn("replica", F.col("block") % replicas)
-    copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(replicas - 1))).alias("replica")
+    # Unlike a join, a cogroup doesn't widen its keys: an int and a long of equal value would hash apart.
+    asked = blocks.ask(questions).withColumn("replica", (F.col("block") % replicas).cast("int"))
+    copies = F.explode(F.sequence(F.lit(0), F.lit(replicas - 1)).cast("array<int>")).alias("replica")
     met = asked.groupBy("shard", "replica").cogroup(model.weights.select("*", copies).groupBy("shard", "replica"))
     return blocks.assemble(met.applyInArrow(answer, MESSAGES), scores, "n_tokens long, perplexity double")
 
