@@ -7,10 +7,11 @@ only if it lies clearly beyond its language's quantile.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgestar.llm.corpus import doc_id, without_documents
+from lodgestar.llm.corpus import doc_id, spread, text_digest, whole_text, without_documents
+from lodgestar.llm.fingerprints import sketch
 from lodgestar.llm.jobs import scratch_space
 from lodgestar.llm.kneser_ney import KneserNeyModel, perplexities
 from lodgestar.llm.language import UNDETERMINED
@@ -25,6 +26,8 @@ TOKEN_NOISE = 10.0
 LEVELS = 256
 # Fewer texts than this say too little about what is usual in their language.
 MIN_TEXTS = 10
+# Texts are alike if they share one of their so many smallest shingle hashes.
+LIKENESS_HASHES = 4
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -43,10 +46,10 @@ def assess_quality(
 ) -> DataFrame:
     """Per input row, the columns of ``perplexities`` with ``lang``, ``bucket``, ``cutoff`` and ``kept``.
 
-    The cutoff is ``tolerance`` times the ``quantile`` over all distinct texts of the language, so a mass
-    of copies doesn't move it. Short texts vary more by chance, and the cutoff's logarithm is raised by
-    ``token_noise`` over the root of the number of tokens. With a tolerance of 1 and no noise this is a
-    plain quantile cut, in which ties stay.
+    The cutoff is ``tolerance`` times the ``quantile`` over the language's texts, in which a group of copies
+    or near copies counts once, however large. Short texts vary more by chance, and the cutoff's logarithm
+    is raised by ``token_noise`` over the root of the number of tokens. With a tolerance of 1 and no noise
+    this is a plain quantile cut, in which ties stay.
 
     Rows without ``lang`` get ``und``. They and the languages with under ``MIN_TEXTS`` texts are held against
     the quantiles of the whole corpus. Texts without tokens, such as null ones, are not kept, lie in the
@@ -58,6 +61,7 @@ def assess_quality(
     with scratch_space(docs.sparkSession) as keep:
         scored = keep(perplexities(docs, model, carry=[language]))
         texts = scored.where(has_tokens).select("lang", "digest", "perplexity").distinct()
+        texts = texts.join(_representatives(docs, language), ["lang", "digest"], "left_semi")
         quantiles = keep(texts.rollup("lang").agg(levels, F.count("*").alias("texts")))
 
     limits = quantiles.where((F.col("lang") != UNDETERMINED) & (F.col("texts") >= MIN_TEXTS))
@@ -79,3 +83,16 @@ def keep_fluent(docs: DataFrame, model: KneserNeyModel, **limits: float) -> Data
     Rows with one id and text share their fate: if their languages differ, one rejection removes them all.
     """
     return without_documents(docs, assess_quality(docs, model, **limits).where("NOT kept"))
+
+
+def _representatives(docs: DataFrame, language: Column) -> DataFrame:
+    """``lang`` and ``digest`` of each text whose digest is the smallest of all in its language that are like it.
+
+    Minima are taken per hash before the shuffle, so no pairs are formed and a huge group is no hot key.
+    """
+    texts = spread(docs.select(language, whole_text()))
+    sketched = texts.select("lang", text_digest(), sketch(F.col("text"), LIKENESS_HASHES).alias("hashes"))
+    owner = F.struct("digest", F.array_size("hashes").alias("hashes")).alias("owner")
+    posted = sketched.select("lang", owner, F.explode_outer("hashes").alias("hash"))
+    firsts = posted.groupBy("lang", "hash").agg(F.min("owner").alias("owner"))
+    return firsts.groupBy("lang", "owner").count().where("count = owner.hashes").select("lang", "owner.digest")

@@ -109,6 +109,20 @@ def test_junk_goes_and_clean_text_stays_beside_a_mass_of_copies(spark, model):
     assert rows_of(keep_fluent(docs, model)) == rows_of(docs.where("doc_id IS DISTINCT FROM -1"))
 
 
+def test_a_mass_of_near_copies_neither_condemns_clean_text_nor_excuses_junk(spark, model):
+    clean = [(seed, prose(name, 120, seed), name) for seed in range(20) for name in ("north", "south")]
+    # These texts are made up for the test: a refrain that is easy to predict, and corrupted prose.
+    refrain, junk = "sk ald sk sk ul " * 40, " | ".join(prose("south", 150, 99).split())
+    refrains = [(100 + number, f"{refrain} {number}", "north") for number in range(300)]
+    junks = [(-1, f"{junk} {number}", "south") for number in range(300)]
+    scored = assess_quality(corpus(spark, clean + refrains + junks, LABELLED), model, tolerance=2).collect()
+    assert len(scored) == 640
+    assert [row.kept for row in scored] == [row.doc_id != -1 for row in scored]
+    for name in ("north", "south"):
+        buckets = Counter(row.bucket for row in scored if row.lang == name and 0 <= row.doc_id < 100)
+        assert min(buckets[bucket] for bucket in ("head", "middle", "tail")) >= 5
+
+
 def test_each_language_is_cut_at_its_own_quantiles(spark, model):
     rows = [(seed, prose(name, 80, seed), name) for seed in range(30) for name in ("north", "east")]
     scored = assess_quality(corpus(spark, rows, LABELLED), model, 0.8, tolerance=1, token_noise=0).collect()
