@@ -147,7 +147,7 @@ def test_only_documents_without_a_bad_label_are_trusted(spark):
     assert rows_of(trusted.select("doc_id")) == [(1,), (2,)]
 
 
-def test_held_out_labels_are_predicted(spark):
+def test_held_out_labels_are_predicted(spark, at_scale):
     folder = data_folder("sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
     trained = kneser_ney.train(trusted_documents(docs, labels.where(F.col("doc_id") % 2 == 0)))
