@@ -5,30 +5,30 @@ off, plus the log of the back-off that it imposes on the next token (after Heafi
 2012). A text's log-probability is then the sum of the weights of all its n-grams, with 0 for the unseen,
 which a join with the sharded table yields.
 
-An n-gram is packed into a long with its last token in the highest bits and zeros for absent history.
+Every token of the training text is a word of the model. In training, an n-gram is a row of token ids, last
+token first, with zeros for absent history. In the sharded table its key is a 64-bit hash of those ids.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count
-from typing import NamedTuple
+from itertools import pairwise
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgestar.llm.arrays import bounds_from, compress, compress_each, distinct, expand, sum_by_key
+from lodgestar.llm.arrays import bounds_from, bytes_of, compress, distinct, expand, sum_by_key
 from lodgestar.llm.blocks import BLOCK_BYTES, MESSAGES, Blocks, by_shard
 from lodgestar.llm.corpus import spread, whole_text
 from lodgestar.llm.jobs import Batches, map_batches, scratch_space
-from lodgestar.llm.vocabulary import BEGIN, END, FIRST_WORD, STUTTER, Vocabulary, learn_vocabulary
+from lodgestar.llm.vocabulary import BEGIN, CLASS_MASK, END, RESERVED_IDS, STUTTER, encode
 from lodgestar.session import spool
 
 ORDER = 3
-VOCABULARY_SIZE = 8192
 # For n-grams seen once, twice and more often, where text is too scarce to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Weights are whole multiples of 1 / WEIGHT_SCALE, which makes them compact and their sums exact.
@@ -36,73 +36,68 @@ WEIGHT_SCALE = 1024
 SHARD_NGRAMS = 250_000
 # A shard is replicated as often as it takes to keep the questions that one copy gets to so many blocks' worth.
 BLOCKS_PER_TASK = 8
+# The seed of Spark's ``xxhash64``, and the primes of that algorithm.
+HASH_SEED = 42
+PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 
 
-class Packing(NamedTuple):
-    """How n-grams of up to ``order`` tokens of ``bits`` bits each lie in a long."""
+class Positions(NamedTuple):
+    """The token ``ids`` of texts end to end, marks of begin and end included; ``bounds`` part the texts."""
 
-    order: int
-    bits: int
-
-    def last(self, length: int) -> int:
-        """The mask that keeps an n-gram's last ``length`` tokens."""
-        return (1 << self.bits * length) - 1 << self.bits * (self.order - length)
+    ids: np.ndarray
+    bounds: np.ndarray
 
-    def slot(self, length: int) -> int:
-        """The mask of the first token of an n-gram of that length."""
-        return self.last(length) ^ self.last(length - 1)
+    @classmethod
+    def of(cls, documents: list[np.ndarray]) -> Self:
+        ids = np.concatenate([part for own in documents for part in ([BEGIN], own, [END])], dtype=np.int64)
+        return cls(ids, bounds_from([len(own) + 2 for own in documents]))
 
-    def context(self, gram: Column) -> Column:
-        """The n-gram without its last token."""
-        return F.shiftleft(gram.bitwiseAND(self.last(self.order) ^ self.last(1)), self.bits)
+    def tokens(self, order: int) -> Iterator[np.ndarray]:
+        """The token at each position, then the one before it, and so on; 0 before the begin of a text."""
+        ids = self.ids
+        for _ in range(order):
+            yield ids
+            ids = np.roll(ids, 1)
+            ids[self.bounds[:-1]] = 0
 
-    def grams(self, documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The longest n-gram that ends at each token, marks of begin and end included, and text bounds."""
-        gap, begin, end = np.zeros(self.order - 1, np.uint16), np.uint16([BEGIN]), np.uint16([END])
-        tokens = np.concatenate([part for ids in documents for part in (gap, begin, ids, end)])
-        grams = np.zeros(len(tokens) - len(gap), np.int64)
-        for back in range(self.order):
-            grams <<= self.bits
-            grams |= tokens[len(gap) - back : len(tokens) - back]
-        return grams[tokens[len(gap) :] != 0], bounds_from([len(ids) + 2 for ids in documents])
-
-    def endings(self, grams: np.ndarray) -> np.ndarray:
-        """The distinct n-grams of every length that the given ones end with."""
-        return distinct(np.hstack([distinct(grams & self.last(length + 1)) for length in range(self.order)]))
+    def keys(self, order: int) -> Iterator[np.ndarray]:
+        """For each length, the key of the n-gram that ends at each position."""
+        keys = np.full(len(self.ids), HASH_SEED, np.int64)
+        for ids in self.tokens(order):
+            keys = _hash(ids, keys)
+            yield keys
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """Only the vocabulary is local. ``weights`` is a stored table with one row for each of the ``shards``.
+    """A model of ``words`` distinct tokens. ``weights`` is a stored table with a row for each of the ``shards``.
 
-    An n-gram's remainder by ``shards`` is its ``shard``, which lists the quotients in ``grams``.
+    A key's remainder by ``shards`` is its ``shard``, which lists the quotients in ``grams``.
     """
 
-    vocabulary: Vocabulary
-    packing: Packing
+    order: int
+    words: int
     shards: int
     weights: DataFrame
 
 
-def train(trusted: DataFrame, order: int = ORDER, vocabulary_size: int = VOCABULARY_SIZE) -> KneserNeyModel:
+def train(trusted: DataFrame, order: int = ORDER) -> KneserNeyModel:
     """Estimate an unpruned model from every whole ``text``; null counts as empty.
 
     Stutters are skipped, so the model finds a long run of one word as unlikely as anything can be.
     Without any text, all tokens are equally likely.
     """
-    packing = Packing(order, (vocabulary_size - 1).bit_length())
-    if not FIRST_WORD <= vocabulary_size <= 2**16 or not 0 < order * packing.bits < 64:
-        raise ValueError(f"n-grams of {order} out of {vocabulary_size} ids must fit into 63 bits")
+    if order < 1:
+        raise ValueError("n-grams need at least one token")
     spark = trusted.sparkSession
     with scratch_space(spark) as keep:
         with scratch_space(spark) as keep_counts:
-            texts = spool(spread(trusted.select(whole_text())))
-            vocabulary = learn_vocabulary(texts, vocabulary_size)
-            seen = keep_counts(_count_ngrams(texts, vocabulary, packing))
-        counts = _adjusted_counts(seen, packing, vocabulary.id_count)
-        shards = _prime_from(max(math.ceil(seen.count() / SHARD_NGRAMS), 3))
-        weights = keep(_in_shards(reduce(DataFrame.union, _terms(counts, packing, vocabulary)), shards))
-    return KneserNeyModel(vocabulary, packing, shards, weights)
+            seen = keep_counts(_count_ngrams(spool(spread(trusted.select(whole_text()))), order))
+        counts = _adjusted_counts(seen, order)
+        words = counts[0].where(_is_word()).count()
+        shards = math.ceil(seen.count() / SHARD_NGRAMS) or 1
+        weights = keep(_in_shards(reduce(DataFrame.union, _terms(counts, words)), shards))
+    return KneserNeyModel(order, words, shards, weights)
 
 
 def perplexities(
@@ -112,18 +107,17 @@ def perplexities(
 
     The end of the text is predicted too, so a null or empty text has 0 tokens and a finite perplexity.
     """
-    packing, shards = model.packing, model.shards
-    vocabulary = docs.sparkSession.sparkContext.broadcast(model.vocabulary)
+    order, shards = model.order, model.shards
 
     def prepare(texts: pa.Array) -> list[bytes]:
-        return [content for ids in vocabulary.value.encode(texts) for content in compress_each(ids)]
+        data, bounds = bytes_of(texts)
+        return [compress(data[start:end]) for start, end in pairwise(bounds.tolist())]
 
     blocks = Blocks(docs, prepare, block_bytes, carry)
     replicas = math.ceil(blocks.count / (shards * BLOCKS_PER_TASK))
 
     def questions(contents: list[bytes]) -> dict[int, bytes]:
-        grams, _ = packing.grams([expand(content, np.uint16) for content in contents])
-        rests, owners = np.divmod(packing.endings(distinct(grams)), shards)
+        rests, owners = np.divmod(_asked(_positions(contents), order), shards)
         return {shard: compress(np.diff(rests[places], prepend=0)) for shard, places in by_shard(owners)}
 
     def answer(messages: pa.Table, shard: pa.Table) -> pa.Table:
@@ -138,9 +132,9 @@ def perplexities(
         return messages.select(["block", "shard"]).append_column("message", pa.array(replies, pa.binary()))
 
     def scores(contents: list[bytes], replies: list[bytes]) -> dict[str, pa.Array]:
-        grams, bounds = packing.grams([expand(content, np.uint16) for content in contents])
-        predicted = np.diff(bounds) - 1
-        log_probabilities = np.add.reduceat(_weigh(grams, replies, packing, shards), bounds[:-1]) / WEIGHT_SCALE
+        parts = _positions(contents)
+        predicted = np.hstack([np.diff(part.bounds) - 1 for part in parts])
+        log_probabilities = np.hstack(list(_weigh(parts, replies, order, shards))) / WEIGHT_SCALE
         return {"n_tokens": pa.array(predicted - 1), "perplexity": pa.array(np.exp(-log_probabilities / predicted))}
 
     # Unlike a join, a cogroup doesn't widen its keys: an int and a long of equal value would hash apart.
@@ -160,57 +154,75 @@ def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[floa
     return found if min(found) > 0 else FALLBACK_DISCOUNTS
 
 
-def _count_ngrams(texts: DataFrame, vocabulary: Vocabulary, packing: Packing) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+def _slots(length: int) -> list[str]:
+    """The columns of an n-gram, from its last token back to its first."""
+    return [f"back{back}" for back in range(length)]
+
+
+def _is_word() -> Column:
+    return ~F.col("back0").between(0, RESERVED_IDS - 1)
+
+
+def _count_ngrams(texts: DataFrame, order: int) -> DataFrame:
+    """Counts of the longest n-gram that ends at each predicted token."""
+    slots = _slots(order)
 
     def tally(batches: Batches) -> Batches:
         for batch in batches:
-            for lists in shared.value.encode(batch["text"]):
-                documents = np.split(lists.values.to_numpy(), lists.offsets.to_numpy()[1:-1])
-                grams, _ = packing.grams([ids[ids != STUTTER] for ids in documents])
-                predicted = grams[grams >> packing.bits * (packing.order - 1) != BEGIN]
-                yield pa.record_batch(list(np.unique(predicted, return_counts=True)), ["gram", "count"])
+            for documents in encode(batch["text"]):
+                part = Positions.of([ids[ids != STUTTER] for ids in documents])
+                *_, longest = part.keys(order)
+                _, places, counts = np.unique(longest, return_index=True, return_counts=True)
+                grams = pa.record_batch([*(ids[places] for ids in part.tokens(order)), counts], [*slots, "count"])
+                yield grams.filter(part.ids[places] != BEGIN)
 
-    return map_batches(texts, tally, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
+    tallies = map_batches(texts, tally, ", ".join(f"{name} long" for name in (*slots, "count")))
+    return tallies.groupBy(*slots).agg(F.sum("count").alias("count"))
 
 
-def _adjusted_counts(seen: DataFrame, packing: Packing, id_count: int) -> list[DataFrame]:
+def _adjusted_counts(seen: DataFrame, order: int) -> list[DataFrame]:
     """One table per length, shortest first. Below the longest, a count is that of distinct predecessors.
 
-    N-grams at the start of a text have none, and keep their plain count. Every id has a unigram.
+    N-grams at the start of a text have none, and keep their plain count. Every reserved id has a unigram.
+    As in Good-Turing estimation, a class of unseen tokens counts as many as its words with a count of 1.
     """
-    gram = F.col("gram")
-    unigram = F.shiftleft("id", packing.bits * (packing.order - 1))
+
+    def summed(parts: list[DataFrame], length: int) -> DataFrame:
+        return spool(reduce(DataFrame.union, parts).groupBy(*_slots(length)).agg(F.sum("count").alias("count")))
+
+    present = sum((F.col(slot) != 0).cast("int") for slot in _slots(order))
     tables = []
-    for length in range(packing.order, 0, -1):
-        ending = gram.bitwiseAND(packing.last(length))
-        parts = [seen.where((gram == ending) & (gram.bitwiseAND(packing.slot(length)) != 0))]
-        parts += [longer.select(ending, F.lit(1)) for longer in tables[:1]]
-        if length == 1:
-            parts.append(seen.sparkSession.range(END, id_count, numPartitions=1).select(unigram, F.lit(0)))
-        summed = reduce(DataFrame.union, parts).groupBy("gram").agg(F.sum("count").alias("count"))
-        tables.insert(0, spool(summed) if len(parts) > 1 else parts[0])
-    return tables
+    for length in range(order, 0, -1):
+        parts = [seen.where(present == length).select(*_slots(length), "count")]
+        parts += [longer.select(*_slots(length), F.lit(1)) for longer in tables[:1]]
+        tables.insert(0, summed(parts, length) if len(parts) > 1 else parts[0])
+    classes = tables[0].where(_is_word()).where("count = 1").select(F.col("back0").bitwiseAND(CLASS_MASK), "count")
+    reserved = seen.sparkSession.range(END, RESERVED_IDS, numPartitions=1).select("id", F.lit(0))
+    return [summed([tables[0], classes, reserved], 1), *tables[1:]]
 
 
-def _terms(counts: list[DataFrame], packing: Packing, vocabulary: Vocabulary) -> Iterator[DataFrame]:
+def _terms(counts: list[DataFrame], words: int) -> Iterator[DataFrame]:
     """What adds up to each ``gram``'s ``weight``: its gain over the next shorter one, and its back-off.
 
-    No key is hot here: a context or ending is shared by at most as many n-grams as there are ids.
+    A context or ending is shared by at most as many n-grams as there are words, however frequent it is.
     """
-    gram, shorter = F.col("gram"), None
+    shorter = None
     for length, table in enumerate(counts, 1):
-        table = table.withColumns({"context": packing.context(gram), "discount": _discount(table)})
+        slots, table = _slots(length), table.withColumn("discount", _discount(table))
+        rows = _discounted(table, slots)
         if length == 1:
-            is_class = F.shiftright(gram, packing.bits * (packing.order - 1)).between(STUTTER, FIRST_WORD - 1)
-            rows = _discounted(table).withColumn("lower", F.lit(1 / (vocabulary.id_count - END)))
-            gain = F.log("probability") - F.when(is_class, vocabulary.spelling_cost).otherwise(0.0)
+            rows = rows.withColumn("lower", F.lit(1 / (words + RESERVED_IDS - END)))
+            # The surprise of a particular token given its class; without it, gibberish would be predictable.
+            spelling = F.when(F.col("back0").between(STUTTER, RESERVED_IDS - 1), math.log1p(words)).otherwise(0.0)
+            # A weight of 0 is left to the tokens that were never seen.
+            gain = F.least(F.log("probability") - spelling, F.lit(-1 / WEIGHT_SCALE))
         else:
-            yield table.groupBy("context").agg(_as_weight(F.expr("ln(sum(discount) / sum(count))")))
-            rows = _discounted(table).join(shorter, gram.bitwiseAND(packing.last(length - 1)) == F.col("ending"))
+            context = F.xxhash64(*slots[1:]).alias("gram")
+            yield table.groupBy(context).agg(_as_weight(F.expr("ln(sum(discount) / sum(count))")))
+            rows = rows.join(shorter, "ending")
             gain = F.expr("log1p(surplus / lower)")
         rows = rows.withColumn("probability", F.expr("backoff * (surplus + lower)"))
-        for_longer = F.when(F.lit(length < packing.order), F.col("probability")).cast("float").alias("lower")
+        for_longer = F.when(F.lit(length < len(counts)), F.col("probability")).cast("float").alias("lower")
         rows = spool(rows.select("gram", _as_weight(gain), for_longer))
         shorter = rows.selectExpr("gram AS ending", "lower")
         yield rows.drop("lower")
@@ -226,41 +238,74 @@ def _discount(table: DataFrame) -> Column:
     return F.when(seen > 2, more).when(seen == 2, two).when(seen == 1, one).otherwise(0.0)
 
 
-def _discounted(rows: DataFrame) -> DataFrame:
+def _discounted(rows: DataFrame, slots: list[str]) -> DataFrame:
     """The probability that a context leaves for the ``backoff``, and each n-gram's ``surplus`` relative to it."""
-    context = Window.partitionBy("context")
-    total, spared = F.sum("count").over(context), F.sum("discount").over(context)
+    sums = F.sum("count"), F.sum("discount")
+    if len(slots) == 1:
+        total, spared = map(F.lit, rows.agg(*sums).first())
+        link = F.col("back0")
+    else:
+        total, spared = (summed.over(Window.partitionBy(*slots[1:])) for summed in sums)
+        link = F.xxhash64(*slots[:-1]).alias("ending")
     surplus = F.zeroifnull(F.try_divide(F.expr("count - discount"), spared)).cast("float")
     backoff = F.coalesce(F.try_divide(spared, total), F.lit(1.0))
-    return rows.select("gram", surplus.alias("surplus"), backoff.alias("backoff"))
+    return rows.select(F.xxhash64(*slots).alias("gram"), link, surplus.alias("surplus"), backoff.alias("backoff"))
 
 
 def _in_shards(terms: DataFrame, shards: int) -> DataFrame:
-    """Sorted n-grams are stored as their small differences, at about four bytes each with the weight."""
+    """Sorted keys are stored as their differences, which take fewer bytes."""
 
     def store(rows: pa.Table) -> pa.Table:
-        grams, weights = sum_by_key(rows["gram"].to_numpy(), rows["weight"].to_numpy())
+        grams, weights = sum_by_key(rows["gram"].to_numpy() // shards, rows["weight"].to_numpy())
         grams, weights = compress(np.diff(grams, prepend=0)), compress(weights.astype(np.int32))
         return pa.table({"shard": rows["shard"][:1], "grams": [grams], "weights": [weights]})
 
-    divided = terms.selectExpr(f"gram % {shards} AS shard", f"gram DIV {shards} AS gram", "weight")
+    divided = terms.selectExpr(f"pmod(gram, {shards}) AS shard", "gram", "weight")
     return divided.groupBy("shard").applyInArrow(store, "shard long, grams binary, weights binary")
 
 
-def _weigh(grams: np.ndarray, replies: list[bytes], packing: Packing, shards: int) -> np.ndarray:
-    """For each position, the summed weights of the n-grams that end there."""
-    longest, positions = np.unique(grams, return_inverse=True)
-    asked = packing.endings(longest)
+def _positions(contents: list[bytes]) -> list[Positions]:
+    """Texts travel compressed and are cut into tokens on arrival, as their ids would take more space."""
+    texts = pa.array([expand(content, np.uint8).tobytes() for content in contents], pa.binary())
+    return [Positions.of(documents) for documents in encode(texts.view(pa.string()))]
+
+
+def _asked(parts: list[Positions], order: int) -> np.ndarray:
+    """The distinct keys of the n-grams of every length, and those of the classes."""
+    return distinct(np.hstack([_reserved_keys(), *(distinct(keys) for part in parts for keys in part.keys(order))]))
+
+
+def _weigh(parts: list[Positions], replies: list[bytes], order: int, shards: int) -> Iterator[np.ndarray]:
+    """For each text of each part, the summed weights of its n-grams. An unseen token weighs as its class."""
+    asked = _asked(parts, order)
     weights = np.empty(len(asked), np.int32)
     for (_, places), reply in zip(by_shard(asked % shards), replies, strict=True):
         weights[places] = expand(reply, np.int32)
-    totals = np.zeros(len(longest), np.int64)
-    for length in range(1, packing.order + 1):
-        long_enough = longest & packing.slot(length) != 0
-        totals += weights[np.searchsorted(asked, longest & packing.last(length))] * long_enough
-    return totals[positions]
-
 
-def _prime_from(least: int) -> int:
-    """Remainders by an odd prime depend on every token of a packed n-gram."""
-    return next(number for number in count(least) if all(number % d for d in range(2, math.isqrt(number) + 1)))
+    def weights_of(keys: np.ndarray) -> np.ndarray:
+        ascending, found = np.argsort(keys), np.empty(len(keys), np.int64)
+        found[ascending] = weights[np.searchsorted(asked, keys[ascending])]
+        return found
+
+    of_class = weights_of(_reserved_keys())
+    for part in parts:
+        single, *longer = map(weights_of, part.keys(order))
+        totals = sum(longer, np.where(single != 0, single, of_class[part.ids & CLASS_MASK]))
+        yield np.add.reduceat(totals, part.bounds[:-1])
+
+
+def _reserved_keys() -> np.ndarray:
+    return _hash(np.arange(RESERVED_IDS, dtype=np.int64), np.full(RESERVED_IDS, HASH_SEED, np.int64))
+
+
+def _hash(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """XXH64 of each long. Spark's ``xxhash64`` is this, with each column's hash as the seed of the next."""
+    mixed = values.view(np.uint64) * PRIMES[1]
+    mixed = (mixed << 31 | mixed >> 33) * PRIMES[0]
+    mixed ^= seeds.view(np.uint64) + (PRIMES[4] + values.itemsize)
+    mixed = (mixed << 27 | mixed >> 37) * PRIMES[0] + PRIMES[3]
+    for shift, prime in ((33, PRIMES[1]), (29, PRIMES[2])):
+        mixed ^= mixed >> shift
+        mixed *= prime
+    mixed ^= mixed >> 32
+    return mixed.view(np.int64)

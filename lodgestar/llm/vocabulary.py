@@ -1,77 +1,38 @@
-"""The closed vocabulary of the quality model, and the mapping from texts to its ids.
+"""The open vocabulary of the quality model: the mapping from texts to token ids.
 
-Tokens are words, numbers and runs of punctuation. Case is folded unless a word is all capitals. A token
-outside the vocabulary becomes the class of its shape, whose probability all such tokens share.
+Tokens are words, numbers and runs of punctuation. Case is folded unless a word is all capitals. A token's
+id is its hash, so there is no list to outgrow. The lowest bits name the class of its shape, which stands
+in for a token that a model has never seen.
 """
 
-import math
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lodgestar.llm.arrays import slices
-from lodgestar.llm.jobs import Batches, map_batches
 from lodgestar.llm.words import ASCII_SPACES, Words, split_runs
-from lodgestar.session import spool
 
 # Id 0 stands for no token. STUTTER is the third and any further token in a run of equal ones.
 BEGIN, END, STUTTER, OTHER_WORD, OTHER_CAPITALS, OTHER_NUMBER, OTHER_MIXED, OTHER_SYMBOLS = range(1, 9)
-FIRST_WORD = 9
-MIN_COUNT = 3
-MAX_TOKEN_BYTES = 64
+RESERVED_IDS = 9
+CLASS_MASK = 15
 
 # Signs beyond ASCII, and characters of scripts that are written without spaces, are tokens of their own.
 STANDS_ALONE = r"[^\x00-\x7f\pL\pM\pN]|[\p{Han}\p{Hiragana}\p{Katakana}]"
 KIND_OF_BYTE = bytes(0 if byte in ASCII_SPACES else 1 + (chr(byte) in string.punctuation) for byte in range(256))
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """``words`` have the ids from ``FIRST_WORD`` on; ``unlisted`` further distinct tokens were seen."""
-
-    words: list[str]
-    unlisted: int
-
-    @property
-    def id_count(self) -> int:
-        return FIRST_WORD + len(self.words)
-
-    @property
-    def spelling_cost(self) -> float:
-        """The surprise of a particular token given its class; without it, gibberish would be predictable."""
-        return math.log1p(self.unlisted)
-
-    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
-        """The 16-bit ids of consecutive runs of the texts."""
-        known = pa.array(self.words, pa.string())
-        for part in slices(texts):
-            tokens, forms = _tokens(part)
-            listed = pc.add(pc.index_in(forms, known), FIRST_WORD)
-            ids = pc.coalesce(listed, _classes(forms)).to_numpy().astype(np.uint16)[tokens.codes]
-            ids[_stutters(tokens)] = STUTTER
-            yield pa.ListArray.from_arrays(tokens.bounds, ids)
-
-
-def learn_vocabulary(texts: DataFrame, id_count: int) -> Vocabulary:
-    """The most frequent tokens of all ``text`` values; ties go to the token that sorts first."""
-    counted = map_batches(texts, _count_tokens, "token string, count long")
-    totals = spool(counted.groupBy("token").agg(F.sum("count").alias("count")))
-    eligible = totals.where((F.col("count") >= MIN_COUNT) & (F.octet_length("token") <= MAX_TOKEN_BYTES))
-    chosen = eligible.orderBy(F.desc("count"), "token").limit(id_count - FIRST_WORD).collect()
-    return Vocabulary([row["token"] for row in chosen], totals.count() - len(chosen))
-
-
-def _count_tokens(batches: Batches) -> Batches:
-    for batch in batches:
-        for part in slices(batch["text"]):
-            tokens, forms = _tokens(part)
-            yield pa.record_batch({"token": forms, "count": np.bincount(tokens.codes)})
+def encode(texts: pa.Array) -> Iterator[list[np.ndarray]]:
+    """For consecutive runs of the texts, the 64-bit ids of each text."""
+    for part in slices(texts):
+        tokens, forms = _tokens(part)
+        hashes = tokens._replace(distinct=forms.cast(pa.binary())).hashes().view(np.int64)
+        ids = (hashes & ~CLASS_MASK | _classes(forms))[tokens.codes]
+        ids[_stutters(tokens)] = STUTTER
+        yield np.split(ids, tokens.bounds[1:-1])
 
 
 def _tokens(texts: pa.Array) -> tuple[Words, pa.Array]:
@@ -82,7 +43,7 @@ def _tokens(texts: pa.Array) -> tuple[Words, pa.Array]:
     return tokens, pc.if_else(in_capitals, written, pc.utf8_lower(written))
 
 
-def _classes(forms: pa.Array) -> pa.Array:
+def _classes(forms: pa.Array) -> np.ndarray:
     tests = {
         OTHER_NUMBER: pc.utf8_is_digit,
         OTHER_CAPITALS: pc.utf8_is_upper,
@@ -90,7 +51,7 @@ def _classes(forms: pa.Array) -> pa.Array:
         OTHER_MIXED: pc.utf8_is_alnum,
     }
     passed = [test(forms).to_numpy(zero_copy_only=False) for test in tests.values()]
-    return pa.array(np.select(passed, list(tests), OTHER_SYMBOLS))
+    return np.select(passed, list(tests), OTHER_SYMBOLS)
 
 
 def _stutters(tokens: Words) -> np.ndarray:

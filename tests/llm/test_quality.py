@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lodgestar.llm import kneser_ney, vocabulary
 from lodgestar.llm.quality import assess_quality, keep_fluent, trusted_documents
-from lodgestar.llm.vocabulary import BEGIN, END, STUTTER, Vocabulary
+from lodgestar.llm.vocabulary import BEGIN, CLASS_MASK, END, RESERVED_IDS, STUTTER
 from tests.llm.support import corpus, odd_rows, prose
 from tests.support import data_folder, frame, read_rows, rows_of
 
@@ -21,20 +22,26 @@ TRUSTED = [(seed, prose(name, 200, seed)) for name in ("north", "south") for see
 class TextbookModel:
     """Interpolated modified Kneser-Ney, as a recursion over dictionaries."""
 
-    def __init__(self, documents, order, id_count):
-        self.order, self.id_count = order, id_count
+    def __init__(self, documents, order):
+        self.order = order
+        self.words = {token for ids in documents for token in ids} - {STUTTER}
+        self.id_count = RESERVED_IDS + len(self.words)
         counts = defaultdict(Counter)
         for ids in documents:
             for gram in self.grams([token for token in ids if token != STUTTER]):
                 counts[len(gram)][gram] += 1
         for length in range(order, 1, -1):
             counts[length - 1].update(gram[1:] for gram in counts[length])
+        counts[1].update([(token & CLASS_MASK,) for token in self.words if counts[1][token,] == 1])
         self.followers, self.discounts = defaultdict(dict), {}
+        self.totals, self.spared = Counter(), Counter()
         for length, grams in counts.items():
             tallies = Counter(grams.values())
             self.discounts[length] = (0, *kneser_ney.discounts(*(tallies[times] for times in (1, 2, 3, 4))))
             for gram, count in grams.items():
                 self.followers[gram[:-1]][gram[-1]] = count
+                self.totals[gram[:-1]] += count
+                self.spared[gram[:-1]] += self.discounts[length][min(count, 3)]
 
     def grams(self, ids):
         marked = (BEGIN, *ids, END)
@@ -47,12 +54,13 @@ class TextbookModel:
         if not seen:
             return lower
         discounts, count = self.discounts[len(gram)], seen.get(gram[-1], 0)
-        spared = sum(discounts[min(other, 3)] for other in seen.values())
-        return (count - discounts[min(count, 3)] + spared * lower) / sum(seen.values())
+        return (count - discounts[min(count, 3)] + self.spared[gram[:-1]] * lower) / self.totals[gram[:-1]]
 
 
-def ids_of(words: Vocabulary, texts):
-    return [ids for part in words.encode(pa.array(texts, pa.string())) for ids in part.to_pylist()]
+def ids_of(texts, known=None):
+    """With a set of ``known`` ids, the others give way to their classes."""
+    documents = [ids.tolist() for part in vocabulary.encode(pa.array(texts, pa.string())) for ids in part]
+    return [[token if known is None or token in known else token & CLASS_MASK for token in ids] for ids in documents]
 
 
 @pytest.fixture(scope="module")
@@ -66,9 +74,9 @@ def test_discounts_follow_from_the_counts_of_counts():
 
 
 def test_tokens_outside_the_vocabulary_keep_their_shape():
-    words, the, comma = Vocabulary(["the", ","], unlisted=0), vocabulary.FIRST_WORD, vocabulary.FIRST_WORD + 1
+    [[the, comma]] = ids_of(["the ,"])
     word, symbols = vocabulary.OTHER_WORD, vocabulary.OTHER_SYMBOLS
-    assert ids_of(words, ["The café,THE 42 b2b ###", "the the the the", "the", "“漢字”", None]) == [
+    assert ids_of(["The café,THE 42 b2b ###", "the the the the", "the", "“漢字”", None], {the, comma}) == [
         [the, word, comma, vocabulary.OTHER_CAPITALS, vocabulary.OTHER_NUMBER, vocabulary.OTHER_MIXED, symbols],
         [the, the, STUTTER, STUTTER],
         [the],
@@ -80,24 +88,37 @@ def test_tokens_outside_the_vocabulary_keep_their_shape():
 @pytest.mark.parametrize("order", [1, 3, 5])
 def test_sharded_perplexities_equal_the_textbook_ones(spark, at_scale, monkeypatch, order):
     monkeypatch.setattr(kneser_ney, "BLOCKS_PER_TASK", 1)
+    monkeypatch.setattr(kneser_ney, "SHARD_NGRAMS", 1000 * order)
     training = [*TRUSTED, (0, None), (1, "ma ma ma ma ri")]
-    trained = kneser_ney.train(corpus(spark, training), order, vocabulary_size=256)
-    words = trained.vocabulary
-    textbook = TextbookModel(ids_of(words, [text for _, text in training]), order, words.id_count)
-    context = textbook.grams(ids_of(words, [TRUSTED[0][1]])[0])[9][:-1]
-    assert sum(textbook.probability((*context, token)) for token in range(END, 256)) == pytest.approx(1)
+    trained = kneser_ney.train(corpus(spark, training), order)
+    textbook = TextbookModel(ids_of([text for _, text in training]), order)
+    words = textbook.words
+    assert trained.words == len(words) and trained.shards > 1
+    context = textbook.grams(ids_of([TRUSTED[0][1]])[0])[9][:-1]
+    predictable = [*range(END, RESERVED_IDS), *words]
+    assert sum(textbook.probability((*context, token)) for token in predictable) == pytest.approx(1)
 
     rows, expected = odd_rows() + TRUSTED[:2], []
-    for (doc_id, _), ids in zip(rows, ids_of(words, [text for _, text in rows])):
+    for (doc_id, _), ids in zip(rows, ids_of([text for _, text in rows], words)):
         grams = Counter(textbook.grams(ids))
         surprise = -sum(count * math.log(textbook.probability(gram)) for gram, count in grams.items())
-        surprise += words.spelling_cost * sum(token < vocabulary.FIRST_WORD for token in ids)
+        surprise += math.log1p(len(words)) * sum(token not in words for token in ids)
         expected.append((str(doc_id), len(ids), math.exp(surprise / (len(ids) + 1))))
     scored = kneser_ney.perplexities(corpus(spark, rows), trained, block_bytes=50_000).collect()
     found = sorted((str(row.doc_id), row.n_tokens, row.perplexity) for row in scored)
     assert found == [(*row[:2], pytest.approx(row[2], rel=3e-3)) for row in sorted(expected)]
 
 
+def test_the_rarest_words_of_a_large_vocabulary_are_told_from_gibberish(spark, at_scale):
+    # These words are made up for the test.
+    words = ["".join(letters) for letters in product("abcdefghijk", repeat=4)]
+    common, rare, unseen = words[:10_000], words[10_000:10_100], words[10_100:10_200]
+    trained = kneser_ney.train(corpus(spark, enumerate(map(" ".join, [common, common, common, rare]))))
+    docs = corpus(spark, enumerate(map(" ".join, [rare, rare[::-1], unseen])))
+    fluent, backwards, gibberish = (row.perplexity for row in sorted(kneser_ney.perplexities(docs, trained).collect()))
+    assert 100 * fluent < min(backwards, gibberish)
+
+
 def test_junk_goes_and_clean_text_stays_beside_a_mass_of_copies(spark, model):
     clean = [(seed, prose(name, 4 + 3 * seed, seed), name) for seed in range(30) for name in ("north", "south")]
     # These texts are deliberately corrupted for the test.
