@@ -33,11 +33,14 @@ def fingerprint_documents(docs: DataFrame, k: int = SKETCH_SIZE, width: int = SH
     return sketched.withColumn("n_shingles", distinct_shingles(F.col("sketch"), k))
 
 
-def sketch(text: Column, k: int = SKETCH_SIZE, width: int = SHINGLE_WORDS) -> Column:
-    """The sketch of a whole text. Fewer than ``width`` words are one shingle; null or blank text has none."""
+def sketch(text: Column, k: int = SKETCH_SIZE, width: int = SHINGLE_WORDS, repeats: bool = False) -> Column:
+    """The sketch of a whole text. Fewer than ``width`` words are one shingle; null or blank text has none.
+
+    With ``repeats``, a shingle counts as often as it occurs.
+    """
 
     def smallest(texts: pa.Array) -> pa.Array:
-        sketches = (distinct(hashes[:k] >> 1).view(np.int64) for hashes in shingle_sets(texts, width))
+        sketches = (distinct(hashes[:k] >> 1).view(np.int64) for hashes in shingle_sets(texts, width, repeats))
         return pa.array(sketches, pa.list_(pa.int64()))
 
     return arrow_column(smallest, "array<long>", text)

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.llm.corpus import doc_id, spread, text_digest, whole_text, without_documents
-from lodgestar.llm.fingerprints import sketch
+from lodgestar.llm.fingerprints import resemblance, sketch
 from lodgestar.llm.jobs import scratch_space
 from lodgestar.llm.kneser_ney import KneserNeyModel, perplexities
 from lodgestar.llm.language import UNDETERMINED
-from lodgestar.operators.sizes import broadcast_catalog
+from lodgestar.operators.joins import lookup
+from lodgestar.operators.sizes import broadcast_catalog, never_broadcast
 from lodgestar.session import spool
 
 QUANTILE = 0.5
@@ -26,8 +27,10 @@ TOKEN_NOISE = 10.0
 LEVELS = 256
 # Fewer texts than this say too little about what is usual in their language.
 MIN_TEXTS = 10
-# Texts are alike if they share one of their so many smallest shingle hashes.
-LIKENESS_HASHES = 4
+# Near copies have this share of their shingles in common. Repeats count, as they do in a perplexity.
+MIN_RESEMBLANCE = 0.8
+# A sketch's hashes are dealt into bands by their remainders. Texts meet if a band starts alike in both.
+BANDS, BAND_HASHES = 16, 3
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -61,7 +64,7 @@ def assess_quality(
     with scratch_space(docs.sparkSession) as keep:
         scored = keep(perplexities(docs, model, carry=[language]))
         texts = scored.where(has_tokens).select("lang", "digest", "perplexity").distinct()
-        texts = texts.join(_representatives(docs, language), ["lang", "digest"], "left_semi")
+        texts = texts.join(_near_copies(docs, language), ["lang", "digest"], "left_anti")
         quantiles = keep(texts.rollup("lang").agg(levels, F.count("*").alias("texts")))
 
     limits = quantiles.where((F.col("lang") != UNDETERMINED) & (F.col("texts") >= MIN_TEXTS))
@@ -85,14 +88,28 @@ def keep_fluent(docs: DataFrame, model: KneserNeyModel, **limits: float) -> Data
     return without_documents(docs, assess_quality(docs, model, **limits).where("NOT kept"))
 
 
-def _representatives(docs: DataFrame, language: Column) -> DataFrame:
-    """``lang`` and ``digest`` of each text whose digest is the smallest of all in its language that are like it.
+def _near_copies(docs: DataFrame, language: Column) -> DataFrame:
+    """``lang`` and ``digest`` of the texts that are near copies of one in their language with a smaller digest.
 
-    Minima are taken per hash before the shuffle, so no pairs are formed and a huge group is no hot key.
+    The text with the smallest digest owns a band, and the others in it are compared with that one on their
+    whole sketches. So a text costs ``BANDS`` comparisons at most, however large its group is.
     """
-    texts = spread(docs.select(language, whole_text()))
-    sketched = texts.select("lang", text_digest(), sketch(F.col("text"), LIKENESS_HASHES).alias("hashes"))
-    owner = F.struct("digest", F.array_size("hashes").alias("hashes")).alias("owner")
-    posted = sketched.select("lang", owner, F.explode_outer("hashes").alias("hash"))
-    firsts = posted.groupBy("lang", "hash").agg(F.min("owner").alias("owner"))
-    return firsts.groupBy("lang", "owner").count().where("count = owner.hashes").select("lang", "owner.digest")
+    keys, texts = ["lang", "digest"], spread(docs.select(language, whole_text()))
+    sketched = texts.select("lang", text_digest(), sketch(F.col("text"), repeats=True).alias("hashes"))
+    sketched = spool(sketched.dropDuplicates(keys).withColumn("bands", _bands(F.col("hashes"))))
+    posted = sketched.select(*keys, F.explode("bands").alias("band"))
+    owners = posted.groupBy("lang", "band").agg(F.min("digest").alias("owner"), F.count("*").alias("texts"))
+    met = lookup(posted, spool(owners.where("texts > 1")), ["lang", "band"], spread_by="digest")
+    pairs = spool(met.where("digest <> owner").select(*keys, "owner").distinct())
+    own = pairs.join(never_broadcast(sketched), keys)
+    theirs = never_broadcast(sketched.selectExpr("lang", "digest AS owner", "hashes AS their_hashes"))
+    compared = lookup(own, theirs, ["lang", "owner"], spread_by="digest")
+    return compared.where(resemblance(F.col("hashes"), F.col("their_hashes")) >= MIN_RESEMBLANCE).select(*keys)
+
+
+def _bands(hashes: Column) -> Column:
+    """A key for the start of each band of a sketch that isn't empty."""
+    numbers = F.sequence(F.lit(0), F.lit(BANDS - 1))
+    bands = F.transform(numbers, lambda number: F.filter(hashes, lambda value: value % BANDS == number))
+    filled = F.filter(bands, lambda band: F.array_size(band) > 0)
+    return F.transform(filled, lambda band: F.xxhash64(F.slice(band, 1, BAND_HASHES)))

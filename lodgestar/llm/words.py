@@ -95,11 +95,11 @@ def split_runs(texts: pa.Array, kind_of_byte: bytes) -> Words:
     return Words.cut(data[kept[:-1]], np.flatnonzero(starts[kept]), bounds)
 
 
-def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+def shingle_sets(texts: pa.Array, width: int, repeats: bool = False) -> Iterator[np.ndarray]:
     """Each text's distinct runs of ``width`` words, as ascending 64-bit hashes.
 
     Words are parted by ASCII white space, and A to Z count as lower case. A text of fewer words has one
-    shingle; a null text, or one without words, has none.
+    shingle; a null text, or one without words, has none. With ``repeats``, each occurrence has its own hash.
     """
     kind_of_byte = bytes(byte not in ASCII_SPACES for byte in range(256))
     for part in slices(texts):
@@ -108,11 +108,17 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         shingles = _rolling_hashes(hashes, width)
         for start, end in pairwise(words.bounds.tolist()):
             if end - start >= width:
-                yield distinct(shingles[start : end - width + 1])
+                yield (_occurrences if repeats else distinct)(shingles[start : end - width + 1])
             else:
                 yield _rolling_hashes(hashes[start:end], max(end - start, 1))
 
 
+def _occurrences(shingles: np.ndarray) -> np.ndarray:
+    ordered = np.sort(shingles)
+    earlier = np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
+    return distinct(ordered + earlier.astype(np.uint64) * MULTIPLIER)
+
+
 def _rolling_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     count = max(len(hashes) - width + 1, 0)
     combined = np.zeros(count, np.uint64)

@@ -144,6 +144,17 @@ def test_a_mass_of_near_copies_neither_condemns_clean_text_nor_excuses_junk(spar
         assert min(buckets[bucket] for bucket in ("head", "middle", "tail")) >= 5
 
 
+def test_texts_that_share_a_passage_all_count_and_their_near_copies_do_not(spark, model, at_scale):
+    passage = prose("north", 150, 77)
+    # These texts are made up for the test: one passage, followed by ever more foreign words.
+    rows = [(seed, f"{passage} {prose('east', 40 + 3 * seed, seed)}", "north") for seed in range(41)]
+    copies = [(-1, rows[0][1] + " " * spaces, "north") for spaces in range(1, 100)]
+    scored = assess_quality(corpus(spark, rows + copies, LABELLED), model, tolerance=1, token_noise=0).collect()
+    different = [row for row in scored if row.doc_id >= 0]
+    assert scored[0].cutoff == pytest.approx(np.median([row.perplexity for row in different]), rel=0.005)
+    assert sorted(Counter(row.bucket for row in different).values()) == [13, 14, 14]
+
+
 def test_each_language_is_cut_at_its_own_quantiles(spark, model):
     rows = [(seed, prose(name, 80, seed), name) for seed in range(30) for name in ("north", "east")]
     scored = assess_quality(corpus(spark, rows, LABELLED), model, 0.8, tolerance=1, token_noise=0).collect()
