@@ -1,9 +1,9 @@
 """Licence scanning of a file tree, in DataFrame functions alone.
 
-A file's headers are its paragraphs and sentences that use legal words, wherever they stand; a licence
-file also counts as a whole. Each distinct header is compared with the templates by the cosine of sparse
-TF-IDF vectors. A file that states no licence inherits that of the nearest folder above it whose licence
-file does.
+A file's headers are its sentences, paragraphs and runs of paragraphs that use legal words, wherever they
+stand; a licence file also counts as a whole. Each distinct header is compared with the templates by the
+cosine of sparse TF-IDF vectors. A file that states no licence inherits that of the nearest folder above it
+whose licence file does.
 """
 
 import math
@@ -23,6 +23,8 @@ LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights\W+reserved|warrant|public\W+domai
 LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying|copyright)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
 # What ends a paragraph, a sentence that may be wrapped over lines, and one that may not.
 PASSAGE_ENDS = (r"\n[ \t\r]*\n", r"\.\s", r"\n|\. ")
+# Not every clause has a legal word, so runs are formed across no other paragraph, across one, and across all.
+RUN_GAPS = (0, 1, math.inf)
 # A word or a version number; a trailing ".0" is left out, so that "2.0" equals "2".
 TERM = r"(\p{L}[\p{L}\d]*+|\d++(?:\.[1-9]\d*+)?)(?:\.0\b)?"
 COSINE_DIGITS = 9
@@ -72,14 +74,41 @@ def _with_headers(files: DataFrame) -> DataFrame:
     path, text, segments = F.col("path").cast("string"), F.col("text"), F.col("segments")
     split = F.array_remove(F.array_remove(F.split(path, "/"), ""), ".")
     rows = files.select(doc_id(), path.alias("path"), split.alias("segments"), whole_text())
+    paragraphs = F.col("paragraphs")
+    rows = rows.withColumn("paragraphs", F.when(text.rlike(LEGAL_WORDS), F.split(text, PASSAGE_ENDS[0])))
+    places = F.transform(paragraphs, lambda paragraph, index: F.when(paragraph.rlike(LEGAL_WORDS), index + 1))
+    rows = rows.withColumn("places", F.array_compact(places))
     folder = F.array_join(F.slice(segments, 1, F.greatest(F.array_size(segments) - 1, F.lit(0))), "/")
     is_license_file = F.coalesce(F.try_element_at(segments, F.lit(-1)).rlike(LICENSE_FILE), F.lit(False))
     parts = F.concat(*(F.split(text, end) for end in PASSAGE_ENDS))
-    legal = F.when(text.rlike(LEGAL_WORDS), F.filter(parts, lambda part: part.rlike(LEGAL_WORDS)))
+    runs = (_runs(paragraphs, F.col("places"), gap) for gap in RUN_GAPS)
+    legal = F.when(paragraphs.isNotNull(), F.concat(F.filter(parts, lambda part: part.rlike(LEGAL_WORDS)), *runs))
     whole = F.when(is_license_file, F.array(text))
     headers = F.array_distinct(F.concat(legal.otherwise(F.array()), whole.otherwise(F.array())))
     named = {"folder": folder, "is_license_file": is_license_file, "headers": headers}
-    return rows.withColumns(named).drop("segments", "text").withColumn("statement", _digest(F.to_json("headers")))
+    rows = rows.withColumns(named).drop("segments", "text", "paragraphs", "places")
+    return rows.withColumn("statement", _digest(F.to_json("headers")))
+
+
+def _runs(paragraphs: Column, places: Column, gap: float) -> Column:
+    """The text of each run of several legal paragraphs, which are at ``places``, at most ``gap`` others apart.
+
+    A run comes with and without the paragraph before it, which may be the licence's preamble.
+    """
+
+    def outermost(step: int) -> Column:
+        def is_outermost(place: Column, index: Column) -> Column:
+            neighbour = F.get(places, index + step)
+            return neighbour.isNull() | (F.abs(neighbour - place) > gap + 1)
+
+        return F.filter(places, is_outermost)
+
+    def texts(first: Column, last: Column) -> Column:
+        starts = (first, F.greatest(first - 1, F.lit(1)))
+        joined = (F.array_join(F.slice(paragraphs, start, last - start + 1), "\n\n") for start in starts)
+        return F.when(first < last, F.array(*joined)).otherwise(F.array())
+
+    return F.flatten(F.zip_with(outermost(-1), outermost(1), texts))
 
 
 def _best_templates(headers: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:

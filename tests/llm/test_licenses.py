@@ -43,6 +43,25 @@ def test_headers_are_recognised_wherever_they_stand(spark):
     assert found == {number: name for number, (_, name) in enumerate(cases)}
 
 
+def test_headers_of_several_paragraphs_are_compared_as_a_whole(spark):
+    def published(name):
+        starts = r" (?=Redistributions |Neither |This software is|The above |The software is|http|Unless )"
+        paragraphs = re.split(starts, " ".join(TEXTS[name].split()))
+        if name.startswith("BSD"):
+            paragraphs[1:-1] = [f"{number}. {clause}" for number, clause in enumerate(paragraphs[1:-1], 1)]
+        return "\n\n".join(["Copyright (c) 2020 A. Writer", *map(textwrap.fill, paragraphs)])
+
+    headers = [(published(name), name) for name in ("BSD-2-Clause", "BSD-3-Clause", "MIT", "ISC", "Apache-2.0")]
+    headers.append((published("BSD-3-Clause").replace("of the copyright holder", "of Acme"), "BSD-3-Clause"))
+    layouts = ("{0}\n\n{1}", "{1}\n\n{0}\n\n{1}\n\n{1}\n\nA driving licence is needed.")
+    cases = [(layout.format(header, BODY), name) for header, name in headers for layout in layouts]
+    cases += [(text.replace("\n", "\r\n"), name) for text, name in cases]
+    files = corpus(spark, [(number, f"{number}.c", text) for number, (text, _) in enumerate(cases)], FILES)
+    found = sorted(scan_licenses(files).collect())
+    assert [row.license for row in found] == [name for _, name in cases]
+    assert min(row.score for row in found) > 0.9
+
+
 def test_files_inherit_from_the_nearest_licence_file(spark, at_scale):
     mit = f"Copyright (c) A. Writer. {TEXTS['MIT']}".replace(". ", ".\n\n")
     gpl = f"GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n{BODY}"
