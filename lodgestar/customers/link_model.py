@@ -8,7 +8,8 @@ their email, are fitted by expectation maximisation on the counts of agreement p
 
 A shopper is compared with every hotel name that equals theirs, shortens or lengthens their first name,
 or is a typo away. The bearers of such a name are counted by whether they share the shopper's state and
-email, so namesakes are neither paired one by one nor left out.
+email, so namesakes are neither paired one by one nor left out. The holders of the shopper's email are
+counted in the same way, by how their names and state agree.
 """
 
 import math
@@ -123,21 +124,65 @@ def _cleaned(customers: DataFrame, id_column: str) -> DataFrame:
 def _candidates(gift: DataFrame, hotel: DataFrame, hotel_count: int) -> DataFrame:
     """Per document, the groups of hotel records that agree with it at the same levels.
 
-    A group has a size, ``lookalikes``, and its lowest ``customer_id``. Those who share nothing but an
-    email with the document form one more group, which agrees in a field only if all of them do.
+    A group has a size, ``lookalikes``, and its lowest ``customer_id``. Holders of the document's email
+    who aren't found by their name form groups of their own.
     """
-    shared = [F.expr(f"if(min({field}) < max({field}), '', min({field})) AS their_{field}") for field in FIELDS]
-    holders = hotel.where("email IS NOT NULL").groupBy("email").agg(*_group_figures(), *shared)
+    theirs = [F.min(field).alias(f"their_{field}") for field in FIELDS]
+    reachable = hotel.where("email IS NOT NULL")
+    holders = spool(reachable.groupBy("email").agg(*_group_figures(), *theirs))
     with_email = spool(lookup(gift, holders, "email", spread_by="doc_id"))
+    sharers = lookup(reachable, holders.where("records > 1").select("email"), "email", spread_by="customer_id")
     by_name = spool(_namesake_groups(gift, hotel, hotel_count))
-    named = by_name.where("email = 'same'").groupBy("doc_id").agg(F.sum("lookalikes").alias("named"))
-    by_email = with_email.join(named, "doc_id", "left").selectExpr(
-        "doc_id", "customer_id", "records - coalesce(named, 0) AS lookalikes", *map(_level, FIELDS)
+    sole = with_email.where("records = 1").selectExpr("doc_id", "customer_id", "records", *map(_level, FIELDS))
+    shared = _holder_terms(with_email.where("records > 1").select(*gift.columns), spool(sharers))
+    named = by_name.where("email = 'same'").selectExpr("doc_id", "-lookalikes AS records", *FIELDS)
+    by_email = (
+        union_all([sole, shared, named])
+        .groupBy("doc_id", *FIELDS)
+        .agg(F.min("customer_id").alias("customer_id"), F.sum("records").alias("lookalikes"))
     )
     email_shares = with_email.select("doc_id", ((F.col("records") - 1) / max(hotel_count, 1)).alias("email_share"))
     return union_all([by_name, by_email]).where("lookalikes > 0").join(email_shares, "doc_id", "left")
 
 
+def _holder_terms(gift: DataFrame, holders: DataFrame) -> DataFrame:
+    """Signed ``records`` that add up, per document and pattern of levels, to the holders of its email.
+
+    Holders are tallied by each field's value and regardless of it, for which a null ``their_`` field stands.
+    Those who differ in a field are all holders less those with a blank, equal or similar value.
+    """
+    fields, anything = (*NAMES, "state"), F.lit(None).cast("string")
+    key = F.xxhash64(F.to_json(F.struct("email", *(f"their_{field}" for field in fields)))).alias("key")
+    scoped, asked = holders, gift
+    for field in fields:
+        scoped = scoped.withColumn(f"their_{field}", F.explode(F.array(anything, or_default(field))))
+    similar = concurrently(gift.sparkSession, lambda name: spool(_similar_parts(gift, holders, name)), NAMES)
+    for name, parts in zip(NAMES, similar):
+        asked = lookup(asked.withColumn("name", _key(name, "email")), parts, "name", "left", spread_by="doc_id")
+        values = F.concat(F.array(anything, F.lit("")), F.coalesce("parts", F.array()))
+        asked = asked.withColumn(f"their_{name}", F.explode(values)).drop("name", "parts")
+    asked = asked.withColumn("their_state", F.explode(F.array_distinct(F.array(anything, "state"))))
+    tallies = never_broadcast(scoped.groupBy(key).agg(*_group_figures()))
+    terms = lookup(spool(asked.select("*", key)), tallies, "key", spread_by="doc_id")
+    for field in fields:
+        rest = F.when(F.isnotnull(field), "other")
+        terms = terms.withColumns({"is_total": F.isnull(f"their_{field}"), "rest": rest})
+        terms = terms.replace("", None, f"their_{field}").withColumn(field, F.expr(_level(field)))
+        signed = f"if(is_total, map(1, rest), map(1, {field}, -1, rest))"
+        terms = terms.selectExpr("*", f"explode({signed}) AS (sign, level)")
+        terms = terms.withColumns({field: F.col("level"), "records": F.expr("sign * records")}).drop("sign", "level")
+    return terms.selectExpr("doc_id", "customer_id", "records", *fields, "'same' AS email")
+
+
+def _similar_parts(gift: DataFrame, holders: DataFrame, name: str) -> DataFrame:
+    """Per key of an email and a first or last ``name``, the ``parts`` like it among the email's holders.
+
+    The email takes the place of the last name, under which shortened and mistyped first names are found.
+    """
+    sides = (side.selectExpr(f"{name} AS first_name", "email AS last_name").dropna() for side in (gift, holders))
+    return _similar_names(*sides, 1).groupBy("name").agg(F.collect_set("their_first_name").alias("parts"))
+
+
 def _namesake_groups(gift: DataFrame, hotel: DataFrame, hotel_count: int) -> DataFrame:
     """For each document and similar hotel name, its bearers split by equal state and equal email."""
     tallies = hotel.select("customer_id", _scope_keys(*NAMES)).groupBy("key").agg(*_group_figures())

@@ -7,7 +7,7 @@ from os.path import commonprefix
 import pytest
 from pyspark.sql import functions as F
 
-from lodgestar.customers import queries
+from lodgestar.customers import link_model, queries
 from lodgestar.customers.identity import identity_groups
 from lodgestar.customers.link_model import link_customers
 from lodgestar.customers.matching import match_customers
@@ -108,6 +108,33 @@ def test_a_placeholder_email_links_nobody_by_itself(spark, at_scale):
     assert {link.doc_id: link.customer_id for link in links if link.is_match} == {n: n for n in range(1000)}
 
 
+def test_the_best_agreeing_holder_of_a_shared_email_wins(spark):
+    others = [(*name, f"{number}@example.test") for number, name in enumerate(random_names(random.Random(7), 600))]
+    family = [("Bob", "Quill", "qa"), ("Anna", "Quill", "qa"), ("Anna", "Quill", "qb"), ("Cy", "Tarn", "qa")]
+    wanted = {
+        ("Anna", None, "qa"): 1,
+        ("Anna", "Moss", "qb"): 2,
+        ("An", "Moss", "qa"): 1,
+        ("Anka", None, "qb"): 2,
+        ("Zed", "Tarn", "qa"): 3,
+    }
+    hotel, gift = ([(*person, "home@example.test") for person in side] for side in (family, wanted))
+    links = link_customers(*people(spark, hotel + others, gift + others[:300]))[0]
+    assert [link.customer_id for link in links.orderBy("doc_id").head(len(wanted))] == list(wanted.values())
+
+
+def test_holders_of_an_email_are_counted_as_if_paired_one_by_one(spark):
+    dice, names = random.Random(8), ["ann", "anna", "anne", "an", "nan", "bob", "rob", "quill", None]
+    emails = [f"{int(dice.expovariate(0.3))}@example.test" for _ in range(300)]
+    rows = [(*dice.choices(names, k=2), dice.choice(["qa", "qb", None]), email) for email in emails]
+    hotel, gift = people(spark, rows[:200], rows[200:])
+    fields = link_model.FIELDS
+    pairs = gift.join(hotel.toDF("id", *(f"their_{field}" for field in fields)), F.expr("email = their_email"))
+    expected = pairs.selectExpr("doc_id", *map(link_model._level, fields)).groupBy("doc_id", *fields).count()
+    groups = link_model._candidates(gift, hotel.withColumnRenamed("id", "customer_id"), 200).where("email = 'same'")
+    assert rows_of(groups.groupBy("doc_id", *fields).sum("lookalikes")) == rows_of(expected)
+
+
 def test_the_link_model_recovers_links_whose_emails_were_held_out(spark):
     sources = Sources(spark, data_folder("sf0.01"))
     known = sql_rows(sources.folder, "customers", "email_links")
