@@ -19,6 +19,9 @@ from lodgestar.operators.aggregates import drill_across, with_totals
 from lodgestar.session import concurrently
 from lodgestar.sources.store import TableStore
 
+# Every document repeats its field names, so plain JSON takes over ten times the space of its table.
+CODEC = "gzip"
+
 
 def as_documents(rows: DataFrame) -> DataFrame:
     """Rows in the types of a document store, at any depth.
@@ -50,12 +53,12 @@ def _converted(value: Column, data_type: DataType) -> Column:
 
 
 def mirror_tables(mirror: TableStore, tables: Mapping[str, DataFrame], clean: bool = False) -> None:
-    """Write one collection per table. ``clean`` replaces the collections; otherwise they grow."""
+    """Write one compressed collection per table. ``clean`` replaces the collections; otherwise they grow."""
     mode = "replace" if clean else "append"
     with mirror.transaction() as draft:
         concurrently(
             mirror.spark,
-            lambda name: draft.write(name, as_documents(tables[name]), mode, file_format="json"),
+            lambda name: draft.write(name, as_documents(tables[name]), mode, file_format="json", compression=CODEC),
             tables,
         )
 

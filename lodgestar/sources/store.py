@@ -140,12 +140,14 @@ class TableStore:
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
         file_format: str = "parquet",
+        compression: str | None = None,
         measures: Sequence[Column] = (),
         aside: str | None = None,
     ) -> dict[str, Any]:
         """Store ``rows``, and return their ``row_count`` and ``measures``, taken during the write.
 
-        ``replace_partitions`` swaps only the partitions in which ``rows`` has something to put.
+        ``replace_partitions`` swaps only the partitions in which ``rows`` has something to put. ``compression``
+        names another codec than the format's usual one.
 
         ``aside`` names a struct column that is no part of the table. Rows without a partition value then
         stay out of the table too, and their structs are returned as the DataFrame ``aside``, if any.
@@ -161,7 +163,8 @@ class TableStore:
                 rows = rows.sortWithinPartitions(*sort_by)
             folder = f"write=w{uuid.uuid4().hex}"
             path = f"{self.root}/{name}/{folder}"
-            rows.write.save(path, file_format, partitionBy=partition_by, **WRITE_OPTIONS[file_format])
+            options = WRITE_OPTIONS[file_format] | ({"compression": compression} if compression else {})
+            rows.write.save(path, file_format, partitionBy=partition_by, **options)
             self._own_paths.add(path)
             figures = written.get
 

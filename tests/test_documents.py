@@ -1,6 +1,8 @@
+import gzip
 import json
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 from lodgestar.documents.ingest import ingest_receipts, receipt_overview, staged_receipts, unreadable_lines
 from lodgestar.documents.mirror import mirror_tables, verify_mirror
@@ -21,6 +23,15 @@ def test_documents_convert_types_and_omit_nulls_at_every_depth(spark, at_scale):
     }
 
 
+def test_collections_take_a_fraction_of_the_space_of_their_text(spark, tmp_path):
+    mirror = TableStore(spark, str(tmp_path))
+    mirror_tables(mirror, {"bills": spark.range(5000).toDF("transaction_id")})
+    files = [path.read_bytes() for path in Path(*mirror.paths("bills")).glob("part-*")]
+    text = b"".join(map(gzip.decompress, files))
+    assert sorted(json.loads(line)["transaction_id"] for line in text.splitlines()) == list(range(5000))
+    assert sum(map(len, files)) < len(text) / 4
+
+
 def test_appending_twice_is_reported_and_cleaning_repairs_it(spark):
     mirror, tables = TableStore(spark), {"full": spark.range(3), "void": spark.range(0)}
     for _ in range(2):
