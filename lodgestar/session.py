@@ -30,6 +30,9 @@ SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+# Parquet's second version stores ids and times as differences from their neighbours.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 _TEMPORARY_SPOOLS: ContextVar[list[str] | None] = ContextVar("temporary_spools", default=None)
 
 
@@ -111,7 +114,7 @@ def _spool(made: list[str] | None, rows: DataFrame) -> DataFrame:
     path = new_folder(rows.sparkSession, "spool")
     if made is not None:
         made.append(path)
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

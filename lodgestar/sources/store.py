@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lodgestar.session import concurrently, new_folder
+from lodgestar.session import PARQUET_OPTIONS, concurrently, new_folder
 from lodgestar.sources.files import Folder, to_json
 from lodgestar.sources.literals import no_rows
 
@@ -28,7 +28,7 @@ WriteMode = Literal["append", "replace", "replace_partitions"]
 
 # Spark writes JSON times to the millisecond unless told otherwise.
 WRITE_OPTIONS = {
-    "parquet": {},
+    "parquet": PARQUET_OPTIONS,
     "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "true"},
 }
 

@@ -16,11 +16,10 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgestar.functions.dates import month_key
 from lodgestar.operators.aggregates import union_all
 from lodgestar.operators.joins import lookup_long_tail, prune_to_ids
 from lodgestar.operators.missing import surplus_copies, without_stored
-from lodgestar.operators.sizes import estimated_bytes, is_small
+from lodgestar.operators.sizes import is_small
 from lodgestar.session import concurrently, spool, temporary_spools
 from lodgestar.sources.store import ConcurrentWriteError
 from lodgestar.sources.systems import Sources
@@ -38,13 +37,10 @@ from lodgestar.warehouse.dimensions import (
     load_dimensions,
 )
 from lodgestar.warehouse.schemas import EMPTY_RECEIPTS, GIFT_REJECTS
-from lodgestar.warehouse.tables import LoadState, Warehouse
+from lodgestar.warehouse.tables import LoadState, Warehouse, gather_if_small
 
 logger = logging.getLogger(__name__)
 
-# Up to this size a load is gathered by month first; otherwise each task writes a file for every month.
-GATHERED_BYTES = 4 * 2**30
-
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -91,9 +87,7 @@ class Fact:
 
     def load(self, warehouse: Warehouse, sources: Sources, pending: DataFrame | None, retry: bool) -> LoadResult:
         """Append the ``pending`` rows. With ``retry`` they include the backlog, which is thus replaced."""
-        rows = self.resolve(warehouse, sources, pending)
-        if estimated_bytes(self._source_rows(sources, pending)) <= GATHERED_BYTES:
-            rows = rows.withColumn("month_key", month_key()).hint("rebalance", "month_key")
+        rows = gather_if_small(self.resolve(warehouse, sources, pending), self._source_rows(sources, pending))
         state, unresolved = warehouse.append_resolved(
             self.table, self.source_table, rows, self.id_column, self.time_column
         )

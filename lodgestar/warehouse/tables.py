@@ -12,12 +12,15 @@ from pyspark.sql.types import MapType
 from lodgestar.functions.dates import month_key
 from lodgestar.governance.run_log import RunLog, utc_now
 from lodgestar.operators.aggregates import union_all
+from lodgestar.operators.sizes import estimated_bytes
 from lodgestar.sources.literals import no_rows
 from lodgestar.sources.schemas import TEXT, TIME, record
 from lodgestar.sources.store import TableStore
 from lodgestar.warehouse.schemas import DATED_FACT_TABLES, LOAD_STATE, LOADED_TABLES, stored_schema
 
 UNRESOLVED = "unresolved"
+# Below this size, a task's share of a month is too few rows to be worth a file.
+GATHERED_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -163,6 +166,17 @@ def layout(table: str) -> dict[str, Any]:
     return by_month if table in DATED_FACT_TABLES else {}
 
 
+def gather_if_small(rows: DataFrame, origin: DataFrame) -> DataFrame:
+    """Bring each month's fact rows together, if the ``origin`` that they were made from is small.
+
+    Otherwise each task writes a file for each of its months. Shuffling finished fact rows takes several
+    times the bytes of storing them, so merging those files is left to one compaction after many loads.
+    """
+    if estimated_bytes(origin) > GATHERED_BYTES:
+        return rows
+    return rows.withColumn("month_key", month_key()).hint("rebalance", "month_key")
+
+
 def is_first_of_source_row(rows: DataFrame) -> Column:
     """True for one stored row per source row: of a receipt's many, that of its first item."""
     return F.expr("coalesce(item_no, 1) = 1" if "item_no" in rows.columns else "true")

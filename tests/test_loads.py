@@ -2,7 +2,9 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -25,8 +27,8 @@ from lodgestar.warehouse.gifts import reject_counts
 from lodgestar.warehouse.schemas import FACT_TABLES, GIFT_REJECTS, STAR_TABLES
 from lodgestar.warehouse.star import SourceStar, StoredStar
 from lodgestar.warehouse.summary import merge_delivery, monthly_summary
-from lodgestar.warehouse.tables import Warehouse, without_audit_columns
-from tests.support import assert_same_rows, rows_of, sql_rows, write_sources
+from lodgestar.warehouse.tables import Warehouse, gather_if_small, without_audit_columns
+from tests.support import assert_same_rows, plan_of, rows_of, sql_rows, write_sources
 
 UNVALIDATED = RunOptions(validate=False)
 
@@ -237,6 +239,19 @@ def test_a_small_delivery_joins_only_the_bills_and_customers_that_it_names(wareh
     assert joined == [(1, 1)]
 
 
+def test_only_small_loads_are_shuffled_by_month(spark):
+    small, large = (spark.range(count).selectExpr("id", "int(20240101 + id % 9) date_key") for count in (9, 10**7))
+    assert "hashpartitioning(month_key" in plan_of(gather_if_small(small, small))
+    assert "Exchange" not in plan_of(gather_if_small(large, large))
+
+
+def test_ids_in_sequence_are_stored_in_under_a_byte_each(spark, warehouse):
+    warehouse.write("ids", spark.range(10**9, 10**9 + 100_000, numPartitions=1))
+    [path] = Path(*warehouse.paths("ids")).glob("part-*")
+    assert pq.read_table(path)["id"].to_pylist() == list(range(10**9, 10**9 + 100_000))
+    assert path.stat().st_size < 100_000
+
+
 def test_a_delivery_that_another_job_has_overtaken_is_refused(warehouse, awkward):
     delivery = loads.Delivery.find(warehouse, awkward, loads.CHECKINS)
     loads.load_star(warehouse, awkward, loads.CHECKINS)
