@@ -33,10 +33,12 @@ def missing_ids(ids: DataFrame, stored_ids: DataFrame) -> DataFrame:
 
 
 def without_stored(rows: DataFrame, id_column: str, stored_ids: DataFrame) -> DataFrame:
-    """The rows whose id isn't stored. Unless they are many, ``rows`` itself is never shuffled."""
+    """The rows whose id isn't stored. If they are few, or all, ``rows`` itself is never shuffled."""
     missing = materialize(missing_ids(rows.select(id_column), stored_ids)).toDF(id_column)
     if few_ids(missing):
         return rows.join(F.broadcast(missing), id_column, "left_semi")
+    if missing.count() == rows.count():
+        return rows
     # Copies of a row are equal in every column, so only the split that they were read from can
     # spread them. That stays the same when a task is retried.
     rows = prune_to_ids(rows, id_column, missing)

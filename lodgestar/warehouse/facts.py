@@ -18,6 +18,7 @@ from lodgestar.warehouse.tables import UNRESOLVED
 
 CHECKIN = "checkin"
 CHECKOUT = "checkout"
+BILL_COLUMNS = ("id", "transaction_date", "customer_id", "hotel_id", "payment_method")
 DEDUCTIONS = ("federal_tax", "state_tax", "social_security", "medicare")
 DIMENSION_KEYS = ("property_key", "customer_key", "employee_key", "product_key")
 

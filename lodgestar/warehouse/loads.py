@@ -126,10 +126,10 @@ class RevenueFact(Fact):
         return state.is_beyond("id")
 
     def resolve(self, warehouse: Warehouse, sources: Sources, pending: DataFrame | None = None) -> DataFrame:
-        bills = sources["transact"]
+        bills = sources["transact"].select(*facts.BILL_COLUMNS)
         if pending is None:
             return self.build(self._source_rows(sources), bills, *self._dimensions(warehouse, None))
-        if not is_small(bills):
+        if not is_small(sources["transact"]):
             bills = spool(prune_to_ids(bills, "id", pending.select("transaction_id")))
         return self.build(pending, bills, *self._dimensions(warehouse, bills))
 

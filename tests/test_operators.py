@@ -13,7 +13,7 @@ from lodgestar.operators.joins import lookup, lookup_long_tail, prune_to_ids
 from lodgestar.operators.missing import missing_ids, without_stored
 from lodgestar.operators.numbering import number_rows
 from lodgestar.session import settings
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
 
@@ -90,6 +90,14 @@ def test_row_numbers_are_dense_and_in_code_point_order(spark, broadcast_limit):
     assert numbered == {word: key for key, word in enumerate(sorted(words), 41)}
 
 
+def test_rows_that_are_all_new_pass_without_a_shuffle(spark, at_scale):
+    odd, even = spark.range(1, 200, 2), spark.range(0, 200, 2)
+    new = without_stored(odd, "id", even)
+    assert "Exchange" not in plan_of(new) and rows_of(new) == rows_of(odd)
+    mixed = frame(spark, "id long", zip([1, 1, 2, 3, None]))
+    assert rows_of(without_stored(mixed, "id", even)) == [(1,), (1,), (3,)]
+
+
 def test_missing_ids_equal_a_set_difference(spark):
     dice = random.Random(3)
     ids = {*range(-130, 400), -(2**63), 2**63 - 1, *(dice.getrandbits(62) for _ in range(50))}
