@@ -63,7 +63,7 @@ def surplus_copies(rows: DataFrame, id_column: str, stored_ids: DataFrame) -> Da
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says. Very many copies of one are made by many tasks."""
-    lots = rows.where(F.col(times) > 0).selectExpr("*", f"explode(sequence({times}, 1, -{COPIES_PER_LOT})) AS _left")
+    lots = rows.where(F.col(times) > 1).selectExpr("*", f"explode(sequence({times}, 1, -{COPIES_PER_LOT})) AS _left")
     lots = lots.repartition(F.hash("_left", *rows.columns))
     copies = lots.selectExpr("*", f"explode(sequence(1, least(_left, {COPIES_PER_LOT}))) AS _copy")
-    return copies.drop(times, "_left", "_copy")
+    return rows.where(F.col(times) == 1).union(copies.drop("_left", "_copy")).drop(times)

@@ -32,6 +32,9 @@ MAX_CONCURRENT_JOBS = 8
 
 # Parquet's second version stores ids and times as differences from their neighbours.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+# Rows take over ten times their stored size in memory, so tasks that sort what they read need small splits.
+SORTED_SPLIT_BYTES = 16 * 2**20
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": str(SORTED_SPLIT_BYTES)}
 
 _TEMPORARY_SPOOLS: ContextVar[list[str] | None] = ContextVar("temporary_spools", default=None)
 
@@ -114,7 +117,7 @@ def _spool(made: list[str] | None, rows: DataFrame) -> DataFrame:
     path = new_folder(rows.sparkSession, "spool")
     if made is not None:
         made.append(path)
-    rows.write.options(**PARQUET_OPTIONS).parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).option("parquet.block.size", SORTED_SPLIT_BYTES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

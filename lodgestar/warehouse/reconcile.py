@@ -1,21 +1,26 @@
 """Reconciling the stored facts with the sources, and repairing what earlier loads lost or doubled.
 
-A fact is built afresh under the stored dimensions and compared with the stored one, copies counted. A
-repair rewrites only the months in which they differ.
+A fact is built afresh under the stored dimensions and compared with the stored one, copies counted: first
+each day by its fingerprint, then row by row on the days that differ. A repair rewrites only their months.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgestar.functions.dates import month_key
 from lodgestar.operators.aggregates import drill_across, union_all
 from lodgestar.operators.joins import lookup
 from lodgestar.operators.missing import repeat_rows
-from lodgestar.session import concurrently, spool, temporary_spools
+from lodgestar.operators.parcels import sum_in_lots
+from lodgestar.operators.sizes import broadcast_catalog
+from lodgestar.session import SMALL_SPLITS, concurrently, settings, spool, temporary_spools
 from lodgestar.sources.systems import Sources
+from lodgestar.warehouse.compaction import fingerprint
 from lodgestar.warehouse.loads import CHECKINS, GIFT_SALES, PAYROLL, REVENUE, Fact
 from lodgestar.warehouse.schemas import DATED_FACT_TABLES, stored_schema
-from lodgestar.warehouse.tables import UNRESOLVED, Warehouse, layout
+from lodgestar.warehouse.tables import UNRESOLVED, Warehouse, gather_if_small, layout
 
 # The audited facts, each with the columns that only record where a row came from.
 LINEAGE = {
@@ -24,6 +29,8 @@ LINEAGE = {
     PAYROLL: ("pay_date",),
     GIFT_SALES: ("doc_id", "item_no", "sold_at"),
 }
+# One task compares about this many rows.
+LOT_ROWS = 500_000
 
 
 def findings_table(table: str) -> str:
@@ -55,47 +62,88 @@ def reconcile_facts(warehouse: Warehouse, sources: Sources, repair: bool = False
             run.log("validation", [result])
             return days.select(F.lit(fact.table).alias("target_table"), "*")
 
-        return union_all(concurrently(warehouse.spark, audited, LINEAGE))
+        with settings(warehouse.spark, SMALL_SPLITS):
+            return union_all(concurrently(warehouse.spark, audited, LINEAGE))
 
 
 def _audit(warehouse: Warehouse, sources: Sources, fact: Fact, repair: bool) -> DataFrame:
     columns = DATED_FACT_TABLES[fact.table].names
-    built, stored = spool(fact.resolve(warehouse, sources)), warehouse.read(fact.table)
-    expected = built.where(F.isnull(UNRESOLVED)).selectExpr(*columns, "1L AS expected_rows")
-    compared = drill_across(columns, expected, stored.selectExpr(*columns, "1L AS stored_rows"))
-    differences = spool(compared.where("expected_rows <> stored_rows"))
-
     visible = [column for column in columns if column not in LINEAGE[fact]]
-    findings = drill_across(visible, differences.drop(*LINEAGE[fact])).selectExpr(
-        *visible,
-        "greatest(expected_rows - stored_rows, 0) AS missing_rows",
-        "greatest(stored_rows - expected_rows, 0) AS surplus_rows",
+    built = spool(fact.resolve(warehouse, sources))
+    expected, stored = built.where(F.isnull(UNRESOLVED)).select(columns), warehouse.read(fact.table).select(columns)
+    days = spool(_compare_days(expected, stored))
+    unequal = days.where("differs")
+    both = expected.selectExpr("*", "1L AS expected_rows", "0L AS stored_rows").union(stored.selectExpr("*", "0", "1"))
+    dealt, lots = _in_lots(both, unequal, visible)
+    is_wrong, balance = "expected_rows <> stored_rows", "(expected_rows_subtotal - stored_rows_subtotal)"
+    compared = spool(sum_in_lots(dealt, columns, lots, visible).where(f"{is_wrong} OR {balance} <> 0"))
+    differences = compared.where(is_wrong).select(*both.columns)
+
+    findings = compared.where(f"{balance} <> 0").selectExpr(
+        *visible, f"greatest({balance}, 0) AS missing_rows", f"greatest(-{balance}, 0) AS surplus_rows"
     )
-    findings = warehouse.save(findings_table(fact.table), findings.where("missing_rows + surplus_rows > 0"))
+    findings = warehouse.save(findings_table(fact.table), findings)
     if repair and not differences.isEmpty():
-        _repair(warehouse, fact, differences)
+        _repair(warehouse, fact, differences, days)
         warehouse.truncate(*fact.side_tables)
         fact.set_aside(warehouse, built.where(F.isnotnull(UNRESOLVED)).select(f"{UNRESOLVED}.*"))
     return drill_across(
         ["date_key"],
-        expected.select("date_key", "expected_rows"),
-        stored.selectExpr("date_key", "1L AS stored_rows"),
+        days.drop("differs"),
         findings.select("date_key", "missing_rows", "surplus_rows"),
         warehouse.read(fact.table).selectExpr("date_key", "1L AS rows_after"),
     )
 
 
-def _repair(warehouse: Warehouse, fact: Fact, differences: DataFrame) -> None:
-    """Replace all copies of each differing row by the expected number, stamped with the latest load."""
-    differences = differences.withColumn("month_key", month_key())
-    months = differences.agg(F.collect_set("month_key")).first()[0]
+def _compare_days(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each day's rows on both sides, and whether it ``differs`` in its fingerprint."""
+    sides = union_all(
+        rows.groupBy("date_key").agg(F.count("*").alias(f"{side}_rows"), fingerprint(rows).alias(side))
+        for side, rows in (("expected", expected), ("stored", stored))
+    )
+    counts = (F.zeroifnull(F.sum(name)).alias(name) for name in ("expected_rows", "stored_rows"))
+    return sides.groupBy("date_key").agg(*counts, F.expr("NOT max(expected) <=> max(stored) AS differs"))
+
+
+def _in_lots(rows: DataFrame, days: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows of ``days`` with their ``lot``, and the number of lots. Quiet days share one; busy ones split."""
+    size = F.expr("expected_rows + stored_rows")
+    first = F.floor((F.sum(size).over(Window.orderBy("date_key")) - size) / LOT_ROWS)
+    shares = days.select("date_key", first.alias("first_lot"), F.ceil(size / LOT_ROWS).alias("lots"))
+    lot = F.col("first_lot") + F.pmod(F.xxhash64(*keys), "lots")
+    dealt = _join_days(rows, shares, "inner").select(*rows.columns, lot.cast("int").alias("lot"))
+    return dealt, shares.agg(F.expr("max(first_lot + lots)")).first()[0] or 1
+
+
+def _join_days(rows: DataFrame, days: DataFrame, how: str) -> DataFrame:
+    """Rows without a date count as a day of their own."""
+    days = broadcast_catalog(days.withColumnRenamed("date_key", "day"))
+    return rows.join(days, F.expr("date_key <=> day"), how).drop("day")
+
+
+def _repair(warehouse: Warehouse, fact: Fact, differences: DataFrame, days: DataFrame) -> None:
+    """Replace all copies of each differing row by the expected number, stamped with the latest load.
+
+    Stored rows are matched against the differences only on days that hold both sound and wrong ones.
+    """
+    wrong = differences.groupBy("date_key").agg(F.sum("stored_rows").alias("wrong_rows"))
+    damaged = spool(_join_days(wrong, days, "inner"))
+    months = damaged.agg(F.collect_set(month_key())).first()[0]
+    tainted = damaged.where("wrong_rows > 0")
+    mixed = tainted.where("wrong_rows < stored_rows")
+
     row = F.struct(*DATED_FACT_TABLES[fact.table].names).alias("row")
-    touched = warehouse.read(fact.table).where(F.col("month_key").isin(months)).select("*", row)
-    kept = lookup(touched, differences.select(row), "row", "left_anti", spread_by=F.spark_partition_id())
-    restored = repeat_rows(differences, "expected_rows")
-    restored = restored.withColumn("load_run", F.lit(warehouse.state(fact.table).load_count))
+    touched = warehouse.read(fact.table).where(F.col("month_key").isin(months))
+    kept = [_join_days(touched, tainted, "left_anti")]
+    if not mixed.isEmpty():
+        doubtful = _join_days(touched, mixed, "left_semi").select("*", row)
+        unwanted = _join_days(differences.where("stored_rows > 0"), mixed, "left_semi").select(row)
+        kept.append(lookup(doubtful, unwanted, "row", "left_anti", spread_by=F.spark_partition_id()))
+    stamps = {"load_run": F.lit(warehouse.state(fact.table).load_count), "month_key": month_key()}
+    restored = repeat_rows(differences, "expected_rows").withColumns(stamps)
 
     warehouse.drop_partitions(fact.table, set(map(str, months)))
-    rows = union_all(part.to(stored_schema(fact.table)) for part in (kept, restored))
-    warehouse.write(fact.table, rows.hint("rebalance", "month_key"), "append", **layout(fact.table))
+    rows = union_all(part.to(stored_schema(fact.table)) for part in (*kept, restored))
+    rows = gather_if_small(rows, union_all([touched, differences]))
+    warehouse.write(fact.table, rows, "append", **layout(fact.table))
     warehouse.restate(fact.table, fact.id_column, fact.time_column)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgestar.plans.refresh import RunOptions, refresh_warehouse
-from lodgestar.warehouse import compaction, loads
+from lodgestar.warehouse import compaction, loads, reconcile
 from lodgestar.warehouse.reconcile import findings_table, reconcile_facts
 from lodgestar.warehouse.schemas import FACT_TABLES
 from lodgestar.warehouse.tables import Warehouse, layout
@@ -73,3 +73,18 @@ def test_an_audit_finds_lost_and_doubled_rows_and_repairs_them_only_if_asked(spa
     assert rows_of(warehouse.log.validations().groupBy("status").count()) == [("PASS", 10), ("WARN", 2)]
     refresh_warehouse(warehouse, awkward, RunOptions(validate=False))
     assert {warehouse.state(fact).last_load_rows for fact in FACT_TABLES} == {0}
+
+
+def test_a_repair_keeps_the_sound_rows_of_a_damaged_day_with_their_loads(fragmented, awkward, monkeypatch):
+    monkeypatch.setattr(reconcile, "LINEAGE", {loads.CHECKINS: ("event_date",)})
+    monkeypatch.setattr(reconcile, "LOT_ROWS", 100)
+    table = "fact_checkin"
+    sound, is_hit = fragmented.read(table), F.expr("load_run = 2 AND event_id % 3 = 0")
+    garbled = {
+        "customer_key": F.when(is_hit, -1).otherwise(F.col("customer_key")),
+        "event_date": F.expr("if(load_run = 2 AND event_id % 3 = 1, NULL, event_date)"),
+    }
+    fragmented.rewrite(table, sound.withColumns(garbled))
+    hits, days = sound.where(is_hit).count(), reconcile_facts(fragmented, awkward, repair=True)
+    assert hits and days.agg(F.sum("missing_rows"), F.sum("surplus_rows")).first() == (hits, hits)
+    assert rows_of(fragmented.read(table)) == rows_of(sound)

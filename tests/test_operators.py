@@ -1,17 +1,19 @@
 import random
+import re
 from collections import Counter
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from lodgestar.operators import joins, missing, sizes
+from lodgestar.operators import joins, missing, parcels, sizes
 from lodgestar.operators.aggregates import drill_across, last_per_key, ranked, top_groups
 from lodgestar.operators.components import connected_components
 from lodgestar.operators.intervals import interval_totals
 from lodgestar.operators.joins import lookup, lookup_long_tail, prune_to_ids
 from lodgestar.operators.missing import missing_ids, without_stored
 from lodgestar.operators.numbering import number_rows
+from lodgestar.operators.parcels import sum_in_lots
 from lodgestar.session import settings
 from tests.support import frame, plan_of, rows_of
 
@@ -98,6 +100,17 @@ def test_rows_that_are_all_new_pass_without_a_shuffle(spark, at_scale):
     assert rows_of(without_stored(mixed, "id", even)) == [(1,), (1,), (3,)]
 
 
+def test_sums_in_lots_equal_plain_ones_and_shuffle_only_parcels(skewed, monkeypatch):
+    monkeypatch.setattr(parcels, "BUFFER_BYTES", 1)
+    rows = skewed.coalesce(1).selectExpr("int(zeroifnull(key) % 3) lot", "key", "string(id % 4) tag", "id amount")
+    keys = ["lot", "key", "tag"]
+    summed = sum_in_lots(rows, ["key", "tag"], 4, ["key"])
+    assert rows_of(summed.drop("amount_subtotal")) == rows_of(drill_across(keys, rows))
+    subtotals = summed.where("amount_subtotal <> 0").drop("tag", "amount")
+    assert rows_of(subtotals) == rows_of(drill_across(keys[:2], rows.drop("tag")))
+    assert set(re.findall(r"\) Exchange\nInput \[\d+\]: \[lot#\d+, (\w+)", plan_of(summed))) == {"parcel"}
+
+
 def test_missing_ids_equal_a_set_difference(spark):
     dice = random.Random(3)
     ids = {*range(-130, 400), -(2**63), 2**63 - 1, *(dice.getrandbits(62) for _ in range(50))}
