@@ -8,7 +8,7 @@ their own. The sketch only chooses the plan: the result is always that of the pl
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import Literal
 
@@ -110,9 +110,8 @@ def prune_to_ids(table: DataFrame, id_sql: str, ids: DataFrame) -> DataFrame:
     """
     if is_small(table):
         return table
-    ids, shifts = ids.toDF("id").where("id IS NOT NULL"), range(0, 64, 4)
-    counts = ids.selectExpr(*(f"approx_count_distinct(id >> {shift}, 0.2)" for shift in shifts)).first()
-    shift = next(shift for shift, count in zip(shifts, counts) if count <= PRUNING_CELLS)
+    ids = ids.toDF("id").where("id IS NOT NULL")
+    shift = next(shift for shift, count in _cell_counts(ids) if count <= PRUNING_CELLS)
     cells = sorted(ids.agg(F.collect_set(F.shiftright("id", shift))).first()[0])
     if not cells:
         return table.where(F.lit(False))
@@ -126,6 +125,13 @@ def prune_to_ids(table: DataFrame, id_sql: str, ids: DataFrame) -> DataFrame:
     return table.where(" OR ".join(ranges)).where(f"shiftright({id_sql}, {shift}) IN ({listed})")
 
 
+def _cell_counts(ids: DataFrame) -> Iterator[tuple[int, int]]:
+    """About how many cells the ids fill, by the bits dropped. Only widely scattered ids need the second scan."""
+    for shifts in (range(0, 24, 4), range(24, 64, 4)):
+        counts = ids.selectExpr(*(f"approx_count_distinct(id >> {shift}, 0.2)" for shift in shifts)).first()
+        yield from zip(shifts, counts)
+
+
 def _join_keys(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> list[str]:
     """The key names. Both sides must agree on their types, or equal keys would hash apart."""
     keys = [on] if isinstance(on, str) else list(on)

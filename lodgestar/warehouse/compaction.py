@@ -1,7 +1,8 @@
 """Merging the small files that frequent loads leave, without changing a row, key or load state."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from lodgestar.warehouse.schemas import DATED_FACT_TABLES, LOADED_TABLES
 from lodgestar.warehouse.tables import Warehouse, layout
 
 TARGET_FILE_BYTES = 256 * 2**20
+# Hashes are summed in pieces of this many bits, as longs. That is much faster than one decimal sum.
+PIECE_BITS = 22
 
 
 class CompactionError(RuntimeError):
@@ -42,20 +45,28 @@ def compact_table(warehouse: Warehouse, table: str, target_bytes: int = TARGET_F
         }
         if not wanted:
             return
-        partition = F.col("month_key").cast("string") if table in DATED_FACT_TABLES else F.lit("")
-        old = draft.read(table).where(partition.isin(*wanted))
-        file_counts = F.map_from_arrays(F.lit(list(wanted)), F.lit(list(wanted.values())))
-        file_no = F.pmod(F.xxhash64(*old.columns), file_counts[partition])
+        partition = F.col("month_key") if table in DATED_FACT_TABLES else F.lit(0)
+        file_counts = {int(value or 0): count for value, count in wanted.items()}
+        old = draft.read(table).where(partition.isin(*file_counts))
         draft.drop_partitions(table, wanted)
-        draft.write(table, old.repartition(sum(wanted.values()), partition, file_no), "append", **layout(table))
+        draft.write(table, one_task_per_file(old, partition, file_counts), "append", **layout(table))
 
-        new = draft.read(table).where(partition.isin(*wanted))
+        new = draft.read(table).where(partition.isin(*file_counts))
         before, after = union_all(rows.agg(fingerprint(rows)) for rows in (old, new)).collect()
         if before != after:
             raise CompactionError(f"the merged files of {table} differ from the stored ones")
         draft.annotate(table, compacted=draft.partitions(table))
 
 
+def one_task_per_file(rows: DataFrame, partition: Column, file_counts: Mapping[int, int]) -> DataFrame:
+    """Deal each partition's rows to its own tasks. Hashing would give some tasks several files and others none."""
+    firsts = accumulate(file_counts.values(), initial=0)
+    entries = (f"{value}, array({first}, {count})" for (value, count), first in zip(file_counts.items(), firsts))
+    files = F.expr(f"map({', '.join(entries)})")[partition]
+    file_no = F.when(files[1] > 1, F.pmod(F.hash(*rows.columns), files[1])).otherwise(0)
+    return rows.repartitionById(sum(file_counts.values()), files[0] + file_no)
+
+
 def storage_summary(warehouse: Warehouse, tables: Iterable[str], *measures: Column) -> DataFrame:
     """Each table's row count, further ``measures``, fingerprint, and numbers of files and partitions."""
     stored = warehouse.snapshot()
@@ -77,7 +88,11 @@ def storage_summary(warehouse: Warehouse, tables: Iterable[str], *measures: Colu
 def fingerprint(rows: DataFrame) -> Column:
     """An aggregate that digests all rows and columns, whatever the order of the rows."""
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    return F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).alias("fingerprint")
+    low, middle, high = (F.shiftright(row_hash, place * PIECE_BITS) for place in range(3))
+    mask, total = 2**PIECE_BITS - 1, F.sum(high).cast("decimal(38,0)")
+    for piece in (middle, low):
+        total = total * 2**PIECE_BITS + F.sum(piece.bitwiseAND(mask))
+    return F.concat_ws(":", F.count("*"), total).alias("fingerprint")
 
 
 def _file_sizes(warehouse: Warehouse, table: str) -> dict[str, list[int]]:

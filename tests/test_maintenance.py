@@ -42,6 +42,21 @@ def test_compaction_names_the_files_of_other_runs_and_leaves_them_to_their_reade
     assert rows_of(reader) == rows_of(fragmented.read("fact_checkin"))
 
 
+def test_every_merged_file_has_a_task_of_its_own(spark):
+    rows = spark.range(2400).selectExpr("id", "int(202401 + id % 12) AS month_key")
+    file_counts = dict.fromkeys(range(202401, 202413), 1) | {202403: 3}
+    dealt = compaction.one_task_per_file(rows, F.col("month_key"), file_counts)
+    files = sorted({tuple(row) for row in dealt.select(F.spark_partition_id(), "month_key").collect()})
+    assert files == list(enumerate(month for month, count in file_counts.items() for _ in range(count)))
+
+
+def test_a_fingerprint_is_the_count_and_the_exact_sum_of_the_row_hashes(spark):
+    rows = spark.range(1000)
+    total = sum(row[0] for row in rows.selectExpr("xxhash64(id, false)").collect())
+    assert rows.agg(compaction.fingerprint(rows)).first()[0] == f"1000:{total}"
+    assert rows.limit(0).agg(compaction.fingerprint(rows)).first()[0] == "0"
+
+
 def test_merged_files_that_differ_are_never_published(fragmented, monkeypatch):
     paths, write = fragmented.paths("fact_checkin"), Warehouse.write
 
