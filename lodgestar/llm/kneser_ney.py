@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgestar.llm.arrays import bounds_from, bytes_of, compress, distinct, expand, sum_by_key
-from lodgestar.llm.blocks import BLOCK_BYTES, MESSAGES, Blocks, by_shard
-from lodgestar.llm.corpus import spread, whole_text
+from lodgestar.llm.blocks import MESSAGES, Blocks, by_shard
+from lodgestar.llm.corpus import doc_id, spread, whole_text
 from lodgestar.llm.jobs import Batches, map_batches, scratch_space
 from lodgestar.llm.vocabulary import BEGIN, CLASS_MASK, END, RESERVED_IDS, STUTTER, encode
+from lodgestar.operators.aggregates import union_all
 from lodgestar.session import spool
 
 ORDER = 3
@@ -36,6 +37,11 @@ WEIGHT_SCALE = 1024
 SHARD_NGRAMS = 250_000
 # A shard is replicated as often as it takes to keep the questions that one copy gets to so many blocks' worth.
 BLOCKS_PER_TASK = 8
+# A task holds several 8-byte keys for each token of its block, many times the size of the text.
+BLOCK_BYTES = 8 * 2**20
+# N-grams take several times the space of their text. They are shuffled in up to this many passes, each of
+# which frees its disk space before the next.
+PASSES = 4
 # The seed of Spark's ``xxhash64``, and the primes of that algorithm.
 HASH_SEED = 42
 PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
@@ -96,7 +102,10 @@ def train(trusted: DataFrame, order: int = ORDER) -> KneserNeyModel:
         counts = _adjusted_counts(seen, order)
         words = counts[0].where(_is_word()).count()
         shards = math.ceil(seen.count() / SHARD_NGRAMS) or 1
-        weights = keep(_in_shards(reduce(DataFrame.union, _terms(counts, words)), shards))
+        passes = min(shards, PASSES)
+        terms = union_all(_terms(counts, words, passes))
+        pass_no = F.pmod("gram", shards) % passes
+        weights = union_all(keep(_in_shards(terms.where(pass_no == number), shards)) for number in range(passes))
     return KneserNeyModel(order, words, shards, weights)
 
 
@@ -107,6 +116,14 @@ def perplexities(
 
     The end of the text is predicted too, so a null or empty text has 0 tokens and a finite perplexity.
     """
+    passes = min(model.shards, PASSES)
+    pass_no = F.pmod(F.xxhash64(doc_id(), whole_text()), passes)
+    with scratch_space(docs.sparkSession) as keep:
+        parts = (docs.where(pass_no == number) for number in range(passes))
+        return union_all(keep(_scored(part, model, carry, block_bytes)) for part in parts)
+
+
+def _scored(docs: DataFrame, model: KneserNeyModel, carry: Sequence[Column], block_bytes: int) -> DataFrame:
     order, shards = model.order, model.shards
 
     def prepare(texts: pa.Array) -> list[bytes]:
@@ -201,31 +218,35 @@ def _adjusted_counts(seen: DataFrame, order: int) -> list[DataFrame]:
     return [summed([tables[0], classes, reserved], 1), *tables[1:]]
 
 
-def _terms(counts: list[DataFrame], words: int) -> Iterator[DataFrame]:
+def _terms(counts: list[DataFrame], words: int, passes: int) -> Iterator[DataFrame]:
     """What adds up to each ``gram``'s ``weight``: its gain over the next shorter one, and its back-off.
 
     A context or ending is shared by at most as many n-grams as there are words, however frequent it is.
+    An n-gram shares its last token but one with its context and ending, so that token chooses its pass.
     """
-    shorter = None
-    for length, table in enumerate(counts, 1):
-        slots, table = _slots(length), table.withColumn("discount", _discount(table))
-        rows = _discounted(table, slots)
-        if length == 1:
-            rows = rows.withColumn("lower", F.lit(1 / (words + RESERVED_IDS - END)))
-            # The surprise of a particular token given its class; without it, gibberish would be predictable.
-            spelling = F.when(F.col("back0").between(STUTTER, RESERVED_IDS - 1), math.log1p(words)).otherwise(0.0)
-            # A weight of 0 is left to the tokens that were never seen.
-            gain = F.least(F.log("probability") - spelling, F.lit(-1 / WEIGHT_SCALE))
-        else:
-            context = F.xxhash64(*slots[1:]).alias("gram")
-            yield table.groupBy(context).agg(_as_weight(F.expr("ln(sum(discount) / sum(count))")))
-            rows = rows.join(shorter, "ending")
-            gain = F.expr("log1p(surplus / lower)")
+
+    def weighed(rows: DataFrame, gain: Column, length: int) -> DataFrame:
         rows = rows.withColumn("probability", F.expr("backoff * (surplus + lower)"))
         for_longer = F.when(F.lit(length < len(counts)), F.col("probability")).cast("float").alias("lower")
-        rows = spool(rows.select("gram", _as_weight(gain), for_longer))
-        shorter = rows.selectExpr("gram AS ending", "lower")
-        yield rows.drop("lower")
+        return spool(rows.select("gram", _as_weight(gain), for_longer))
+
+    unigrams, *tables = (table.withColumn("discount", _discount(table)) for table in counts)
+    unigrams = _discounted(unigrams, _slots(1)).withColumn("lower", F.lit(1 / (words + RESERVED_IDS - END)))
+    # The surprise of a particular token given its class; without it, gibberish would be predictable.
+    spelling = F.when(F.col("back0").between(STUTTER, RESERVED_IDS - 1), math.log1p(words)).otherwise(0.0)
+    # A weight of 0 is left to the tokens that were never seen.
+    unigrams = weighed(unigrams, F.least(F.log("probability") - spelling, F.lit(-1 / WEIGHT_SCALE)), 1)
+    yield unigrams.drop("lower")
+    for length, table in enumerate(tables, 2):
+        context = F.xxhash64(*_slots(length)[1:]).alias("gram")
+        yield table.groupBy(context).agg(_as_weight(F.expr("ln(sum(discount) / sum(count))")))
+    for number in range(passes):
+        shorter = unigrams
+        for length, table in enumerate(tables, 2):
+            slots, table = _slots(length), table.where(F.pmod(F.xxhash64("back1"), passes) == number)
+            rows = _discounted(table, slots).join(shorter.selectExpr("gram AS ending", "lower"), "ending")
+            shorter = weighed(rows, F.expr("log1p(surplus / lower)"), length)
+            yield shorter.drop("lower")
 
 
 def _as_weight(logarithm: Column) -> Column:

@@ -85,6 +85,15 @@ def test_tokens_outside_the_vocabulary_keep_their_shape():
     ]
 
 
+def test_passes_split_the_work_and_change_no_score(spark, model, monkeypatch):
+    docs, sizes, score = corpus(spark, odd_rows() + TRUSTED[:20]), [], kneser_ney._scored
+    expected = rows_of(kneser_ney.perplexities(docs, model))
+    monkeypatch.setattr(kneser_ney, "SHARD_NGRAMS", 1000)
+    monkeypatch.setattr(kneser_ney, "_scored", lambda part, *rest: sizes.append(part.count()) or score(part, *rest))
+    assert rows_of(kneser_ney.perplexities(docs, kneser_ney.train(corpus(spark, TRUSTED)))) == expected
+    assert len(sizes) == kneser_ney.PASSES and max(sizes) < sum(sizes) == len(expected)
+
+
 @pytest.mark.parametrize("order", [1, 3, 5])
 def test_sharded_perplexities_equal_the_textbook_ones(spark, at_scale, monkeypatch, order):
     monkeypatch.setattr(kneser_ney, "BLOCKS_PER_TASK", 1)
