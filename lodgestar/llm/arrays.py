@@ -63,7 +63,7 @@ def sum_by_key(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def compress(numbers: np.ndarray) -> bytes:
     """Integers in few bytes. Like bytes of all numbers are put together, so small numbers cost little."""
-    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.copy().tobytes()
     return len(planes).to_bytes(SIZE_BYTES) + _CODEC.compress(planes, asbytes=True)
 
 

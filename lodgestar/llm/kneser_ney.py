@@ -5,28 +5,32 @@ off, plus the log of the back-off that it imposes on the next token (after Heafi
 2012). A text's log-probability is then the sum of the weights of all its n-grams, with 0 for the unseen,
 which a join with the sharded table yields.
 
-Every token of the training text is a word of the model. In training, an n-gram is a row of token ids, last
-token first, with zeros for absent history. In the sharded table its key is a 64-bit hash of those ids.
+Every token of the training text is a word of the model, and words are numbered by falling frequency. An
+n-gram is a row of those ids, last token first, with zeros for absent history. Its last two tokens choose its
+shard (Brants et al., 2007), so one question fetches the weights of all its endings but the single word.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import pairwise
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgestar.llm.arrays import bounds_from, bytes_of, compress, distinct, expand, sum_by_key
-from lodgestar.llm.blocks import MESSAGES, Blocks, by_shard
-from lodgestar.llm.corpus import doc_id, spread, whole_text
+from lodgestar.llm import ngrams
+from lodgestar.llm.arrays import compress, distinct, expand, slices
+from lodgestar.llm.corpus import doc_id, text_digest, whole_text
 from lodgestar.llm.jobs import Batches, map_batches, scratch_space
-from lodgestar.llm.vocabulary import BEGIN, CLASS_MASK, END, RESERVED_IDS, STUTTER, encode
+from lodgestar.llm.ngrams import PARCELS, WORD_ID, addressed, deal, gram_type, grams_of, shard_of, tally, unpack
+from lodgestar.llm.token_blocks import WordLookup, rows_in, token_blocks, with_word_values
+from lodgestar.llm.vocabulary import BEGIN, CLASS_MASK, END, RESERVED_IDS, STUTTER
 from lodgestar.operators.aggregates import union_all
+from lodgestar.operators.numbering import number_rows
 from lodgestar.session import spool
 
 ORDER = 3
@@ -35,6 +39,8 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Weights are whole multiples of 1 / WEIGHT_SCALE, which makes them compact and their sums exact.
 WEIGHT_SCALE = 1024
 SHARD_NGRAMS = 250_000
+# A shard has far fewer words than n-grams, so one task can sum up the words of so many.
+SHARDS_PER_WORD_SHARD = 8
 # A shard is replicated as often as it takes to keep the questions that one copy gets to so many blocks' worth.
 BLOCKS_PER_TASK = 8
 # A task holds several 8-byte keys for each token of its block, many times the size of the text.
@@ -42,51 +48,33 @@ BLOCK_BYTES = 8 * 2**20
 # N-grams take several times the space of their text. They are shuffled in up to this many passes, each of
 # which frees its disk space before the next.
 PASSES = 4
-# The seed of Spark's ``xxhash64``, and the primes of that algorithm.
-HASH_SEED = 42
-PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
-
-
-class Positions(NamedTuple):
-    """The token ``ids`` of texts end to end, marks of begin and end included; ``bounds`` part the texts."""
-
-    ids: np.ndarray
-    bounds: np.ndarray
-
-    @classmethod
-    def of(cls, documents: list[np.ndarray]) -> Self:
-        ids = np.concatenate([part for own in documents for part in ([BEGIN], own, [END])], dtype=np.int64)
-        return cls(ids, bounds_from([len(own) + 2 for own in documents]))
-
-    def tokens(self, order: int) -> Iterator[np.ndarray]:
-        """The token at each position, then the one before it, and so on; 0 before the begin of a text."""
-        ids = self.ids
-        for _ in range(order):
-            yield ids
-            ids = np.roll(ids, 1)
-            ids[self.bounds[:-1]] = 0
-
-    def keys(self, order: int) -> Iterator[np.ndarray]:
-        """For each length, the key of the n-gram that ends at each position."""
-        keys = np.full(len(self.ids), HASH_SEED, np.int64)
-        for ids in self.tokens(order):
-            keys = _hash(ids, keys)
-            yield keys
+# Weighing shuffles each n-gram of the trusted text only once, and takes as much space in fewer passes.
+WEIGHING_PASSES = 2
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A model of ``words`` distinct tokens. ``weights`` is a stored table with a row for each of the ``shards``.
+    """A model of ``words`` distinct tokens, in two stored tables.
 
-    A key's remainder by ``shards`` is its ``shard``, which lists the quotients in ``grams``.
+    ``vocabulary`` has the ``id`` and ``weight`` of each ``word``. ``weights`` has the longer n-grams, in a row
+    for each of the ``shards`` that holds any.
     """
 
     order: int
     words: int
     shards: int
+    vocabulary: DataFrame
     weights: DataFrame
 
 
+class _Counts(NamedTuple):
+    """The stored counts of the n-grams of one length, and the ``discounts`` for counts of 0, 1, 2 and more."""
+
+    length: int
+    table: DataFrame
+    discounts: np.ndarray
+
+
 def train(trusted: DataFrame, order: int = ORDER) -> KneserNeyModel:
     """Estimate an unpruned model from every whole ``text``; null counts as empty.
 
@@ -98,15 +86,20 @@ def train(trusted: DataFrame, order: int = ORDER) -> KneserNeyModel:
     spark = trusted.sparkSession
     with scratch_space(spark) as keep:
         with scratch_space(spark) as keep_counts:
-            seen = keep_counts(_count_ngrams(spool(spread(trusted.select(whole_text()))), order))
-        counts = _adjusted_counts(seen, order)
-        words = counts[0].where(_is_word()).count()
-        shards = math.ceil(seen.count() / SHARD_NGRAMS) or 1
-        passes = min(shards, PASSES)
-        terms = union_all(_terms(counts, words, passes))
-        pass_no = F.pmod("gram", shards) % passes
-        weights = union_all(keep(_in_shards(terms.where(pass_no == number), shards)) for number in range(passes))
-    return KneserNeyModel(order, words, shards, weights)
+            blocks = token_blocks(trusted, BLOCK_BYTES)
+            block_count, positions = blocks.agg(F.count("*"), F.sum("positions")).first()
+            shards = math.ceil((positions or 1) / SHARD_NGRAMS)
+            ids = keep_counts(_word_ids(blocks))
+            words = ids.count() - RESERVED_IDS
+            if words + RESERVED_IDS > np.iinfo(WORD_ID).max:
+                raise ValueError("the trusted text has more distinct tokens than there are ids")
+            numbered = spool(with_word_values(blocks, ids, WordLookup.sized(words, block_count, id=WORD_ID)))
+            seen = keep_counts(_count_ngrams(numbered, order, shards))
+        single, counts = _adjusted_counts(seen, order, shards)
+        unigrams = spool(_unigrams(spool(_word_counts(ids, single, counts, shards)), words))
+        vocabulary = keep(unigrams.select("word", "id", "weight"))
+        weights = union_all(map(keep, _weights(counts, unigrams, words, shards)))
+    return KneserNeyModel(order, words, shards, vocabulary, weights)
 
 
 def perplexities(
@@ -118,47 +111,63 @@ def perplexities(
     """
     passes = min(model.shards, PASSES)
     pass_no = F.pmod(F.xxhash64(doc_id(), whole_text()), passes)
-    with scratch_space(docs.sparkSession) as keep:
-        parts = (docs.where(pass_no == number) for number in range(passes))
-        return union_all(keep(_scored(part, model, carry, block_bytes)) for part in parts)
+    parts = []
+    for number in range(passes):
+        with scratch_space(docs.sparkSession) as keep:
+            parts.append(keep(_scored(docs.where(pass_no == number), model, carry, block_bytes)))
+    return union_all(parts)
 
 
 def _scored(docs: DataFrame, model: KneserNeyModel, carry: Sequence[Column], block_bytes: int) -> DataFrame:
-    order, shards = model.order, model.shards
-
-    def prepare(texts: pa.Array) -> list[bytes]:
-        data, bounds = bytes_of(texts)
-        return [compress(data[start:end]) for start, end in pairwise(bounds.tolist())]
-
-    blocks = Blocks(docs, prepare, block_bytes, carry)
-    replicas = math.ceil(blocks.count / (shards * BLOCKS_PER_TASK))
-
-    def questions(contents: list[bytes]) -> dict[int, bytes]:
-        rests, owners = np.divmod(_asked(_positions(contents), order), shards)
-        return {shard: compress(np.diff(rests[places], prepend=0)) for shard, places in by_shard(owners)}
-
-    def answer(messages: pa.Table, shard: pa.Table) -> pa.Table:
-        [stored] = shard.to_pylist()
-        grams = np.append(expand(stored["grams"], np.int64).cumsum(), np.iinfo(np.int64).max)
-        weights = np.append(expand(stored["weights"], np.int32), np.int32(0))
+    order, shards, carry = model.order, model.shards, [doc_id(), text_digest(), *carry]
+    with scratch_space(docs.sparkSession) as keep:
+        blocks = token_blocks(docs, block_bytes, carry)
+        block_count = blocks.count()
+        lookup = WordLookup.sized(model.words, block_count, id=WORD_ID, weight=np.int32)
+        blocks = keep(with_word_values(blocks, model.vocabulary, lookup))
+    replicas = math.ceil(block_count / (shards * BLOCKS_PER_TASK)) or 1
+
+    def tokens_of(words: bytes, codes: bytes) -> np.ndarray:
+        return expand(words, lookup.kind).take(expand(codes, np.int32))
+
+    def ask(batches: Batches) -> Batches:
+        for block, words, codes in rows_in(batches):
+            asked, _ = ngrams.occurrences(_ngrams_at(tokens_of(words, codes)["id"], order))
+            yield addressed(deal(grams_of(asked), shard_of(asked[:, :2], shards)), block)
+
+    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
+        known, _ = unpack(shard["parcel"].to_pylist(), gram_type(order, weight=np.int32))
         replies = []
-        for message in messages["message"].to_pylist():
-            asked = expand(message, np.int64).cumsum()
-            places = np.searchsorted(grams, asked)
-            replies.append(compress(weights[places] * (grams[places] == asked)))
-        return messages.select(["block", "shard"]).append_column("message", pa.array(replies, pa.binary()))
-
-    def scores(contents: list[bytes], replies: list[bytes]) -> dict[str, pa.Array]:
-        parts = _positions(contents)
-        predicted = np.hstack([np.diff(part.bounds) - 1 for part in parts])
-        log_probabilities = np.hstack(list(_weigh(parts, replies, order, shards))) / WEIGHT_SCALE
-        return {"n_tokens": pa.array(predicted - 1), "perplexity": pa.array(np.exp(-log_probabilities / predicted))}
-
+        for some in slices(questions["parcel"].combine_chunks()):
+            asked, bounds = unpack(some.to_pylist(), gram_type(order))
+            weights = _weigh(asked["ids"], known)
+            replies += [compress(weights[start:end]) for start, end in pairwise(bounds)]
+        return ngrams.returned(questions, replies)
+
+    def scores(block: pa.Table, replies: pa.Table) -> pa.Table:
+        tokens = tokens_of(block["words"][0].as_py(), block["codes"][0].as_py())
+        grams = _ngrams_at(tokens["id"], order)
+        places, firsts = ngrams.group(grams)
+        asked = shard_of(grams[:, :2], shards)[places[firsts]]
+        answered = [expand(reply, np.int32) for reply in replies.sort_by("sender")["parcel"].to_pylist()]
+        weights, totals = np.empty(len(asked), np.int32), np.empty(len(tokens), np.int32)
+        weights[np.argsort(asked, kind="stable")] = np.concatenate(answered)
+        totals[places] = weights.repeat(np.diff(firsts, append=len(tokens)))
+        starts = np.flatnonzero(tokens["id"] == BEGIN)
+        predicted = np.diff(starts, append=len(tokens)) - 1
+        log_probabilities = np.add.reduceat(totals + tokens["weight"], starts, dtype=np.int64) / WEIGHT_SCALE
+        rows = pa.Table.from_struct_array(block["carried"][0].values).append_column("n_tokens", [predicted - 1])
+        return rows.append_column("perplexity", [np.exp(-log_probabilities / predicted)])
+
+    questions = map_batches(blocks.select("block", "words", "codes"), ask, PARCELS)
     # Unlike a join, a cogroup doesn't widen its keys: an int and a long of equal value would hash apart.
-    asked = blocks.ask(questions).withColumn("replica", (F.col("block") % replicas).cast("int"))
+    asked = questions.withColumn("replica", F.pmod(F.xxhash64("sender"), replicas).cast("int"))
     copies = F.explode(F.sequence(F.lit(0), F.lit(replicas - 1)).cast("array<int>")).alias("replica")
-    met = asked.groupBy("shard", "replica").cogroup(model.weights.select("*", copies).groupBy("shard", "replica"))
-    return blocks.assemble(met.applyInArrow(answer, MESSAGES), scores, "n_tokens long, perplexity double")
+    met = asked.groupBy("receiver", "replica").cogroup(model.weights.select("*", copies).groupBy("receiver", "replica"))
+    answers = spool(met.applyInArrow(answer, PARCELS))
+    carried = ", ".join(f"`{name}` {kind}" for name, kind in docs.select(*carry).dtypes)
+    by_block = blocks.groupBy("block").cogroup(answers.groupBy("receiver"))
+    return by_block.applyInArrow(scores, f"{carried}, n_tokens long, perplexity double")
 
 
 def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[float, ...]:
@@ -171,162 +180,219 @@ def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[floa
     return found if min(found) > 0 else FALLBACK_DISCOUNTS
 
 
-def _slots(length: int) -> list[str]:
-    """The columns of an n-gram, from its last token back to its first."""
-    return [f"back{back}" for back in range(length)]
-
-
 def _is_word() -> Column:
-    return ~F.col("back0").between(0, RESERVED_IDS - 1)
+    return ~F.col("word").between(0, RESERVED_IDS - 1)
 
 
-def _count_ngrams(texts: DataFrame, order: int) -> DataFrame:
-    """Counts of the longest n-gram that ends at each predicted token."""
-    slots = _slots(order)
+def _word_ids(blocks: DataFrame) -> DataFrame:
+    """The ``id`` of each ``word``, the reserved ones included. Small ids for frequent words save space."""
 
-    def tally(batches: Batches) -> Batches:
-        for batch in batches:
-            for documents in encode(batch["text"]):
-                part = Positions.of([ids[ids != STUTTER] for ids in documents])
-                *_, longest = part.keys(order)
-                _, places, counts = np.unique(longest, return_index=True, return_counts=True)
-                grams = pa.record_batch([*(ids[places] for ids in part.tokens(order)), counts], [*slots, "count"])
-                yield grams.filter(part.ids[places] != BEGIN)
+    def occurrences(batches: Batches) -> Batches:
+        for words, codes in rows_in(batches):
+            words = expand(words, np.int64)
+            yield pa.record_batch({"word": words, "count": np.bincount(expand(codes, np.int32), minlength=len(words))})
 
-    tallies = map_batches(texts, tally, ", ".join(f"{name} long" for name in (*slots, "count")))
-    return tallies.groupBy(*slots).agg(F.sum("count").alias("count"))
+    tallies = map_batches(blocks.select("words", "codes"), occurrences, "word long, count long")
+    counts = spool(tallies.where(_is_word()).groupBy("word").agg(F.sum("count").alias("count")))
+    reserved = blocks.sparkSession.range(RESERVED_IDS, numPartitions=1).selectExpr("id AS word", "id")
+    return number_rows(counts, [F.desc("count"), "word"], "id", RESERVED_IDS).drop("count").union(reserved)
 
 
-def _adjusted_counts(seen: DataFrame, order: int) -> list[DataFrame]:
-    """One table per length, shortest first. Below the longest, a count is that of distinct predecessors.
-
-    N-grams at the start of a text have none, and keep their plain count. Every reserved id has a unigram.
-    As in Good-Turing estimation, a class of unseen tokens counts as many as its words with a count of 1.
-    """
-
-    def summed(parts: list[DataFrame], length: int) -> DataFrame:
-        return spool(reduce(DataFrame.union, parts).groupBy(*_slots(length)).agg(F.sum("count").alias("count")))
-
-    present = sum((F.col(slot) != 0).cast("int") for slot in _slots(order))
-    tables = []
-    for length in range(order, 0, -1):
-        parts = [seen.where(present == length).select(*_slots(length), "count")]
-        parts += [longer.select(*_slots(length), F.lit(1)) for longer in tables[:1]]
-        tables.insert(0, summed(parts, length) if len(parts) > 1 else parts[0])
-    classes = tables[0].where(_is_word()).where("count = 1").select(F.col("back0").bitwiseAND(CLASS_MASK), "count")
-    reserved = seen.sparkSession.range(END, RESERVED_IDS, numPartitions=1).select("id", F.lit(0))
-    return [summed([tables[0], classes, reserved], 1), *tables[1:]]
+def _ngrams_at(tokens: np.ndarray, order: int) -> np.ndarray:
+    """The n-gram that ends at each position of marked texts."""
+    columns, starts = np.empty((order, len(tokens)), WORD_ID), np.flatnonzero(tokens == BEGIN)
+    columns[0] = tokens
+    for later, earlier in pairwise(columns):
+        earlier[1:] = later[:-1]
+        earlier[starts] = 0
+    return columns.T
 
 
-def _terms(counts: list[DataFrame], words: int, passes: int) -> Iterator[DataFrame]:
-    """What adds up to each ``gram``'s ``weight``: its gain over the next shorter one, and its back-off.
+def _counted(length: int) -> np.dtype:
+    return gram_type(length, count=np.int64)
 
-    A context or ending is shared by at most as many n-grams as there are words, however frequent it is.
-    An n-gram shares its last token but one with its context and ending, so that token chooses its pass.
-    """
-
-    def weighed(rows: DataFrame, gain: Column, length: int) -> DataFrame:
-        rows = rows.withColumn("probability", F.expr("backoff * (surplus + lower)"))
-        for_longer = F.when(F.lit(length < len(counts)), F.col("probability")).cast("float").alias("lower")
-        return spool(rows.select("gram", _as_weight(gain), for_longer))
-
-    unigrams, *tables = (table.withColumn("discount", _discount(table)) for table in counts)
-    unigrams = _discounted(unigrams, _slots(1)).withColumn("lower", F.lit(1 / (words + RESERVED_IDS - END)))
-    # The surprise of a particular token given its class; without it, gibberish would be predictable.
-    spelling = F.when(F.col("back0").between(STUTTER, RESERVED_IDS - 1), math.log1p(words)).otherwise(0.0)
-    # A weight of 0 is left to the tokens that were never seen.
-    unigrams = weighed(unigrams, F.least(F.log("probability") - spelling, F.lit(-1 / WEIGHT_SCALE)), 1)
-    yield unigrams.drop("lower")
-    for length, table in enumerate(tables, 2):
-        context = F.xxhash64(*_slots(length)[1:]).alias("gram")
-        yield table.groupBy(context).agg(_as_weight(F.expr("ln(sum(discount) / sum(count))")))
-    for number in range(passes):
-        shorter = unigrams
-        for length, table in enumerate(tables, 2):
-            slots, table = _slots(length), table.where(F.pmod(F.xxhash64("back1"), passes) == number)
-            rows = _discounted(table, slots).join(shorter.selectExpr("gram AS ending", "lower"), "ending")
-            shorter = weighed(rows, F.expr("log1p(surplus / lower)"), length)
-            yield shorter.drop("lower")
 
+def _to_be_counted(grams: np.ndarray, sender: int, shards: int) -> pa.RecordBatch:
+    """N-grams go to the shard of their context, unless that is a single word, which may be in very many."""
+    ids = grams["ids"]
+    shards = shards if ids.shape[1] > 1 else math.ceil(shards / SHARDS_PER_WORD_SHARD)
+    return addressed(deal(grams, shard_of(ids[:, 1:] if ids.shape[1] > 2 else ids, shards)), sender)
 
-def _as_weight(logarithm: Column) -> Column:
-    return F.rint(logarithm * WEIGHT_SCALE).cast("int").alias("weight")
-
-
-def _discount(table: DataFrame) -> Column:
-    seen = F.col("count")
-    one, two, more = discounts(*table.agg(*(F.count_if(seen == times) for times in (1, 2, 3, 4))).first())
-    return F.when(seen > 2, more).when(seen == 2, two).when(seen == 1, one).otherwise(0.0)
 
+def _count_ngrams(blocks: DataFrame, order: int, shards: int) -> DataFrame:
+    """Counts of the longest n-gram that ends at each predicted token."""
 
-def _discounted(rows: DataFrame, slots: list[str]) -> DataFrame:
-    """The probability that a context leaves for the ``backoff``, and each n-gram's ``surplus`` relative to it."""
-    sums = F.sum("count"), F.sum("discount")
-    if len(slots) == 1:
-        total, spared = map(F.lit, rows.agg(*sums).first())
-        link = F.col("back0")
-    else:
-        total, spared = (summed.over(Window.partitionBy(*slots[1:])) for summed in sums)
-        link = F.xxhash64(*slots[:-1]).alias("ending")
-    surplus = F.zeroifnull(F.try_divide(F.expr("count - discount"), spared)).cast("float")
-    backoff = F.coalesce(F.try_divide(spared, total), F.lit(1.0))
-    return rows.select(F.xxhash64(*slots).alias("gram"), link, surplus.alias("surplus"), backoff.alias("backoff"))
+    def count(batches: Batches) -> Batches:
+        for block, words, codes in rows_in(batches):
+            tokens = expand(words, WORD_ID)[expand(codes, np.int32)]
+            ids, counts = ngrams.occurrences(_ngrams_at(tokens[tokens != STUTTER], order))
+            yield _to_be_counted(grams_of(ids, count=counts).compress(ids[:, 0] != BEGIN), block, shards)
 
+    return ngrams.summed(map_batches(blocks.select("block", "words", "codes"), count, PARCELS), _counted(order))
 
-def _in_shards(terms: DataFrame, shards: int) -> DataFrame:
-    """Sorted keys are stored as their differences, which take fewer bytes."""
 
-    def store(rows: pa.Table) -> pa.Table:
-        grams, weights = sum_by_key(rows["gram"].to_numpy() // shards, rows["weight"].to_numpy())
-        grams, weights = compress(np.diff(grams, prepend=0)), compress(weights.astype(np.int32))
-        return pa.table({"shard": rows["shard"][:1], "grams": [grams], "weights": [weights]})
+def _adjusted_counts(seen: DataFrame, order: int, shards: int) -> tuple[DataFrame, list[_Counts]]:
+    """The table of single words, and one for each further length, shortest first.
 
-    divided = terms.selectExpr(f"pmod(gram, {shards}) AS shard", "gram", "weight")
-    return divided.groupBy("shard").applyInArrow(store, "shard long, grams binary, weights binary")
+    Below the longest, a count is that of distinct predecessors. N-grams at the start of a text have none, and
+    pass through the longer tables with their plain count.
+    """
+    times = ["once", "twice", "thrice", "four_times"]
 
+    def endings(shard: int, grams: np.ndarray) -> Batches:
+        counts = np.where(grams["ids"][:, -1] == 0, grams["count"], 1)
+        yield _to_be_counted(tally(grams_of(grams["ids"][:, :-1], count=counts)), shard, shards)
 
-def _positions(contents: list[bytes]) -> list[Positions]:
-    """Texts travel compressed and are cut into tokens on arrival, as their ids would take more space."""
-    texts = pa.array([expand(content, np.uint8).tobytes() for content in contents], pa.binary())
-    return [Positions.of(documents) for documents in encode(texts.view(pa.string()))]
+    def rare(_: int, grams: np.ndarray) -> Batches:
+        tallies = np.bincount(np.minimum(grams["count"][grams["ids"][:, -1] != 0], 5), minlength=5)
+        yield pa.record_batch(list(tallies[1:5, None]), times)
 
+    table, tables = seen, []
+    for length in range(order, 1, -1):
+        tallies = ngrams.map_shards(table, _counted(length), rare, ", ".join(f"{name} long" for name in times))
+        tables.insert(0, _Counts(length, table, np.array([0, *discounts(*tallies.groupBy().sum().first())])))
+        table = spool(ngrams.summed(ngrams.map_shards(table, _counted(length), endings), _counted(length - 1)))
+    return table, tables
 
-def _asked(parts: list[Positions], order: int) -> np.ndarray:
-    """The distinct keys of the n-grams of every length, and those of the classes."""
-    return distinct(np.hstack([_reserved_keys(), *(distinct(keys) for part in parts for keys in part.keys(order))]))
 
+def _unigrams(rows: DataFrame, words: int) -> DataFrame:
+    """Replace each word's ``count`` by its ``weight``, and by the probability ``lower`` that bigrams back off to.
 
-def _weigh(parts: list[Positions], replies: list[bytes], order: int, shards: int) -> Iterator[np.ndarray]:
-    """For each text of each part, the summed weights of its n-grams. An unseen token weighs as its class."""
-    asked = _asked(parts, order)
-    weights = np.empty(len(asked), np.int32)
-    for (_, places), reply in zip(by_shard(asked % shards), replies, strict=True):
-        weights[places] = expand(reply, np.int32)
+    As in Good-Turing estimation, a class of unseen tokens counts as many as its words with a count of 1.
+    """
+    rare = rows.where(_is_word()).where("count = 1")
+    once = dict(rare.groupBy(F.col("word").bitwiseAND(CLASS_MASK)).count().collect())
+    of_class = F.when(~_is_word(), F.lit([once.get(own, 0) for own in range(RESERVED_IDS)])[F.col("id").cast("int")])
+    rows, seen = rows.withColumn("count", F.zeroifnull("count") + F.zeroifnull(of_class)), F.col("count")
+
+    one, two, more = discounts(*rows.agg(*(F.count_if(seen == times) for times in (1, 2, 3, 4))).first())
+    discount = F.when(seen > 2, more).when(seen == 2, two).when(seen == 1, one).otherwise(0.0)
+    total, spared = map(F.lit, rows.agg(F.sum(seen), F.sum(discount)).first())
+    surplus = F.zeroifnull(F.try_divide(seen - discount, spared)).cast("float")
+    probability = F.coalesce(F.try_divide(spared, total), F.lit(1.0)) * (surplus + 1 / (words + RESERVED_IDS - END))
+    # The surprise of a particular token given its class; without it, gibberish would be predictable.
+    spelling = F.when(F.col("id").between(STUTTER, RESERVED_IDS - 1), math.log1p(words)).otherwise(0.0)
+    gain = F.when(F.col("id") >= END, F.least(F.log(probability) - spelling, F.lit(-1 / WEIGHT_SCALE)))
+    weight = sum(F.zeroifnull(F.rint(term * WEIGHT_SCALE)).cast("int") for term in (gain, F.expr("ln(spared / total)")))
+    lower = probability.cast("float").alias("lower")
+    return rows.select("word", "id", weight.alias("weight"), lower, "total", "spared").fillna(0)
+
+
+def _word_counts(ids: DataFrame, single: DataFrame, counts: list[_Counts], shards: int) -> DataFrame:
+    """Add each word's ``count``, and for the bigrams that it starts their ``total`` and the discount ``spared``."""
+    kind = gram_type(1, total=np.int64, spared=np.float64)
+
+    def as_rows(_: int, grams: np.ndarray) -> Batches:
+        values = {name: grams[name] for name in grams.dtype.names[1:]}
+        yield pa.record_batch({"id": grams["ids"][:, 0].astype(np.int64), **values})
+
+    unigrams = ngrams.map_shards(single, _counted(1), as_rows, "id long, count long")
+    parts = [ids, unigrams.selectExpr("*", "bigint(NULL) AS total", "double(NULL) AS spared")]
+    if counts:
+        _, bigrams, by_count = counts[0]
+
+        def contexts(shard: int, grams: np.ndarray) -> Batches:
+            spared = by_count.take(grams["count"], mode="clip")
+            totals = tally(grams_of(grams["ids"][:, 1:], total=grams["count"], spared=spared))
+            yield _to_be_counted(totals, shard, shards)
+
+        totals = ngrams.summed(ngrams.map_shards(bigrams, _counted(2), contexts), kind)
+        parts.append(ngrams.map_shards(totals, kind, as_rows, "id long, total long, spared double"))
+    sums = (F.sum(name).alias(name) for name in ("count", "total", "spared"))
+    return union_all(parts).groupBy("id").agg(F.max("word").alias("word"), *sums)
+
+
+def _weights(counts: list[_Counts], unigrams: DataFrame, words: int, shards: int) -> Iterator[DataFrame]:
+    """The shards of each pass. An n-gram weighs its gain over its ending, plus its back-off as a context."""
+    if not counts:
+        yield unigrams.sparkSession.createDataFrame([], PARCELS)
+        return
+    (_, bigrams, by_count), order, passes = counts[0], counts[-1].length, min(shards, WEIGHING_PASSES)
+    lookup = WordLookup.sized(words, shards // passes, lower=np.float32, total=np.int64, spared=np.float64)
+
+    def ask(shard: int, grams: np.ndarray) -> Batches:
+        yield lookup.ask(shard, distinct(grams["ids"].ravel()))
+
+    def weigh(received: pa.Table) -> pa.Table:
+        def about(topic: str) -> pa.Table:
+            return received.filter(pc.equal(received["topic"], topic))
+
+        def grams_about(topic: str, kind: np.dtype) -> np.ndarray:
+            return unpack(about(topic)["parcel"].to_pylist(), kind)[0]
+
+        grams = grams_about("bigrams", _counted(2))
+        asked = distinct(grams["ids"].ravel())
+        values = lookup.read(asked, about("words"))
+        last, first = (values.take(pc.index_in(column, pa.array(asked)).to_numpy()) for column in grams["ids"].T)
+        surplus = ((grams["count"] - by_count.take(grams["count"], mode="clip")) / first["spared"]).astype(np.float32)
+        grams = grams_of(grams["ids"], surplus=surplus, backoff=first["spared"] / first["total"])
+        lower, terms = last["lower"], []
+        for length in range(2, order + 1):
+            gain = _as_weight(np.log1p(grams["surplus"].astype(np.float64) / lower))
+            terms.append(grams_of(_padded(grams["ids"], order), weight=gain))
+            if length < order:
+                longer = tally(grams_about(f"{length + 1}-grams", _shares(length + 1, order)))
+                probability = (grams["backoff"] * (grams["surplus"] + lower)).astype(np.float32)
+                grams, lower = longer, probability[ngrams.find(grams["ids"], longer["ids"][:, :-1])]
+        backoffs = grams_about("backoffs", gram_type(order, weight=np.int32))
+        return ngrams.as_shard(tally(np.concatenate([*terms, backoffs])), received["receiver"][0].as_py())
 
-    def weights_of(keys: np.ndarray) -> np.ndarray:
-        ascending, found = np.argsort(keys), np.empty(len(keys), np.int64)
-        found[ascending] = weights[np.searchsorted(asked, keys[ascending])]
-        return found
+    for number in range(passes):
+        own = bigrams.where(F.col("receiver") % passes == number)
+        values = lookup.answer(ngrams.map_shards(own, _counted(2), ask), unigrams.withColumn("word", F.col("id")))
+        parts = [own.withColumn("topic", F.lit("bigrams")), values.withColumn("topic", F.lit("words"))]
+        parts += [_discounted(longer, order, np.arange(shards) % passes == number) for longer in counts[1:]]
+        yield union_all(parts).groupBy("receiver").applyInArrow(weigh, PARCELS)
 
-    of_class = weights_of(_reserved_keys())
-    for part in parts:
-        single, *longer = map(weights_of, part.keys(order))
-        totals = sum(longer, np.where(single != 0, single, of_class[part.ids & CLASS_MASK]))
-        yield np.add.reduceat(totals, part.bounds[:-1])
 
+def _shares(length: int, order: int) -> np.dtype:
+    """Only an n-gram that is the ending of longer ones needs its probability, and so its context's back-off."""
+    return gram_type(length, surplus=np.float32, **({"backoff": np.float64} if length < order else {}))
 
-def _reserved_keys() -> np.ndarray:
-    return _hash(np.arange(RESERVED_IDS, dtype=np.int64), np.full(RESERVED_IDS, HASH_SEED, np.int64))
 
+def _discounted(counts: _Counts, order: int, wanted: np.ndarray) -> DataFrame:
+    """The probability that a context leaves for the ``backoff``, and each n-gram's ``surplus`` relative to it.
 
-def _hash(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """XXH64 of each long. Spark's ``xxhash64`` is this, with each column's hash as the seed of the next."""
-    mixed = values.view(np.uint64) * PRIMES[1]
-    mixed = (mixed << 31 | mixed >> 33) * PRIMES[0]
-    mixed ^= seeds.view(np.uint64) + (PRIMES[4] + values.itemsize)
-    mixed = (mixed << 27 | mixed >> 37) * PRIMES[0] + PRIMES[3]
-    for shift, prime in ((33, PRIMES[1]), (29, PRIMES[2])):
-        mixed ^= mixed >> shift
-        mixed *= prime
-    mixed ^= mixed >> 32
-    return mixed.view(np.int64)
+    Both go to their shards of the model, as far as those are ``wanted``.
+    """
+    length, table, by_count = counts
+
+    def send(shard: int, grams: np.ndarray) -> Batches:
+        grams = grams.compress(grams["ids"][:, -1] != 0)
+        ids, seen, discount = grams["ids"], grams["count"], by_count.take(grams["count"], mode="clip")
+        places, starts = ngrams.group(ids[:, 1:])
+        context = np.empty(len(grams), np.int64)
+        context[places] = np.arange(len(starts)).repeat(np.diff(starts, append=len(grams)))
+        spared = np.bincount(context, discount)
+        backoff = spared / np.bincount(context, seen)
+
+        own = np.flatnonzero(wanted[shard_of(ids[:, :2], len(wanted))])
+        values = {"surplus": ((seen[own] - discount[own]) / spared[context[own]]).astype(np.float32)}
+        shares = grams_of(ids[own], **values, **({"backoff": backoff[context[own]]} if length < order else {}))
+        contexts = grams.take(places[starts])["ids"][:, 1:]
+        own = np.flatnonzero(wanted[shard_of(contexts[:, :2], len(wanted))])
+        backoffs = grams_of(_padded(contexts[own], order), weight=_as_weight(np.log(backoff[own])))
+        for topic, sent in ((f"{length}-grams", shares), ("backoffs", backoffs)):
+            yield addressed(deal(sent, shard_of(sent["ids"][:, :2], len(wanted))), shard, topic)
+
+    return ngrams.map_shards(table, _counted(length), send)
+
+
+def _padded(ids: np.ndarray, order: int) -> np.ndarray:
+    return np.pad(ids, ((0, 0), (0, order - ids.shape[1])))
+
+
+def _as_weight(logarithms: np.ndarray) -> np.ndarray:
+    return np.rint(logarithms * WEIGHT_SCALE).astype(np.int32)
+
+
+def _weigh(asked: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """For each n-gram, the summed weights of it and of its endings among the ``known`` ones."""
+    lengths, totals = sum(column != 0 for column in known["ids"].T), np.zeros(len(asked), np.int32)
+    ascending, _ = ngrams.group(asked[:, :2])
+    asked = asked.take(ascending, axis=0)
+    for length in range(2, asked.shape[1] + 1):
+        alike = known.compress(lengths == length)
+        places = ngrams.find(alike["ids"][:, :length], asked[:, :length])
+        totals[ascending] += np.append(alike["weight"], np.int32(0))[places]
+    return totals

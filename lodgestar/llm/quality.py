@@ -7,16 +7,22 @@ only if it lies clearly beyond its language's quantile.
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgestar.llm.arrays import run_starts
 from lodgestar.llm.corpus import doc_id, spread, text_digest, whole_text, without_documents
 from lodgestar.llm.fingerprints import resemblance, sketch
-from lodgestar.llm.jobs import scratch_space
-from lodgestar.llm.kneser_ney import KneserNeyModel, perplexities
+from lodgestar.llm.jobs import arrow_column, scratch_space
+from lodgestar.llm.kneser_ney import PASSES, KneserNeyModel, perplexities
 from lodgestar.llm.language import UNDETERMINED
+from lodgestar.llm.words import MULTIPLIER
+from lodgestar.operators.aggregates import union_all
 from lodgestar.operators.joins import lookup
-from lodgestar.operators.sizes import broadcast_catalog, never_broadcast
+from lodgestar.operators.sizes import broadcast_catalog, is_catalog_sized, never_broadcast
 from lodgestar.session import spool
 
 QUANTILE = 0.5
@@ -31,6 +37,8 @@ MIN_TEXTS = 10
 MIN_RESEMBLANCE = 0.8
 # A sketch's hashes are dealt into bands by their remainders. Texts meet if a band starts alike in both.
 BANDS, BAND_HASHES = 16, 3
+# In its bands a text is named by so many hex digits of its digest, as one long that sorts as the digest does.
+NODE_DIGITS = 15
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -92,24 +100,48 @@ def _near_copies(docs: DataFrame, language: Column) -> DataFrame:
     """``lang`` and ``digest`` of the texts that are near copies of one in their language with a smaller digest.
 
     The text with the smallest digest owns a band, and the others in it are compared with that one on their
-    whole sketches. So a text costs ``BANDS`` comparisons at most, however large its group is.
+    whole sketches. So a text costs ``BANDS`` comparisons at most, however large its group is. Sketches
+    don't compress, so those that will be compared are picked out in passes, and the rest are freed.
     """
-    keys, texts = ["lang", "digest"], spread(docs.select(language, whole_text()))
-    sketched = texts.select("lang", text_digest(), sketch(F.col("text"), repeats=True).alias("hashes"))
-    sketched = spool(sketched.dropDuplicates(keys).withColumn("bands", _bands(F.col("hashes"))))
-    posted = sketched.select(*keys, F.explode("bands").alias("band"))
-    owners = posted.groupBy("lang", "band").agg(F.min("digest").alias("owner"), F.count("*").alias("texts"))
-    met = lookup(posted, spool(owners.where("texts > 1")), ["lang", "band"], spread_by="digest")
-    pairs = spool(met.where("digest <> owner").select(*keys, "owner").distinct())
+    keys, texts = ["lang", "node"], spread(docs.select(language, whole_text()))
+    node = F.conv(F.substring(F.hex("digest"), 1, NODE_DIGITS), 16, 10).cast("long")
+    with scratch_space(docs.sparkSession) as keep:
+        sketched = texts.select("lang", text_digest(), sketch(F.col("text"), repeats=True).alias("hashes"))
+        sketched = spool(sketched).withColumn("node", node)
+        pairs = keep(_with_owners(sketched))
+        paired = spool(pairs.select("lang", F.explode(F.array("node", "owner")).alias("node")).distinct())
+        passes = 1 if is_catalog_sized(sketched) else PASSES
+        parts = (sketched.where(F.col("node") % passes == number).dropDuplicates(keys) for number in range(passes))
+        sketched = union_all(keep(part.join(paired, keys, "left_semi")) for part in parts)
     own = pairs.join(never_broadcast(sketched), keys)
-    theirs = never_broadcast(sketched.selectExpr("lang", "digest AS owner", "hashes AS their_hashes"))
-    compared = lookup(own, theirs, ["lang", "owner"], spread_by="digest")
-    return compared.where(resemblance(F.col("hashes"), F.col("their_hashes")) >= MIN_RESEMBLANCE).select(*keys)
+    theirs = never_broadcast(sketched.selectExpr("lang", "node AS owner", "hashes AS their_hashes"))
+    compared = lookup(own, theirs, ["lang", "owner"], spread_by="node", keys_from=pairs)
+    alike = resemblance(F.col("hashes"), F.col("their_hashes")) >= MIN_RESEMBLANCE
+    return compared.where(alike).select("lang", "digest")
+
+
+def _with_owners(sketched: DataFrame) -> DataFrame:
+    """``lang`` and ``node`` of a text, with each other text that is the ``owner`` of one of its bands."""
+    banded = spool(sketched.select("lang", "node", _bands(F.col("hashes")).alias("bands")).distinct())
+    posted = banded.select("lang", "node", F.explode("bands").alias("band"))
+    owners = posted.groupBy("lang", "band").agg(F.min("node").alias("owner"), F.count("*").alias("texts"))
+    met = lookup(posted, spool(owners.where("texts > 1")), ["lang", "band"], spread_by="node")
+    return met.where("node <> owner").select("lang", "node", "owner").distinct()
 
 
 def _bands(hashes: Column) -> Column:
     """A key for the start of each band of a sketch that isn't empty."""
-    numbers = F.sequence(F.lit(0), F.lit(BANDS - 1))
-    bands = F.transform(numbers, lambda number: F.filter(hashes, lambda value: value % BANDS == number))
-    filled = F.filter(bands, lambda band: F.array_size(band) > 0)
-    return F.transform(filled, lambda band: F.xxhash64(F.slice(band, 1, BAND_HASHES)))
+
+    def keys(sketches: pa.Array) -> pa.Array:
+        values = sketches.flatten().to_numpy()
+        bands = pc.list_parent_indices(sketches).to_numpy() * BANDS + values % BANDS
+        order = np.argsort(bands, kind="stable")
+        starts = run_starts(bands[order])
+        sizes, mixed = np.diff(starts, append=len(order)), np.zeros(len(starts), np.uint64)
+        for place in range(BAND_HASHES):
+            mixed += (values[order.take(starts + place, mode="clip")] * (place < sizes)).view(np.uint64)
+            mixed *= MULTIPLIER
+        bounds = np.searchsorted(bands[order[starts]], np.arange(len(sketches) + 1) * BANDS)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), mixed.view(np.int64))
+
+    return arrow_column(keys, "array<long>", hashes)

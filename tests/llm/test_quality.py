@@ -3,13 +3,16 @@
 import math
 from collections import Counter, defaultdict
 from itertools import product
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lodgestar.llm import kneser_ney, vocabulary
+from lodgestar import session
+from lodgestar.llm import kneser_ney, quality, token_blocks, vocabulary
 from lodgestar.llm.quality import assess_quality, keep_fluent, trusted_documents
 from lodgestar.llm.vocabulary import BEGIN, CLASS_MASK, END, RESERVED_IDS, STUTTER
 from tests.llm.support import corpus, odd_rows, prose
@@ -94,6 +97,41 @@ def test_passes_split_the_work_and_change_no_score(spark, model, monkeypatch):
     assert len(sizes) == kneser_ney.PASSES and max(sizes) < sum(sizes) == len(expected)
 
 
+def test_training_stores_few_bytes_for_each_ngram(spark, monkeypatch):
+    texts = [prose(name, 2000, seed) for name in ("north", "south") for seed in range(40)]
+    ngrams = {tuple(ids[start : start + size]) for ids in ids_of(texts) for size in (2, 3) for start in range(len(ids))}
+    files, held, store = [], [], session._spool
+
+    def measured(made, rows):
+        stored = store(made, rows)
+        files.extend(Path(urlparse(name).path) for name in stored.inputFiles())
+        held.append(sum(file.stat().st_size for file in files if file.exists()))
+        return stored
+
+    monkeypatch.setattr(session, "_spool", measured)
+    kneser_ney.train(corpus(spark, enumerate(texts)))
+    assert max(held) / len(ngrams) < 10
+    assert sum(file.stat().st_size for file in files if file.exists()) / len(ngrams) < 5
+
+
+def test_a_vocabulary_in_many_shards_changes_no_score(spark, model, at_scale, monkeypatch):
+    docs = corpus(spark, odd_rows())
+    expected = rows_of(kneser_ney.perplexities(docs, model))
+    monkeypatch.setattr(token_blocks, "WORDS_PER_TASK", 200)
+    trained = kneser_ney.train(corpus(spark, TRUSTED))
+    assert rows_of(kneser_ney.perplexities(docs, trained, block_bytes=2000)) == expected
+
+
+def test_sketches_picked_in_passes_give_the_same_near_copies(spark, at_scale, monkeypatch):
+    # These texts are made up for the test: each has an exact copy and one with a further word.
+    texts = [prose("north", 300, seed) + end for seed in range(20) for end in ("", "", " more")]
+    docs = corpus(spark, [(0, text, "north") for text in [*texts, prose("north", 300, 99), None]], LABELLED)
+    expected = set(quality._near_copies(docs, F.col("lang")).collect())
+    monkeypatch.setattr(quality, "is_catalog_sized", lambda rows: False)
+    assert set(quality._near_copies(docs, F.col("lang")).collect()) == expected
+    assert len(expected) == 20
+
+
 @pytest.mark.parametrize("order", [1, 3, 5])
 def test_sharded_perplexities_equal_the_textbook_ones(spark, at_scale, monkeypatch, order):
     monkeypatch.setattr(kneser_ney, "BLOCKS_PER_TASK", 1)
