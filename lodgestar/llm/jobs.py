@@ -9,11 +9,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgestar.llm.arrays import SLICE_BYTES
 from lodgestar.session import settings, temporary_spools
 
 SCRATCH_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Tasks work on a slice at a time. The rest of a larger batch only waits, both in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
 }
 
 Batches = Iterator[pa.RecordBatch]

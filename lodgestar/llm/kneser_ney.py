@@ -296,7 +296,8 @@ def _word_counts(ids: DataFrame, single: DataFrame, counts: list[_Counts], shard
             totals = tally(grams_of(grams["ids"][:, 1:], total=grams["count"], spared=spared))
             yield _to_be_counted(totals, shard, shards)
 
-        totals = ngrams.summed(ngrams.map_shards(bigrams, _counted(2), contexts), kind)
+        # Unless stored, the sums and their rows take two Python workers per task, which stay for the whole session.
+        totals = spool(ngrams.summed(ngrams.map_shards(bigrams, _counted(2), contexts), kind))
         parts.append(ngrams.map_shards(totals, kind, as_rows, "id long, total long, spared double"))
     sums = (F.sum(name).alias(name) for name in ("count", "total", "spared"))
     return union_all(parts).groupBy("id").agg(F.max("word").alias("word"), *sums)
