@@ -1,8 +1,11 @@
 """What the corpus operators need from the session: Python workers that find them, and scratch space."""
 
+import gc
 import os
+import sys
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -35,8 +38,13 @@ def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        _settle_worker(len(sys.modules))
+
     reach_workers(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def arrow_column(function: Callable[..., pa.Array], data_type: str, *columns: Column | str) -> Column:
@@ -50,3 +58,13 @@ def reach_workers(spark: SparkSession) -> None:
     environment = spark.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+
+
+@cache
+def _settle_worker(modules: int) -> None:
+    """Exempt what the process has loaded from garbage collection, once for each number of ``modules``.
+
+    A worker collects after every task, and going through all imported modules takes longer than many a task.
+    """
+    gc.collect()
+    gc.freeze()

@@ -389,11 +389,8 @@ def _as_weight(logarithms: np.ndarray) -> np.ndarray:
 
 def _weigh(asked: np.ndarray, known: np.ndarray) -> np.ndarray:
     """For each n-gram, the summed weights of it and of its endings among the ``known`` ones."""
-    lengths, totals = sum(column != 0 for column in known["ids"].T), np.zeros(len(asked), np.int32)
-    ascending, _ = ngrams.group(asked[:, :2])
-    asked = asked.take(ascending, axis=0)
-    for length in range(2, asked.shape[1] + 1):
-        alike = known.compress(lengths == length)
-        places = ngrams.find(alike["ids"][:, :length], asked[:, :length])
-        totals[ascending] += np.append(alike["weight"], np.int32(0))[places]
+    lengths = sum((column != 0).view(np.uint8) for column in known["ids"].T)
+    totals = np.zeros(len(asked), np.int32)
+    for length, (rows, places) in enumerate(ngrams.shared_starts(known["ids"], asked), 2):
+        totals[rows] += known["weight"].take(places) * (lengths.take(places) == length)
     return totals

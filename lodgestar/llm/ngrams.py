@@ -87,6 +87,27 @@ def find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(np.append(known, -1)[places] == wanted, places, -1)
 
 
+def shared_starts(known: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For two ids, then three and so on: the ``wanted`` rows that start like a ``known`` one, and the first such place.
+
+    The known rows ascend. A row that isn't found with fewer ids is not looked for with more.
+    """
+    if not len(known):
+        return
+    rows = _argsort(_sort_keys(wanted[:, :2]))
+    firsts, places = known[:, 0], wanted[:, 0].take(rows)
+    for column in range(1, known.shape[1]):
+        keys, sought = _paired(firsts, known[:, column]), _paired(places, wanted[:, column].take(rows))
+        places = np.searchsorted(keys, sought)
+        found = np.flatnonzero(keys.take(places, mode="clip") == sought)
+        rows, places = rows.take(found), places.take(found)
+        yield rows, places
+        if column + 1 < known.shape[1]:
+            firsts, starts = np.zeros(len(keys), np.int64), run_starts(keys)
+            firsts[starts] = starts
+            np.maximum.accumulate(firsts, out=firsts)
+
+
 def deal(grams: np.ndarray, receivers: np.ndarray) -> dict[int, bytes]:
     """A parcel for each receiver, with its n-grams in their given order. Sorted ones take the least space."""
     shares = dict(by_shard(receivers))
@@ -110,10 +131,11 @@ def unpack(parcels: Iterable[bytes], kind: np.dtype) -> tuple[np.ndarray, np.nda
     afresh = np.zeros(len(grams), bool)
     afresh[bounds[:-1]] = True
     for column in grams["ids"].T:
-        steps, starts = column.copy(), np.flatnonzero(afresh)
-        running = steps.cumsum(dtype=WORD_ID)
-        column[:] = running - np.repeat((running - steps)[starts], np.diff(starts, append=len(grams)))
+        steps, starts = column.copy(), np.flatnonzero(afresh)[1:]
         afresh |= steps != 0
+        # Taking back what the run before added up to lets one running sum serve all runs.
+        steps[starts] -= np.diff(steps.cumsum(dtype=WORD_ID).take(starts - 1), prepend=WORD_ID(0))
+        column[:] = steps.cumsum(dtype=WORD_ID)
     return grams, bounds
 
 
@@ -170,6 +192,13 @@ def _bits(numbers: np.ndarray) -> int:
     return int(numbers.max(initial=0)).bit_length()
 
 
+def _paired(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    keys = high.astype(np.uint64)
+    keys <<= 32
+    keys |= low
+    return keys
+
+
 def _argsort(keys: np.ndarray) -> np.ndarray:
     """Sorting digits with their places attached, lowest digit first, is faster than ``np.argsort``."""
     order = places = np.arange(len(keys))

@@ -15,6 +15,8 @@ ASCII_SPACES = b" \t\n\v\f\r"
 SEGMENTED_BYTES = 2**16
 REMEMBERED_WORDS = 2**21
 REMEMBERED_BYTES = 64 * 2**20
+# So many hashes stay in the processor's cache while they are mixed.
+CACHED_HASHES = 2**14
 # An odd number near 2**64 divided by the golden ratio, the usual choice for multiplicative hashing.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -115,15 +117,21 @@ def shingle_sets(texts: pa.Array, width: int, repeats: bool = False) -> Iterator
 
 def _occurrences(shingles: np.ndarray) -> np.ndarray:
     ordered = np.sort(shingles)
-    earlier = np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
-    return distinct(ordered + earlier.astype(np.uint64) * MULTIPLIER)
+    again = (ordered[1:] == ordered[:-1]).nonzero()[0] + 1
+    if not len(again):
+        return ordered
+    earlier = again - ordered.searchsorted(ordered[again])
+    ordered[again] += earlier.astype(np.uint64) * MULTIPLIER
+    return distinct(ordered)
 
 
 def _rolling_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     count = max(len(hashes) - width + 1, 0)
     combined = np.zeros(count, np.uint64)
-    for offset in range(width):
-        combined += hashes[offset : offset + count]
-        combined *= MULTIPLIER
-        combined ^= combined >> 32
+    for start in range(0, count, CACHED_HASHES):
+        part = combined[start : start + CACHED_HASHES]
+        for offset in range(start, start + width):
+            part += hashes[offset : offset + len(part)]
+            part *= MULTIPLIER
+            part ^= part >> 32
     return combined

@@ -26,3 +26,19 @@ def test_ngrams_are_counted_dealt_and_found_without_loss(length, largest, rows):
         shards = ngrams.shard_of(grams["ids"], 7)
         received, _ = ngrams.unpack(ngrams.deal(grams, shards).values(), grams.dtype)
         assert np.array_equal(received, grams[np.argsort(shards, kind="stable")])
+
+
+@pytest.mark.parametrize("rows", [0, 1, 300])
+@pytest.mark.parametrize("largest", [50, 2**32 - 1])
+def test_each_start_of_an_ngram_leads_to_the_first_known_one_that_shares_it(largest, rows):
+    words = np.array([0, 1, 7, largest // 2, largest - 1, largest], ngrams.WORD_ID)
+    ids, wanted = np.random.default_rng(0).choice(words, (2, 500, 5))
+    known, _ = ngrams.occurrences(ids[:rows])
+    firsts = {}
+    for place, gram in enumerate(known.tolist()):
+        for length in range(2, 6):
+            firsts.setdefault(tuple(gram[:length]), place)
+    starts = {(row, length): tuple(gram[:length]) for row, gram in enumerate(wanted.tolist()) for length in range(2, 6)}
+    levels = enumerate(ngrams.shared_starts(known, wanted), 2)
+    found = {(row, length): place for length, level in levels for row, place in zip(*level)}
+    assert found == {asked: firsts[start] for asked, start in starts.items() if start in firsts}

@@ -42,6 +42,15 @@ def test_shingle_hashes_are_equal_exactly_where_shingles_are(texts, width):
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
 
 
+@pytest.mark.parametrize("cached", [1, 4, 1000])
+def test_repeated_shingles_count_each_time_however_many_are_hashed_at_once(monkeypatch, cached):
+    monkeypatch.setattr(words, "CACHED_HASHES", cached)
+    thrice, twice, once = words.shingle_sets(pa.array(["a b a b a b", "a b a b c", "a b c"]), 2, repeats=True)
+    assert all(own.tolist() == sorted(set(own.tolist())) for own in (thrice, twice, once))
+    shared = [len({*one} & {*other}) for one in (thrice, twice, once) for other in (thrice, twice, once)]
+    assert shared == [5, 3, 1, 3, 4, 2, 1, 2, 2]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_word_by_word_gives_the_ids_of_the_library(name):
     library, encoder = Tokenizer.from_file(tokenizer_path(name)), TokenizerFile.read(tokenizer_path(name)).encoder()

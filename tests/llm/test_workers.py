@@ -1,5 +1,8 @@
 """What the corpus operators ask of an executor's Python workers."""
 
+import gc
+import os
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -42,3 +45,16 @@ def test_long_texts_reach_a_worker_whole_and_a_slice_at_a_time(spark):
     with scratch_space(spark):
         found = [row.bytes for row in map_batches(texts, sizes, "bytes long").collect()]
     assert sum(found) == 40 * length and max(found) <= SLICE_BYTES + length
+
+
+def test_a_reused_worker_no_longer_searches_its_modules_for_garbage(spark):
+    def searched(batches):
+        for _ in batches:
+            yield pa.record_batch({"worker": [os.getpid()], "searched": [any(own is pa for own in gc.get_objects())]})
+
+    tasks, workers, again = spark.range(8, numPartitions=8), set(), []
+    for _ in range(10):
+        found = map_batches(tasks, searched, "worker long, searched boolean").collect()
+        again += [row.searched for row in found if row.worker in workers]
+        workers.update(row.worker for row in found)
+    assert again and not any(again)
