@@ -5,6 +5,7 @@ travel as ``PARCELS``: sorted runs in which an n-gram is written as its differen
 Spark row for each would take several times the space of the text that they come from.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 
@@ -14,7 +15,6 @@ from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 
 from lodgestar.llm.arrays import bounds_from, compress, expand, run_starts
-from lodgestar.llm.blocks import by_shard
 from lodgestar.llm.jobs import Batches, map_batches
 from lodgestar.llm.words import MULTIPLIER
 
@@ -30,7 +30,7 @@ def gram_type(length: int, **values: DTypeLike) -> np.dtype:
 def grams_of(ids: np.ndarray, **values: np.ndarray) -> np.ndarray:
     """A record for each row of ``ids``."""
     grams = np.empty(len(ids), gram_type(ids.shape[1], **{name: own.dtype for name, own in values.items()}))
-    for field, own in zip([*grams["ids"].T, *(grams[name] for name in values)], [*ids.T, *values.values()]):
+    for field, own in zip(_columns(grams), [*ids.T, *values.values()]):
         field[:] = own
     return grams
 
@@ -47,9 +47,8 @@ def shard_of(ids: np.ndarray, shards: int) -> np.ndarray:
 
 def group(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts the rows of ``ids``, and where each run of equal rows starts in it."""
-    keys = _sort_keys(ids)
-    order = _argsort(keys)
-    return order, run_starts(keys.take(order))
+    order, changes = _argsort(_sort_keys(ids))
+    return order, np.flatnonzero(changes)
 
 
 def occurrences(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +93,7 @@ def shared_starts(known: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[np.nd
     """
     if not len(known):
         return
-    rows = _argsort(_sort_keys(wanted[:, :2]))
+    rows, _ = _argsort(_sort_keys(wanted[:, :2]))
     firsts, places = known[:, 0], wanted[:, 0].take(rows)
     for column in range(1, known.shape[1]):
         keys, sought = _paired(firsts, known[:, column]), _paired(places, wanted[:, column].take(rows))
@@ -110,32 +109,24 @@ def shared_starts(known: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[np.nd
 
 def deal(grams: np.ndarray, receivers: np.ndarray) -> dict[int, bytes]:
     """A parcel for each receiver, with its n-grams in their given order. Sorted ones take the least space."""
-    shares = dict(by_shard(receivers))
-    bounds = bounds_from([len(places) for places in shares.values()])
-    grams = grams.take(np.concatenate([np.arange(0), *shares.values()]))
-    continues = np.ones(len(grams), bool)
-    continues[bounds[:-1]] = False
-    for column in grams["ids"].T:
-        steps = column.copy()
-        steps[1:] -= steps[:-1] * continues[1:]
-        continues &= steps == 0
-        column[:] = steps
-    return {receiver: compress(grams[start:end]) for receiver, (start, end) in zip(shares, pairwise(bounds))}
+    order, sizes = np.argsort(receivers, kind="stable"), np.bincount(receivers)
+    columns, reached = [column.take(order) for column in _columns(grams)], np.flatnonzero(sizes)
+    return dict(zip(reached.tolist(), _packed(columns, grams["ids"].shape[1], bounds_from(sizes[reached]))))
 
 
 def unpack(parcels: Iterable[bytes], kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of parcels end to end, and the bounds between the parcels."""
-    raw = np.dtype((np.void, kind.itemsize))
-    parts = [expand(parcel, raw) for parcel in parcels]
-    grams, bounds = np.concatenate([np.empty(0, raw), *parts]).view(kind), bounds_from([len(part) for part in parts])
-    afresh = np.zeros(len(grams), bool)
+    planes, used, bounds = _opened(parcels, kind.itemsize)
+    grams, afresh, first = np.empty(bounds[-1], kind), np.zeros(bounds[-1], bool), 0
     afresh[bounds[:-1]] = True
-    for column in grams["ids"].T:
-        steps, starts = column.copy(), np.flatnonzero(afresh)[1:]
-        afresh |= steps != 0
-        # Taking back what the run before added up to lets one running sum serve all runs.
-        steps[starts] -= np.diff(steps.cumsum(dtype=WORD_ID).take(starts - 1), prepend=WORD_ID(0))
-        column[:] = steps.cumsum(dtype=WORD_ID)
+    for column in _columns(grams):
+        numbers = np.zeros(len(grams), column.dtype)
+        for byte in np.flatnonzero(used[first : first + column.itemsize]):
+            _plane(numbers, byte)[:] = planes[first + byte]
+        if first < kind["ids"].itemsize:
+            numbers, afresh = _running_sums(numbers, afresh), afresh | (numbers != 0)
+        column[:] = numbers
+        first += column.itemsize
     return grams, bounds
 
 
@@ -159,7 +150,8 @@ def returned(questions: pa.Table, replies: list[bytes]) -> pa.Table:
 
 def as_shard(grams: np.ndarray, shard: int) -> pa.Table:
     """The row in which a table stores a shard: a parcel to itself."""
-    return pa.table(addressed(deal(grams, np.full(len(grams), shard)), shard))
+    [parcel] = _packed([column.copy() for column in _columns(grams)], grams["ids"].shape[1], bounds_from([len(grams)]))
+    return pa.table(addressed({shard: parcel} if len(grams) else {}, shard))
 
 
 def summed(parcels: DataFrame, kind: np.dtype) -> DataFrame:
@@ -188,6 +180,57 @@ def map_shards(
     return map_batches(table, each, schema)
 
 
+def _columns(grams: np.ndarray) -> list[np.ndarray]:
+    return [*grams["ids"].T, *(grams[name] for name in grams.dtype.names[1:])]
+
+
+def _packed(columns: list[np.ndarray], length: int, bounds: np.ndarray) -> list[bytes]:
+    """A parcel for each run of rows. The first ``length`` columns hold ids, and are overwritten by their steps.
+
+    Like bytes of all rows form a plane. Those above a column's largest number are left out, and a parcel starts
+    with a bit for each plane that says whether it is there.
+    """
+    continues = np.ones(bounds[-1] + 1, bool)
+    continues[bounds] = False
+    for steps in columns[:length]:
+        steps[1:] -= steps[:-1] * continues[1:-1]
+        continues[:-1] &= steps == 0
+    planes, used = [], []
+    for column in columns:
+        width = math.ceil(_bits(column.view(f"u{column.itemsize}")) / 8) or 1
+        planes += [_plane(column, byte) for byte in range(width)]
+        used += [byte < width for byte in range(column.itemsize)]
+    header, planes = np.packbits(used).tobytes(), np.array(planes)
+    return [header + compress(planes[:, start:end]) for start, end in pairwise(bounds)]
+
+
+def _opened(parcels: Iterable[bytes], row_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All planes of parcels end to end, whether any parcel has each of them, and the bounds between the parcels."""
+    header, used, parts = math.ceil(row_bytes / 8), [], []
+    for parcel in parcels:
+        used.append(np.unpackbits(np.frombuffer(parcel, np.uint8, header), count=row_bytes).view(bool))
+        parts.append(expand(parcel[header:], np.uint8).reshape(np.count_nonzero(used[-1]), -1))
+    bounds = bounds_from([part.shape[1] for part in parts])
+    planes = np.zeros((row_bytes, bounds[-1]), np.uint8)
+    for own, part, (start, end) in zip(used, parts, pairwise(bounds)):
+        planes[own, start:end] = part
+    return planes, np.reshape(used, (-1, row_bytes)).any(axis=0), bounds
+
+
+def _plane(numbers: np.ndarray, byte: int) -> np.ndarray:
+    return numbers.view(np.uint8)[byte :: numbers.itemsize]
+
+
+def _running_sums(steps: np.ndarray, afresh: np.ndarray) -> np.ndarray:
+    """Taking back what had added up when a run started ``afresh`` lets one running sum serve all runs."""
+    sums = steps.astype(np.int64)
+    sums.cumsum(out=sums)
+    earlier = sums - steps
+    earlier *= afresh
+    sums -= np.maximum.accumulate(earlier, out=earlier)
+    return sums.astype(WORD_ID)
+
+
 def _bits(numbers: np.ndarray) -> int:
     return int(numbers.max(initial=0)).bit_length()
 
@@ -199,19 +242,28 @@ def _paired(high: np.ndarray, low: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _argsort(keys: np.ndarray) -> np.ndarray:
-    """Sorting digits with their places attached, lowest digit first, is faster than ``np.argsort``."""
-    order = places = np.arange(len(keys))
+def _argsort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of the keys, and whether each in it differs from the one before.
+
+    Sorting keys with their places attached is faster than ``np.argsort``. Where the lowest bits have to make room
+    for that, only the keys that tie without them are sorted again.
+    """
     place_bits = len(keys).bit_length()
-    for shift in range(0, _bits(keys), KEY_BITS - place_bits):
-        tagged = (keys.take(order) if shift else keys) >> shift
-        tagged <<= place_bits
-        tagged &= (1 << KEY_BITS) - 1
-        tagged |= places
-        tagged.sort()
-        tagged &= (1 << place_bits) - 1
-        order = order.take(tagged) if shift else tagged
-    return order
+    shift = max(_bits(keys) + place_bits - KEY_BITS, 0)
+    order, changes = keys >> shift, np.ones(len(keys) + 1, bool)
+    order <<= place_bits
+    order |= np.arange(len(keys))
+    order.sort()
+    np.greater_equal(order[1:] ^ order[:-1], 1 << place_bits, out=changes[1:-1])
+    order &= (1 << place_bits) - 1
+    if shift:
+        tied = np.flatnonzero(~(changes[1:] & changes[:-1]))
+        places, rest = order.take(tied), changes.take(tied).cumsum()
+        rest <<= shift
+        rest |= keys.take(places) & (1 << shift) - 1
+        within, changes[tied] = _argsort(rest)
+        order[tied] = places.take(within)
+    return order, changes[:-1]
 
 
 def _sort_keys(ids: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgestar.llm.arrays import run_starts
+from lodgestar.llm.arrays import bounds_from, bytes_of, cut_bytes, run_starts
 from lodgestar.llm.corpus import doc_id, spread, text_digest, whole_text, without_documents
 from lodgestar.llm.fingerprints import resemblance, sketch
 from lodgestar.llm.jobs import arrow_column, scratch_space
@@ -72,7 +72,7 @@ def assess_quality(
     with scratch_space(docs.sparkSession) as keep:
         scored = keep(perplexities(docs, model, carry=[language]))
         texts = scored.where(has_tokens).select("lang", "digest", "perplexity").distinct()
-        texts = texts.join(_near_copies(docs, language), ["lang", "digest"], "left_anti")
+        texts = texts.join(_near_copies(docs, language), ["digest", "lang"], "left_anti")
         quantiles = keep(texts.rollup("lang").agg(levels, F.count("*").alias("texts")))
 
     limits = quantiles.where((F.col("lang") != UNDETERMINED) & (F.col("texts") >= MIN_TEXTS))
@@ -103,34 +103,40 @@ def _near_copies(docs: DataFrame, language: Column) -> DataFrame:
     whole sketches. So a text costs ``BANDS`` comparisons at most, however large its group is. Sketches
     don't compress, so those that will be compared are picked out in passes, and the rest are freed.
     """
-    keys, texts = ["lang", "node"], spread(docs.select(language, whole_text()))
+    # Spark sorts fast only as far as the first key tells rows apart, so the language comes last.
+    keys, texts = ["node", "lang"], spread(docs.select(language, whole_text()))
     node = F.conv(F.substring(F.hex("digest"), 1, NODE_DIGITS), 16, 10).cast("long")
     with scratch_space(docs.sparkSession) as keep:
-        sketched = texts.select("lang", text_digest(), sketch(F.col("text"), repeats=True).alias("hashes"))
-        sketched = spool(sketched).withColumn("node", node)
+        sketched = texts.select("lang", text_digest(), _banded(sketch(F.col("text"), repeats=True)).alias("sketch"))
+        sketched = spool(sketched.select("lang", "digest", "sketch.*")).withColumn("node", node)
         pairs = keep(_with_owners(sketched))
         paired = spool(pairs.select("lang", F.explode(F.array("node", "owner")).alias("node")).distinct())
         passes = 1 if is_catalog_sized(sketched) else PASSES
-        parts = (sketched.where(F.col("node") % passes == number).dropDuplicates(keys) for number in range(passes))
-        sketched = union_all(keep(part.join(paired, keys, "left_semi")) for part in parts)
+        packed = sketched.drop("bands")
+        parts = (packed.where(F.col("node") % passes == number).dropDuplicates(keys) for number in range(passes))
+        picked = union_all(keep(part.join(paired, keys, "left_semi")) for part in parts)
+    sketched = picked.select(*keys, "digest", _unpacked(F.col("packed")).alias("hashes"))
     own = pairs.join(never_broadcast(sketched), keys)
     theirs = never_broadcast(sketched.selectExpr("lang", "node AS owner", "hashes AS their_hashes"))
-    compared = lookup(own, theirs, ["lang", "owner"], spread_by="node", keys_from=pairs)
+    compared = lookup(own, theirs, ["owner", "lang"], spread_by="node", keys_from=pairs)
     alike = resemblance(F.col("hashes"), F.col("their_hashes")) >= MIN_RESEMBLANCE
     return compared.where(alike).select("lang", "digest")
 
 
 def _with_owners(sketched: DataFrame) -> DataFrame:
     """``lang`` and ``node`` of a text, with each other text that is the ``owner`` of one of its bands."""
-    banded = spool(sketched.select("lang", "node", _bands(F.col("hashes")).alias("bands")).distinct())
+    banded = spool(sketched.select("lang", "node", "bands").distinct())
     posted = banded.select("lang", "node", F.explode("bands").alias("band"))
     owners = posted.groupBy("lang", "band").agg(F.min("node").alias("owner"), F.count("*").alias("texts"))
-    met = lookup(posted, spool(owners.where("texts > 1")), ["lang", "band"], spread_by="node")
+    met = lookup(posted, spool(owners.where("texts > 1")), ["band", "lang"], spread_by="node")
     return met.where("node <> owner").select("lang", "node", "owner").distinct()
 
 
-def _bands(hashes: Column) -> Column:
-    """A key for the start of each band of a sketch that isn't empty."""
+def _banded(hashes: Column) -> Column:
+    """A sketch ``packed`` into bytes, and a key for the start of each of its ``bands`` that isn't empty.
+
+    Most sketches are only stored and sorted, which Spark does far faster with one value than with an array.
+    """
 
     def keys(sketches: pa.Array) -> pa.Array:
         values = sketches.flatten().to_numpy()
@@ -142,6 +148,17 @@ def _bands(hashes: Column) -> Column:
             mixed += (values[order.take(starts + place, mode="clip")] * (place < sizes)).view(np.uint64)
             mixed *= MULTIPLIER
         bounds = np.searchsorted(bands[order[starts]], np.arange(len(sketches) + 1) * BANDS)
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), mixed.view(np.int64))
+        listed = pa.ListArray.from_arrays(bounds.astype(np.int32), mixed.view(np.int64))
+        packed = cut_bytes(values, bounds_from(sketches.value_lengths()) * values.itemsize)
+        return pa.StructArray.from_arrays([packed, listed], ["packed", "bands"])
+
+    return arrow_column(keys, "struct<packed: binary, bands: array<long>>", hashes)
+
+
+def _unpacked(packed: Column) -> Column:
+    def hashes(sketches: pa.Array) -> pa.Array:
+        data, bounds = bytes_of(sketches)
+        values = data.view(np.int64)
+        return pa.ListArray.from_arrays(bounds // values.itemsize, values)
 
-    return arrow_column(keys, "array<long>", hashes)
+    return arrow_column(hashes, "array<long>", packed)

@@ -21,7 +21,7 @@ from lodgestar.llm.blocks import ROW_BYTES, by_shard
 from lodgestar.llm.corpus import spread, whole_text
 from lodgestar.llm.jobs import Batches, map_batches
 from lodgestar.llm.ngrams import PARCELS, addressed, returned
-from lodgestar.llm.vocabulary import BEGIN, CLASS_MASK, END, RESERVED_IDS, encode
+from lodgestar.llm.vocabulary import CLASS_MASK, encode, marked
 from lodgestar.session import spool
 
 # What one task of a lookup holds: rows of the table, and the questions of so many blocks or shards.
@@ -83,10 +83,7 @@ def token_blocks(docs: DataFrame, block_bytes: int, carry: Sequence[Column] = ()
 
     def cut(batches: Batches) -> Batches:
         for rows in _filled(batches, block_bytes):
-            documents = (ids for texts in rows["text"].chunks for part in encode(texts) for ids in part)
-            marked = [np.arange(RESERVED_IDS), *(part for ids in documents for part in ([BEGIN], ids, [END]))]
-            coded = pc.dictionary_encode(np.concatenate(marked, dtype=np.int64))
-            words, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()[RESERVED_IDS:]
+            words, codes = marked([part for texts in rows["text"].chunks for part in encode(texts)])
             block = {"positions": [len(codes)], "words": [compress(words)], "codes": [compress(codes)]}
             for name in rows.column_names[1:]:
                 block[name] = pa.ListArray.from_arrays([0, len(rows)], rows[name].combine_chunks())

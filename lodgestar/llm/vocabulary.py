@@ -6,13 +6,14 @@ in for a token that a model has never seen.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lodgestar.llm.arrays import slices
+from lodgestar.llm.arrays import bounds_from, slices
 from lodgestar.llm.words import ASCII_SPACES, Words, split_runs
 
 # Id 0 stands for no token. STUTTER is the third and any further token in a run of equal ones.
@@ -25,14 +26,37 @@ STANDS_ALONE = r"[^\x00-\x7f\pL\pM\pN]|[\p{Han}\p{Hiragana}\p{Katakana}]"
 KIND_OF_BYTE = bytes(0 if byte in ASCII_SPACES else 1 + (chr(byte) in string.punctuation) for byte in range(256))
 
 
-def encode(texts: pa.Array) -> Iterator[list[np.ndarray]]:
+@dataclass(frozen=True)
+class Encoded:
+    """Texts as ``codes``, which are places in a list of ``ids``; ``bounds`` part the texts."""
+
+    ids: np.ndarray
+    codes: np.ndarray
+    bounds: np.ndarray
+
+    def __iter__(self) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        return iter(np.split(self.ids[self.codes], self.bounds[1:-1]))
+
+
+def encode(texts: pa.Array) -> Iterator[Encoded]:
     """For consecutive runs of the texts, the 64-bit ids of each text."""
     for part in slices(texts):
         tokens, forms = _tokens(part)
-        hashes = tokens._replace(distinct=forms.cast(pa.binary())).hashes().view(np.int64)
-        ids = (hashes & ~CLASS_MASK | _classes(forms))[tokens.codes]
-        ids[_stutters(tokens)] = STUTTER
-        yield np.split(ids, tokens.bounds[1:-1])
+        hashes = tokens._replace(distinct=forms).hashes().view(np.int64)
+        ids, codes = np.append(hashes & ~CLASS_MASK | _classes(forms), STUTTER), tokens.codes.copy()
+        codes[_stutters(tokens)] = len(forms)
+        yield Encoded(ids, codes, tokens.bounds)
+
+
+def marked(parts: Sequence[Encoded]) -> tuple[np.ndarray, np.ndarray]:
+    """The reserved and then the other distinct ids, and all texts as places among them, each from BEGIN to END."""
+    coded = pc.dictionary_encode(np.concatenate([np.arange(RESERVED_IDS), *(part.ids for part in parts)]))
+    places, texts = coded.indices.to_numpy()[RESERVED_IDS:], []
+    for part, first in zip(parts, bounds_from([len(part.ids) for part in parts])):
+        marks = np.tile([BEGIN, END], len(part.bounds) - 1)
+        texts.append(np.insert(places[first:].take(part.codes), part.bounds.repeat(2)[1:-1], marks))
+    return coded.dictionary.to_numpy(), np.concatenate(texts)
 
 
 def _tokens(texts: pa.Array) -> tuple[Words, pa.Array]:

@@ -7,9 +7,9 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
-from lodgestar.llm.arrays import bytes_of, cut_bytes, distinct, slices
+from lodgestar.llm.arrays import bytes_of, cut_bytes, distinct, run_starts, slices
+from lodgestar.llm.hashing import hash_spans
 
 ASCII_SPACES = b" \t\n\v\f\r"
 SEGMENTED_BYTES = 2**16
@@ -17,6 +17,8 @@ REMEMBERED_WORDS = 2**21
 REMEMBERED_BYTES = 64 * 2**20
 # So many hashes stay in the processor's cache while they are mixed.
 CACHED_HASHES = 2**14
+# So does so much text while it is cut into words and hashed.
+CACHED_BYTES = 2**18
 # An odd number near 2**64 divided by the golden ratio, the usual choice for multiplicative hashing.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -35,8 +37,8 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word."""
-        words = self.distinct.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+        data, bounds = bytes_of(self.distinct)
+        return hash_spans(data, bounds[:-1], bounds[1:])
 
     def join(self, ids: pa.ListArray) -> pa.ListArray:
         """The ids of each text, given those of each distinct word."""
@@ -86,15 +88,17 @@ def all_bytes_but(excluded: bytes) -> bytes:
 
 
 def split_runs(texts: pa.Array, kind_of_byte: bytes) -> Words:
-    """Cut into runs of bytes of one kind, and drop the runs of kind 0."""
+    """Cut into runs of bytes of one kind, and drop the runs of kind 0. Runs are told apart by their hashes."""
     data, text_bounds = bytes_of(texts)
-    kinds = np.frombuffer(data.tobytes().translate(kind_of_byte) + b"\1", np.uint8)
-    starts = np.ones(len(kinds), bool)
-    np.not_equal(kinds[1:], kinds[:-1], out=starts[1:])
-    starts[text_bounds] = True
-    kept = kinds != 0
-    bounds = np.searchsorted(np.flatnonzero(starts & kept), text_bounds)
-    return Words.cut(data[kept[:-1]], np.flatnonzero(starts[kept]), bounds)
+    starts, ends, bounds = _runs(data, text_bounds, kind_of_byte)
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), CACHED_HASHES):
+        some = slice(first, first + CACHED_HASHES)
+        hashes[some] = hash_spans(data, starts[some], ends[some])
+    codes = pc.dictionary_encode(hashes).indices.to_numpy()
+    firsts = run_starts(np.maximum.accumulate(codes))
+    with_gaps = cut_bytes(data, np.append(np.column_stack([starts[firsts], ends[firsts]]), len(data)))
+    return Words(with_gaps.take(np.arange(0, len(with_gaps), 2)), codes, bounds)
 
 
 def shingle_sets(texts: pa.Array, width: int, repeats: bool = False) -> Iterator[np.ndarray]:
@@ -104,17 +108,29 @@ def shingle_sets(texts: pa.Array, width: int, repeats: bool = False) -> Iterator
     shingle; a null text, or one without words, has none. With ``repeats``, each occurrence has its own hash.
     """
     kind_of_byte = bytes(byte not in ASCII_SPACES for byte in range(256))
-    for part in slices(texts):
-        words = split_runs(pc.ascii_lower(part), kind_of_byte)
-        hashes = words.hashes()[words.codes]
+    for part in slices(texts, CACHED_BYTES):
+        data, text_bounds = bytes_of(pc.ascii_lower(part))
+        starts, ends, bounds = _runs(data, text_bounds, kind_of_byte)
+        hashes = hash_spans(data, starts, ends)
         shingles = _rolling_hashes(hashes, width)
-        for start, end in pairwise(words.bounds.tolist()):
+        for start, end in pairwise(bounds.tolist()):
             if end - start >= width:
                 yield (_occurrences if repeats else distinct)(shingles[start : end - width + 1])
             else:
                 yield _rolling_hashes(hashes[start:end], max(end - start, 1))
 
 
+def _runs(data: np.ndarray, text_bounds: np.ndarray, kind_of_byte: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the runs of one kind other than 0 start and end, and the bounds between the runs of the texts."""
+    kinds = np.frombuffer(bytearray(data).translate(kind_of_byte), np.uint8)
+    changes, kept = np.ones(len(kinds) + 1, bool), kinds != 0
+    np.not_equal(kinds[1:], kinds[:-1], out=changes[1:-1])
+    changes[text_bounds] = True
+    starts, ends = np.flatnonzero(changes[:-1] & kept), np.flatnonzero(changes[1:] & kept)
+    ends += 1
+    return starts, ends, np.searchsorted(starts, text_bounds)
+
+
 def _occurrences(shingles: np.ndarray) -> np.ndarray:
     ordered = np.sort(shingles)
     again = (ordered[1:] == ordered[:-1]).nonzero()[0] + 1

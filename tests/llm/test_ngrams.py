@@ -28,6 +28,25 @@ def test_ngrams_are_counted_dealt_and_found_without_loss(length, largest, rows):
         assert np.array_equal(received, grams[np.argsort(shards, kind="stable")])
 
 
+def test_parcels_of_small_numbers_skip_their_empty_bytes_and_mix_with_wide_ones(monkeypatch):
+    sizes, compress = [], ngrams.compress
+    monkeypatch.setattr(ngrams, "compress", lambda numbers: sizes.append(numbers.nbytes) or compress(numbers))
+    ids, counts = np.arange(240, dtype=ngrams.WORD_ID).reshape(-1, 3), np.arange(80)
+    small, wide = ngrams.grams_of(ids, count=counts), ngrams.grams_of(ids << 24, count=-counts)
+    parcels = [ngrams.as_shard(grams, 0)["parcel"][0].as_py() for grams in (small, wide, small)]
+    assert sizes == [4 * 80, 20 * 80, 4 * 80]
+    assert np.array_equal(ngrams.unpack(parcels, small.dtype)[0], np.concatenate([small, wide, small]))
+    assert not len(ngrams.as_shard(small[:0], 0))
+
+
+@pytest.mark.parametrize("words", [1, 4, 2**21])
+def test_equal_ngrams_keep_their_order_however_many_tie_in_their_upper_bits(words):
+    ids = np.random.default_rng(0).integers(2**21 - words, 2**21, (5000, 3), ngrams.WORD_ID)
+    order, starts = ngrams.group(ids)
+    assert np.array_equal(order, np.lexsort(ids.T[::-1]))
+    assert np.array_equal(ids[order[starts]], np.unique(ids, axis=0))
+
+
 @pytest.mark.parametrize("rows", [0, 1, 300])
 @pytest.mark.parametrize("largest", [50, 2**32 - 1])
 def test_each_start_of_an_ngram_leads_to_the_first_known_one_that_shares_it(largest, rows):

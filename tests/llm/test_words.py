@@ -1,6 +1,8 @@
 """The routines that run inside tasks, against plain Python and the tokenizer libraries."""
 
 import json
+import sys
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +10,9 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from xxhash import xxh3_64_intdigest
 
-from lodgestar.llm import words
+from lodgestar.llm import vocabulary, words
 from lodgestar.llm.arrays import compress, expand, slices
 from lodgestar.llm.tokenizing import PLAIN_LETTERS, JsonEncoder, TokenizerFile, tokenizer_path
 from tests.llm.support import ODD_TEXTS, shingles
@@ -51,6 +54,48 @@ def test_repeated_shingles_count_each_time_however_many_are_hashed_at_once(monke
     assert shared == [5, 3, 1, 3, 4, 2, 1, 2, 2]
 
 
+def test_only_long_words_are_hashed_one_at_a_time(monkeypatch):
+    hashed = []
+
+    def counted(word):
+        hashed.append(bytes(word))
+        return xxh3_64_intdigest(word)
+
+    for name, module in list(sys.modules.items()):
+        if name.startswith("lodgestar.") and hasattr(module, "xxh3_64_intdigest"):
+            monkeypatch.setattr(module, "xxh3_64_intdigest", counted)
+    texts = pa.array([" ".join("w" * length for length in range(1, 18))])
+    assert [len(own) for own in words.shingle_sets(texts, 1)] == [17]
+    assert [len(set(ids)) for part in vocabulary.encode(texts) for ids in part] == [17]
+    assert set(hashed) == {b"w" * 17}
+
+
+@thoroughly
+@given(TEXTS)
+@example([None])
+@example(ODD_TEXTS)
+@example([" ".join(map(str, range(words.CACHED_HASHES + 1)))])
+def test_runs_of_one_kind_and_their_hashes_equal_the_plain_ones(texts):
+    column, kinds = pa.array([text or "" for text in texts], pa.string()), vocabulary.KIND_OF_BYTE
+    runs = words.split_runs(column, kinds)
+    spelled = runs.distinct.take(runs.codes).to_pylist()
+    plain = [[bytes(run) for kind, run in groupby((text or "").encode(), kinds.__getitem__) if kind] for text in texts]
+    assert [spelled[start:end] for start, end in pairwise(runs.bounds)] == plain
+    for cut in (runs, words.split_between(column, (words.all_bytes_but(b" "), b" "))):
+        assert cut.hashes().tolist() == list(map(xxh3_64_intdigest, cut.distinct.to_pylist()))
+
+
+@thoroughly
+@given(TEXTS, TEXTS)
+@example(ODD_TEXTS, ["The the the the THE", ""])
+def test_marked_texts_list_each_id_once_and_keep_every_token(some, others):
+    parts = [part for texts in ([None, *some], others) for part in vocabulary.encode(pa.array(texts, pa.string()))]
+    ids, codes = vocabulary.marked(parts)
+    plain = [token for part in parts for own in part for token in (vocabulary.BEGIN, *own, vocabulary.END)]
+    assert ids[codes].tolist() == plain and codes.dtype == np.int32
+    assert ids.tolist() == list(dict.fromkeys([*range(vocabulary.RESERVED_IDS), *plain]))
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_word_by_word_gives_the_ids_of_the_library(name):
     library, encoder = Tokenizer.from_file(tokenizer_path(name)), TokenizerFile.read(tokenizer_path(name)).encoder()
